@@ -1,0 +1,175 @@
+"""The jobs, each run into a scratch lakehouse.
+
+A single domain job first gets the upstream tables it reads, derived straight from the raw files,
+so that it can be tried or timed without running all the jobs before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.domains import churn, crm, executive, transfers
+from banklake.jobs import release
+from banklake.jobs.migration import backfill_contacted_overdue
+from banklake.jobs.publish import publish
+from banklake.jobs.refresh import JOBS, refresh
+from banklake.plans import tables
+from banklake.plans.bank import Bank
+from banklake.queries import accounts, cards, credit, customers
+from banklake.queries.common import columns, lakehouse_with
+from banklake.reports.catalog import run_reports
+from banklake.sources.lakehouse import Lakehouse, Table
+from banklake.sources.raw import RawData
+from banklake.sources.scratch import WorkFolder
+
+# The tables that the second warehouse receives, each in its published form.
+PUBLISHED = {
+    tables.TRANSACTIONS: accounts.silver_transactions,
+    tables.INSTALMENTS: credit.silver_instalments,
+    tables.PURCHASES: cards.silver_card_purchases,
+    tables.STATEMENTS: cards.silver_card_statements,
+    tables.CUSTOMERS: customers.silver_customers,
+    tables.ACCOUNTS: accounts.silver_accounts,
+    tables.CARDS: cards.silver_cards,
+    tables.PROPOSALS: credit.silver_proposals,
+    tables.CONTRACTS: credit.silver_contracts,
+    tables.ACTIVITY: accounts.customer_activity,
+    tables.CARD_BEHAVIOUR: cards.customer_cards,
+    tables.CREDIT_RISK: credit.customer_credit,
+    tables.TRANSACTION_KPIS: accounts.transaction_monthly_kpis,
+    tables.BILLING_KPIS: cards.card_billing_kpis,
+    tables.PORTFOLIO_KPIS: credit.credit_portfolio_kpis,
+}
+
+
+def _run_alone(job: str, bank: Bank, upstream: Mapping[Table, DataFrame]) -> DataFrame:
+    return JOBS[job].run(bank.raw, lakehouse_with(upstream), bank.reporting_date)
+
+
+def customer_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the customer job and return its quality counts."""
+    return JOBS["customer_domain_build"].run(RawData(spark, data_dir), Lakehouse.scratch(spark))
+
+
+def account_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the account job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {tables.CUSTOMERS: bank.customers, tables.CUSTOMER_VIEW: bank.base_view}
+    return _run_alone("account_domain_build", bank, upstream)
+
+
+def card_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the card job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {tables.CUSTOMERS: bank.customers, tables.CUSTOMER_VIEW: bank.base_view}
+    return _run_alone("card_domain_build", bank, upstream)
+
+
+def credit_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the credit job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {tables.CUSTOMERS: bank.customers, tables.PROFILE: bank.profile, tables.CUSTOMER_VIEW: bank.base_view}
+    return _run_alone("credit_domain_build", bank, upstream)
+
+
+def contract_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the contract mart job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {
+        tables.CONTRACTS: bank.silver_contracts,
+        tables.INSTALMENTS: bank.instalments,
+        tables.PROPOSALS: bank.proposals,
+        tables.PROFILE: bank.profile,
+    }
+    return _run_alone("contract_mart_build", bank, upstream)
+
+
+def transfer_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loan-transfer job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {tables.CONTRACTS: bank.customer_contracts, tables.CUSTOMER_VIEW: bank.base_view}
+    return _run_alone("transfer_domain_build", bank, upstream)
+
+
+def crm_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the campaign job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    return _run_alone("crm_domain_build", bank, {tables.CUSTOMER_VIEW: bank.product_view})
+
+
+def digital_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the digital-channel job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    return _run_alone("digital_domain_build", bank, {tables.CUSTOMER_VIEW: bank.base_view})
+
+
+def collection_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collections job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {
+        tables.CONTRACTS: bank.contracts,
+        tables.INSTALMENTS: bank.instalments,
+        tables.CUSTOMER_VIEW: bank.base_view,
+    }
+    return _run_alone("collection_domain_build", bank, upstream)
+
+
+def churn_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the churn job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    return _run_alone("churn_domain_build", bank, {tables.CUSTOMER_VIEW: bank.customer_360})
+
+
+def executive_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the executive job and return its quality counts."""
+    bank = Bank(spark, data_dir)
+    upstream = {
+        tables.FINAL_VIEW: bank.scored_view,
+        tables.TRANSACTIONS: bank.transactions,
+        tables.ACCOUNTS: bank.accounts,
+        tables.CARDS: bank.cards,
+        tables.STATEMENTS: bank.statements,
+        tables.CONTRACT_MART: bank.loans,
+        tables.TRANSFER_MART: transfers.classify(bank.transfer_decisions),
+        tables.OFFER_MART: crm.with_campaign(bank.offers, bank.campaigns),
+        tables.SESSIONS: bank.sessions,
+        tables.COLLECTION_MART: bank.collection_mart,
+    }
+    return _run_alone("executive_layer_build", bank, upstream)
+
+
+def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all eleven jobs from raw files to the executive layer and return their quality counts."""
+    return refresh(RawData(spark, data_dir), Lakehouse.scratch(spark))
+
+
+def release_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers and run the acceptance check: row counts and the integrity of the executive layer."""
+    return release.release_check(RawData(spark, data_dir), Lakehouse.scratch(spark))
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the core tables to a second warehouse through CSV files and reconcile what was loaded."""
+    source = lakehouse_with({table: query(spark, data_dir) for table, query in PUBLISHED.items()})
+    return publish(source, Lakehouse.scratch(spark))
+
+
+def overdue_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store an executive view without the overdue-under-collection column, then migrate it."""
+    bank = Bank(spark, data_dir)
+    lake = lakehouse_with({tables.CUSTOMER_VIEW: bank.customer_360})
+    older_form = executive.customer_view(churn.score(lake[tables.CUSTOMER_VIEW])).drop("contacted_overdue")
+    lake.write(tables.EXECUTIVE_CUSTOMERS, older_form)
+    return columns(backfill_contacted_overdue(lake), "customer_id risk_class churn_score contacted_overdue")
+
+
+def analyst_report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers, run every analyst report over them and export the last one as CSV.
+
+    Returns one row per row of each report, with its values as JSON.
+    """
+    lake = Lakehouse.scratch(spark)
+    refresh(RawData(spark, data_dir), lake)
+    return run_reports(lake, export_to=f"{WorkFolder(spark, 'exports').path}/report.csv")

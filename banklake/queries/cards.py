@@ -1,0 +1,85 @@
+"""Credit card queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.analyses import cards as analyses
+from banklake.domains import cards
+from banklake.domains.payments import flatten_payments
+from banklake.operators.columns import project
+from banklake.operators.skew import lookup
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+
+
+def silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cards, flagged for implausible limits, impossible dates and unknown customers."""
+    return columns(
+        Bank(spark, data_dir).silver_cards,
+        """card_id customer_id product status channel opened_on closed_on credit_limit limit_defect
+        dates_inconsistent customer_orphan""",
+    )
+
+
+def card_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every limit review of every card as a flat table."""
+    return cards.limit_history(Bank(spark, data_dir).silver_cards)
+
+
+def silver_card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last delivery of each purchase, flagged for validity, future dates and orphans."""
+    return columns(
+        Bank(spark, data_dir).silver_purchases,
+        """purchase_id deliveries card_id customer_id occurred_at month category channel status instalments
+        amount amount_defect is_future is_valid card_orphan customer_orphan""",
+    )
+
+
+def silver_card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean statements, flagged for overpayment, revolving use, minimum payment, dates and orphans."""
+    return columns(
+        Bank(spark, data_dir).silver_statements,
+        """statement_id card_id customer_id month status days_past_due billed paid minimum_due billed_missing
+        is_overpaid is_revolving is_minimum_payment dates_inconsistent card_orphan customer_orphan""",
+    )
+
+
+def statement_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment on a card statement as a flat table with orphan flags."""
+    return flatten_payments(Bank(spark, data_dir).silver_statements, "statement_id", "card")
+
+
+def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card holdings, spending, statement behaviour and card risk per customer."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        bank.of_known_customers(bank.card_block),
+        """customer_id cards active_cards cancelled_cards total_limit avg_limit valid_purchases purchased
+        last_purchase_on statements billed worst_statement_dpd late_statements revolving_uses minimum_payments
+        card_cluster card_risk""",
+    )
+
+
+def card_billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly billing of the known cards: billed, paid, overdue, revolving use and mean delay."""
+    bank = Bank(spark, data_dir)
+    known = project(bank.cards, "card_id")
+    return cards.billing_kpis(lookup(bank.statements, known, ["card_id"], spread_by="statement_id", how="left_semi"))
+
+
+def card_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card spending by month, category and channel."""
+    return cards.purchase_kpis(Bank(spark, data_dir).purchases)
+
+
+def limit_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether raising a card's limit brings more billing or more lateness."""
+    bank = Bank(spark, data_dir)
+    return analyses.limit_change_effect(bank.cards, bank.statements)
+
+
+def billing_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's billing months, marking those without a statement between billed ones."""
+    bank = Bank(spark, data_dir)
+    return analyses.billing_month_gaps(bank.cards, bank.statements)

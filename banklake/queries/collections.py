@@ -1,0 +1,50 @@
+"""Collections queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.domains import collections
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+
+
+def collection_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five planned attempts for each loan at risk, more for deeper arrears."""
+    return columns(
+        collections.worklist(Bank(spark, data_dir).loans),
+        "task_no contract_id attempt_no customer_id days_past_due chance",
+    )
+
+
+def collection_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collection contact with arrears portfolio, outcome, settlement and money recovered."""
+    return columns(
+        Bank(spark, data_dir).collection_mart,
+        """contract_id attempt_no customer_id days_past_due overdue_amount month channel approach contact_status
+        outcome is_negotiation portfolio settlement_status settled_amount recovered""",
+    )
+
+
+def first_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's first negotiated settlement, with instalment size, first due date and recovery."""
+    return columns(
+        collections.numbered_settlements(collections.settlements(Bank(spark, data_dir).contracts)),
+        """settlement_no contract_id attempt_no customer_id agreed_on amount instalments status
+        instalment_amount first_due_on is_standing payments recovered""",
+    )
+
+
+def settlement_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each settlement's monthly instalments: what should have been paid, and what was."""
+    return collections.settlement_schedule(collections.settlements(Bank(spark, data_dir).contracts))
+
+
+def collection_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collection effort, success and recovery by month, portfolio, channel and approach."""
+    return collections.monthly_kpis(Bank(spark, data_dir).collection_mart)
+
+
+def customer_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, settlements, recovered money and collection risk per customer."""
+    return Bank(spark, data_dir).collection_block.drop("reached", "last_contacted_on")

@@ -1,0 +1,152 @@
+"""Lending queries: proposals, policies, contracts and instalments."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.analyses import loans, policies
+from banklake.domains import contracts, credit
+from banklake.domains.payments import flatten_payments
+from banklake.jobs.exports import export_portfolio
+from banklake.operators.columns import project
+from banklake.operators.skew import lookup
+from banklake.plans.bank import Bank
+from banklake.plans.tables import STANDARD_POLICIES
+from banklake.queries.common import columns
+from banklake.sources.lakehouse import Lakehouse
+from banklake.sources.scratch import WorkFolder
+
+
+def silver_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean loan applications, flagged for missing scores, future dates, bad amounts and orphans."""
+    return columns(
+        Bank(spark, data_dir).silver_proposals,
+        """proposal_id customer_id product channel proposed_on month amount term rate declared_income commitment
+        engine_score engine_rating status refusal_reason score_missing is_future amount_invalid customer_orphan""",
+    )
+
+
+def silver_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean loans with their arrears bucket, flagged for negative balances, dates and orphans."""
+    return columns(
+        Bank(spark, data_dir).silver_contracts,
+        """contract_id proposal_id customer_id product channel status proposed_on signed_on released_on
+        first_due_on month amount released_amount term rate balance days_past_due dpd_bucket balance_negative
+        dates_inconsistent customer_orphan proposal_orphan""",
+    )
+
+
+def silver_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean instalments, flagged for overpayment, implausibly early payment and orphans."""
+    return columns(
+        Bank(spark, data_dir).silver_instalments,
+        """instalment_id contract_id customer_id instalment_no due_on paid_on due_month paid_month amount paid
+        days_past_due status is_overpaid paid_too_early contract_orphan customer_orphan""",
+    )
+
+
+def instalment_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment on a loan instalment as a flat table with orphan flags."""
+    return flatten_payments(Bank(spark, data_dir).silver_instalments, "instalment_id", "contract")
+
+
+def loan_renegotiations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every renegotiation of a loan as a flat table with orphan flags."""
+    return credit.renegotiations(Bank(spark, data_dir).silver_contracts)
+
+
+def customer_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan exposure, arrears and credit risk per customer."""
+    bank = Bank(spark, data_dir)
+    return bank.of_known_customers(bank.credit_block)
+
+
+def credit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposals, approvals and refusals by month, product and channel."""
+    return credit.credit_funnel(Bank(spark, data_dir).silver_proposals)
+
+
+def pricing_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each proposal's rate against the pricing policies in force on its date."""
+    return columns(
+        Bank(spark, data_dir).priced_proposals, "proposal_id policy_code segment rate rate_min rate_max adherence"
+    )
+
+
+def credit_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book and its non-performing share by signing month, product and channel."""
+    return credit.portfolio_kpis(Bank(spark, data_dir).customer_contracts)
+
+
+def delinquency_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments of known loans due, paid and late by due month and status."""
+    bank = Bank(spark, data_dir)
+    known = project(bank.contracts, "contract_id")
+    booked = lookup(bank.instalments, known, ["contract_id"], spread_by="instalment_id", how="left_semi")
+    return credit.delinquency_kpis(booked)
+
+
+def contract_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan with product codes, origin, lead times, earlier loans and an instalment summary."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        contracts.with_arrears(contracts.with_history(contracts.classify(bank.contracts)), bank.instalments),
+        """contract_id customer_id product product_code subproduct origin days_to_sign days_to_release
+        prior_contracts instalments paid_instalments overdue_instalments overdue_amount worst_instalment_dpd
+        total_paid""",
+    )
+
+
+def contract_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each loan is a renewal, eligible for one, delinquent or non-performing."""
+    return columns(
+        Bank(spark, data_dir).contract_mart,
+        "contract_id segment rating is_approved in_active_book is_renewal renewal_eligible is_delinquent is_npl",
+    )
+
+
+def contract_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts, money, renewals and arrears by product, sub-product and origin."""
+    return contracts.product_report(Bank(spark, data_dir).contract_mart)
+
+
+def portfolio_last_12_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last twelve months of lending by product, segment and channel, also exported as CSV."""
+    bank = Bank(spark, data_dir)
+    path = f"{WorkFolder(spark, 'exports').path}/portfolio_last_12_months.csv"
+    return export_portfolio(loans.last_twelve_months(bank.contracts, bank.profile), path)
+
+
+def instalment_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan's repayment schedule rebuilt from its terms and compared with the booked one."""
+    bank = Bank(spark, data_dir)
+    return loans.schedule_check(bank.contracts, bank.instalments)
+
+
+def balance_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's straight-line balance and implied status against the booked ones."""
+    return loans.recalculated_balances(Bank(spark, data_dir).contracts)
+
+
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each signing month's loans gone over 90 days late, by months on book."""
+    bank = Bank(spark, data_dir)
+    return loans.vintage_curves(bank.contracts, bank.instalments)
+
+
+def standard_policy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the standard policy grid and count the proposals priced outside each cell's band."""
+    bank = Bank(spark, data_dir)
+    grid = Lakehouse.scratch(spark).write(STANDARD_POLICIES, policies.standard_grid(spark).coalesce(1))
+    return policies.grid_usage(grid, credit.with_customer(bank.proposals, bank.profile))
+
+
+def policy_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved proposals tested against their policy's limits, on registered income."""
+    return policies.compliance(Bank(spark, data_dir).priced_proposals)
+
+
+def score_at_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score and segment each applicant had on the day of the proposal."""
+    bank = Bank(spark, data_dir)
+    return policies.as_known_at_proposal(bank.proposals, bank.feeds)

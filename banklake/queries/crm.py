@@ -1,0 +1,59 @@
+"""Campaign queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.domains import crm
+from banklake.domains.customer_view import add_block
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+
+
+def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign with the customers its audience rule admits."""
+    return Bank(spark, data_dir).audiences
+
+
+def campaign_offer_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible share of each audience, split into sent and held back, and numbered."""
+    return columns(crm.draw_offers(Bank(spark, data_dir).audiences), "offer_no campaign_code customer_id propensity is_sent")
+
+
+def crm_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All offers' funnel stages as one numbered log, flagging stages whose predecessor is missing."""
+    return columns(
+        crm.interaction_log(Bank(spark, data_dir).raw["crm_offers"]),
+        "interaction_no offer_id entry_no campaign_code customer_id stage stage_order occurred_on month skips_stage",
+    )
+
+
+def crm_offer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer with campaign, rating, stages reached, expected and actual outcome."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        crm.offer_mart(bank.offers, bank.campaigns, bank.profile),
+        """offer_id campaign_code customer_id product rating is_delivered is_opened is_clicked is_replied
+        expected_conversion is_converted revenue conversion_type""",
+    )
+
+
+def crm_campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel rates and return on cost of each campaign."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        crm.campaign_kpis(bank.offers, bank.campaigns),
+        """campaign_code cost offers offers_sent customers dispatches deliveries opens click_throughs replies
+        conversions revenue delivery_rate open_rate click_rate conversion_rate roi""",
+    )
+
+
+def customer_crm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers, responses, conversions and campaign cluster per customer."""
+    return Bank(spark, data_dir).crm_block
+
+
+def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's next commercial action and the digital journey to lead them into."""
+    bank = Bank(spark, data_dir)
+    return crm.next_best_action(add_block(bank.product_view, bank.crm_block))

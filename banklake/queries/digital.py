@@ -1,0 +1,34 @@
+"""Digital-channel queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.domains import digital
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+
+
+def digital_event_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app and web event with session, customer and error details, numbered without gaps."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        digital.event_mart(digital.numbered_events(bank.raw["digital_sessions"]), bank.profile),
+        """event_no session_id entry_no customer_id segment channel journey session_end event_name event_order
+        occurred_at month error_no error_type severity""",
+    )
+
+
+def digital_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps reached in each journey by month, channel and device."""
+    return digital.funnel(Bank(spark, data_dir).sessions)
+
+
+def digital_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session outcomes and durations by month, channel, journey and device."""
+    return digital.monthly_kpis(Bank(spark, data_dir).sessions)
+
+
+def customer_digital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App and web use, errors and digital cluster per customer."""
+    return Bank(spark, data_dir).digital_block.drop("last_session_on")

@@ -1,0 +1,106 @@
+"""Churn and executive queries, which draw on every domain."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.analyses.customers import top_lists
+from banklake.domains import churn, crm, executive, transfers
+from banklake.domains.collections import contacts
+from banklake.jobs.exports import export_recommended_base
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+from banklake.sources.scratch import WorkFolder
+
+
+def churn_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's churn score from 0 to 100, with its nine blocks of points."""
+    return Bank(spark, data_dir).scored_view.selectExpr("customer_id", *churn.SCORECARD, "churn_score")
+
+
+def churn_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn band and recommended retention action per customer."""
+    return columns(
+        churn.churn_mart(Bank(spark, data_dir).scored_view),
+        "customer_id month segment churn_score churn_band churn_risk churn_critical retention_action",
+    )
+
+
+def churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, scores and money at stake by segment, churn band and retention action."""
+    return churn.churn_kpis(churn.churn_mart(Bank(spark, data_dir).scored_view))
+
+
+def executive_bank_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bank in one row."""
+    bank = Bank(spark, data_dir)
+    scorecard = executive.bank_kpis(
+        scored=bank.scored_view,
+        accounts=bank.accounts,
+        transactions=bank.transactions,
+        cards=bank.cards,
+        statements=bank.statements,
+        contracts=bank.contracts,
+        transfers=bank.transfer_decisions,
+        offers=crm.with_campaign(bank.offers, bank.campaigns),
+        sessions=bank.sessions,
+        contacts=contacts(bank.contracts),
+    )
+    return columns(
+        scorecard,
+        """customers active_share accounts account_balance valid_transactions transacted active_cards total_limit
+        card_billed card_paid contracts loan_balance npl_share transfer_requests transfer_conversion crm_revenue
+        crm_conversion sessions digital_completion contacts recovered churn_risk_share avg_churn_score""",
+    )
+
+
+def executive_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer with overall risk class, relationship profile and recommended actions."""
+    return columns(
+        Bank(spark, data_dir).executive_customers,
+        """customer_id full_name segment rating state region income contracts loan_balance npl_balance recovered
+        next_action churn_score churn_band retention_action risk_class profile""",
+    )
+
+
+def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer measures from all domains by segment, place, churn band, risk class and profile."""
+    return columns(
+        executive.dashboard(Bank(spark, data_dir).executive_customers),
+        """segment state region churn_band risk_class profile customers active_customers avg_credit_score
+        avg_income avg_churn_score account_balance transacted active_cards total_limit purchased contracts
+        loan_balance npl_balance transfer_requests paid_transfers offers conversions crm_revenue sessions
+        abandoned_sessions contacts broken_settlements recovered""",
+    )
+
+
+def executive_product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, loan transfers and card billing side by side in one product table."""
+    bank = Bank(spark, data_dir)
+    return executive.product_kpis(bank.loans, transfers.classify(bank.transfer_decisions), bank.statements)
+
+
+def executive_risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure by risk class, churn band and the collection, digital and campaign clusters."""
+    return executive.risk_kpis(Bank(spark, data_dir).executive_customers)
+
+
+def priority_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 customers who need attention first."""
+    return columns(
+        executive.priority_customers(Bank(spark, data_dir).executive_customers),
+        """list_rank customer_id full_name segment risk_class churn_score profile loan_balance npl_balance
+        next_action retention_action""",
+    )
+
+
+def executive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Management's recommended base of 10,000 customers, also exported as a CSV file for spreadsheets."""
+    path = f"{WorkFolder(spark, 'exports').path}/recommended_base.csv"
+    return export_recommended_base(Bank(spark, data_dir).executive_customers, path)
+
+
+def analyst_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' top-100 lists of customers and contracts, in one table."""
+    bank = Bank(spark, data_dir)
+    return top_lists(bank.scored_view, bank.contract_mart)

@@ -1,0 +1,42 @@
+"""Data-quality and reconciliation queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.analyses import reconciliation
+from banklake.jobs.exports import export_findings
+from banklake.plans.bank import Bank
+from banklake.sources.scratch import WorkFolder
+
+
+def quality_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every defective row of the clean tables, once for each of its defects."""
+    bank = Bank(spark, data_dir)
+    return reconciliation.quality_exceptions(
+        {
+            "silver_accounts": bank.silver_accounts,
+            "silver_cards": bank.silver_cards,
+            "silver_transactions": bank.silver_transactions,
+            "silver_card_purchases": bank.silver_purchases,
+            "silver_card_statements": bank.silver_statements,
+            "silver_proposals": bank.silver_proposals,
+            "silver_contracts": bank.silver_contracts,
+            "silver_instalments": bank.silver_instalments,
+            "silver_customers": bank.customers,
+            "customer_profile": bank.profile,
+        }
+    )
+
+
+def contract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why contracts and instalments disagree; the findings are also exported by issue, with a summary."""
+    bank = Bank(spark, data_dir)
+    findings = reconciliation.contract_findings(bank.contracts, bank.instalments)
+    return export_findings(findings, WorkFolder(spark, "exports").path)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements and instalments whose effective payments do not add up to what is booked as paid."""
+    bank = Bank(spark, data_dir)
+    return reconciliation.payment_differences(bank.statements, bank.instalments)

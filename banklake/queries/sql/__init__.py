@@ -1,0 +1,41 @@
+"""What the queries return, stated a second time as plain DuckDB SQL for the tests to compare with.
+
+Each file is one SELECT named after its result. It reads the raw tables and other files' results by
+name; ``statement`` puts those in front as common table expressions.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from importlib import resources
+
+_TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+
+
+@cache
+def _selects() -> dict[str, str]:
+    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip() for file in files}
+
+
+def names() -> list[str]:
+    """The results that have a file."""
+    return sorted(_selects())
+
+
+def select(name: str) -> str:
+    """The file's own SELECT."""
+    return _selects()[name]
+
+
+def prerequisites(name: str) -> list[str]:
+    """The results that a result is built on, each after those it is built on itself."""
+    direct = [used for used in _TABLE_REFERENCE.findall(select(name)) if used in _selects() and used != name]
+    return list(dict.fromkeys(step for used in direct for step in (*prerequisites(used), used)))
+
+
+def statement(name: str) -> str:
+    """A complete statement for the result that needs only the raw tables."""
+    steps = ",\n".join(f"{step} AS (\n{select(step)}\n)" for step in (*prerequisites(name), name))
+    return f"WITH {steps}\nSELECT * FROM {name}"

@@ -1,0 +1,49 @@
+"""The streaming and incremental jobs, run over the raw files that are there into a scratch lakehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.functions.dates import REPORTING_DATE
+from banklake.functions.rules import literal
+from banklake.jobs.incremental import load_transactions
+from banklake.plans.tables import APP_HEALTH, CURRENT_TRANSACTIONS, DAILY_CARD_SPEND
+from banklake.queries.common import columns
+from banklake.sources.lakehouse import Lakehouse
+from banklake.sources.raw import RawData
+from banklake.streaming.deliveries import track_app_health, track_card_spend, upsert_transactions
+
+
+def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of current transactions once the stream of deliveries is exhausted."""
+    lake = Lakehouse.scratch(spark)
+    upsert_transactions(RawData(spark, data_dir), lake).awaitTermination()
+    return columns(
+        lake[CURRENT_TRANSACTIONS], "transaction_id account_id customer_id occurred_at ingested_at status amount is_valid"
+    )
+
+
+def stream_daily_card_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily card spending per channel once the stream of purchases and corrections is exhausted."""
+    lake = Lakehouse.scratch(spark)
+    track_card_spend(RawData(spark, data_dir), lake).awaitTermination()
+    return columns(lake[DAILY_CARD_SPEND], "purchase_date channel purchases purchased")
+
+
+def stream_app_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily session outcomes and app errors per channel and version once the stream is exhausted."""
+    lake = Lakehouse.scratch(spark)
+    track_app_health(RawData(spark, data_dir), lake).awaitTermination()
+    return lake[APP_HEALTH]
+
+
+def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the transactions loaded before the reporting month, then merge the later loads in.
+
+    Returns each month's totals with what the merge inserted, updated and moved out.
+    """
+    deliveries = RawData(spark, data_dir)["account_transactions"]
+    is_history = f"ingested_at < TIMESTAMP_NTZ {literal(REPORTING_DATE.replace(day=1).isoformat())}"
+    lake = Lakehouse.scratch(spark)
+    load_transactions(lake, deliveries.where(is_history))
+    return load_transactions(lake, deliveries.where(f"NOT ({is_history})"))

@@ -1,0 +1,53 @@
+"""Loan-transfer queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from banklake.domains import transfers
+from banklake.plans.bank import Bank
+from banklake.queries.common import columns
+
+
+def transfer_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision on each eligible request to bring a loan over from another bank."""
+    return columns(
+        Bank(spark, data_dir).transfer_decisions,
+        "contract_id customer_id bank_code channel requested_on balance gain status paid_on cash_released",
+    )
+
+
+def transfer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with source bank, product, origin, loss reason, lead times and ported number."""
+    bank = Bank(spark, data_dir)
+    return columns(
+        transfers.transfer_mart(bank.transfer_decisions, bank.source_banks),
+        """contract_id month bank_name bank_segment product subproduct origin loss_reason days_to_payout
+        days_to_answer is_competitive ported_no""",
+    )
+
+
+def transfer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfer funnel by month, product, channel, origin and source bank."""
+    return transfers.funnel(Bank(spark, data_dir).transfer_requests)
+
+
+def transfer_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfer funnel by month, product, channel and origin, over all source banks."""
+    return transfers.monthly_kpis(transfers.classify(Bank(spark, data_dir).transfer_decisions))
+
+
+def customer_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer requests, successes and transfer cluster per customer."""
+    bank = Bank(spark, data_dir)
+    return bank.of_known_customers(bank.transfer_block)
+
+
+def source_bank_win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which banks loans are won from or lost to, why, and how fast."""
+    return transfers.win_loss(Bank(spark, data_dir).transfer_requests)
+
+
+def transfer_prospect_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible, shuffled sample of loans to approach with a transfer offer."""
+    return transfers.prospect_sample(Bank(spark, data_dir).customer_contracts)
