@@ -24,7 +24,8 @@ def limit_reviews(cards: DataFrame) -> DataFrame:
     There is one row per card and day before the window, so the calendar bounds its size.
     """
     history = project(entries(cards, "limit_history", "card_id"), "card_id", "entry.as_of", "entry.total_limit")
-    daily = summarise(history.dropna(), ["card_id", "as_of"], total_limit="max(total_limit)")
+    dated = history.where("as_of IS NOT NULL AND total_limit IS NOT NULL")
+    daily = summarise(dated, ["card_id", "as_of"], total_limit="max(total_limit)")
     changes = extend(daily, previous_limit="lag(total_limit) OVER (PARTITION BY card_id ORDER BY as_of)")
     return project(changes.where("previous_limit IS NOT NULL"), "card_id", "as_of", direction=first_match(DIRECTIONS, "SAME"))
 
