@@ -6,16 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from banklake.functions.dates import REPORTING_DATE, month_label, month_number
-from banklake.functions.money import ratio, total
+from banklake.functions.dates import REPORTING_DATE, month_label, month_number, month_of
+from banklake.functions.money import cents, ratio, total
 from banklake.functions.rules import first_match, holds, literal
 from banklake.operators.columns import entries, extend, project, summarise
+from banklake.operators.latest import latest_by
 
 # Statements are compared over this many days before and after a limit review.
 REVIEW_DAYS = 90
 DIRECTIONS = {"total_limit > previous_limit": "UP", "total_limit < previous_limit": "DOWN"}
 
 BILLING_HISTORY_MONTHS = 30
+# A card counts as exhausted from this share of its limit on.
+EXHAUSTED = 0.9
 
 
 def limit_reviews(cards: DataFrame) -> DataFrame:
@@ -64,6 +67,31 @@ def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
     )
 
 
+def limit_usage(cards: DataFrame) -> DataFrame:
+    """Limit granted and used by month of review and card product.
+
+    A card reviewed several times in a month counts once, by its last review; among reviews of one
+    day, by the greatest limit and then the most available.
+    """
+    reviews = project(
+        entries(cards, "limit_history", "card_id", "product"),
+        *("card_id", "product", "entry.as_of"),
+        month=month_of("entry.as_of"),
+        granted=cents("entry.total_limit"),
+        available=cents("entry.available_limit"),
+    ).where("as_of IS NOT NULL AND granted > 0 AND available IS NOT NULL")
+    latest = latest_by(reviews, ["card_id", "month"], ["as_of", "granted", "available"])
+    return summarise(
+        extend(latest, used="granted - available"),
+        ["month", "product"],
+        cards="count(*)",
+        exhausted_cards=f"count_if(used >= {EXHAUSTED} * granted)",
+        granted=total("granted"),
+        used=total("used"),
+        usage_share=ratio("sum(used)", "sum(granted)"),
+    )
+
+
 def billing_month_gaps(cards: DataFrame, statements: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """Each card's months within the kept billing history, marking those skipped between billed ones."""
     last = month_number(literal(reporting_date))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from banklake.functions.dates import REPORTING_DATE, day_of, days_since
 from banklake.functions.money import mean, total
-from banklake.functions.rules import holds, literal
+from banklake.functions.rules import first_match, holds, literal
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.components import connected_components
 from banklake.operators.numbering import top_ranked
@@ -25,6 +25,16 @@ FADING_SIGNS = {
     "volume_halved": "recent_amount * 2 < earlier_amount",
 }
 
+# Any one of these shows that a customer uses the bank, whatever their registered status says.
+SIGNS_OF_USE = {
+    "has_active_account": "active_accounts > 0",
+    "transacted_lately": "days_since_transaction <= 90",
+    "has_active_card": "active_cards > 0",
+    "has_running_loan": "running_loans > 0",
+    "logged_in_lately": "days_since_login <= 90",
+}
+STATUS_FINDINGS = {"is_active AND NOT uses_bank": "DORMANT", "uses_bank AND NOT is_active": "INACTIVE_BUT_IN_USE"}
+
 # The analysts' lists: who qualifies, and the measures that rank them, highest first.
 TOP_LIST_SIZE = 100
 CUSTOMER_LISTS = {
@@ -100,6 +110,18 @@ def fading_customers(
     return extend(signs, signs=" + ".join(f"CAST({sign} AS INT)" for sign in FADING_SIGNS)).where("signs > 0")
 
 
+def active_status_check(view: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each customer's registered activity against the signs that they really use the bank."""
+    running = summarise(contracts.where("status = 'ATIVO'"), ["customer_id"], running_loans="count(*)")
+    signs = project(
+        view.join(running, "customer_id", "left"),
+        *("customer_id", "segment", "is_active"),
+        **{sign: holds(condition) for sign, condition in SIGNS_OF_USE.items()},
+    )
+    judged = extend(signs, uses_bank=" OR ".join(SIGNS_OF_USE))
+    return extend(judged, finding=first_match(STATUS_FINDINGS, "CONSISTENT"))
+
+
 def identity_clusters(registrations: DataFrame, feeds: DataFrame) -> DataFrame:
     """Group raw registrations that share a tax hash, e-mail address or phone through any chain of links.
 

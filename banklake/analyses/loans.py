@@ -21,6 +21,9 @@ SCHEDULE_FINDINGS = {
     f"booked_amount IS NULL OR abs(booked_amount - expected_amount) > {AMOUNT_TOLERANCE}": "WRONG_AMOUNT",
 }
 
+# The fee on an instalment that is late, as a share of its amount.
+LATE_FEE = 0.02
+
 DAYS_PER_MONTH = 30
 IMPLIED_STATUSES = {"expected_balance <= 50": "QUITADO", "days_past_due >= 90": "INADIMPLENTE"}
 COMPATIBLE_WITH_RUNNING = "expected_status = 'ATIVO' AND status IN ('RENEGOCIADO', 'CANCELADO')"
@@ -53,6 +56,23 @@ def schedule_check(contracts: DataFrame, instalments: DataFrame) -> DataFrame:
     )
 
 
+def late_fees(instalments: DataFrame) -> DataFrame:
+    """Per due month, the fees on late instalments: collected, forgone on paid ones, and still open.
+
+    Whatever was paid above an instalment's amount counts towards its fee.
+    """
+    late = extend(instalments.where("days_past_due > 0 AND amount > 0"), fee=cents(f"amount * {LATE_FEE}"))
+    return summarise(
+        extend(late, collected="least(fee, greatest(coalesce(paid, 0) - amount, 0))"),
+        ["due_month"],
+        late_instalments="count(*)",
+        fees_due=total("fee"),
+        fees_collected=total("collected"),
+        fees_forgone=total("fee - collected", where="paid_on IS NOT NULL"),
+        fees_open=total("fee - collected", where="paid_on IS NULL"),
+    )
+
+
 def recalculated_balances(contracts: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """Each loan's straight-line balance and implied status, against the booked ones."""
     elapsed = f"floor({days_since('signed_on', reporting_date)} / {DAYS_PER_MONTH})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.domains.contracts import PAYROLL_PRODUCTS, PRODUCTS
-from banklake.functions.money import annuity, four_places
+from banklake.functions.money import annuity, four_places, mean, ratio, total
 from banklake.functions.rules import holds, literal, one_of
 from banklake.operators.columns import extend, literal_rows, project, summarise
 from banklake.operators.intervals import in_force
@@ -97,6 +97,19 @@ def compliance(priced: DataFrame) -> DataFrame:
     return extend(tested, is_compliant=f"NOT ({' OR '.join(BREACHES)})")
 
 
+def refusal_reasons(proposals: DataFrame) -> DataFrame:
+    """Why proposals for each product are refused, and what the refused applicants looked like."""
+    reasons = summarise(
+        proposals.where("status = 'REPROVADA'"),
+        ["product", "refusal_reason"],
+        refusals="count(*)",
+        requested=total("amount"),
+        avg_engine_score=mean("engine_score"),
+        avg_commitment=mean("commitment", 4),
+    )
+    return extend(reasons, share_of_product=ratio("refusals", "sum(refusals) OVER (PARTITION BY product)"))
+
+
 def as_known_at_proposal(proposals: DataFrame, feeds: DataFrame) -> DataFrame:
     """The score and segment each applicant had on the day of the proposal, from the clean feeds."""
     dated = {"on": "proposed_on", "start": "as_of", "tiebreak": "record_id"}

@@ -57,6 +57,12 @@ CLUSTER_RULES = {
 }
 COLLECTION_RISK = "broken_settlements > 0 OR worst_contact_dpd >= 90 OR unreached >= 3"
 
+# What the mart carries of each contacted loan.
+LOAN_ATTRIBUTES = (
+    *("product", "amount", "balance", "status", "dpd_bucket"),
+    *("overdue_amount", "overdue_instalments", "worst_instalment_dpd", "is_delinquent", "is_npl"),
+)
+
 _IS_EFFECTIVE = f"entry.status = '{EFFECTIVE}'"
 
 
@@ -129,15 +135,19 @@ def contacts(contracts: DataFrame, *carried: str) -> DataFrame:
         is_negotiation=holds(f"entry.outcome_factor < {NEGOTIATION_LIMIT}"),
         has_settlement="settlement IS NOT NULL",
         settlement_status="coalesce(settlement.status, 'SEM_ACORDO')",
+        agreed_on="settlement.agreed_on",
         settled_amount="coalesce(settlement.amount, 0)",
+        settlement_instalments="coalesce(settlement.instalments, 0)",
+        settlement_payments=length("settlement.payments"),
+        last_paid_on="array_max(settlement.payments.paid_on)",
         recovered=list_total("settlement.payments", "entry.amount", _IS_EFFECTIVE),
     )
 
 
 def collection_mart(loans: DataFrame) -> DataFrame:
-    """Every contact with its loan's overdue amount and portfolio; ``loans`` are contracts with arrears."""
+    """Every contact with its loan's attributes and portfolio; ``loans`` are contracts with arrears."""
     placed = extend(loans, portfolio=first_match(PORTFOLIO_RULES, "PREVENTIVA"))
-    return contacts(placed, "overdue_amount", "portfolio", "product", "balance")
+    return contacts(placed, "portfolio", *LOAN_ATTRIBUTES)
 
 
 def customer_collections(mart: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from banklake.domains.credit import IN_NPL_BUCKET
 from banklake.domains.customers import GOOD_SCORE
-from banklake.functions.money import total, total_or_null
-from banklake.functions.rules import holds, mapped
+from banklake.functions.money import annuity, cents, total, total_or_null
+from banklake.functions.rules import holds, mapped, one_of, only_if
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.numbering import count_earlier
 from banklake.operators.skew import lookup
@@ -50,12 +50,17 @@ CUSTOMER_ATTRIBUTES = (
 
 
 def classify(contracts: DataFrame) -> DataFrame:
-    """Add what follows from the contract alone: product codes, origin and lead times."""
+    """Add what follows from the contract alone: product codes, origin, instalment and lead times."""
     return extend(
         contracts,
         product_code=mapped("product", {product: number for product, (number, _) in PRODUCTS.items()}, 999),
         subproduct=mapped("product", {product: family for product, (_, family) in PRODUCTS.items()}, "OUTROS"),
         origin=mapped("channel", ORIGINS, "OUTROS"),
+        is_payroll=holds(one_of("product", PAYROLL_PRODUCTS)),
+        is_refinancing=holds("product = 'REFINANCIAMENTO'"),
+        is_fgts_advance=holds("product = 'ANTECIPACAO_FGTS'"),
+        signed_year="year(signed_on)",
+        instalment=only_if("term >= 1 AND rate IS NOT NULL", cents(annuity("amount", "rate", "term"))),
         days_to_sign="datediff(signed_on, proposed_on)",
         days_to_release="datediff(released_on, signed_on)",
         in_active_book=holds("status = 'ATIVO' AND balance > 0"),
@@ -87,6 +92,7 @@ def with_history(contracts: DataFrame) -> DataFrame:
     """Add how many loans the customer had signed before, and whether this one is a renewal."""
     return extend(
         count_earlier(contracts, "customer_id", ["signed_on", "contract_id"], "prior_contracts"),
+        had_loan_before="prior_contracts > 0",
         is_renewal=holds("status = 'RENEGOCIADO' OR product = 'REFINANCIAMENTO' OR prior_contracts > 0"),
     )
 
@@ -104,7 +110,9 @@ def with_proposal(contracts: DataFrame, proposals: DataFrame, sample_from: DataF
         proposal_amount_invalid="amount_invalid",
     )
     joined = lookup(contracts, applications, ["proposal_id"], spread_by="contract_id", sample_from=sample_from)
-    return extend(joined, is_approved=holds("proposal_status = 'APROVADA'"))
+    return extend(
+        joined, is_approved=holds("proposal_status = 'APROVADA'"), has_refusal_reason="refusal_reason IS NOT NULL"
+    )
 
 
 def with_holder(contracts: DataFrame, profile: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
@@ -119,7 +127,8 @@ def with_holder(contracts: DataFrame, profile: DataFrame, sample_from: DataFrame
         customer_birth_date_missing="birth_date IS NULL",
         customer_state_missing="state IS NULL",
     )
-    return lookup(contracts, holders, ["customer_id"], spread_by="contract_id", sample_from=sample_from)
+    joined = lookup(contracts, holders, ["customer_id"], spread_by="contract_id", sample_from=sample_from)
+    return extend(joined, has_good_score=holds(f"credit_score >= {GOOD_SCORE}"), has_income="income IS NOT NULL")
 
 
 def contract_mart(contracts: DataFrame, instalments: DataFrame, proposals: DataFrame, profile: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from banklake.domains.accounts import LIVELY_CLUSTERS, QUIET_CLUSTERS
 from banklake.domains.contracts import IN_GOOD_STANDING, RENEWABLE_LOAN
-from banklake.domains.customers import GOOD_SCORE, HIGH_INCOME_SEGMENTS
+from banklake.domains.customers import GOOD_SCORE, HIGH_INCOME_SEGMENTS, with_traits
 from banklake.functions.dates import month_of
 from banklake.functions.draws import draw
 from banklake.functions.lists import length, occurrences
@@ -14,7 +14,7 @@ from banklake.functions.money import four_places, ratio, total
 from banklake.functions.rules import first_match, holds, literal, mapped, one_of, only_if, position_in
 from banklake.operators.columns import entries, extend, project, summarise
 from banklake.operators.numbering import number_rows
-from banklake.operators.skew import broadcast_if_small, lookup
+from banklake.operators.skew import broadcast_if_small
 
 # The stages of an offer in funnel order, each with the name of its count.
 STAGES = {
@@ -144,12 +144,8 @@ def with_campaign(offers: DataFrame, campaign_list: DataFrame) -> DataFrame:
 
 def offer_mart(offers: DataFrame, campaign_list: DataFrame, profile: DataFrame) -> DataFrame:
     """One row per offer of a known campaign: stages reached, expected and actual outcome."""
-    recipients = project(profile, "customer_id", "segment", "rating", "credit_score", "income")
-    rated = lookup(
-        with_campaign(offers, campaign_list), recipients, ["customer_id"], spread_by="offer_id", sample_from=offers
-    )
     reached = extend(
-        rated,
+        with_traits(with_campaign(offers, campaign_list), profile, "offer_id", sample_from=offers),
         is_delivered="deliveries > 0",
         is_opened="opens > 0",
         is_clicked="click_throughs > 0",
@@ -223,7 +219,7 @@ def audiences(view: DataFrame, loans: DataFrame, campaign_list: DataFrame) -> Da
         loans,
         ["customer_id"],
         has_renewable_loan=f"bool_or({RENEWABLE_LOAN})",
-        has_payroll_loan="bool_or(subproduct = 'CONSIGNADO')",
+        has_payroll_loan="bool_or(is_payroll)",
     )
     admitting = ", ".join(only_if(rule, literal(audience)) for audience, rule in AUDIENCES.items())
     members = project(

@@ -40,15 +40,17 @@ def _filled(column: StructField) -> str:
     return column.name if default is None else f"coalesce({column.name}, {literal(default)})"
 
 
-def add_block(view: DataFrame, block: DataFrame) -> DataFrame:
-    """The view with a per-customer table's columns, replacing an earlier version of the same block.
+def add_blocks(view: DataFrame, *blocks: DataFrame) -> DataFrame:
+    """The view with the columns of per-customer tables; columns that it already has are renewed in place.
 
-    The view keeps exactly its own customers. Both sides have one row per customer, so the join
-    cannot be skewed.
+    The view keeps exactly its own customers. Every side has one row per customer, so the joins
+    cannot be skewed, and they share one partitioning.
     """
-    added = {column.name: _filled(column) for column in block.schema if column.name != "customer_id"}
+    added = {column.name: _filled(column) for block in blocks for column in block.schema}
+    del added["customer_id"]
     if "activity_cluster" in added:
         added["early_churn"] = holds(EARLY_CHURN)
-    kept = [column for column in view.columns if column not in added]
-    joined = project(view, *kept).join(block, "customer_id", "left")
-    return project(joined, *kept, **added)
+    joined = view.drop(*(column for column in view.columns if column in added))
+    for block in blocks:
+        joined = joined.join(block, "customer_id", "left")
+    return project(joined, **{**{column: column for column in view.columns}, **added})

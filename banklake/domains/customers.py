@@ -12,6 +12,7 @@ from banklake.functions.rules import banded, first_match, holds, one_of, only_if
 from banklake.functions.text import ceiling_of_text, codes, digits, email_address, iso_date, number_text
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.latest import deduplicate, latest_by
+from banklake.operators.skew import lookup
 
 # Bands by exclusive upper age and by inclusive upper monthly income.
 AGE_BANDS = {25: "18-24", 35: "25-34", 45: "35-44", 55: "45-54", 65: "55-64"}
@@ -54,6 +55,9 @@ FEEDS = {
 }
 FEED_ORDER = ("as_of", "record_id")
 
+# What the flat marts carry of a customer, so that they can be sliced without a join.
+TRAITS = ("segment", "rating", "credit_score", "income", "state", "region", "is_active")
+
 
 def clean_customers(registrations: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """One row per person (tax hash): the last updated registration, with typed and banded fields."""
@@ -152,3 +156,9 @@ def base_view(profile: DataFrame, reporting_date: date = REPORTING_DATE) -> Data
         engagement=first_match(ENGAGEMENT_RULES, "ENGAJADO"),
         credit_potential=first_match(CREDIT_POTENTIAL_RULES, "BAIXO_POTENCIAL"),
     )
+
+
+def with_traits(facts: DataFrame, profile: DataFrame, key: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Facts, told apart by ``key``, with their customer's ``TRAITS``; null for unknown customers."""
+    traits = project(profile, "customer_id", *TRAITS)
+    return lookup(facts, traits, ["customer_id"], spread_by=key, sample_from=sample_from)

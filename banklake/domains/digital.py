@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from banklake.domains.customers import with_traits
 from banklake.functions.dates import REPORTING_DATE, day_of, days_since, month_of
 from banklake.functions.lists import count_where, length, occurrences
 from banklake.functions.money import mean, ratio, share
 from banklake.functions.rules import first_match, holds, literal, position_in
 from banklake.operators.columns import entries, extend, project, stack, summarise
 from banklake.operators.numbering import number_rows
-from banklake.operators.skew import lookup
 
 # The events of a journey in their order, each with the name of its count.
 EVENTS = {
@@ -58,9 +58,10 @@ def flatten_sessions(sessions: DataFrame) -> DataFrame:
 
 def numbered_events(sessions: DataFrame) -> DataFrame:
     """One row per event of the raw sessions, with gap-free numbers for all events and for the errors."""
-    carried = ("session_id", "customer_id", "channel", "journey", "device", "app_version", "session_end")
+    derived = {"session_status": "status", "session_end": _SESSION_END}
+    carried = ("session_id", "customer_id", "channel", "journey", "device", "app_version", *derived)
     events = project(
-        entries(extend(sessions, session_end=_SESSION_END), "event_log", *carried),
+        entries(extend(sessions, **derived), "event_log", *carried),
         *carried,
         *("entry_no", "entry.occurred_at", "entry.error_type", "entry.severity", "entry.is_resolved"),
         event_name="entry.name",
@@ -82,8 +83,8 @@ def app_errors(events: DataFrame) -> DataFrame:
 
 
 def event_mart(events: DataFrame, profile: DataFrame) -> DataFrame:
-    """The numbered events with their customer's segment and rating, null for unknown customers."""
-    return lookup(events, project(profile, "customer_id", "segment", "rating"), ["customer_id"], spread_by="event_no")
+    """The numbered events with their customer's traits, null for unknown customers."""
+    return with_traits(events, profile, "event_no")
 
 
 def customer_digital(sessions: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:

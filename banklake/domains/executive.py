@@ -104,7 +104,7 @@ def product_kpis(loans: DataFrame, transfers: DataFrame, statements: DataFrame)
     by_product = ["product", "subproduct"]
     lending = _product_lines(loans, by_product, "amount", "balance", "is_delinquent", "is_npl")
     porting = _product_lines(
-        transfers, by_product, "balance", "IF(is_paid, balance, 0)", "NOT is_paid", "status = 'REPROVADA_RISCO'"
+        transfers, by_product, "balance", "IF(is_paid, balance, 0)", "NOT is_paid", "is_refused_for_risk"
     )
     billing = _product_lines(statements, [], "billed", "paid", "days_past_due > 0", "days_past_due > 90")
     return stack(

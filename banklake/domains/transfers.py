@@ -8,7 +8,7 @@ from banklake.domains.contracts import ORIGINS, PAYROLL_PRODUCTS
 from banklake.functions.dates import month_of
 from banklake.functions.draws import draw
 from banklake.functions.money import four_places, mean, share, total
-from banklake.functions.rules import first_match, holds, literal, mapped, one_of, only_if
+from banklake.functions.rules import banded, first_match, holds, literal, mapped, one_of, only_if
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.numbering import number_rows
 from banklake.operators.skew import broadcast_if_small
@@ -29,6 +29,13 @@ DECISION_RULES = {
     "decision_factor < 0.34": "DOCUMENTACAO_PENDENTE",
 }
 PAID = "status = 'PAGA'"
+STATUS_FLAGS = {
+    "is_paid": PAID,
+    "is_in_analysis": "status = 'EM_ANALISE'",
+    "is_retained": "status = 'RETIDA_BANCO_ORIGEM'",
+    "is_lost_on_rate": "status = 'PERDIDA_TAXA'",
+    "is_refused_for_risk": "status = 'REPROVADA_RISCO'",
+}
 LOSS_REASONS = {
     "PERDIDA_TAXA": "TAXA_NAO_COMPETITIVA",
     "CANCELADA_CLIENTE": "CLIENTE_DESISTIU",
@@ -47,6 +54,8 @@ TRANSFER_ORIGINS = {channel: origin for channel, origin in ORIGINS.items() if ch
 
 CLUSTER_RULES = {"paid_transfers > 0": "CONVERTEU_PORTABILIDADE", "transfer_requests >= 2": "RECORRENTE_NAO_CONVERTIDO"}
 
+# How good an offer is, by the lowest rate gain; the limits are those at which the decision changes.
+GAIN_BANDS = {0.015: "COMPETITIVE", 0.005: "MODERATE", 0.002: "MARGINAL"}
 MONTHLY_DIMENSIONS = ("month", "product", "channel", "origin")
 BANK_DIMENSIONS = ("bank_name", "bank_segment")
 
@@ -95,7 +104,7 @@ def classify(decisions: DataFrame) -> DataFrame:
         loss_reason=mapped("status", LOSS_REASONS),
         days_to_payout="datediff(paid_on, requested_on)",
         days_to_answer="datediff(answered_on, sent_on)",
-        is_paid=PAID,
+        **STATUS_FLAGS,
         is_competitive=holds(COMPETITIVE),
         has_cash_out=holds("cash_released > 0"),
     )
@@ -127,7 +136,7 @@ def _funnel_measures(requests: DataFrame, by: tuple[str, ...]) -> DataFrame:
         by,
         requests="count(*)",
         paid="count_if(is_paid)",
-        in_analysis="count_if(status = 'EM_ANALISE')",
+        in_analysis="count_if(is_in_analysis)",
         unpaid="count_if(NOT is_paid)",
         conversion_rate=share("is_paid"),
         requested_balance=total("balance"),
@@ -171,6 +180,22 @@ def win_loss(requests: DataFrame) -> DataFrame:
     )
 
 
+def rate_competitiveness(requests: DataFrame) -> DataFrame:
+    """How often, and how fast, requests are won by channel and by how far the offer undercuts the other bank."""
+    gain_band = only_if("gain IS NOT NULL", banded("gain", ">=", GAIN_BANDS, "NONE"))
+    return summarise(
+        extend(requests, gain_band=gain_band),
+        ["channel", "gain_band"],
+        requests="count(*)",
+        won="count_if(is_paid)",
+        lost_on_rate="count_if(is_lost_on_rate)",
+        conversion_rate=share("is_paid"),
+        avg_source_rate=mean("source_rate", 4),
+        avg_offered_rate=mean("offered_rate", 4),
+        avg_days_to_payout=mean("days_to_payout"),
+    )
+
+
 def customer_transfers(decisions: DataFrame) -> DataFrame:
     """Requests, successes and transfer cluster of every customer with a request."""
     measures = summarise(

@@ -18,8 +18,13 @@ def day_of(timestamp: str) -> str:
 
 
 def month_of(moment: str) -> str:
-    """The yyyy-MM label of a date or timestamp."""
-    return f"date_format({day_of(moment)}, 'yyyy-MM')"
+    """The yyyy-MM label of a date or timestamp.
+
+    Joining the two numbers is several times cheaper than a date formatter, which is left the odd years.
+    """
+    day = day_of(moment)
+    joined = f"concat(CAST(year({day}) AS STRING), '-', lpad(CAST(month({day}) AS STRING), 2, '0'))"
+    return f"IF(year({day}) BETWEEN 1000 AND 9999, {joined}, date_format({day}, 'yyyy-MM'))"
 
 
 def month_number(day: str) -> str:
@@ -29,7 +34,8 @@ def month_number(day: str) -> str:
 
 def month_label(number: str) -> str:
     """The yyyy-MM label of a running month number."""
-    return month_of(f"make_date(CAST(({number}) DIV 12 AS INT), ({number}) % 12 + 1, 1)")
+    year, month = f"CAST(({number}) DIV 12 AS STRING)", f"CAST(({number}) % 12 + 1 AS STRING)"
+    return f"concat(lpad({year}, 4, '0'), '-', lpad({month}, 2, '0'))"
 
 
 def days_since(day: str, reporting_date: date) -> str:

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from banklake.domains import silver
 from banklake.domains.accounts import calendar, customer_activity, transaction_monthly_kpis
-from banklake.jobs.base import Job, extended_view, known_customers_only
+from banklake.jobs.base import Job, known_customers_only
 from banklake.operators.summaries import counts, distinct_count
 from banklake.plans.tables import ACCOUNTS, ACTIVITY, CALENDAR, CUSTOMER_VIEW, CUSTOMERS, TRANSACTION_KPIS, TRANSACTIONS
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the account and transaction tables and what is summarised from them."""
     customers = lake[CUSTOMERS]
     accounts = lake.write(ACCOUNTS, silver.accounts(raw["holdings"], customers))
     transactions = lake.write(
@@ -28,13 +29,15 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             CALENDAR: calendar(lake.spark, last_day=reporting_date),
         }
     )
-    lake.write(CUSTOMER_VIEW, extended_view(lake, lake[ACTIVITY]))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Raw against clean rows, orphans and implausible amounts."""
     return [
         counts(raw["holdings"], raw_accounts="count_if(kind = 'ACCOUNT')"),
         counts(raw["account_transactions"], raw_transactions="count(*)"),
         counts(
-            accounts,
+            lake[ACCOUNTS],
             accounts="count(*)",
             accounts_orphan="count_if(customer_orphan)",
             balance_missing="count_if(balance_defect = 'MISSING')",
@@ -42,7 +45,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             customers_with_account=distinct_count("customer_id", where="NOT customer_orphan"),
         ),
         counts(
-            transactions,
+            lake[TRANSACTIONS],
             transactions="count(*)",
             transactions_account_orphan="count_if(account_orphan)",
             transactions_customer_orphan="count_if(customer_orphan)",
@@ -58,7 +61,9 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "account_domain_build",
     build,
-    tables=(ACCOUNTS, TRANSACTIONS, ACTIVITY, TRANSACTION_KPIS, CALENDAR, CUSTOMER_VIEW),
+    count,
+    tables=(ACCOUNTS, TRANSACTIONS, ACTIVITY, TRANSACTION_KPIS, CALENDAR),
+    blocks=(ACTIVITY,),
     raw_inputs=("holdings", "account_transactions"),
     upstream=(CUSTOMERS, CUSTOMER_VIEW),
 )

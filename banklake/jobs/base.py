@@ -1,72 +1,105 @@
-"""What every domain job has in common."""
+"""What every domain job has in common: input checks, the customer view, statistics and quality counts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from banklake.domains.customer_view import add_block
+from banklake.domains.customer_view import add_blocks
+from banklake.errors import MissingInputError
 from banklake.functions.dates import REPORTING_DATE
 from banklake.operators.columns import extend, stack
 from banklake.plans.tables import CUSTOMER_VIEW
+from banklake.session import concurrently
 from banklake.sources.lakehouse import Lakehouse, Table
-from banklake.sources.raw import MissingInputError, RawData
+from banklake.sources.raw import RawData
 
 
 @dataclass(frozen=True)
 class Job:
     """A full refresh of one domain's tables.
 
-    ``build`` replaces the ``tables`` and returns frames of quality counts over what it stored.
-    ``view_blocks`` names a column of each block that the stored customer view must already have.
+    ``build`` replaces the ``tables`` and ``count`` takes the quality counts from what was stored.
+    ``blocks`` are those of the tables whose columns go into the stored customer view, and
+    ``view_columns`` what earlier jobs must have put there.
     """
 
     name: str
-    build: Callable[[RawData, Lakehouse, date], Iterable[DataFrame]]
+    build: Callable[[RawData, Lakehouse, date], None]
+    count: Callable[[RawData, Lakehouse], Iterable[DataFrame]]
     tables: tuple[Table, ...]
+    blocks: tuple[Table, ...] = ()
     raw_inputs: tuple[str, ...] = ()
     upstream: tuple[Table, ...] = ()
-    view_blocks: tuple[str, ...] = ()
+    view_columns: tuple[str, ...] = ()
 
     @property
     def quality(self) -> Table:
+        """The job's table of quality counts. It is written last, so it also records that the job finished."""
         return Table("meta", f"quality_{self.name}", f"Quality counts of {self.name}")
 
-    def run(
-        self,
-        raw: RawData,
-        lake: Lakehouse,
-        reporting_date: date = REPORTING_DATE,
-        notes: Mapping[str, object] | None = None,
-    ) -> DataFrame:
-        """Check the inputs, replace the domain's tables and return the stored quality table.
-
-        The quality table is written last, with ``notes``, so it also records that the job finished.
-        """
+    def require_inputs(self, raw: RawData, lake: Lakehouse) -> None:
+        """Raise ``MissingInputError`` naming the raw files, tables or view columns that the job lacks."""
         raw.require(self.raw_inputs)
         lake.require(self.upstream)
-        self._require_view_blocks(lake)
-        lake.create_layers()
-        lake.register_bronze(raw, self.raw_inputs)
-        checks = stack(self.build(raw, lake, reporting_date))
-        lake.analyze(self.tables)
-        return lake.write(self.quality, checks.repartition(1), notes=notes)
-
-    def _require_view_blocks(self, lake: Lakehouse) -> None:
-        missing = [column for column in self.view_blocks if column not in lake[CUSTOMER_VIEW].columns]
+        missing = [column for column in self.view_columns if column not in lake[CUSTOMER_VIEW].columns]
         if missing:
             raise MissingInputError(f"{self.name} needs earlier jobs to add {', '.join(missing)} to {CUSTOMER_VIEW}")
 
+    def run(self, raw: RawData, lake: Lakehouse, reporting_date: date = REPORTING_DATE) -> DataFrame:
+        """Run this job alone, from the raw files into the lakehouse, and return its stored quality table."""
+        run_together([self], raw, lake, reporting_date)
+        return lake[self.quality]
 
-def extended_view(lake: Lakehouse, block: DataFrame) -> DataFrame:
-    """The newest stored customer view, whichever blocks it has so far, with this block added or renewed."""
-    return add_block(lake[CUSTOMER_VIEW], block)
+
+def run_together(
+    jobs: Sequence[Job], raw: RawData, lake: Lakehouse, reporting_date: date, notes: Mapping[str, str] | None = None
+) -> None:
+    """Run jobs that do not read each other's tables side by side.
+
+    The wide customer view is rewritten once for all of them. If one job fails, those that got
+    through are still finished, with ``notes`` on their quality tables, before the error is raised.
+    """
+    for job in jobs:
+        job.require_inputs(raw, lake)
+    lake.create_layers()
+    lake.register_bronze(raw, raw_inputs_of(jobs))
+    built = set()
+
+    def build(job: Job) -> None:
+        job.build(raw, lake, reporting_date)
+        lake.analyze(job.tables)
+        built.add(job.name)
+
+    try:
+        concurrently(lake.spark, build, jobs)
+    finally:
+        _finish([job for job in jobs if job.name in built], raw, lake, notes)
+
+
+def _finish(jobs: Sequence[Job], raw: RawData, lake: Lakehouse, notes: Mapping[str, str] | None) -> None:
+    """Extend the newest stored customer view, whichever blocks it has so far, and write the quality tables."""
+    blocks = [lake[table] for job in jobs for table in job.blocks]
+    if blocks:
+        lake.write(CUSTOMER_VIEW, add_blocks(lake[CUSTOMER_VIEW], *blocks))
+        lake.analyze([CUSTOMER_VIEW])
+
+    def write_quality(job: Job) -> None:
+        lake.write(job.quality, stack(job.count(raw, lake)).coalesce(1), notes=notes)
+
+    concurrently(lake.spark, write_quality, jobs)
+
+
+def raw_inputs_of(jobs: Iterable[Job]) -> list[str]:
+    """The raw tables that any of the jobs reads."""
+    return sorted({name for job in jobs for name in job.raw_inputs})
 
 
 def known_customers_only(rows: DataFrame) -> DataFrame:
+    """The rows of a silver table whose customer was kept."""
     return rows.where("NOT customer_orphan")
 
 

@@ -10,7 +10,7 @@ from banklake.domains import silver
 from banklake.domains.cards import billing_kpis, customer_cards, limit_history, purchase_kpis
 from banklake.domains.payments import flatten_payments
 from banklake.functions.lists import length
-from banklake.jobs.base import Job, extended_view, known_customers_only
+from banklake.jobs.base import Job, known_customers_only
 from banklake.operators.summaries import counts, distinct_count
 from banklake.plans.tables import (
     BILLING_KPIS,
@@ -28,7 +28,8 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the card, purchase and statement tables and what is flattened or summarised from them."""
     customers = lake[CUSTOMERS]
     cards = lake.write(CARDS, silver.cards(raw["holdings"], customers))
     purchases, statements, _ = lake.write_all(
@@ -46,15 +47,17 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             PURCHASE_KPIS: purchase_kpis(purchases),
         }
     )
-    lake.write(CUSTOMER_VIEW, extended_view(lake, lake[CARD_BEHAVIOUR]))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Raw against clean rows, orphans, and implausible limits, amounts and bills."""
     return [
         counts(raw["holdings"], raw_cards="count_if(kind = 'CARD')"),
         counts(raw["card_purchases"], raw_purchases="count(*)"),
         counts(raw["card_statements"], raw_statements="count(*)", raw_payments=f"sum({length('payments')})"),
         counts(lake[STATEMENT_PAYMENTS], payments="count(*)"),
         counts(
-            cards,
+            lake[CARDS],
             cards="count(*)",
             cards_orphan="count_if(customer_orphan)",
             limit_missing="count_if(limit_defect = 'MISSING')",
@@ -63,7 +66,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             customers_with_active_card=distinct_count("customer_id", where="NOT customer_orphan AND status = 'ATIVO'"),
         ),
         counts(
-            purchases,
+            lake[PURCHASES],
             purchases="count(*)",
             purchases_card_orphan="count_if(card_orphan)",
             purchases_valid="count_if(is_valid)",
@@ -71,7 +74,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             amount_negative="count_if(amount_defect = 'NEGATIVE')",
         ),
         counts(
-            statements,
+            lake[STATEMENTS],
             statements="count(*)",
             statements_card_orphan="count_if(card_orphan)",
             statements_billed_missing="count_if(billed_missing)",
@@ -83,10 +86,12 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "card_domain_build",
     build,
+    count,
     tables=(
         *(CARDS, LIMIT_HISTORY, PURCHASES, STATEMENTS, STATEMENT_PAYMENTS),
-        *(CARD_BEHAVIOUR, BILLING_KPIS, PURCHASE_KPIS, CUSTOMER_VIEW),
+        *(CARD_BEHAVIOUR, BILLING_KPIS, PURCHASE_KPIS),
     ),
+    blocks=(CARD_BEHAVIOUR,),
     raw_inputs=("holdings", "card_purchases", "card_statements"),
     upstream=(CUSTOMERS, CUSTOMER_VIEW),
 )

@@ -14,10 +14,11 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Score the stored customer view and replace the tables drawn from the scores."""
     view = lake.write(FINAL_VIEW, churn.score(lake[CUSTOMER_VIEW]))
     per_customer = churn.churn_mart(view, reporting_date)
-    points, mart, _ = lake.write_all(
+    lake.write_all(
         {
             CHURN_POINTS: churn.churn_points(view),
             CHURN_MART: stamped(per_customer),
@@ -25,11 +26,14 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
         }
     )
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Rows of each table, customers at risk and the commonest causes."""
     return [
-        counts(view, view_rows="count(*)"),
-        counts(mart, mart_rows="count(*)", at_risk="count_if(churn_risk)", critical="count_if(churn_critical)"),
+        counts(lake[FINAL_VIEW], view_rows="count(*)"),
+        counts(lake[CHURN_MART], mart_rows="count(*)", at_risk="count_if(churn_risk)", critical="count_if(churn_critical)"),
         counts(
-            points,
+            lake[CHURN_POINTS],
             feature_rows="count(*)",
             no_transaction_180="count_if(days_since_transaction > 180)",
             no_login_180="count_if(days_since_login > 180)",
@@ -42,9 +46,10 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "churn_domain_build",
     build,
+    count,
     tables=(FINAL_VIEW, CHURN_POINTS, CHURN_MART, CHURN_KPIS),
     upstream=(CUSTOMER_VIEW,),
-    view_blocks=tuple(
+    view_columns=tuple(
         f"{block}_cluster" for block in ("activity", "card", "credit", "transfer", "crm", "digital", "collection")
     ),
 )

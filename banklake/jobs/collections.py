@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from banklake.domains import collections
 from banklake.domains.contracts import with_arrears
-from banklake.jobs.base import Job, extended_view, stamped
+from banklake.domains.customers import with_traits
+from banklake.jobs.base import Job, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
     COLLECTION_KPIS,
@@ -26,31 +27,35 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the contact and settlement tables, the mart and its summaries."""
     contracts = lake[CONTRACTS]
     settled = collections.settlements(contracts)
-    mart, contacts, settlements, payments, _ = lake.write_all(
+    placed = collections.collection_mart(with_arrears(contracts, lake[INSTALMENTS]))
+    mart, *_ = lake.write_all(
         {
-            COLLECTION_MART: stamped(collections.collection_mart(with_arrears(contracts, lake[INSTALMENTS]))),
+            COLLECTION_MART: stamped(with_traits(placed, lake[CUSTOMER_VIEW], "contract_id", sample_from=contracts)),
             CONTACTS: collections.contacts(contracts),
             SETTLEMENTS: collections.numbered_settlements(settled),
             SETTLEMENT_PAYMENTS: collections.settlement_payments(settled),
             SETTLEMENT_SCHEDULE: collections.settlement_schedule(settled),
         }
     )
-    per_customer, _ = lake.write_all(
+    lake.write_all(
         {
             CUSTOMER_COLLECTIONS: collections.customer_collections(mart),
             COLLECTION_KPIS: collections.monthly_kpis(mart),
         }
     )
-    view = lake.write(CUSTOMER_VIEW, extended_view(lake, per_customer))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Contacts made, customers reached, and settlements kept and broken."""
     return [
-        counts(contacts, contacts="count(*)"),
-        counts(mart, mart_rows="count(*)"),
+        counts(lake[CONTACTS], contacts="count(*)"),
+        counts(lake[COLLECTION_MART], mart_rows="count(*)"),
         counts(
-            per_customer,
+            lake[CUSTOMER_COLLECTIONS],
             customers_contacted="count(*)",
             contracts_contacted="sum(contracts_contacted)",
             reached="sum(reached)",
@@ -58,22 +63,24 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             customers_recovered="count_if(recovered > 0)",
         ),
         counts(
-            settlements,
+            lake[SETTLEMENTS],
             settlements="count(*)",
             settlements_kept="count_if(status = 'CUMPRIDO')",
             settlements_broken="count_if(status = 'QUEBRADO')",
         ),
-        counts(payments, settlement_payments="count(*)"),
-        counts(view, view_rows="count(*)"),
+        counts(lake[SETTLEMENT_PAYMENTS], settlement_payments="count(*)"),
+        counts(lake[CUSTOMER_VIEW], view_rows="count(*)"),
     ]
 
 
 JOB = Job(
     "collection_domain_build",
     build,
+    count,
     tables=(
         *(CONTACTS, SETTLEMENTS, SETTLEMENT_PAYMENTS, SETTLEMENT_SCHEDULE),
-        *(CUSTOMER_COLLECTIONS, COLLECTION_KPIS, COLLECTION_MART, CUSTOMER_VIEW),
+        *(CUSTOMER_COLLECTIONS, COLLECTION_KPIS, COLLECTION_MART),
     ),
+    blocks=(CUSTOMER_COLLECTIONS,),
     upstream=(CONTRACTS, INSTALMENTS, CUSTOMER_VIEW),
 )

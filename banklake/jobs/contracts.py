@@ -14,11 +14,17 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the contract mart."""
     flat = contract_mart(lake[CONTRACTS], lake[INSTALMENTS], lake[PROPOSALS], lake[PROFILE])
+    lake.write(CONTRACT_MART, stamped(flat))
+
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Whether the mart has each loan once, and how many loans carry each indicator."""
     return [
         counts(
-            lake.write(CONTRACT_MART, stamped(flat)),
+            lake[CONTRACT_MART],
             mart_rows="count(*)",
             distinct_contracts="count(DISTINCT contract_id)",
             distinct_customers="count(DISTINCT customer_id)",
@@ -34,4 +40,10 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
     ]
 
 
-JOB = Job("contract_mart_build", build, tables=(CONTRACT_MART,), upstream=(CONTRACTS, INSTALMENTS, PROPOSALS, PROFILE))
+JOB = Job(
+    "contract_mart_build",
+    build,
+    count,
+    tables=(CONTRACT_MART,),
+    upstream=(CONTRACTS, INSTALMENTS, PROPOSALS, PROFILE),
+)

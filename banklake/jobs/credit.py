@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from banklake.domains import credit, silver
 from banklake.domains.payments import flatten_payments
 from banklake.functions.lists import length
-from banklake.jobs.base import Job, extended_view, known_customers_only
+from banklake.jobs.base import Job, known_customers_only
 from banklake.operators.summaries import counts, distinct_count
 from banklake.plans.tables import (
     CONTRACTS,
@@ -31,7 +31,8 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the policy and loan tables and what is flattened or summarised from them."""
     customers = lake[CUSTOMERS]
     instalments, contracts, proposals, policies = lake.write_all(
         {
@@ -52,22 +53,24 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             DELINQUENCY_KPIS: credit.delinquency_kpis(instalments.where("NOT contract_orphan")),
         }
     )
-    lake.write(CUSTOMER_VIEW, extended_view(lake, lake[CREDIT_RISK]))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Raw against clean rows, orphans, impossible dates and non-performing customers."""
     return [
         counts(raw["loan_proposals"], raw_proposals="count(*)"),
         counts(raw["loan_contracts"], raw_contracts="count(*)"),
         counts(raw["loan_instalments"], raw_instalments="count(*)", raw_payments=f"sum({length('payments')})"),
         counts(lake[INSTALMENT_PAYMENTS], payments="count(*)"),
         counts(
-            proposals,
+            lake[PROPOSALS],
             proposals="count(*)",
             proposals_customer_orphan="count_if(customer_orphan)",
             proposals_score_missing="count_if(score_missing)",
             proposals_future="count_if(is_future)",
         ),
         counts(
-            contracts,
+            lake[CONTRACTS],
             contracts="count(*)",
             contracts_customer_orphan="count_if(customer_orphan)",
             contracts_proposal_orphan="count_if(proposal_orphan)",
@@ -77,7 +80,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             customers_with_npl=distinct_count("customer_id", where=credit.IN_NPL_BUCKET),
         ),
         counts(
-            instalments,
+            lake[INSTALMENTS],
             instalments="count(*)",
             instalments_contract_orphan="count_if(contract_orphan)",
             instalments_overpaid="count_if(is_overpaid)",
@@ -88,10 +91,12 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "credit_domain_build",
     build,
+    count,
     tables=(
         *(POLICIES, PROPOSALS, CONTRACTS, INSTALMENTS, INSTALMENT_PAYMENTS, RENEGOTIATIONS),
-        *(CREDIT_FUNNEL, PRICING, CREDIT_RISK, PORTFOLIO_KPIS, DELINQUENCY_KPIS, CUSTOMER_VIEW),
+        *(CREDIT_FUNNEL, PRICING, CREDIT_RISK, PORTFOLIO_KPIS, DELINQUENCY_KPIS),
     ),
+    blocks=(CREDIT_RISK,),
     raw_inputs=("bank_catalog", "loan_proposals", "loan_contracts", "loan_instalments"),
     upstream=(CUSTOMERS, PROFILE, CUSTOMER_VIEW),
 )

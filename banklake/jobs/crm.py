@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.domains import crm
-from banklake.jobs.base import Job, extended_view, stamped
-from banklake.operators.columns import extend
+from banklake.domains.customer_view import add_blocks
+from banklake.jobs.base import Job, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
     CAMPAIGN_KPIS,
@@ -25,15 +25,16 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
-    campaigns, offers, interactions = lake.write_all(
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the campaign and offer tables, their summaries and each customer's next action."""
+    campaigns, offers, _ = lake.write_all(
         {
             CAMPAIGNS: crm.campaigns(raw["bank_catalog"]),
             OFFERS: crm.flatten_offers(raw["crm_offers"]),
             INTERACTIONS: crm.interaction_log(raw["crm_offers"]),
         }
     )
-    per_customer, mart, conversions, _ = lake.write_all(
+    per_customer, *_ = lake.write_all(
         {
             CUSTOMER_CRM: crm.customer_crm(offers),
             OFFER_MART: stamped(crm.offer_mart(offers, campaigns, lake[CUSTOMER_VIEW])),
@@ -41,28 +42,32 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             CAMPAIGN_KPIS: crm.campaign_kpis(offers, campaigns),
         }
     )
-    view = lake.write(CUSTOMER_VIEW, extend(extended_view(lake, per_customer), next_action=crm.next_action()))
-    lake.write(NEXT_ACTIONS, crm.next_best_action(view))
+    lake.write(NEXT_ACTIONS, crm.next_best_action(add_blocks(lake[CUSTOMER_VIEW], per_customer)))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Offers, interactions and conversions, and the customers behind them."""
     return [
-        counts(campaigns, campaigns="count(*)"),
-        counts(offers, offers="count(*)", offers_sent="count_if(is_sent)"),
-        counts(interactions, interactions="count(*)"),
-        counts(conversions, conversions="count(*)"),
-        counts(per_customer, customers_reached="count(*)", customers_converted="count_if(conversions > 0)"),
-        counts(mart, mart_rows="count(*)"),
-        counts(view, view_rows="count(*)"),
+        counts(lake[CAMPAIGNS], campaigns="count(*)"),
+        counts(lake[OFFERS], offers="count(*)", offers_sent="count_if(is_sent)"),
+        counts(lake[INTERACTIONS], interactions="count(*)"),
+        counts(lake[CONVERSIONS], conversions="count(*)"),
+        counts(lake[CUSTOMER_CRM], customers_reached="count(*)", customers_converted="count_if(conversions > 0)"),
+        counts(lake[OFFER_MART], mart_rows="count(*)"),
+        counts(lake[CUSTOMER_VIEW], view_rows="count(*)"),
     ]
 
 
 JOB = Job(
     "crm_domain_build",
     build,
+    count,
     tables=(
         *(CAMPAIGNS, OFFERS, INTERACTIONS, CONVERSIONS),
-        *(CUSTOMER_CRM, NEXT_ACTIONS, CAMPAIGN_KPIS, OFFER_MART, CUSTOMER_VIEW),
+        *(CUSTOMER_CRM, NEXT_ACTIONS, CAMPAIGN_KPIS, OFFER_MART),
     ),
+    blocks=(CUSTOMER_CRM, NEXT_ACTIONS),
     raw_inputs=("bank_catalog", "crm_offers"),
     upstream=(CUSTOMER_VIEW,),
-    view_blocks=("activity_cluster", "active_cards", "contracts", "transfer_cluster"),
+    view_columns=("activity_cluster", "active_cards", "contracts", "transfer_cluster"),
 )

@@ -18,7 +18,8 @@ from banklake.sources.raw import RawData
 RAW_INPUTS = ("bank_customers", "customer_feeds")
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the customer tables and start the customer view afresh, for the other jobs to extend."""
     people, feeds = lake.write_all(
         {
             CUSTOMERS: customers.clean_customers(raw["bank_customers"], reporting_date),
@@ -36,11 +37,15 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
     row_counts = (summarise(rows, [], table_name=literal(name), row_count="count(*)") for name, rows in counted.items())
     lake.write(CUSTOMER_ROW_COUNTS, stack(row_counts).repartition(1))
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Raw rows by feed, and the gaps in the kept registrations."""
+    per_feed = {f"raw_{feed.lower()}": f"count_if(feed = {literal(feed)})" for feed in customers.FEEDS}
     return [
         counts(raw["bank_customers"], raw_customers="count(*)"),
-        counts(raw["customer_feeds"], **{f"raw_{feed.lower()}": f"count_if(feed = '{feed}')" for feed in customers.FEEDS}),
+        counts(raw["customer_feeds"], **per_feed),
         counts(
-            profile,
+            lake[PROFILE],
             customers="count(*)",
             income_missing="count_if(income_band = 'NAO_INFORMADO')",
             income_not_positive="count_if(income_band = 'SEM_RENDA')",
@@ -58,6 +63,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "customer_domain_build",
     build,
+    count,
     tables=(CUSTOMERS, FEEDS, PROFILE, BASE_VIEW, CUSTOMER_VIEW, CUSTOMER_ROW_COUNTS),
     raw_inputs=RAW_INPUTS,
 )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.domains import digital
-from banklake.jobs.base import Job, extended_view, stamped
+from banklake.jobs.base import Job, stamped
 from banklake.operators.columns import summarise
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
@@ -24,14 +24,15 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the session, event and error tables, the mart and the summaries."""
     sessions, events = lake.write_all(
         {
             SESSIONS: digital.flatten_sessions(raw["digital_sessions"]),
             EVENTS: digital.numbered_events(raw["digital_sessions"]),
         }
     )
-    mart, per_customer, errors, *_ = lake.write_all(
+    lake.write_all(
         {
             EVENT_MART: stamped(digital.event_mart(events, lake[CUSTOMER_VIEW])),
             CUSTOMER_DIGITAL: digital.customer_digital(sessions, reporting_date),
@@ -40,25 +41,30 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             DIGITAL_KPIS: digital.monthly_kpis(sessions),
         }
     )
-    view = lake.write(CUSTOMER_VIEW, extended_view(lake, per_customer))
 
-    stray = summarise(events, ["session_id"], events="count(*)").join(sessions, "session_id", "left_anti")
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Sessions by outcome, events, and whether every event has its session."""
+    per_session = summarise(lake[EVENTS], ["session_id"], events="count(*)")
+    stray = per_session.join(lake[SESSIONS], "session_id", "left_anti")
     outcomes = {outcome: f"count_if({condition})" for outcome, condition in digital.OUTCOMES.items()}
     return [
-        counts(sessions, sessions="count(*)", **outcomes),
-        counts(per_customer, customers_with_session="count(*)"),
-        counts(events, events="count(*)"),
-        counts(errors, app_errors="count(*)"),
+        counts(lake[SESSIONS], sessions="count(*)", **outcomes),
+        counts(lake[CUSTOMER_DIGITAL], customers_with_session="count(*)"),
+        counts(lake[EVENTS], events="count(*)"),
+        counts(lake[APP_ERRORS], app_errors="count(*)"),
         counts(stray, events_without_session="sum(events)"),
-        counts(mart, mart_rows="count(*)"),
-        counts(view, view_rows="count(*)"),
+        counts(lake[EVENT_MART], mart_rows="count(*)"),
+        counts(lake[CUSTOMER_VIEW], view_rows="count(*)"),
     ]
 
 
 JOB = Job(
     "digital_domain_build",
     build,
-    tables=(SESSIONS, EVENTS, APP_ERRORS, CUSTOMER_DIGITAL, DIGITAL_FUNNEL, DIGITAL_KPIS, EVENT_MART, CUSTOMER_VIEW),
+    count,
+    tables=(SESSIONS, EVENTS, APP_ERRORS, CUSTOMER_DIGITAL, DIGITAL_FUNNEL, DIGITAL_KPIS, EVENT_MART),
+    blocks=(CUSTOMER_DIGITAL,),
     raw_inputs=("digital_sessions",),
     upstream=(CUSTOMER_VIEW,),
 )

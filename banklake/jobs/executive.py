@@ -46,7 +46,8 @@ SCORECARD_SOURCES = {
 }
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Replace the five executive tables."""
     per_customer = executive.customer_view(lake[FINAL_VIEW])
     scorecard = executive.bank_kpis(**{name: lake[table] for name, table in SCORECARD_SOURCES.items()})
     tables = {
@@ -58,6 +59,9 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
     }
     lake.write_all({table: stamped(rows) for table, rows in tables.items()})
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Rows of each table, and the customers that management watches."""
     return [
         counts(lake[BANK_KPIS], bank_kpi_rows="count(*)"),
         counts(lake[DASHBOARD], dashboard_rows="count(*)"),
@@ -76,6 +80,7 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
 JOB = Job(
     "executive_layer_build",
     build,
+    count,
     tables=(BANK_KPIS, EXECUTIVE_CUSTOMERS, DASHBOARD, PRODUCT_KPIS, RISK_KPIS),
     upstream=tuple(SCORECARD_SOURCES.values()),
 )

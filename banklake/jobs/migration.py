@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
+from banklake.errors import MigrationError
 from banklake.functions.money import total
 from banklake.operators.columns import project, summarise
 from banklake.plans.tables import CUSTOMER_VIEW, EXECUTIVE_CUSTOMERS
@@ -14,10 +15,6 @@ from banklake.sources.lakehouse import Lakehouse, Table
 logger = logging.getLogger(__name__)
 
 
-class MigrationError(RuntimeError):
-    """A migration would change the number of rows, or left values unfilled."""
-
-
 def backfill_amount(lake: Lakehouse, table: Table, column: str, source: Table, key: str) -> Row:
     """Add an amount column if it is missing, set it from ``source`` by key, and set what stays null to 0.
 

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, MapType, StringType, StructField, StructType
 
+from banklake.errors import MissingInputError, PublishError
 from banklake.operators.columns import literal_rows, project, summarise
+from banklake.session import concurrently
 from banklake.sources.csv_files import read_csv, write_csv
-from banklake.sources.lakehouse import BUILT_LAYERS, Lakehouse, Table, concurrently
-from banklake.sources.raw import MissingInputError
+from banklake.sources.lakehouse import BUILT_LAYERS, Lakehouse, Table
 from banklake.sources.scratch import WorkFolder
 
 REPORT_COLUMNS = {
@@ -19,10 +20,6 @@ REPORT_COLUMNS = {
 }
 
 
-class PublishError(RuntimeError):
-    """A target table is in the way, or did not receive every row."""
-
-
 def _warehouse_value(column: StructField) -> str:
     """The column in a type that any SQL warehouse has; numbers, dates, flags and text stay as they are."""
     name = f"`{column.name}`"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,30 +24,39 @@ from banklake.jobs import (
     executive,
     transfers,
 )
-from banklake.jobs.base import Job
+from banklake.jobs.base import Job, raw_inputs_of, run_together
 from banklake.operators.columns import project, stack
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 logger = logging.getLogger(__name__)
 
-# In dependency order: each job reads what the ones before it stored.
-JOBS = {
-    module.JOB.name: module.JOB
-    for module in (customers, accounts, cards, credit, contracts, transfers, crm, digital, collections, churn, executive)
-}
+# In dependency order: a job reads only raw files and what the stages before its own have stored.
+STAGES = (
+    (customers.JOB,),
+    (accounts.JOB, cards.JOB, credit.JOB),
+    (contracts.JOB, transfers.JOB),
+    (crm.JOB, digital.JOB, collections.JOB),
+    (churn.JOB,),
+    (executive.JOB,),
+)
+JOBS = {job.name: job for stage in STAGES for job in stage}
 
 
-def _raw_inputs(jobs: Sequence[Job]) -> list[str]:
-    return sorted({name for job in jobs for name in job.raw_inputs})
+def _notes(lake: Lakehouse, job: Job) -> Mapping[str, str]:
+    """The run in which the job last finished, and that run's inputs; nothing if it never did."""
+    commit = lake.current(job.quality)
+    return commit.notes if commit else {}
 
 
-def _finished_count(lake: Lakehouse, jobs: Sequence[Job], inputs: str) -> tuple[int, str | None]:
-    """How many of the jobs, from the first on, the latest run over these inputs finished, and its id."""
-    notes = [commit.notes if (commit := lake.current(job.quality)) else {} for job in jobs]
-    if notes[0].get("inputs") != inputs:
-        return 0, None
-    return next((place for place, note in enumerate(notes) if note != notes[0]), len(jobs)), notes[0]["run"]
+def _start_or_resume(lake: Lakehouse, jobs: Sequence[Job], inputs: str) -> tuple[Mapping[str, str], list[Job]]:
+    """The notes and unfinished jobs of a stopped run over the same inputs, else those of a new run."""
+    last_run = _notes(lake, jobs[0])
+    unfinished = [job for job in jobs if _notes(lake, job) != last_run]
+    if last_run.get("inputs") == inputs and unfinished:
+        logger.info("resuming at %s", unfinished[0].name)
+        return last_run, unfinished
+    return {"run": uuid.uuid4().hex, "inputs": inputs}, list(jobs)
 
 
 def refresh(
@@ -55,27 +64,27 @@ def refresh(
 ) -> DataFrame:
     """Run all jobs, or ``only`` the named ones, in dependency order; returns their quality tables.
 
-    Nothing is written unless every raw input is there, and the first failure stops the run. A run
-    that stopped is resumed at its first unfinished job, provided that the raw files and the
+    Nothing is written unless every raw input is there, and after a failure no further job starts.
+    A run that stopped is resumed with its unfinished jobs, provided that the raw files and the
     reporting date are unchanged. After a complete run, the next one rebuilds everything.
     """
     unknown = sorted(set(only or ()) - set(JOBS))
     if unknown:
         raise ValueError(f"unknown jobs {', '.join(unknown)}; choose from {', '.join(JOBS)}")
     jobs = [job for name, job in JOBS.items() if not only or name in only]
-    raw.require(_raw_inputs(jobs))
-
-    inputs = f"{reporting_date} {[job.name for job in jobs]} {raw.signature(_raw_inputs(jobs))}"
-    finished, run = _finished_count(lake, jobs, inputs)
-    if finished in (0, len(jobs)):
-        finished, run = 0, uuid.uuid4().hex
-    else:
-        logger.info("resuming after %s", jobs[finished - 1].name)
-        lake.register_bronze(raw, _raw_inputs(jobs[:finished]))
+    raw_inputs = raw_inputs_of(jobs)
+    raw.require(raw_inputs)
+
+    inputs = f"{reporting_date} {[job.name for job in jobs]} {raw.signature(raw_inputs)}"
+    notes, unfinished = _start_or_resume(lake, jobs, inputs)
+    if unfinished != jobs:
+        lake.register_bronze(raw, raw_inputs)
         lake.attach()
-    for job in jobs[finished:]:
-        logger.info("running %s", job.name)
-        job.run(raw, lake, reporting_date, notes={"run": run, "inputs": inputs})
+    for stage in STAGES:
+        due = [job for job in stage if job in unfinished]
+        if due:
+            logger.info("running %s", ", ".join(job.name for job in due))
+            run_together(due, raw, lake, reporting_date, notes)
     return quality_tables(lake, jobs)
 
 

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.domains import transfers
-from banklake.jobs.base import Job, extended_view, known_customers_only, stamped
+from banklake.domains.customers import with_traits
+from banklake.jobs.base import Job, known_customers_only, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
     CONTRACTS,
@@ -24,33 +25,37 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame]:
+def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
+    """Decide the requests and replace the tables drawn from the decisions."""
     banks, decisions = lake.write_all(
         {
             SOURCE_BANKS: transfers.source_banks(raw["bank_catalog"]),
             TRANSFER_DECISIONS: transfers.decide(known_customers_only(lake[CONTRACTS])),
         }
     )
-    mart, per_customer = lake.write_all(
+    requests = with_traits(transfers.transfer_mart(decisions, banks), lake[CUSTOMER_VIEW], "contract_id")
+    mart, _ = lake.write_all(
         {
-            TRANSFER_MART: stamped(transfers.transfer_mart(decisions, banks)),
+            TRANSFER_MART: stamped(requests),
             CUSTOMER_TRANSFERS: transfers.customer_transfers(decisions),
         }
     )
     lake.write_all(
         {
-            CUSTOMER_VIEW: extended_view(lake, per_customer),
             PORTED_CONTRACTS: transfers.ported_contracts(mart),
             TRANSFER_FUNNEL: transfers.funnel(mart),
             TRANSFER_KPIS: transfers.monthly_kpis(mart),
         }
     )
 
+
+def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
+    """Requests by decision, the customers behind them and unknown source banks."""
     return [
-        counts(mart, mart_rows="count(*)", unknown_bank="count_if(NOT is_known_bank)"),
+        counts(lake[TRANSFER_MART], mart_rows="count(*)", unknown_bank="count_if(NOT is_known_bank)"),
         counts(lake[PORTED_CONTRACTS], ported_contracts="count(*)"),
         counts(
-            decisions,
+            lake[TRANSFER_DECISIONS],
             requests="count(*)",
             paid=f"count_if({transfers.PAID})",
             lost_on_rate="count_if(status = 'PERDIDA_TAXA')",
@@ -58,17 +63,19 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> list[DataFrame
             refused_for_risk="count_if(status = 'REPROVADA_RISCO')",
             with_cash_out="count_if(cash_released > 0)",
         ),
-        counts(per_customer, customers_requesting="count(*)", customers_paid="count_if(paid_transfers > 0)"),
+        counts(lake[CUSTOMER_TRANSFERS], customers_requesting="count(*)", customers_paid="count_if(paid_transfers > 0)"),
     ]
 
 
 JOB = Job(
     "transfer_domain_build",
     build,
+    count,
     tables=(
         *(SOURCE_BANKS, TRANSFER_DECISIONS, PORTED_CONTRACTS, TRANSFER_FUNNEL),
-        *(CUSTOMER_TRANSFERS, TRANSFER_KPIS, TRANSFER_MART, CUSTOMER_VIEW),
+        *(CUSTOMER_TRANSFERS, TRANSFER_KPIS, TRANSFER_MART),
     ),
+    blocks=(CUSTOMER_TRANSFERS,),
     raw_inputs=("bank_catalog",),
     upstream=(CONTRACTS, CUSTOMER_VIEW),
 )

@@ -39,12 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node. Every pass is stored in the shared folder, which
     keeps the plans short and the progress safe from lost executors.
     """
-    spark = edges.sparkSession
-    work = WorkFolder(spark, "components")
-
-    def store(rows: DataFrame) -> DataFrame:
-        return WorkFolder(spark, "pass", parent=work.path).store(rows)
-
+    store = WorkFolder(edges.sparkSession, "components").store
     remaining = store(_undirected(edges))
     passes = []
     while not passes or not remaining.isEmpty():

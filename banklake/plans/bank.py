@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from banklake.domains import (
     silver,
     transfers,
 )
-from banklake.domains.customer_view import add_block
+from banklake.domains.customer_view import add_blocks
 from banklake.domains.movements import PURCHASE, TRANSACTION, clean_movements
 from banklake.functions.dates import REPORTING_DATE
 from banklake.operators.columns import project
@@ -219,21 +219,26 @@ class Bank:
     @cached_property
     def lending_view(self) -> DataFrame:
         """The part of the customer view that campaign audiences are defined on."""
-        blocks = [self.activity_block, credit.contracts_by_customer(self.contracts), self.transfer_block]
-        return reduce(add_block, blocks, self.base_view)
+        loans = credit.contracts_by_customer(self.contracts)
+        return add_blocks(self.base_view, self.activity_block, loans, self.transfer_block)
 
     @cached_property
     def product_view(self) -> DataFrame:
         """The lending view with the customer's cards: everything they hold."""
-        return add_block(self.lending_view, cards.cards_by_customer(self.cards))
+        return add_blocks(self.lending_view, cards.cards_by_customer(self.cards))
 
     @cached_property
     def customer_360(self) -> DataFrame:
-        blocks = [
-            *(self.activity_block, self.card_block, self.credit_block, self.transfer_block),
-            *(self.crm_block, self.digital_block, self.collection_block),
-        ]
-        return reduce(add_block, blocks, self.base_view)
+        return add_blocks(
+            self.base_view,
+            self.activity_block,
+            self.card_block,
+            self.credit_block,
+            self.transfer_block,
+            self.crm_block,
+            self.digital_block,
+            self.collection_block,
+        )
 
     @cached_property
     def scored_view(self) -> DataFrame:

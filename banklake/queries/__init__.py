@@ -1,6 +1,26 @@
 """Every query and job as a function of ``(spark, data_dir)`` over a folder of raw Parquet.
 
 These need no stored layers. Most return a lazy plan; those that store or export something do so in
-a new folder under the cluster's shared folder. The files in ``sql`` state the same results a second
-time, independently, and the tests compare the two.
+a new folder under the cluster's shared folder. The ``.sql`` files beside the queries state the same
+results a second time, independently, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of ``(spark, data_dir)`` in this package's modules, by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

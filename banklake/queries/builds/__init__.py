@@ -19,6 +19,7 @@ from banklake.plans import tables
 from banklake.plans.bank import Bank
 from banklake.queries import accounts, cards, credit, customers
 from banklake.queries.common import columns, lakehouse_with
+from banklake.queries.executive import CUSTOMER_VIEW_COLUMNS
 from banklake.reports.catalog import run_reports
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
@@ -157,11 +158,10 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an executive view without the overdue-under-collection column, then migrate it."""
-    bank = Bank(spark, data_dir)
-    lake = lakehouse_with({tables.CUSTOMER_VIEW: bank.customer_360})
-    older_form = executive.customer_view(churn.score(lake[tables.CUSTOMER_VIEW])).drop("contacted_overdue")
-    lake.write(tables.EXECUTIVE_CUSTOMERS, older_form)
+    """Store the executive view as it is published, then add the amount overdue under collection to it."""
+    lake = lakehouse_with({tables.CUSTOMER_VIEW: Bank(spark, data_dir).customer_360})
+    view = executive.customer_view(churn.score(lake[tables.CUSTOMER_VIEW]))
+    lake.write(tables.EXECUTIVE_CUSTOMERS, columns(view, CUSTOMER_VIEW_COLUMNS))
     return columns(backfill_contacted_overdue(lake), "customer_id risk_class churn_score contacted_overdue")
 
 

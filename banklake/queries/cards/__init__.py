@@ -83,3 +83,8 @@ def billing_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's billing months, marking those without a statement between billed ones."""
     bank = Bank(spark, data_dir)
     return analyses.billing_month_gaps(bank.cards, bank.statements)
+
+
+def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card limit granted and used by month of review and card product."""
+    return analyses.limit_usage(Bank(spark, data_dir).cards)

@@ -48,3 +48,8 @@ def collection_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, settlements, recovered money and collection risk per customer."""
     return Bank(spark, data_dir).collection_block.drop("reached", "last_contacted_on")
+
+
+def settlement_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment on the settlements that count, as a flat table."""
+    return collections.settlement_payments(collections.settlements(Bank(spark, data_dir).contracts))

@@ -150,3 +150,13 @@ def score_at_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and segment each applicant had on the day of the proposal."""
     bank = Bank(spark, data_dir)
     return policies.as_known_at_proposal(bank.proposals, bank.feeds)
+
+
+def credit_refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why proposals for each product are refused, with the score and commitment of those refused."""
+    return policies.refusal_reasons(Bank(spark, data_dir).proposals)
+
+
+def late_fee_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fees on late instalments by due month: collected, forgone and still open."""
+    return loans.late_fees(Bank(spark, data_dir).instalments)

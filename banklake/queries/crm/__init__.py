@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.domains import crm
-from banklake.domains.customer_view import add_block
+from banklake.domains.customer_view import add_blocks
 from banklake.plans.bank import Bank
 from banklake.queries.common import columns
 
@@ -56,4 +56,9 @@ def customer_crm(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's next commercial action and the digital journey to lead them into."""
     bank = Bank(spark, data_dir)
-    return crm.next_best_action(add_block(bank.product_view, bank.crm_block))
+    return crm.next_best_action(add_blocks(bank.product_view, bank.crm_block))
+
+
+def crm_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that converted, with the month and revenue of the conversion."""
+    return crm.conversions(Bank(spark, data_dir).offers)

@@ -79,3 +79,9 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations grouped into people by shared tax hashes, e-mail addresses and phones."""
     bank = Bank(spark, data_dir)
     return analyses.identity_clusters(bank.raw["bank_customers"], bank.feeds)
+
+
+def active_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's registered activity against their accounts, transactions, cards, loans and logins."""
+    bank = Bank(spark, data_dir)
+    return analyses.active_status_check(bank.product_view, bank.contracts)

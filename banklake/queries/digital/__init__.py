@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklake.analyses.journeys import event_log_findings
 from banklake.domains import digital
 from banklake.plans.bank import Bank
 from banklake.queries.common import columns
@@ -32,3 +33,13 @@ def digital_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_digital(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and web use, errors and digital cluster per customer."""
     return Bank(spark, data_dir).digital_block.drop("last_session_on")
+
+
+def app_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app error with its session, device and version, numbered without gaps."""
+    return digital.app_errors(digital.numbered_events(Bank(spark, data_dir).raw["digital_sessions"]))
+
+
+def session_event_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that each session lacks, repeats or should not have, given its journey and outcome."""
+    return event_log_findings(Bank(spark, data_dir).sessions)

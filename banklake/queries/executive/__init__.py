@@ -12,6 +12,9 @@ from banklake.plans.bank import Bank
 from banklake.queries.common import columns
 from banklake.sources.scratch import WorkFolder
 
+CUSTOMER_VIEW_COLUMNS = """customer_id full_name segment rating state region income contracts loan_balance
+    npl_balance recovered next_action churn_score churn_band retention_action risk_class profile"""
+
 
 def churn_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's churn score from 0 to 100, with its nine blocks of points."""
@@ -56,11 +59,7 @@ def executive_bank_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer with overall risk class, relationship profile and recommended actions."""
-    return columns(
-        Bank(spark, data_dir).executive_customers,
-        """customer_id full_name segment rating state region income contracts loan_balance npl_balance recovered
-        next_action churn_score churn_band retention_action risk_class profile""",
-    )
+    return columns(Bank(spark, data_dir).executive_customers, CUSTOMER_VIEW_COLUMNS)
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.domains.accounts import transactions_by_customer
 from banklake.domains.cards import purchases_by_customer
 from banklake.domains.credit import contracts_by_customer
-from banklake.domains.customer_view import add_block
+from banklake.domains.customer_view import add_blocks
 from banklake.models.anomalies import anomaly_scores
 from banklake.models.churn import churn_examples, score_churn
 from banklake.models.defaults import default_examples, score_defaults
@@ -46,7 +44,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         contracts_by_customer(bank.contracts),
         bank.digital_block,
     ]
-    return segment_customers(reduce(add_block, blocks, project(bank.customers, "customer_id"))).members
+    return segment_customers(add_blocks(project(bank.customers, "customer_id"), *blocks)).members
 
 
 def fraud_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
-Each file is one SELECT named after its result. It reads the raw tables and other files' results by
-name; ``statement`` puts those in front as common table expressions.
+Each ``.sql`` file lies beside its query and is one SELECT named after its result. It reads the raw
+tables and other files' results by name; ``statement`` puts those in front as common table expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ _TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 @cache
 def _selects() -> dict[str, str]:
-    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    folders = (folder for folder in resources.files(__package__).iterdir() if folder.is_dir())
+    files = (file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip() for file in files}
 
 

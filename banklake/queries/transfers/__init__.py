@@ -51,3 +51,15 @@ def source_bank_win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_prospect_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible, shuffled sample of loans to approach with a transfer offer."""
     return transfers.prospect_sample(Bank(spark, data_dir).customer_contracts)
+
+
+def ported_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans won from other banks, numbered without gaps, with their old and new rates."""
+    bank = Bank(spark, data_dir)
+    won = bank.transfer_decisions.where(transfers.PAID)
+    return transfers.ported_contracts(transfers.transfer_mart(won, bank.source_banks))
+
+
+def transfer_rate_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often transfers are won, by channel and by how far the offer undercuts the other bank."""
+    return transfers.rate_competitiveness(transfers.classify(Bank(spark, data_dir).transfer_decisions))

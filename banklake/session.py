@@ -1,9 +1,12 @@
-"""Starting Spark with the settings the jobs are tuned for."""
+"""The Spark session: the settings the jobs are tuned for, and submitting work to it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs give the same results without these; they only affect speed and exposure.
@@ -13,11 +16,33 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The customer view alone compiles to more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No jars are added per session, and an isolated class loader slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CONCURRENT_ACTIONS = 6
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The Spark session for the jobs. Leave ``master`` out under spark-submit, which sets it."""
     builder = SparkSession.builder.appName("banklake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply an action that runs Spark jobs to independent items side by side; results in order.
+
+    The first failure in that order is raised once the running items have ended. Items that have
+    not started by then are abandoned.
+    """
+    pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+    try:
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -9,21 +9,20 @@ folders that a retention policy may clear.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from banklake.errors import CatalogConflictError, DuplicateKeyError, MissingInputError
 from banklake.functions.rules import literal
 from banklake.operators.columns import summarise
+from banklake.session import concurrently
 from banklake.sources.files import Files
 from banklake.sources.glossary import COLUMN_COMMENTS
-from banklake.sources.raw import SCHEMAS, MissingInputError, RawData
+from banklake.sources.raw import SCHEMAS, RawData
 from banklake.sources.scratch import WorkFolder
 
 LAYERS = ("bronze", "silver", "sdx", "gold", "meta")
@@ -31,23 +30,6 @@ BUILT_LAYERS = LAYERS[1:]
 
 COMMIT_FILE = "_commit.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-CONCURRENT_JOBS = 6
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply an action that runs Spark jobs to independent items side by side; results in order.
-
-    The first failure in that order is raised, and items not yet started are then abandoned.
-    """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    try:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in pending]
-    finally:
-        pool.shutdown(cancel_futures=True)
 
 
 @dataclass(frozen=True)
@@ -103,10 +85,6 @@ def _partition_value(folder: str) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
-class DuplicateKeyError(ValueError):
-    """A table's declared key is null or repeated."""
-
-
 class Lakehouse:
     """The five layers under ``root``. In the catalog they are the databases ``<prefix><layer>``."""
 
@@ -274,7 +252,7 @@ class Lakehouse:
         name = self.catalog_name(table)
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and is not one of the lakehouse's external tables")
+                raise CatalogConflictError(f"{name} already exists and is not one of the lakehouse's external tables")
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} {definition}")
 

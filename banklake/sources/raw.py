@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklake.errors import MissingInputError
 from banklake.sources.files import Files
 
 _PAYMENTS = "ARRAY<STRUCT<paid_on: DATE, amount: DOUBLE, channel: STRING, status: STRING>>"
@@ -85,10 +86,6 @@ SCHEMAS = {
 }
 
 
-class MissingInputError(RuntimeError):
-    """A job cannot start because raw files or stored tables that it reads are not there."""
-
-
 class RawData:
     """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files."""
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklake.errors import MissingInputError
 from banklake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# While ``tidy_run`` is active, this session setting tells every thread where its working folders go.
+RUN_FOLDER_SETTING = "spark.banklake.runFolder"
+SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,27 +28,35 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    if not SINGLE_MACHINE.fullmatch(context.master):
+        raise MissingInputError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="banklake-"))
     return context.getCheckpointDir()
 
 
 class WorkFolder:
-    """A new, uniquely named folder. Being its maker, this object alone may remove it again."""
+    """A new, uniquely named folder. Used in a ``with`` block, it removes itself at the end."""
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
-        self._files = Files(spark, parent or shared_folder(spark))
+        self._files = Files(spark, parent or spark.conf.get(RUN_FOLDER_SETTING, None) or shared_folder(spark))
         self.name = f"{purpose}_{uuid.uuid4().hex[:16]}"
         self.path = f"{self._files.root}/{self.name}"
 
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
     def store(self, df: DataFrame) -> DataFrame:
-        """Write the rows into the folder and return them as read from there."""
-        df.write.parquet(self.path)
-        return self._spark.read.schema(df.schema).parquet(self.path)
+        """Write the rows to a new place inside the folder and return them as read from there."""
+        path = f"{self.path}/{uuid.uuid4().hex[:16]}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
 
     def discard(self) -> None:
+        """Remove the folder, which holds nothing but what was written to it since this object named it."""
         self._files.remove(self.path)
 
 
@@ -52,3 +67,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     gives later steps true sizes to plan with and lets them read single columns.
     """
     return WorkFolder(df.sparkSession, purpose).store(df)
+
+
+@contextmanager
+def tidy_run(spark: SparkSession) -> Iterator[None]:
+    """Gather the working folders made inside the block in a new one, and remove that at the end.
+
+    Lazy results may read from working folders, so they have to be written or shown within the block.
+    """
+    outer = spark.conf.get(RUN_FOLDER_SETTING, "")
+    with WorkFolder(spark, "run") as folder:
+        spark.conf.set(RUN_FOLDER_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(RUN_FOLDER_SETTING, outer)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -18,22 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import banklake.queries
 from banklake.queries import sql
 from banklake.sources.raw import SCHEMAS
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, data_dir)`` in the query modules, by name."""
-    modules = [import_module(f"banklake.queries.{found.name}") for found in pkgutil.iter_modules(banklake.queries.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

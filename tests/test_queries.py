@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from banklake.queries import builds, sql
-from tests.support import all_queries, assert_same_rows, settings, specification_of
+from banklake.queries import all_queries, builds, sql
+from tests.support import assert_same_rows, settings, specification_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
