@@ -30,7 +30,8 @@ def limit_reviews(cards: DataFrame) -> DataFrame:
     dated = history.where("as_of IS NOT NULL AND total_limit IS NOT NULL")
     daily = summarise(dated, ["card_id", "as_of"], total_limit="max(total_limit)")
     changes = extend(daily, previous_limit="lag(total_limit) OVER (PARTITION BY card_id ORDER BY as_of)")
-    return project(changes.where("previous_limit IS NOT NULL"), "card_id", "as_of", direction=first_match(DIRECTIONS, "SAME"))
+    reviews = changes.where("previous_limit IS NOT NULL")
+    return project(reviews, "card_id", "as_of", direction=first_match(DIRECTIONS, "SAME"))
 
 
 def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
@@ -53,10 +54,8 @@ def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
         return f"floor(unix_date({day}) / {REVIEW_DAYS})"
 
     windows = extend(limit_reviews(cards), period=f"explode(sequence({period('as_of')} - 1, {period('as_of')} + 1))")
-    pairs = (
-        windows.join(extend(closings, period=period("closed_on")), ["card_id", "period"])
-        .where(f"datediff(closed_on, as_of) BETWEEN {1 - REVIEW_DAYS} AND {REVIEW_DAYS}")
-    )
+    nearby = windows.join(extend(closings, period=period("closed_on")), ["card_id", "period"])
+    pairs = nearby.where(f"datediff(closed_on, as_of) BETWEEN {1 - REVIEW_DAYS} AND {REVIEW_DAYS}")
     return summarise(
         extend(pairs, phase="IF(closed_on <= as_of, 'BEFORE', 'AFTER')"),
         ["direction", "phase"],

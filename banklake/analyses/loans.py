@@ -103,23 +103,20 @@ def vintage_curves(contracts: DataFrame, instalments: DataFrame, reporting_date:
         "signed",
         bad_age=only_if(f"{bad_month} <= {last}", f"greatest({bad_month} - signed, 0)"),
     )
-    # A cohort has at most one entry per month of history, so these lists are short.
+    # A cohort has at most one entry per month of history, which bounds its map and its window.
     cohorts = summarise(
         summarise(aged, ["signed", "bad_age"], loans="count(*)"),
         ["signed"],
         contracts="sum(loans)",
-        by_age="collect_list(struct(bad_age, loans))",
+        by_age=f"map_from_entries(collect_list({only_if('bad_age IS NOT NULL', 'struct(bad_age, loans)')}))",
     )
-
-    def loans_with_age(comparison: str) -> str:
-        return f"aggregate(by_age, 0L, (so_far, age) -> so_far + IF(age.bad_age {comparison} months_on_book, age.loans, 0))"
-
+    newly_bad = "coalesce(by_age[months_on_book], 0)"
     curves = project(
         extend(cohorts, months_on_book=f"explode(sequence(0, {last} - signed))"),
         f"{month_label('signed')} AS cohort",
         *("months_on_book", "contracts"),
-        newly_bad=loans_with_age("="),
-        cumulative_bad=loans_with_age("<="),
+        newly_bad=newly_bad,
+        cumulative_bad=f"sum({newly_bad}) OVER (PARTITION BY signed ORDER BY months_on_book)",
     )
     return extend(curves, bad_rate=ratio("cumulative_bad", "contracts"))
 

@@ -52,7 +52,10 @@ DEFECTS = {
     ),
     "silver_customers": (
         "customer_id",
-        [only_if("income_band = 'NAO_INFORMADO'", "'income_missing'"), only_if("birth_date IS NULL", "'no_birth_date'")],
+        [
+            only_if("income_band = 'NAO_INFORMADO'", "'income_missing'"),
+            only_if("birth_date IS NULL", "'no_birth_date'"),
+        ],
     ),
     "customer_profile": (
         "customer_id",
@@ -66,7 +69,8 @@ def quality_exceptions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def defects_of(source: str) -> DataFrame:
         key, defects = DEFECTS[source]
-        return project(tables[source], source=literal(source), row_id=key, defect=f"explode(array({', '.join(defects)}))")
+        each_defect = f"explode(array({', '.join(defects)}))"
+        return project(tables[source], source=literal(source), row_id=key, defect=each_defect)
 
     return stack(map(defects_of, tables)).where("defect IS NOT NULL")
 
@@ -96,7 +100,8 @@ def contract_findings(contracts: DataFrame, instalments: DataFrame) -> DataFrame
     }
     pairs = ", ".join(f"{literal(issue)}, CAST({findings} AS BIGINT)" for issue, findings in issues.items())
     both_sides = known.join(per_contract, "contract_id", "full")
-    return project(both_sides, "contract_id", f"stack({len(issues)}, {pairs}) AS (issue, findings)").where("findings > 0")
+    per_issue = project(both_sides, "contract_id", f"stack({len(issues)}, {pairs}) AS (issue, findings)")
+    return per_issue.where("findings > 0")
 
 
 def findings_summary(findings: DataFrame) -> DataFrame:

@@ -34,6 +34,79 @@ DASHBOARD_COUNTS = (
     *("abandoned_sessions", "failed_sessions", "contacts", "settlements", "broken_settlements"),
 )
 
+# The bank's scorecard, by the table that each measure is taken from.
+_SESSIONS_WITH_EVENTS = "count_if(event_count > 0)"
+BANK_MEASURES = {
+    "scored_customers": {
+        "customers": "count(*)",
+        "active_customers": "count_if(is_active)",
+        "inactive_customers": "count_if(NOT is_active)",
+        "active_share": share("is_active"),
+        "avg_credit_score": mean("credit_score"),
+        "avg_income": mean("income"),
+        "at_risk": "count_if(churn_risk)",
+        "critical": "count_if(churn_critical)",
+        "churn_risk_share": share("churn_risk"),
+        "avg_churn_score": mean("churn_score"),
+    },
+    "accounts": {
+        "accounts": "count(*)",
+        "active_accounts": "count_if(status = 'ATIVA')",
+        "account_balance": total("balance"),
+    },
+    # Subtotals by any grouping will do, which spares a pass over the largest table.
+    "transaction_totals": {
+        "transactions": "coalesce(sum(transactions), 0)",
+        "valid_transactions": "coalesce(sum(valid_transactions), 0)",
+        "transacted": total("transacted"),
+    },
+    "cards": {"cards": "count(*)", "active_cards": "count_if(status = 'ATIVO')", "total_limit": total("credit_limit")},
+    "statements": {
+        "statements": "count(*)",
+        "card_billed": total("billed"),
+        "card_paid": total("paid"),
+        "late_statements": "count_if(days_past_due > 0)",
+    },
+    "contracts": {
+        "contracts": "count(*)",
+        "contracted": total("amount"),
+        "loan_balance": total("balance"),
+        "avg_rate": mean("rate", 4),
+        "npl_balance": total("balance", where=IN_NPL_BUCKET),
+        "npl_share": ratio(total("balance", where=IN_NPL_BUCKET), total("balance")),
+    },
+    "transfers": {
+        "transfer_requests": "count(*)",
+        "paid_transfers": f"count_if({PAID})",
+        "transfer_conversion": share(PAID),
+        "requested_balance": total("balance"),
+        "paid_balance": total("balance", where=PAID),
+        "cash_released": total("cash_released"),
+    },
+    "campaign_offers": {
+        "offers": "count(*)",
+        "offers_sent": "count_if(is_sent)",
+        "conversions": "count_if(is_converted)",
+        "crm_revenue": total("revenue"),
+        "crm_conversion": ratio("count_if(is_converted)", "count_if(is_sent)"),
+    },
+    "sessions": {
+        "sessions": _SESSIONS_WITH_EVENTS,
+        "events": "coalesce(sum(event_count), 0)",
+        "completions": "coalesce(sum(completions), 0)",
+        "abandonments": "coalesce(sum(abandonments), 0)",
+        "app_errors": "coalesce(sum(errors), 0)",
+        "digital_completion": ratio("sum(completions)", _SESSIONS_WITH_EVENTS),
+        "digital_abandonment": ratio("sum(abandonments)", _SESSIONS_WITH_EVENTS),
+    },
+    "contacts": {
+        "contacts": "count(*)",
+        "settlements": "count_if(has_settlement)",
+        "recoveries": "count_if(recovered > 0)",
+        "recovered": total("recovered"),
+    },
+}
+
 NEEDS_ATTENTION = "risk_class = 'ALTO_RISCO' OR churn_band = 'CHURN_CRITICO' OR npl_balance > 0"
 PRIORITY_LIST_SIZE = 500
 EXPORT_SIZE = 10_000
@@ -116,122 +189,13 @@ def product_kpis(loans: DataFrame, transfers: DataFrame, statements: DataFrame)
     )
 
 
-def bank_kpis(
-    *,
-    scored: DataFrame,
-    accounts: DataFrame,
-    transactions: DataFrame,
-    cards: DataFrame,
-    statements: DataFrame,
-    contracts: DataFrame,
-    transfers: DataFrame,
-    offers: DataFrame,
-    sessions: DataFrame,
-    contacts: DataFrame,
-) -> DataFrame:
-    """The whole bank in exactly one row, orphans included; ``offers`` are those of known campaigns.
-
-    Each table is reduced to one row by itself, and the rows are then lined up without a join.
+def bank_kpis(**sources: DataFrame) -> DataFrame:
+    """The whole bank in exactly one row, orphans included, from one frame per entry of ``BANK_MEASURES``.
+
+    Each frame is reduced to one row by itself, and the rows are then lined up without a join.
     """
-    has_events = "count_if(event_count > 0)"
-    measures = [
-        (
-            scored,
-            {
-                "customers": "count(*)",
-                "active_customers": "count_if(is_active)",
-                "active_share": share("is_active"),
-                "avg_credit_score": mean("credit_score"),
-                "avg_income": mean("income"),
-                "at_risk": "count_if(churn_risk)",
-                "critical": "count_if(churn_critical)",
-                "churn_risk_share": share("churn_risk"),
-                "avg_churn_score": mean("churn_score"),
-            },
-        ),
-        (
-            accounts,
-            {
-                "accounts": "count(*)",
-                "active_accounts": "count_if(status = 'ATIVA')",
-                "account_balance": total("balance"),
-            },
-        ),
-        (
-            transactions,
-            {
-                "transactions": "count(*)",
-                "valid_transactions": "count_if(is_valid)",
-                "transacted": total("amount", where="is_valid"),
-            },
-        ),
-        (
-            cards,
-            {"cards": "count(*)", "active_cards": "count_if(status = 'ATIVO')", "total_limit": total("credit_limit")},
-        ),
-        (
-            statements,
-            {
-                "statements": "count(*)",
-                "card_billed": total("billed"),
-                "card_paid": total("paid"),
-                "late_statements": "count_if(days_past_due > 0)",
-            },
-        ),
-        (
-            contracts,
-            {
-                "contracts": "count(*)",
-                "contracted": total("amount"),
-                "loan_balance": total("balance"),
-                "avg_rate": mean("rate", 4),
-                "npl_balance": total("balance", where=IN_NPL_BUCKET),
-                "npl_share": ratio(total("balance", where=IN_NPL_BUCKET), total("balance")),
-            },
-        ),
-        (
-            transfers,
-            {
-                "transfer_requests": "count(*)",
-                "paid_transfers": f"count_if({PAID})",
-                "transfer_conversion": share(PAID),
-                "requested_balance": total("balance"),
-                "paid_balance": total("balance", where=PAID),
-                "cash_released": total("cash_released"),
-            },
-        ),
-        (
-            offers,
-            {
-                "offers": "count(*)",
-                "offers_sent": "count_if(is_sent)",
-                "conversions": "count_if(is_converted)",
-                "crm_revenue": total("revenue"),
-                "crm_conversion": ratio("count_if(is_converted)", "count_if(is_sent)"),
-            },
-        ),
-        (
-            sessions,
-            {
-                "sessions": has_events,
-                "events": "coalesce(sum(event_count), 0)",
-                "app_errors": "coalesce(sum(errors), 0)",
-                "digital_completion": ratio("sum(completions)", has_events),
-                "digital_abandonment": ratio("sum(abandonments)", has_events),
-            },
-        ),
-        (
-            contacts,
-            {
-                "contacts": "count(*)",
-                "settlements": "count_if(has_settlement)",
-                "recoveries": "count_if(recovered > 0)",
-                "recovered": total("recovered"),
-            },
-        ),
-    ]
-    every_measure = [name for _, named in measures for name in named]
-    return side_by_side([], [summarise(rows, [], **named) for rows, named in measures], nullable=every_measure)
+    totals = [summarise(sources[source], [], **measures) for source, measures in BANK_MEASURES.items()]
+    return side_by_side([], totals, nullable=[name for measures in BANK_MEASURES.values() for name in measures])
 
 
 def priority_customers(customers: DataFrame, size: int = PRIORITY_LIST_SIZE) -> DataFrame:

@@ -19,47 +19,48 @@ from banklake.operators.skew import flag_orphans
 
 
 def accounts(holdings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean accounts with ``customer_orphan``."""
     return flag_orphans(clean_accounts(holdings), spread_by="account_id", customer=customers)
 
 
 def transactions(
-    deliveries: DataFrame, known_accounts: DataFrame, customers: DataFrame, reporting_date: date = REPORTING_DATE
+    raw: DataFrame, known_accounts: DataFrame, customers: DataFrame, reporting_date: date = REPORTING_DATE
 ) -> DataFrame:
-    current = clean_movements(deliveries, TRANSACTION, reporting_date)
-    return flag_orphans(
-        current, spread_by="transaction_id", sample_from=deliveries, account=known_accounts, customer=customers
-    )
+    """The last delivery of each transaction with ``account_orphan`` and ``customer_orphan``."""
+    current = clean_movements(raw, TRANSACTION, reporting_date)
+    return flag_orphans(current, spread_by="transaction_id", raw=raw, account=known_accounts, customer=customers)
 
 
 def cards(holdings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean cards with ``customer_orphan``."""
     return flag_orphans(clean_cards(holdings), spread_by="card_id", customer=customers)
 
 
 def purchases(
-    deliveries: DataFrame, known_cards: DataFrame, customers: DataFrame, reporting_date: date = REPORTING_DATE
+    raw: DataFrame, known_cards: DataFrame, customers: DataFrame, reporting_date: date = REPORTING_DATE
 ) -> DataFrame:
-    current = clean_movements(deliveries, PURCHASE, reporting_date)
-    return flag_orphans(current, spread_by="purchase_id", sample_from=deliveries, card=known_cards, customer=customers)
+    """The last delivery of each purchase with ``card_orphan`` and ``customer_orphan``."""
+    current = clean_movements(raw, PURCHASE, reporting_date)
+    return flag_orphans(current, spread_by="purchase_id", raw=raw, card=known_cards, customer=customers)
 
 
 def statements(raw: DataFrame, known_cards: DataFrame, customers: DataFrame) -> DataFrame:
-    return flag_orphans(
-        clean_statements(raw), spread_by="statement_id", sample_from=raw, card=known_cards, customer=customers
-    )
+    """Clean statements with ``card_orphan`` and ``customer_orphan``."""
+    return flag_orphans(clean_statements(raw), spread_by="statement_id", raw=raw, card=known_cards, customer=customers)
 
 
 def proposals(raw: DataFrame, customers: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
-    cleaned = clean_proposals(raw, reporting_date)
-    return flag_orphans(cleaned, spread_by="proposal_id", sample_from=raw, customer=customers)
+    """Clean loan applications with ``customer_orphan``."""
+    return flag_orphans(clean_proposals(raw, reporting_date), spread_by="proposal_id", raw=raw, customer=customers)
 
 
 def contracts(raw: DataFrame, known_proposals: DataFrame, customers: DataFrame) -> DataFrame:
-    return flag_orphans(
-        clean_contracts(raw), spread_by="contract_id", sample_from=raw, customer=customers, proposal=known_proposals
-    )
+    """Clean loans with ``customer_orphan`` and ``proposal_orphan``."""
+    cleaned = clean_contracts(raw)
+    return flag_orphans(cleaned, spread_by="contract_id", raw=raw, customer=customers, proposal=known_proposals)
 
 
 def instalments(raw: DataFrame, known_contracts: DataFrame, customers: DataFrame) -> DataFrame:
-    return flag_orphans(
-        clean_instalments(raw), spread_by="instalment_id", sample_from=raw, contract=known_contracts, customer=customers
-    )
+    """Clean instalments with ``contract_orphan`` and ``customer_orphan``."""
+    cleaned = clean_instalments(raw)
+    return flag_orphans(cleaned, spread_by="instalment_id", raw=raw, contract=known_contracts, customer=customers)

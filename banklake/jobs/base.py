@@ -41,6 +41,12 @@ class Job:
         """The job's table of quality counts. It is written last, so it also records that the job finished."""
         return Table("meta", f"quality_{self.name}", f"Quality counts of {self.name}")
 
+    def is_built(self, lake: Lakehouse) -> bool:
+        """Whether all of the job's tables are stored, and its blocks are in the customer view."""
+        if not all(map(lake.exists, (*self.tables, self.quality, *self.upstream))):
+            return False
+        return all(set(lake[block].columns) <= set(lake[CUSTOMER_VIEW].columns) for block in self.blocks)
+
     def require_inputs(self, raw: RawData, lake: Lakehouse) -> None:
         """Raise ``MissingInputError`` naming the raw files, tables or view columns that the job lacks."""
         raw.require(self.raw_inputs)

@@ -31,7 +31,9 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     """Rows of each table, customers at risk and the commonest causes."""
     return [
         counts(lake[FINAL_VIEW], view_rows="count(*)"),
-        counts(lake[CHURN_MART], mart_rows="count(*)", at_risk="count_if(churn_risk)", critical="count_if(churn_critical)"),
+        counts(
+            lake[CHURN_MART], mart_rows="count(*)", at_risk="count_if(churn_risk)", critical="count_if(churn_critical)"
+        ),
         counts(
             lake[CHURN_POINTS],
             feature_rows="count(*)",

@@ -25,7 +25,7 @@ from banklake.plans.tables import (
     RISK_KPIS,
     SESSIONS,
     STATEMENTS,
-    TRANSACTIONS,
+    TRANSACTION_KPIS,
     TRANSFER_MART,
 )
 from banklake.sources.lakehouse import Lakehouse
@@ -33,14 +33,14 @@ from banklake.sources.raw import RawData
 
 # The stored table behind each input of the scorecard.
 SCORECARD_SOURCES = {
-    "scored": FINAL_VIEW,
+    "scored_customers": FINAL_VIEW,
     "accounts": ACCOUNTS,
-    "transactions": TRANSACTIONS,
+    "transaction_totals": TRANSACTION_KPIS,
     "cards": CARDS,
     "statements": STATEMENTS,
     "contracts": CONTRACT_MART,
     "transfers": TRANSFER_MART,
-    "offers": OFFER_MART,
+    "campaign_offers": OFFER_MART,
     "sessions": SESSIONS,
     "contacts": COLLECTION_MART,
 }

@@ -94,9 +94,9 @@ def quality_tables(lake: Lakehouse, jobs: Sequence[Job] = tuple(JOBS.values()))
 
 
 def build_missing(raw: RawData, lake: Lakehouse, reporting_date: date = REPORTING_DATE) -> None:
-    """Run the first job that lacks one of its tables, and every job after it."""
+    """Run the first job whose results are incomplete, and every job after it."""
     names = list(JOBS)
     for place, job in enumerate(JOBS.values()):
-        if not all(map(lake.exists, (*job.tables, job.quality))):
+        if not job.is_built(lake):
             refresh(raw, lake, reporting_date, only=names[place:])
             return

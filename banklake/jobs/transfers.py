@@ -63,7 +63,9 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
             refused_for_risk="count_if(status = 'REPROVADA_RISCO')",
             with_cash_out="count_if(cash_released > 0)",
         ),
-        counts(lake[CUSTOMER_TRANSFERS], customers_requesting="count(*)", customers_paid="count_if(paid_transfers > 0)"),
+        counts(
+            lake[CUSTOMER_TRANSFERS], customers_requesting="count(*)", customers_paid="count_if(paid_transfers > 0)"
+        ),
     ]
 
 

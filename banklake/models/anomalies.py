@@ -42,7 +42,8 @@ def _movements(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
             at_night=f"CAST(hour(occurred_at) < {NIGHT_ENDS_AT_HOUR} AS INT)",
         )
 
-    return stack([prepared(transactions, "TRANSACTION", "transaction_id"), prepared(purchases, "PURCHASE", "purchase_id")])
+    on_accounts = prepared(transactions, "TRANSACTION", "transaction_id")
+    return stack([on_accounts, prepared(purchases, "PURCHASE", "purchase_id")])
 
 
 def _with_habits(movements: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
         variance=f"{_with_prior(own_scatter, 'bank_variance')} + 0.01",
         channel_chance=_with_prior("same_channel - 1", "bank_channel / bank_movements"),
         night_chance=_with_prior("nights - at_night", "bank_nights"),
-        usual_per_day="(movements - same_day + 1) / active_days",
+        usual_count="(movements - same_day + 1) / active_days",
     )
     signs = extend(
         expected,
@@ -91,16 +92,16 @@ def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
         channel_surprise="-ln(channel_chance)",
         night_surprise="-at_night * ln(night_chance)",
         # The Poisson deviance of the day's count, when it is above the customer's other active days.
-        burst_surprise="IF(same_day > usual_per_day, same_day * ln(same_day / usual_per_day) - same_day + usual_per_day, 0)",
+        burst_surprise="IF(same_day > usual_count, same_day * (ln(same_day / usual_count) - 1) + usual_count, 0)",
     )
     surprises = [f"{sign}_surprise" for sign in SIGNS]
-    score = " + ".join(surprises)
+    score, strongest = " + ".join(surprises), f"greatest({', '.join(surprises)})"
     return project(
         signs,
         *("source", "movement_id", "customer_id", "occurred_at", "amount"),
         usual_amount="CAST(expm1(usual_size) AS DECIMAL(18, 2))",
         **{surprise: f"round({surprise}, 4)" for surprise in surprises},
         anomaly_score=f"round({score}, 4)",
-        main_reason=first_match({f"{sign}_surprise = greatest({', '.join(surprises)})": sign.upper() for sign in SIGNS}),
+        main_reason=first_match({f"{sign}_surprise = {strongest}": sign.upper() for sign in SIGNS}),
         is_lead=f"{score} >= {LEAD_SCORE}",
     )

@@ -48,7 +48,8 @@ def _before_each_offer(offers: DataFrame, feeds: DataFrame, transactions: DataFr
     )
 
     def since(start: str) -> str:
-        return f"OVER (PARTITION BY customer_id ORDER BY unix_date(day) RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING)"
+        frame = f"RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING"
+        return f"OVER (PARTITION BY customer_id ORDER BY unix_date(day) {frame})"
 
     ever = since("UNBOUNDED")
     known = project(
@@ -65,7 +66,9 @@ def _before_each_offer(offers: DataFrame, feeds: DataFrame, transactions: DataFr
 def offer_examples(offers: DataFrame, customers: DataFrame, feeds: DataFrame, transactions: DataFrame) -> DataFrame:
     """The sent offers with what was known of their customer beforehand, and whether they converted."""
     sent = project(
-        offers.where("is_sent"), "offer_id", "campaign_code", "customer_id", "offered_on", "amount", converted="is_converted"
+        offers.where("is_sent"),
+        *("offer_id", "campaign_code", "customer_id", "offered_on", "amount"),
+        converted="is_converted",
     )
     examples = sent
     for keys, parents in (

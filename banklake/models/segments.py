@@ -35,13 +35,16 @@ def _squared_distance(centre: list[float]) -> str:
     return " + ".join(f"pow({measure} - {float(value)!r}D, 2)" for measure, value in zip(MEASURES, centre))
 
 
+def _mean_and_spread(measure: str) -> str:
+    """The spread of a constant is exactly 0, whatever rounding would make of it."""
+    spread = f"IF(min({measure}) < max({measure}), stddev_pop({measure}), 0)"
+    return f"struct(avg({measure}) AS mean, {spread} AS spread)"
+
+
 def _standardised(view: DataFrame) -> tuple[DataFrame, int]:
     """The customers' points on a logarithmic scale with mean 0 and deviation 1, and their total spread."""
     logs = materialize(project(view, "customer_id", **{measure: f"log1p({measure})" for measure in MEASURES}), "points")
-    moments = {
-        measure: f"struct(avg({measure}) AS mean, IF(min({measure}) < max({measure}), stddev_pop({measure}), 0) AS spread)"
-        for measure in MEASURES
-    }
+    moments = {measure: _mean_and_spread(measure) for measure in MEASURES}
     customers, *fitted = summarise(logs, [], customers="count(*)", **moments).first()
     scaled = {
         measure: f"({measure} - {mean!r}D) / {spread!r}D" if spread else "0D"

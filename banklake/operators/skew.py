@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from banklake.functions.rules import one_of
 from banklake.operators.columns import project, summarise
+from banklake.sources.scratch import materialize
 
 # Session settings with their defaults: the largest side that is broadcast, the size below which an
 # input cannot overload a task whatever its keys, and the number of rows that makes a key hot.
@@ -93,19 +94,26 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_orphans(
-    facts: DataFrame, *, spread_by: str, sample_from: DataFrame | None = None, **parents: DataFrame
-) -> DataFrame:
+def flag_orphans(facts: DataFrame, *, spread_by: str, raw: DataFrame | None = None, **parents: DataFrame) -> DataFrame:
     """Keep every fact and add a flag for each reference that matches no parent.
 
     The keyword ``card=cards`` adds ``card_orphan`` by looking ``card_id`` up in ``cards``, where it
-    has to be unique. A null reference is an orphan.
+    has to be unique. A null reference is an orphan. ``raw`` is a frame that holds all of the facts'
+    references and is cheaper to read, such as the deliveries they were cleaned from.
+
+    Parents that are too many to broadcast are not joined to the facts. The references without a
+    parent are worked out first, from the key column alone. They are normally few enough to
+    broadcast, so the wide facts are not shuffled; if not, ``lookup`` shuffles them after all.
     """
     flagged = facts
-    probe = facts if sample_from is None else sample_from
+    references = facts if raw is None else raw
     for parent, rows in parents.items():
         key = f"{parent}_id"
-        known = project(rows, key, _found="true")
-        joined = lookup(flagged, known, [key], spread_by=spread_by, sample_from=probe)
-        flagged = project(joined, *flagged.columns, **{f"{parent}_orphan": "_found IS NULL"})
+        listed, is_orphan = project(rows, key), "_listed IS NULL"
+        if not (_is_small_input(references) or _is_broadcastable(listed)):
+            unknown = project(references, key).distinct().join(listed, key, "left_anti")
+            listed, is_orphan = materialize(unknown, "orphans"), f"_listed IS NOT NULL OR {key} IS NULL"
+        marked = project(listed, key, _listed="true")
+        joined = lookup(flagged, marked, [key], spread_by=spread_by, sample_from=references)
+        flagged = project(joined, *flagged.columns, **{f"{parent}_orphan": is_orphan})
     return flagged

@@ -3,7 +3,8 @@ WITH held AS (
         sum(balance) AS account_balance, min(opened_on) AS first_opened_on
     FROM silver_accounts WHERE NOT customer_orphan GROUP BY ALL
 ), moved AS (
-    SELECT customer_id, count(*) AS transactions, count(*) FILTER (is_valid) AS valid, sum(amount) FILTER (is_valid) AS transacted,
+    SELECT customer_id, count(*) AS transactions, count(*) FILTER (is_valid) AS valid,
+        sum(amount) FILTER (is_valid) AS transacted,
         max(occurred_at::DATE) FILTER (is_valid) AS last_on, count(DISTINCT month) FILTER (is_valid) AS months,
         count(*) FILTER (is_valid AND tx_type = 'PIX_ENVIADO') AS sent,
         count(*) FILTER (is_valid AND tx_type = 'PIX_RECEBIDO') AS received

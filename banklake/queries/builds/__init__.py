@@ -80,7 +80,7 @@ def contract_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     upstream = {
         tables.CONTRACTS: bank.silver_contracts,
-        tables.INSTALMENTS: bank.instalments,
+        tables.INSTALMENTS: bank.instalments.drop("payments"),
         tables.PROPOSALS: bank.proposals,
         tables.PROFILE: bank.profile,
     }
@@ -111,7 +111,7 @@ def collection_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     upstream = {
         tables.CONTRACTS: bank.contracts,
-        tables.INSTALMENTS: bank.instalments,
+        tables.INSTALMENTS: bank.instalments.drop("payments"),
         tables.CUSTOMER_VIEW: bank.base_view,
     }
     return _run_alone("collection_domain_build", bank, upstream)
@@ -128,7 +128,7 @@ def executive_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     upstream = {
         tables.FINAL_VIEW: bank.scored_view,
-        tables.TRANSACTIONS: bank.transactions,
+        tables.TRANSACTION_KPIS: accounts.transaction_monthly_kpis(spark, data_dir),
         tables.ACCOUNTS: bank.accounts,
         tables.CARDS: bank.cards,
         tables.STATEMENTS: bank.statements,

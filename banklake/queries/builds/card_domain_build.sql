@@ -8,7 +8,8 @@ UNION ALL SELECT 'cards_orphan', count(*) FROM silver_cards WHERE customer_orpha
 UNION ALL SELECT 'limit_missing', count(*) FROM silver_cards WHERE limit_defect = 'MISSING'
 UNION ALL SELECT 'limit_outlier', count(*) FROM silver_cards WHERE limit_defect = 'OUTLIER'
 UNION ALL SELECT 'customers_with_card', count(DISTINCT customer_id) FROM silver_cards WHERE NOT customer_orphan
-UNION ALL SELECT 'customers_with_active_card', count(DISTINCT customer_id) FROM silver_cards WHERE NOT customer_orphan AND status = 'ATIVO'
+UNION ALL SELECT 'customers_with_active_card', count(DISTINCT customer_id) FROM silver_cards WHERE NOT customer_orphan
+    AND status = 'ATIVO'
 UNION ALL SELECT 'purchases', count(*) FROM silver_card_purchases
 UNION ALL SELECT 'purchases_card_orphan', count(*) FROM silver_card_purchases WHERE card_orphan
 UNION ALL SELECT 'purchases_valid', count(*) FROM silver_card_purchases WHERE is_valid

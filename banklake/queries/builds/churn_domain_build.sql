@@ -6,4 +6,5 @@ UNION ALL SELECT 'critical', count(*) FROM churn_mart WHERE churn_critical
 UNION ALL SELECT 'no_transaction_180', count(*) FROM customer_360 WHERE days_since_transaction > 180
 UNION ALL SELECT 'no_login_180', count(*) FROM customer_360 WHERE days_since_login > 180
 UNION ALL SELECT 'broken_settlement', count(*) FROM customer_360 WHERE broken_settlements > 0
-UNION ALL SELECT 'digital_friction', count(*) FROM customer_360 WHERE digital_cluster IN ('FRICCAO_DIGITAL', 'ABANDONO_RECORRENTE')
+UNION ALL SELECT 'digital_friction', count(*) FROM customer_360
+    WHERE digital_cluster IN ('FRICCAO_DIGITAL', 'ABANDONO_RECORRENTE')

@@ -13,7 +13,8 @@ UNION ALL SELECT 'contracts_proposal_orphan', count(*) FROM silver_contracts WHE
 UNION ALL SELECT 'contracts_balance_negative', count(*) FROM silver_contracts WHERE balance_negative
 UNION ALL SELECT 'contracts_dates_inconsistent', count(*) FROM silver_contracts WHERE dates_inconsistent
 UNION ALL SELECT 'customers_with_contract', count(DISTINCT customer_id) FROM silver_contracts WHERE NOT customer_orphan
-UNION ALL SELECT 'customers_with_npl', count(DISTINCT customer_id) FROM silver_contracts WHERE dpd_bucket = 'NPL_90_PLUS'
+UNION ALL SELECT 'customers_with_npl', count(DISTINCT customer_id) FROM silver_contracts
+    WHERE dpd_bucket = 'NPL_90_PLUS'
 UNION ALL SELECT 'instalments', count(*) FROM silver_instalments
 UNION ALL SELECT 'instalments_contract_orphan', count(*) FROM silver_instalments WHERE contract_orphan
 UNION ALL SELECT 'instalments_overpaid', count(*) FROM silver_instalments WHERE is_overpaid

@@ -8,4 +8,5 @@ UNION ALL SELECT 'refused_for_risk', count(*) FROM transfer_decisions WHERE stat
 UNION ALL SELECT 'customers_requesting', count(DISTINCT customer_id) FROM transfer_decisions
 UNION ALL SELECT 'customers_paid', count(DISTINCT customer_id) FROM transfer_decisions WHERE status = 'PAGA'
 UNION ALL SELECT 'with_cash_out', count(*) FROM transfer_decisions WHERE cash_released > 0
-UNION ALL SELECT 'unknown_bank', count(*) FROM transfer_decisions WHERE (bank_code IN (SELECT code FROM bank_catalog WHERE kind = 'BANK')) IS NOT TRUE
+UNION ALL SELECT 'unknown_bank', count(*) FROM transfer_decisions
+    WHERE (bank_code IN (SELECT code FROM bank_catalog WHERE kind = 'BANK')) IS NOT TRUE

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from banklake.analyses import cards as analyses
 from banklake.domains import cards
 from banklake.domains.payments import flatten_payments
-from banklake.operators.columns import project
-from banklake.operators.skew import lookup
+from banklake.operators.skew import flag_orphans
 from banklake.plans.bank import Bank
 from banklake.queries.common import columns
 
@@ -64,8 +63,8 @@ def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billing of the known cards: billed, paid, overdue, revolving use and mean delay."""
     bank = Bank(spark, data_dir)
-    known = project(bank.cards, "card_id")
-    return cards.billing_kpis(lookup(bank.statements, known, ["card_id"], spread_by="statement_id", how="left_semi"))
+    statements = flag_orphans(bank.statements, spread_by="statement_id", card=bank.cards)
+    return cards.billing_kpis(statements.where("NOT card_orphan"))
 
 
 def card_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

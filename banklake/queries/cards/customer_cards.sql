@@ -8,7 +8,8 @@ WITH held AS (
         max(occurred_at::DATE) FILTER (is_valid) AS last_purchase_on
     FROM silver_card_purchases WHERE NOT customer_orphan GROUP BY ALL
 ), bills AS (
-    SELECT customer_id, count(*) AS statements, sum(billed) AS billed, max(coalesce(days_past_due, 0)) AS worst_statement_dpd,
+    SELECT customer_id, count(*) AS statements, sum(billed) AS billed,
+        max(coalesce(days_past_due, 0)) AS worst_statement_dpd,
         count(*) FILTER (days_past_due > 0) AS late_statements, count(*) FILTER (is_revolving) AS revolving_uses,
         count(*) FILTER (is_minimum_payment) AS minimum_payments
     FROM silver_card_statements WHERE NOT customer_orphan GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, CASE WHEN credit_limit IS NULL THEN 'MISSING' WHEN isnan(credit_limit) OR credit_limit > 250000 THEN 'OUTLIER'
+    SELECT *, CASE WHEN credit_limit IS NULL THEN 'MISSING' WHEN isnan(credit_limit)
+        OR credit_limit > 250000 THEN 'OUTLIER'
                    WHEN credit_limit <= 0 THEN 'NOT_POSITIVE' END AS limit_defect
     FROM holdings WHERE kind = 'CARD'
 )

@@ -6,11 +6,14 @@ WITH marked AS (
         count(*) FILTER (contact_status = 'SEM_CONTATO') AS unreached, count(*) FILTER (is_negotiation) AS negotiations,
         coalesce(max(days_past_due), 0) AS worst_contact_dpd, sum(overdue_amount) AS contacted_overdue,
         sum(overdue_amount) FILTER (once) AS distinct_overdue, count(settlement_no) AS settlements,
-        count(*) FILTER (status = 'CUMPRIDO') AS kept_settlements, count(*) FILTER (status = 'QUEBRADO') AS broken_settlements,
-        count(*) FILTER (status = 'EM_ABERTO') AS open_settlements, sum(settled_amount) AS settled_amount, sum(recovered) AS recovered
+        count(*) FILTER (status = 'CUMPRIDO') AS kept_settlements,
+        count(*) FILTER (status = 'QUEBRADO') AS broken_settlements,
+        count(*) FILTER (status = 'EM_ABERTO') AS open_settlements, sum(settled_amount) AS settled_amount,
+        sum(recovered) AS recovered
     FROM marked GROUP BY ALL
 )
 SELECT *, ['ACORDO_QUEBRADO', 'RECUPERADO', 'ACORDO_EM_ABERTO', 'DIFICIL_CONTATO', 'EM_COBRANCA'][
-        list_position([broken_settlements > 0, recovered > 0, open_settlements > 0, unreached > 2, true], true)] AS collection_cluster,
+        list_position([broken_settlements > 0, recovered > 0, open_settlements > 0, unreached > 2, true],
+        true)] AS collection_cluster,
     broken_settlements > 0 OR worst_contact_dpd > 89 OR unreached > 2 AS collection_risk
 FROM sums

@@ -8,8 +8,7 @@ from banklake.analyses import loans, policies
 from banklake.domains import contracts, credit
 from banklake.domains.payments import flatten_payments
 from banklake.jobs.exports import export_portfolio
-from banklake.operators.columns import project
-from banklake.operators.skew import lookup
+from banklake.operators.skew import flag_orphans
 from banklake.plans.bank import Bank
 from banklake.plans.tables import STANDARD_POLICIES
 from banklake.queries.common import columns
@@ -81,9 +80,8 @@ def credit_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def delinquency_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instalments of known loans due, paid and late by due month and status."""
     bank = Bank(spark, data_dir)
-    known = project(bank.contracts, "contract_id")
-    booked = lookup(bank.instalments, known, ["contract_id"], spread_by="instalment_id", how="left_semi")
-    return credit.delinquency_kpis(booked)
+    instalments = flag_orphans(bank.instalments, spread_by="instalment_id", contract=bank.contracts)
+    return credit.delinquency_kpis(instalments.where("NOT contract_orphan"))
 
 
 def contract_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ WITH aged AS (
     FROM silver_contracts WHERE amount IS NOT NULL AND signed_on IS NOT NULL AND term >= 1
 )
 SELECT contract_id, months_elapsed, expected_balance, balance - expected_balance AS balance_gap,
-    CASE WHEN expected_balance <= 50 THEN 'QUITADO' WHEN days_past_due > 89 THEN 'INADIMPLENTE' ELSE 'ATIVO' END AS expected_status,
-    CASE WHEN status IN ('RENEGOCIADO', 'CANCELADO') THEN 'ATIVO' ELSE status END IS DISTINCT FROM expected_status AS status_differs
+    CASE WHEN expected_balance <= 50 THEN 'QUITADO' WHEN days_past_due > 89 THEN 'INADIMPLENTE'
+        ELSE 'ATIVO' END AS expected_status,
+    CASE WHEN status IN ('RENEGOCIADO', 'CANCELADO') THEN 'ATIVO' ELSE status END IS DISTINCT
+        FROM expected_status AS status_differs
 FROM aged

@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT proposal_id, policy_code, engine_score, term, amount, coalesce(income, 0) AS income, greatest(p.rate::DOUBLE, 0.0001) AS r,
+    SELECT proposal_id, policy_code, engine_score, term, amount, coalesce(income, 0) AS income,
+        greatest(p.rate::DOUBLE, 0.0001) AS r,
         amount::DOUBLE * r / (1 - pow(1 + r, -term)) AS instalment
     FROM pricing_adherence JOIN silver_proposals p USING (proposal_id) LEFT JOIN silver_customers USING (customer_id)
     WHERE status = 'APROVADA' AND amount > 0 AND term > 0 AND p.rate IS NOT NULL

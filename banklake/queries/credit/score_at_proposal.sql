@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT proposal_id, f.* FROM loan_proposals p JOIN customer_feeds f ON f.customer_id = p.customer_id AND as_of <= proposed_on
+    SELECT proposal_id, f.* FROM loan_proposals p JOIN customer_feeds f ON f.customer_id = p.customer_id
+        AND as_of <= proposed_on
     WHERE (feed = 'SCORE' AND credit_score IS NOT NULL) OR (feed = 'SEGMENT' AND (valid_to < proposed_on) IS NOT TRUE)
     QUALIFY row_number() OVER (PARTITION BY proposal_id, feed ORDER BY as_of DESC, record_id DESC) = 1
 )

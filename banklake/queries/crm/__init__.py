@@ -17,7 +17,8 @@ def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_offer_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible share of each audience, split into sent and held back, and numbered."""
-    return columns(crm.draw_offers(Bank(spark, data_dir).audiences), "offer_no campaign_code customer_id propensity is_sent")
+    offers = crm.draw_offers(Bank(spark, data_dir).audiences)
+    return columns(offers, "offer_no campaign_code customer_id propensity is_sent")
 
 
 def crm_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:

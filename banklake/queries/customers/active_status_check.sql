@@ -5,6 +5,8 @@ WITH signs AS (
         (days_since_login < 91) IS TRUE AS logged_in_lately
     FROM customer_360
 )
-SELECT *, true IN (has_active_account, transacted_lately, has_active_card, has_running_loan, logged_in_lately) AS uses_bank,
-    CASE WHEN is_active = uses_bank THEN 'CONSISTENT' WHEN is_active THEN 'DORMANT' ELSE 'INACTIVE_BUT_IN_USE' END AS finding
+SELECT *, true IN (has_active_account, transacted_lately, has_active_card, has_running_loan,
+    logged_in_lately) AS uses_bank,
+    CASE WHEN is_active = uses_bank THEN 'CONSISTENT' WHEN is_active THEN 'DORMANT'
+        ELSE 'INACTIVE_BUT_IN_USE' END AS finding
 FROM signs

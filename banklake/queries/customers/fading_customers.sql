@@ -2,7 +2,8 @@ WITH recent AS (
     SELECT customer_id, DATE '2026-12-31' - occurred_at::DATE AS age, amount FROM latest_transactions WHERE is_valid
 ), signs AS (
     SELECT customer_id, segment, coalesce(sum(amount) FILTER (age BETWEEN 0 AND 89), 0) AS recent_amount,
-        coalesce(sum(amount) FILTER (age BETWEEN 90 AND 179), 0) AS earlier_amount, count(*) FILTER (age <= 120) = 0 AS no_transaction,
+        coalesce(sum(amount) FILTER (age BETWEEN 90 AND 179), 0) AS earlier_amount,
+        count(*) FILTER (age <= 120) = 0 AS no_transaction,
         (days_since_login > 90) IS TRUE AS no_login,
         customer_id IN (SELECT customer_id FROM silver_cards WHERE status = 'CANCELADO'
                         AND closed_on BETWEEN DATE '2026-10-03' AND DATE '2026-12-31') AS card_cancelled,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from banklake.analyses.customers import top_lists
 from banklake.domains import churn, crm, executive, transfers
+from banklake.domains.accounts import transactions_by_customer
 from banklake.domains.collections import contacts
 from banklake.jobs.exports import export_recommended_base
 from banklake.plans.bank import Bank
@@ -38,14 +39,14 @@ def executive_bank_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bank in one row."""
     bank = Bank(spark, data_dir)
     scorecard = executive.bank_kpis(
-        scored=bank.scored_view,
+        scored_customers=bank.scored_view,
         accounts=bank.accounts,
-        transactions=bank.transactions,
+        transaction_totals=transactions_by_customer(bank.transactions),
         cards=bank.cards,
         statements=bank.statements,
         contracts=bank.contracts,
         transfers=bank.transfer_decisions,
-        offers=crm.with_campaign(bank.offers, bank.campaigns),
+        campaign_offers=crm.with_campaign(bank.offers, bank.campaigns),
         sessions=bank.sessions,
         contacts=contacts(bank.contracts),
     )

@@ -11,8 +11,10 @@ WITH loans AS (
     UNION ALL SELECT 'top_collection_risk', customer_id, broken_settlements, worst_contact_dpd, contacted_overdue
         FROM customer_collections SEMI JOIN customer_360 USING (customer_id) WHERE collection_risk
     UNION ALL SELECT 'top_renewals', contract_id, balance, credit_score, 0 FROM loans WHERE renewal_eligible
-    UNION ALL SELECT 'riskiest_contracts', contract_id, is_npl::INTEGER, days_past_due, balance FROM loans WHERE is_npl OR is_delinquent
+    UNION ALL SELECT 'riskiest_contracts', contract_id, is_npl::INTEGER, days_past_due, balance FROM loans WHERE is_npl
+        OR is_delinquent
 )
 SELECT list_name, (row_number() OVER (PARTITION BY list_name
-    ORDER BY first DESC NULLS LAST, second DESC NULLS LAST, third DESC NULLS LAST, row_id))::INTEGER AS list_rank, row_id
+    ORDER BY first DESC NULLS LAST, second DESC NULLS LAST, third DESC NULLS LAST, row_id))::INTEGER AS list_rank,
+    row_id
 FROM candidates QUALIFY list_rank <= 100

@@ -1,5 +1,6 @@
 SELECT customer_id, '2026-12' AS month, segment, churn_score,
-    CASE WHEN churn_score < 35 THEN 'CHURN_BAIXO' WHEN churn_score < 55 THEN 'CHURN_MEDIO' WHEN churn_score < 75 THEN 'CHURN_ALTO'
+    CASE WHEN churn_score < 35 THEN 'CHURN_BAIXO' WHEN churn_score < 55 THEN 'CHURN_MEDIO'
+        WHEN churn_score < 75 THEN 'CHURN_ALTO'
          ELSE 'CHURN_CRITICO' END AS churn_band,
     churn_score > 54 AS churn_risk, churn_score > 74 AS churn_critical,
     CASE churn_band WHEN 'CHURN_BAIXO' THEN 'MANTER_RELACIONAMENTO' WHEN 'CHURN_MEDIO' THEN 'NUTRICAO_PREVENTIVA'

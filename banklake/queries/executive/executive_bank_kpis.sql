@@ -11,7 +11,8 @@ SELECT
     (SELECT coalesce(sum(paid), 0) FROM silver_card_statements) AS card_paid,
     (SELECT count(*) FROM silver_contracts) AS contracts,
     (SELECT coalesce(sum(balance), 0) FROM silver_contracts) AS loan_balance,
-    (SELECT round((sum(if(dpd_bucket = 'NPL_90_PLUS', balance, 0)) / nullif(sum(balance), 0))::DECIMAL(28, 12), 4) FROM silver_contracts) AS npl_share,
+    (SELECT round((sum(if(dpd_bucket = 'NPL_90_PLUS', balance, 0)) / nullif(sum(balance), 0))::DECIMAL(28, 12), 4)
+        FROM silver_contracts) AS npl_share,
     (SELECT count(*) FROM transfer_decisions) AS transfer_requests,
     (SELECT round(avg((status = 'PAGA')::INTEGER)::DECIMAL(28, 12), 4) FROM transfer_decisions) AS transfer_conversion,
     (SELECT coalesce(sum(revenue), 0) FROM crm_offer_mart) AS crm_revenue,

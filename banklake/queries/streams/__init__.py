@@ -19,7 +19,8 @@ def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     upsert_transactions(RawData(spark, data_dir), lake).awaitTermination()
     return columns(
-        lake[CURRENT_TRANSACTIONS], "transaction_id account_id customer_id occurred_at ingested_at status amount is_valid"
+        lake[CURRENT_TRANSACTIONS],
+        "transaction_id account_id customer_id occurred_at ingested_at status amount is_valid",
     )
 
 

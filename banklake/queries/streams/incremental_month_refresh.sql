@@ -3,7 +3,8 @@ WITH first_load AS (
     WHERE ingested_at < TIMESTAMP '2026-12-01' AND transaction_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC, source_file DESC) = 1
 ), history AS (
-    SELECT t.*, month_before, f.transaction_id IS NOT NULL AS in_first, ingested_at >= TIMESTAMP '2026-12-01' AS in_second
+    SELECT t.*, month_before, f.transaction_id IS NOT NULL AS in_first,
+        ingested_at >= TIMESTAMP '2026-12-01' AS in_second
     FROM latest_transactions t LEFT JOIN first_load f USING (transaction_id)
 ), months AS (
     SELECT month, count(*) AS transactions, count(*) FILTER (is_valid) AS valid_transactions,

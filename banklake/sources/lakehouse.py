@@ -119,6 +119,7 @@ class Lakehouse:
         """Show raw files as external tables of the bronze layer, without copying them."""
         for name in names:
             table = Table("bronze", name)
+            self._require_own_name(table)
             self._create_external(table, f"({SCHEMAS[name]}) USING parquet LOCATION {literal(raw.path(name))}")
 
     def current(self, table: Table) -> Commit | None:
@@ -130,6 +131,7 @@ class Lakehouse:
         return None
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has a finished version."""
         return self.current(table) is not None
 
     def require(self, tables: Iterable[Table]) -> None:
@@ -144,6 +146,7 @@ class Lakehouse:
         return [commit.table for commit in map(self.current, found) if commit]
 
     def __getitem__(self, table: Table) -> DataFrame:
+        """The rows of the table's newest finished version."""
         commit = self.current(table)
         if commit is None:
             raise MissingInputError(f"table not built yet under {self.root}: {table}")
@@ -162,6 +165,7 @@ class Lakehouse:
         With ``only_partitions`` just those values of the partition column are replaced, or dropped
         if no row has them; the files of all other partitions stay as they are.
         """
+        self._require_own_name(table)
         version = max(self._versions(table), default=0) + 1
         folder = f"{self._folder(table)}/version={version}"
         self._write_files(table, df, folder)
@@ -246,15 +250,17 @@ class Lakehouse:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD {' '.join(partitions)}")
 
+    def _require_own_name(self, table: Table) -> None:
+        """Refuse a name held by a view or a managed table, which would lose its data by being replaced."""
+        catalog, name = self.spark.catalog, self.catalog_name(table)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise CatalogConflictError(f"{name} already exists and is not one of the lakehouse's external tables")
+
     def _create_external(self, table: Table, definition: str) -> None:
         """(Re)create a catalog entry. The entry is external, so dropping it touches no file."""
         self.create_layers([table.layer])
-        name = self.catalog_name(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise CatalogConflictError(f"{name} already exists and is not one of the lakehouse's external tables")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} {definition}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+        self.spark.sql(f"CREATE TABLE {self.catalog_name(table)} {definition}")
 
 
 def _column_definition(column: StructField) -> str:

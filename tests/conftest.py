@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
+from banklake.jobs.refresh import refresh
+from banklake.plans import tables
 from banklake.session import start_session
-from banklake.sources.lakehouse import Lakehouse
+from banklake.sources.lakehouse import Lakehouse, Table
+from banklake.sources.raw import RawData
 from tests.hostile import write_empty_copy, write_hostile_copy
-from tests.support import settings
+from tests.support import failing_write, settings
 
 # With these, every input counts as large and every repeated key as hot, so the salted paths run.
 FORCED_SKEW_HANDLING = {
@@ -21,12 +26,20 @@ FORCED_SKEW_HANDLING = {
 }
 
 
+class InterruptedRefresh(NamedTuple):
+    lake: Lakehouse
+    versions_at_stop: dict[Table, int]
+    quality: DataFrame
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tests plan many small queries, for which the JVM's quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -67,6 +80,23 @@ def empty_dir(tiny_dir, tmp_path_factory) -> str:
     return write_empty_copy(tiny_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def interrupted_refresh(spark, hostile_dir) -> InterruptedRefresh:
+    """One full refresh of the hostile tables, in which the card job fails once and the run is started again."""
+    raw, lake = RawData(spark, hostile_dir), Lakehouse.scratch(spark)
+    with failing_write(tables.STATEMENT_PAYMENTS), pytest.raises(OSError, match="storage is down"):
+        refresh(raw, lake)
+    stored_at_stop = {table: lake.current(table).version for table in lake.tables()}
+    restarted = Lakehouse(spark, lake.root, lake.prefix)
+    return InterruptedRefresh(restarted, stored_at_stop, refresh(raw, restarted))
+
+
+@pytest.fixture(scope="session")
+def built_lake(interrupted_refresh) -> Lakehouse:
+    """All layers, built from the hostile tables. Tests must leave their contents as they are."""
+    return interrupted_refresh.lake
+
+
 @pytest.fixture
 def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)

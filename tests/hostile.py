@@ -23,8 +23,11 @@ MOVEMENT_TABLES = {"account_transactions": "transaction_id", "card_purchases": "
 DAMAGED_SHARE = 0.06
 LAST_DAY = date(2026, 12, 31)
 
-AMOUNTS = [0.0, -0.0, 0.004, 0.005, -0.004, -0.005, 1.005, 2.675, 50.0, 1000.0, 1000.004, 1000.005, 100_000.0, 100_000.001]
-AMOUNTS += [200_000.0, 200_000.001, 250_000.0, 250_000.004, 250_000.005, 1e17, -1e17, float("nan"), float("inf")]
+AMOUNTS = [0.0, -0.0, 0.004, 0.005, -0.004, -0.005, 1.005, 2.675, 50.0, 1000.0, 1000.004, 1000.005, 100_000.0]
+AMOUNTS += [100_000.001, 200_000.0, 200_000.001, 250_000.0, 250_000.004, 250_000.005]
+AMOUNTS += [1e17, -1e17, float("nan"), float("inf")]
+DECIMAL_AMOUNTS = ["0", "0.01", "-0.01", "0.05"]
+DECIMAL_RATES = ["0", "0.005", "0.015", "0.02"]
 RATES = [0.0, 0.00004, 0.00005, -0.01, 0.012, 0.026, 0.35, 0.35004, 0.35005, 1e15, float("nan")]
 FACTORS = [0.12, 0.18, 0.24, 0.31, 0.34, 0.42, 0.45, 0.48, 0.58, 0.64, 0.74, 0.78, 0.88, 0.9, 0.96, float("nan")]
 WHOLE_NUMBERS = [-1, 0, 1, 2, 3, 29, 30, 31, 59, 60, 61, 89, 90, 91]
@@ -32,8 +35,11 @@ SCORES = [519, 520, 649, 650, 759, 760]
 DAYS_AGO = [-1, 0, 45, 46, 60, 61, 89, 90, 91, 120, 121, 179, 180, 181, 306, 364, 365, 2556, 2557, 25_000]
 TEXTS = ["", " ", "\tAPP", "app\n", "ação", 'a "quoted", back\\slashed\r\nline']
 TEXTS_BY_COLUMN = {
-    "birth_date": ["2001-02-29", "2000-02-29", "2002-1-1", "1990-01-01\n", "1990-01-01 00:00", "2001-12-31", "0000-01-01"],
-    "monthly_income": ["1412", "1412.001", "0.001", "-0", "250000", "250000.004", "1e3", "+5", "5.", ".5", "9" * 45, "3000.005"],
+    "birth_date": [
+        *("2001-02-29", "2000-02-29", "2002-1-1", "1990-01-01\n"),
+        *("1990-01-01 00:00", "2001-12-31", "0000-01-01"),
+    ],
+    "monthly_income": [*"1412 1412.001 0.001 -0 250000 250000.004 1e3 +5 5. .5".split(), "9" * 45, "3000.005"],
     "phone": ["000", "(00) 0", "abc", "+55 11 5550-0100", "５５"],
     "email": [" ", " Shared@Example.test ", "shared@example.test"],
     "tax_id_hash": ["", "shared", " shared"],
@@ -44,7 +50,7 @@ def _awkward_value(rng: random.Random, name: str, kind: pa.DataType, value: obje
     if pa.types.is_floating(kind):
         return rng.choice(FACTORS if name.endswith("factor") else RATES if name in ("rate", "commitment") else AMOUNTS)
     if pa.types.is_decimal(kind):
-        return Decimal(rng.choice(["0", "0.01", "-0.01", "0.05"] if kind.scale == 2 else ["0", "0.005", "0.015", "0.02"]))
+        return Decimal(rng.choice(DECIMAL_AMOUNTS if kind.scale == 2 else DECIMAL_RATES))
     if pa.types.is_int32(kind):
         return rng.choice(SCORES if "score" in name else WHOLE_NUMBERS)
     if pa.types.is_date(kind):

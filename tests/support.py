@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from banklake.queries import sql
+from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import SCHEMAS
 
 
@@ -35,6 +39,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_write(table: Table) -> Iterator[None]:
+    """Make every attempt to store the table fail, for the length of a block."""
+    write = Lakehouse.write
+
+    def write_or_fail(lake: Lakehouse, target: Table, rows: DataFrame, **options: object) -> DataFrame:
+        if target == table:
+            raise OSError("storage is down")
+        return write(lake, target, rows, **options)
+
+    with patch.object(Lakehouse, "write", write_or_fail):
+        yield
+
+
 def _arrow_table(schema: str, rows: list) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
@@ -62,6 +80,18 @@ def by_key(df: DataFrame, key: str, *values: str) -> dict:
     return {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in df.select(key, *values).collect()}
 
 
+def local_path(uri: str) -> Path:
+    """The path behind one of Spark's ``file:`` addresses."""
+    return Path(unquote(urlparse(uri).path))
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
 class Specification:
     """The SQL statements of the queries over one folder of raw tables; each result is computed once."""
 
@@ -87,9 +117,14 @@ class Specification:
 specification_of = cache(Specification)
 
 
+def _sort_key(cell: object) -> tuple:
+    """Doubles may differ by rounding, so like nulls they take no part in the order."""
+    return (0, 0) if cell is None or isinstance(cell, float) else (1, cell)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(0, 0) if cell is None or isinstance(cell, float) else (1, cell) for cell in row])
+    return sorted(rows, key=lambda row: list(map(_sort_key, row)))
 
 
 def _same_cell(got: object, wanted: object) -> bool:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from banklake.queries import all_queries, builds, sql
-from tests.support import assert_same_rows, settings, specification_of
+from tests.support import assert_same_rows, physical_plan, settings, specification_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
@@ -15,6 +17,8 @@ JOB_RUNS = [name for name in STATED if QUERIES[name].__module__ == builds.__name
 PLANS = [name for name in STATED if name not in JOB_RUNS]
 FULL_RUNS = ("lakehouse_full_refresh", "release_check")
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 # Results must not depend on how a cluster happens to be configured.
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -32,7 +36,9 @@ def test_on_ordinary_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", [*PLANS, "warehouse_publish"])
 def test_on_hostile_tables_with_skew_handling(spark, hostile_dir, at_scale, name):
-    assert_same_rows(QUERIES[name](spark, hostile_dir), specification_of(hostile_dir)[name])
+    result = QUERIES[name](spark, hostile_dir)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+    assert_same_rows(result, specification_of(hostile_dir)[name])
 
 
 @pytest.mark.parametrize(
@@ -50,4 +56,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 def test_a_complete_statement_needs_only_the_raw_tables(tiny_dir):
     fresh = specification_of.__wrapped__(tiny_dir)
-    assert_same_rows(fresh.query(sql.statement("executive_dashboard")), specification_of(tiny_dir)["executive_dashboard"])
+    wanted = specification_of(tiny_dir)["executive_dashboard"]
+    assert_same_rows(fresh.query(sql.statement("executive_dashboard")), wanted)
