@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from banklake.domains.credit import DPD_BUCKETS, NPL_BUCKET
 from banklake.functions.dates import REPORTING_DATE, month_label, month_number, month_of
 from banklake.functions.money import cents, ratio, total
 from banklake.functions.rules import first_match, holds, literal
@@ -91,6 +92,37 @@ def limit_usage(cards: DataFrame) -> DataFrame:
     )
 
 
+def roll_rates(statements: DataFrame) -> DataFrame:
+    """How many cards move from each arrears bucket to each other between one billing month and the next.
+
+    A month billed twice counts by its longest delay, and an unknown or negative delay as none.
+    There is one row per card and month before the window, so the calendar bounds its size.
+    """
+    monthly = summarise(
+        extend(statements.where("billing_month IS NOT NULL"), month_no=month_number("billing_month")),
+        ["card_id", "month_no"],
+        days_past_due="greatest(max(days_past_due), 0)",
+        billed=total("billed"),
+    )
+    bucket = first_match(DPD_BUCKETS, NPL_BUCKET)
+    in_order = "OVER (PARTITION BY card_id ORDER BY month_no)"
+    steps = extend(
+        monthly, from_bucket=bucket, to_bucket=f"lead({bucket}) {in_order}", next_month=f"lead(month_no) {in_order}"
+    )
+    moves = summarise(
+        steps.where("next_month = month_no + 1"),
+        ["month_no", "from_bucket", "to_bucket"],
+        cards="count(*)",
+        billed=total("billed"),
+    )
+    return project(
+        moves,
+        f"{month_label('month_no')} AS month",
+        *("from_bucket", "to_bucket", "cards", "billed"),
+        roll_rate=ratio("cards", "sum(cards) OVER (PARTITION BY month_no, from_bucket)"),
+    )
+
+
 def billing_month_gaps(cards: DataFrame, statements: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """Each card's months within the kept billing history, marking those skipped between billed ones."""
     last = month_number(literal(reporting_date))

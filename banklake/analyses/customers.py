@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.functions.dates import REPORTING_DATE, day_of, days_since
-from banklake.functions.money import mean, total
-from banklake.functions.rules import first_match, holds, literal
+from banklake.functions.money import mean, share, total
+from banklake.functions.rules import first_match, holds, literal, only_if
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.components import connected_components
 from banklake.operators.numbering import top_ranked
@@ -35,6 +35,14 @@ SIGNS_OF_USE = {
 }
 STATUS_FINDINGS = {"is_active AND NOT uses_bank": "DORMANT", "uses_bank AND NOT is_active": "INACTIVE_BUT_IN_USE"}
 
+# Who counts as holding each family of products.
+HOLDERS = {
+    "CONTA": "active_accounts > 0",
+    "CARTAO": "active_cards > 0",
+    "CREDITO": "loan_balance > 0",
+    "PORTABILIDADE": "paid_transfers > 0",
+}
+
 # The analysts' lists: who qualifies, and the measures that rank them, highest first.
 TOP_LIST_SIZE = 100
 CUSTOMER_LISTS = {
@@ -110,6 +118,22 @@ def fading_customers(
     return extend(signs, signs=" + ".join(f"CAST({sign} AS INT)" for sign in FADING_SIGNS)).where("signs > 0")
 
 
+def churn_by_product(scored: DataFrame) -> DataFrame:
+    """Churn risk among the holders of each product family. A customer counts in every family they hold."""
+    families = {**HOLDERS, "SEM_PRODUTO": f"NOT ({' OR '.join(HOLDERS.values())})"}
+    held = ", ".join(only_if(holds_it, literal(family)) for family, holds_it in families.items())
+    return summarise(
+        extend(scored, product_family=f"explode(array({held}))").where("product_family IS NOT NULL"),
+        ["product_family", "segment"],
+        customers="count(*)",
+        at_risk="count_if(churn_risk)",
+        critical="count_if(churn_critical)",
+        at_risk_share=share("churn_risk"),
+        avg_churn_score=mean("churn_score"),
+        **{f"{amount}_at_risk": total(amount, where="churn_risk") for amount in ("account_balance", "loan_balance")},
+    )
+
+
 def active_status_check(view: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each customer's registered activity against the signs that they really use the bank."""
     running = summarise(contracts.where("status = 'ATIVO'"), ["customer_id"], running_loans="count(*)")

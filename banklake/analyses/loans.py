@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.functions.dates import HISTORY_START, REPORTING_DATE, days_since, month_label, month_number
-from banklake.functions.money import annuity, cents, mean, ratio, total
+from banklake.functions.money import annuity, cents, mean, ratio, share, total
 from banklake.functions.rules import first_match, literal, only_if
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.skew import lookup
@@ -121,6 +121,33 @@ def vintage_curves(contracts: DataFrame, instalments: DataFrame, reporting_date:
     return extend(curves, bad_rate=ratio("cumulative_bad", "contracts"))
 
 
+def lifecycle_funnel(proposals: DataFrame, loans: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """How far each month's applications for each product got; ``loans`` are contracts with arrears.
+
+    An application has reached a step if any loan signed on it has, so it counts once however many
+    there are. Steps are judged independently, and ``signed_unapproved`` shows where one was skipped.
+    """
+    steps = {
+        "signed": "true",
+        "released": f"released_on <= {literal(reporting_date)}",
+        "scheduled": "instalments > 0",
+        "repaying": "paid_instalments > 0",
+        "settled": "is_settled",
+        "non_performing": "is_npl",
+    }
+    progress = summarise(loans, ["proposal_id"], **{step: f"bool_or({reached})" for step, reached in steps.items()})
+    approved = "status <=> 'APROVADA'"
+    return summarise(
+        proposals.where("NOT is_future").join(progress, "proposal_id", "left"),
+        ["month", "product"],
+        proposals="count(*)",
+        approved=f"count_if({approved})",
+        **{step: f"count_if({step})" for step in steps},
+        signed_unapproved=f"count_if(signed AND NOT {approved})",
+        signing_rate=share("signed"),
+    )
+
+
 def last_twelve_months(contracts: DataFrame, profile: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
     """Lending to known customers in the last twelve calendar months by product, segment and channel."""
     last_day = literal(reporting_date)

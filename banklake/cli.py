@@ -118,8 +118,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Compute one query straight from the raw files."""
-    result = all_queries()[args.name](spark, args.raw)
+    """Compute one query, straight from the raw files or from the stored layers."""
+    result = all_queries()[args.name](spark, args.source)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -197,8 +197,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("files", nargs="+", type=Path)
     command.add_argument("--csv", help="also write the last result to this new folder")
 
-    command = add("query", _query, raw)
+    command = add("query", _query)
     command.add_argument("name", choices=all_queries(), metavar="QUERY")
+    command.add_argument("--raw", "--lake", dest="source", required=True, help="the raw folder or a lakehouse's root")
     command.add_argument("--output", help="write the result as Parquet to this new folder instead of printing it")
 
     command = commands.add_parser("list", help="Describe the jobs, queries or reports.")

@@ -26,7 +26,9 @@ def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
             FEEDS: customers.mark_current(customers.clean_feeds(raw["customer_feeds"])),
         }
     )
-    profile = lake.write(PROFILE, customers.customer_profile(people, feeds.where("is_current"), reporting_date))
+    current = customers.customer_profile(people, feeds.where("is_current"), reporting_date)
+    # Every lakehouse starts with this job, so queries over one look here for what it was built from.
+    profile = lake.write(PROFILE, current, notes={"raw_folder": raw.folder, "reporting_date": str(reporting_date)})
     base = customers.base_view(profile, reporting_date)
     lake.write_all({BASE_VIEW: base, CUSTOMER_VIEW: base})
 

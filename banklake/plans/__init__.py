@@ -1 +1 @@
-"""Which table comes from which: the lazy plans over raw files, and the layout of the stored tables."""
+"""Which table comes from which: the plans behind ad-hoc queries, and the layout of the stored tables."""

@@ -1,9 +1,10 @@
-"""The bank's tables as lazy plans straight over the raw files, for queries that need no stored layer."""
+"""The bank's tables for ad-hoc queries: read from a lakehouse that has them, else derived from the raw files."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,123 +27,167 @@ from banklake.domains.movements import PURCHASE, TRANSACTION, clean_movements
 from banklake.functions.dates import REPORTING_DATE
 from banklake.operators.columns import project
 from banklake.operators.skew import flag_orphans
+from banklake.plans import tables
+from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 
 
+def stored_in(table: Table) -> Callable[[Callable[[Bank], DataFrame]], cached_property]:
+    """Declare an attribute of ``Bank`` that is read from this table, if it is stored, instead of being derived."""
+
+    def declare(derive: Callable[[Bank], DataFrame]) -> cached_property:
+        @wraps(derive)
+        def read_or_derive(bank: Bank) -> DataFrame:
+            return bank.lake[table] if bank.lake and bank.lake.exists(table) else derive(bank)
+
+        return cached_property(read_or_derive)
+
+    return declare
+
+
 class Bank:
-    """Each attribute is built on first use and touches only the raw tables it needs.
+    """The tables behind a folder of raw files or the root of a lakehouse, each planned on first use.
+
+    Over a lakehouse nothing that its jobs have stored is computed again, and the raw folder and the
+    reporting date are those that it was built with. A stored table may have more columns than the
+    attribute promises.
 
-    The plain names (``transactions``, ``contracts``, ...) are cleaned but carry no orphan flags.
+    The plain names (``transactions``, ``contracts``, ...) are cleaned but promise no orphan flags.
     Aggregates use these and drop unknown customers afterwards, which joins one row per customer
     instead of every fact. The ``silver_`` attributes are the flagged tables that the jobs store.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> None:
         self.spark = spark
-        self.raw = RawData(spark, data_dir)
-        self.reporting_date = reporting_date
+        lake = Lakehouse(spark, data_dir)
+        built = lake.current(tables.PROFILE)
+        self.lake = lake if built else None
+        self.raw = RawData(spark, built.notes["raw_folder"] if built else data_dir)
+        self.reporting_date = date.fromisoformat(built.notes["reporting_date"]) if built else reporting_date
 
     # Cleaned tables
 
-    @cached_property
+    @stored_in(tables.CUSTOMERS)
     def customers(self) -> DataFrame:
         return customers.clean_customers(self.raw["bank_customers"], self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.FEEDS)
     def feeds(self) -> DataFrame:
         return customers.clean_feeds(self.raw["customer_feeds"])
 
-    @cached_property
+    @stored_in(tables.PROFILE)
     def profile(self) -> DataFrame:
         return customers.customer_profile(self.customers, self.feeds, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.ACCOUNTS)
     def accounts(self) -> DataFrame:
         return accounts.clean_accounts(self.raw["holdings"])
 
-    @cached_property
+    @stored_in(tables.TRANSACTIONS)
     def transactions(self) -> DataFrame:
         return clean_movements(self.raw["account_transactions"], TRANSACTION, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CARDS)
     def cards(self) -> DataFrame:
         return cards.clean_cards(self.raw["holdings"])
 
-    @cached_property
+    @stored_in(tables.PURCHASES)
     def purchases(self) -> DataFrame:
         return clean_movements(self.raw["card_purchases"], PURCHASE, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.STATEMENTS)
     def statements(self) -> DataFrame:
         return cards.clean_statements(self.raw["card_statements"])
 
-    @cached_property
+    @stored_in(tables.PROPOSALS)
     def proposals(self) -> DataFrame:
         return credit.clean_proposals(self.raw["loan_proposals"], self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CONTRACTS)
     def contracts(self) -> DataFrame:
         return credit.clean_contracts(self.raw["loan_contracts"])
 
-    @cached_property
+    @stored_in(tables.INSTALMENTS)
     def instalments(self) -> DataFrame:
         return credit.clean_instalments(self.raw["loan_instalments"])
 
-    @cached_property
+    @stored_in(tables.OFFERS)
     def offers(self) -> DataFrame:
         return crm.flatten_offers(self.raw["crm_offers"])
 
-    @cached_property
+    @stored_in(tables.INTERACTIONS)
+    def interactions(self) -> DataFrame:
+        return crm.interaction_log(self.raw["crm_offers"])
+
+    @stored_in(tables.SESSIONS)
     def sessions(self) -> DataFrame:
         return digital.flatten_sessions(self.raw["digital_sessions"])
 
-    @cached_property
+    @stored_in(tables.EVENTS)
+    def events(self) -> DataFrame:
+        return digital.numbered_events(self.raw["digital_sessions"])
+
+    @stored_in(tables.CAMPAIGNS)
     def campaigns(self) -> DataFrame:
         return crm.campaigns(self.raw["bank_catalog"])
 
-    @cached_property
+    @stored_in(tables.SOURCE_BANKS)
     def source_banks(self) -> DataFrame:
         return transfers.source_banks(self.raw["bank_catalog"])
 
-    # Cleaned tables with orphan flags
+    # Cleaned tables with the flags that take a join
 
-    @cached_property
+    @stored_in(tables.FEEDS)
+    def silver_feeds(self) -> DataFrame:
+        return customers.mark_current(self.feeds)
+
+    @stored_in(tables.ACCOUNTS)
     def silver_accounts(self) -> DataFrame:
         return silver.accounts(self.raw["holdings"], self.customers)
 
-    @cached_property
+    @stored_in(tables.TRANSACTIONS)
     def silver_transactions(self) -> DataFrame:
         return silver.transactions(self.raw["account_transactions"], self.accounts, self.customers, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CARDS)
     def silver_cards(self) -> DataFrame:
         return silver.cards(self.raw["holdings"], self.customers)
 
-    @cached_property
+    @stored_in(tables.PURCHASES)
     def silver_purchases(self) -> DataFrame:
         return silver.purchases(self.raw["card_purchases"], self.cards, self.customers, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.STATEMENTS)
     def silver_statements(self) -> DataFrame:
         return silver.statements(self.raw["card_statements"], self.cards, self.customers)
 
-    @cached_property
+    @stored_in(tables.PROPOSALS)
     def silver_proposals(self) -> DataFrame:
         return silver.proposals(self.raw["loan_proposals"], self.customers, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CONTRACTS)
     def silver_contracts(self) -> DataFrame:
         return silver.contracts(self.raw["loan_contracts"], self.proposals, self.customers)
 
-    @cached_property
+    @stored_in(tables.INSTALMENTS)
     def silver_instalments(self) -> DataFrame:
         return silver.instalments(self.raw["loan_instalments"], self.contracts, self.customers)
 
-    @cached_property
+    @stored_in(tables.CONTRACTS)
     def customer_contracts(self) -> DataFrame:
         """The contracts with ``customer_orphan`` alone, which needs no proposals."""
         return flag_orphans(self.contracts, spread_by="contract_id", customer=self.customers)
 
+    @stored_in(tables.STATEMENTS)
+    def card_statements(self) -> DataFrame:
+        """The statements with ``card_orphan`` alone, which needs no customers."""
+        return flag_orphans(self.statements, spread_by="statement_id", card=self.cards)
+
+    @stored_in(tables.INSTALMENTS)
+    def contract_instalments(self) -> DataFrame:
+        """The instalments with ``contract_orphan`` alone, which needs no customers."""
+        return flag_orphans(self.instalments, spread_by="instalment_id", contract=self.contracts)
+
     # Marts
 
     @cached_property
@@ -150,24 +195,24 @@ class Bank:
         """The contracts with their classification and arrears."""
         return contracts.with_arrears(contracts.classify(self.contracts), self.instalments)
 
-    @cached_property
+    @stored_in(tables.CONTRACT_MART)
     def contract_mart(self) -> DataFrame:
         return contracts.contract_mart(self.contracts, self.instalments, self.proposals, self.profile)
 
-    @cached_property
+    @stored_in(tables.PRICING)
     def priced_proposals(self) -> DataFrame:
         return credit.pricing_adherence(self.proposals, self.profile, credit.clean_policies(self.raw["bank_catalog"]))
 
-    @cached_property
+    @stored_in(tables.TRANSFER_DECISIONS)
     def transfer_decisions(self) -> DataFrame:
         return transfers.decide(self.customer_contracts.where("NOT customer_orphan"))
 
-    @cached_property
+    @stored_in(tables.TRANSFER_MART)
     def transfer_requests(self) -> DataFrame:
         """The decided requests with their classification and source bank."""
         return transfers.describe(self.transfer_decisions, self.source_banks)
 
-    @cached_property
+    @stored_in(tables.COLLECTION_MART)
     def collection_mart(self) -> DataFrame:
         return collections.collection_mart(self.loans)
 
@@ -176,33 +221,33 @@ class Bank:
         loans = contracts.with_proposal(contracts.classify(self.contracts), self.proposals)
         return crm.audiences(self.lending_view, loans, self.campaigns)
 
-    # Blocks of the customer view, unknown customers included
+    # Blocks of the customer view, which may include unknown customers
 
-    @cached_property
+    @stored_in(tables.ACTIVITY)
     def activity_block(self) -> DataFrame:
         return accounts.customer_activity(self.accounts, self.transactions, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CARD_BEHAVIOUR)
     def card_block(self) -> DataFrame:
         return cards.customer_cards(self.cards, self.purchases, self.statements, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CREDIT_RISK)
     def credit_block(self) -> DataFrame:
         return credit.customer_credit(self.contracts, self.instalments)
 
-    @cached_property
+    @stored_in(tables.CUSTOMER_TRANSFERS)
     def transfer_block(self) -> DataFrame:
         return transfers.customer_transfers(transfers.decide(self.contracts))
 
-    @cached_property
+    @stored_in(tables.CUSTOMER_CRM)
     def crm_block(self) -> DataFrame:
         return crm.customer_crm(self.offers)
 
-    @cached_property
+    @stored_in(tables.CUSTOMER_DIGITAL)
     def digital_block(self) -> DataFrame:
         return digital.customer_digital(self.sessions, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.CUSTOMER_COLLECTIONS)
     def collection_block(self) -> DataFrame:
         return collections.customer_collections(self.collection_mart)
 
@@ -212,22 +257,22 @@ class Bank:
 
     # Customer views
 
-    @cached_property
+    @stored_in(tables.BASE_VIEW)
     def base_view(self) -> DataFrame:
         return customers.base_view(self.profile, self.reporting_date)
 
-    @cached_property
+    @stored_in(tables.FINAL_VIEW)
     def lending_view(self) -> DataFrame:
         """The part of the customer view that campaign audiences are defined on."""
         loans = credit.contracts_by_customer(self.contracts)
         return add_blocks(self.base_view, self.activity_block, loans, self.transfer_block)
 
-    @cached_property
+    @stored_in(tables.FINAL_VIEW)
     def product_view(self) -> DataFrame:
         """The lending view with the customer's cards: everything they hold."""
         return add_blocks(self.lending_view, cards.cards_by_customer(self.cards))
 
-    @cached_property
+    @stored_in(tables.FINAL_VIEW)
     def customer_360(self) -> DataFrame:
         return add_blocks(
             self.base_view,
@@ -240,10 +285,10 @@ class Bank:
             self.collection_block,
         )
 
-    @cached_property
+    @stored_in(tables.FINAL_VIEW)
     def scored_view(self) -> DataFrame:
         return churn.score(self.customer_360)
 
-    @cached_property
+    @stored_in(tables.EXECUTIVE_CUSTOMERS)
     def executive_customers(self) -> DataFrame:
         return executive.customer_view(self.scored_view)

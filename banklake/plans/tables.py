@@ -1,8 +1,8 @@
 """The stored tables: their layer, description and layout.
 
 silver holds clean rows, sdx what is known per customer and other semantic tables, gold the marts
-and figures that people read, and meta the quality counts. Large facts and marts are partitioned by
-month and sorted by customer, so that reading one month or one customer skips most files.
+and figures that people read, and meta the quality counts. Movements and large marts are partitioned by
+month, and marts are sorted by customer, so that reading one month or one customer skips most rows.
 """
 
 from __future__ import annotations
@@ -105,9 +105,13 @@ DASHBOARD = Table("gold", "executive_dashboard", "Customer measures by segment,
 PRODUCT_KPIS = Table("gold", "executive_product_kpis", "Loans, transfers and card billing by product")
 RISK_KPIS = Table("gold", "executive_risk_kpis", "Exposure by risk class, churn band and clusters")
 
-# Kept current by incremental loads and streams
-CURRENT_TRANSACTIONS = Table("silver", "current_transactions", "Last delivery of each transaction so far", "month")
-CURRENT_PURCHASES = Table("silver", "current_purchases", "Last delivery of each card purchase so far", "month")
+# Kept current by incremental loads and streams. Sorting by id lets a merge skip the row groups outside a load's ids.
+CURRENT_TRANSACTIONS = Table(
+    "silver", "current_transactions", "Last delivery of each transaction so far", "month", sort_by="transaction_id"
+)
+CURRENT_PURCHASES = Table(
+    "silver", "current_purchases", "Last delivery of each card purchase so far", "month", sort_by="purchase_id"
+)
 MONTHLY_TRANSACTIONS = Table("gold", "monthly_transactions", "Running transaction totals by month")
 DAILY_CARD_SPEND = Table("gold", "daily_card_spend", "Running card spending by day and channel")
 APP_HEALTH = Table("gold", "app_health", "Running session outcomes by day, channel and app version")

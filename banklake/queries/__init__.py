@@ -1,8 +1,11 @@
 """Every query and job as a function of ``(spark, data_dir)`` over a folder of raw Parquet.
 
-These need no stored layers. Most return a lazy plan; those that store or export something do so in
-a new folder under the cluster's shared folder. The ``.sql`` files beside the queries state the same
-results a second time, independently, and the tests compare the two.
+These need no stored layers. Except for jobs and streams, ``data_dir`` may also be the root of a
+lakehouse, which spares cleaning the raw rows again.
+
+Most return a lazy plan; those that store or export something do so in a new folder under the
+cluster's shared folder. The ``.sql`` files beside the queries state the same results a second time,
+independently, and the tests compare the two.
 """
 
 from __future__ import annotations

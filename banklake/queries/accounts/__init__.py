@@ -48,8 +48,9 @@ def transaction_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calendar dimension in the gold layer and lay the daily transaction totals on it."""
-    days = Lakehouse.scratch(spark).write(CALENDAR, accounts.calendar(spark))
-    return accounts.daily_activity(days, Bank(spark, data_dir).transactions)
+    bank = Bank(spark, data_dir)
+    days = Lakehouse.scratch(spark).write(CALENDAR, accounts.calendar(spark, last_day=bank.reporting_date))
+    return accounts.daily_activity(days, bank.transactions)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

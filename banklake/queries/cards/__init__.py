@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from banklake.analyses import cards as analyses
 from banklake.domains import cards
 from banklake.domains.payments import flatten_payments
-from banklake.operators.skew import flag_orphans
 from banklake.plans.bank import Bank
 from banklake.queries.common import columns
 
@@ -62,9 +61,7 @@ def customer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_billing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billing of the known cards: billed, paid, overdue, revolving use and mean delay."""
-    bank = Bank(spark, data_dir)
-    statements = flag_orphans(bank.statements, spread_by="statement_id", card=bank.cards)
-    return cards.billing_kpis(statements.where("NOT card_orphan"))
+    return cards.billing_kpis(Bank(spark, data_dir).card_statements.where("NOT card_orphan"))
 
 
 def card_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +78,14 @@ def limit_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's billing months, marking those without a statement between billed ones."""
     bank = Bank(spark, data_dir)
-    return analyses.billing_month_gaps(bank.cards, bank.statements)
+    return analyses.billing_month_gaps(bank.cards, bank.statements, bank.reporting_date)
 
 
 def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card limit granted and used by month of review and card product."""
     return analyses.limit_usage(Bank(spark, data_dir).cards)
+
+
+def card_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of cards that move between arrears buckets from each billing month to the next."""
+    return analyses.roll_rates(Bank(spark, data_dir).statements)

@@ -8,7 +8,6 @@ from banklake.analyses import loans, policies
 from banklake.domains import contracts, credit
 from banklake.domains.payments import flatten_payments
 from banklake.jobs.exports import export_portfolio
-from banklake.operators.skew import flag_orphans
 from banklake.plans.bank import Bank
 from banklake.plans.tables import STANDARD_POLICIES
 from banklake.queries.common import columns
@@ -79,9 +78,7 @@ def credit_portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instalments of known loans due, paid and late by due month and status."""
-    bank = Bank(spark, data_dir)
-    instalments = flag_orphans(bank.instalments, spread_by="instalment_id", contract=bank.contracts)
-    return credit.delinquency_kpis(instalments.where("NOT contract_orphan"))
+    return credit.delinquency_kpis(Bank(spark, data_dir).contract_instalments.where("NOT contract_orphan"))
 
 
 def contract_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +109,7 @@ def portfolio_last_12_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve months of lending by product, segment and channel, also exported as CSV."""
     bank = Bank(spark, data_dir)
     path = f"{WorkFolder(spark, 'exports').path}/portfolio_last_12_months.csv"
-    return export_portfolio(loans.last_twelve_months(bank.contracts, bank.profile), path)
+    return export_portfolio(loans.last_twelve_months(bank.contracts, bank.profile, bank.reporting_date), path)
 
 
 def instalment_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +120,14 @@ def instalment_schedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's straight-line balance and implied status against the booked ones."""
-    return loans.recalculated_balances(Bank(spark, data_dir).contracts)
+    bank = Bank(spark, data_dir)
+    return loans.recalculated_balances(bank.contracts, bank.reporting_date)
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each signing month's loans gone over 90 days late, by months on book."""
     bank = Bank(spark, data_dir)
-    return loans.vintage_curves(bank.contracts, bank.instalments)
+    return loans.vintage_curves(bank.contracts, bank.instalments, bank.reporting_date)
 
 
 def standard_policy_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +156,9 @@ def credit_refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_fee_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fees on late instalments by due month: collected, forgone and still open."""
     return loans.late_fees(Bank(spark, data_dir).instalments)
+
+
+def loan_lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's applications got, from approval through repayment to settlement or default."""
+    bank = Bank(spark, data_dir)
+    return loans.lifecycle_funnel(bank.proposals, bank.loans, bank.reporting_date)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklake.analyses.campaigns import audience_coverage
 from banklake.domains import crm
 from banklake.domains.customer_view import add_blocks
 from banklake.plans.bank import Bank
@@ -24,7 +25,7 @@ def campaign_offer_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All offers' funnel stages as one numbered log, flagging stages whose predecessor is missing."""
     return columns(
-        crm.interaction_log(Bank(spark, data_dir).raw["crm_offers"]),
+        Bank(spark, data_dir).interactions,
         "interaction_no offer_id entry_no campaign_code customer_id stage stage_order occurred_on month skips_stage",
     )
 
@@ -63,3 +64,9 @@ def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that converted, with the month and revenue of the conversion."""
     return crm.conversions(Bank(spark, data_dir).offers)
+
+
+def campaign_audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its audience each campaign reached, and how offers converted inside and outside it."""
+    bank = Bank(spark, data_dir)
+    return audience_coverage(bank.audiences, bank.offers)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.analyses import customers as analyses
-from banklake.domains.customers import mark_current
 from banklake.plans.bank import Bank
 from banklake.plans.tables import CUSTOMER_VIEW
 from banklake.queries.common import columns
@@ -23,7 +22,7 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_customer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customer histories normalised, with each customer's current record marked."""
     return columns(
-        mark_current(Bank(spark, data_dir).feeds),
+        Bank(spark, data_dir).silver_feeds,
         """record_id customer_id feed as_of valid_to credit_score segment app_status device city state region
         email phone accepts_marketing is_current""",
     )
@@ -72,7 +71,7 @@ def customer_base_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fading_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who are ceasing to use the bank, and the signs they show."""
     bank = Bank(spark, data_dir)
-    return analyses.fading_customers(bank.profile, bank.transactions, bank.cards)
+    return analyses.fading_customers(bank.profile, bank.transactions, bank.cards, bank.reporting_date)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def digital_event_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app and web event with session, customer and error details, numbered without gaps."""
     bank = Bank(spark, data_dir)
     return columns(
-        digital.event_mart(digital.numbered_events(bank.raw["digital_sessions"]), bank.profile),
+        digital.event_mart(bank.events, bank.profile),
         """event_no session_id entry_no customer_id segment channel journey session_end event_name event_order
         occurred_at month error_no error_type severity""",
     )
@@ -37,7 +37,7 @@ def customer_digital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app error with its session, device and version, numbered without gaps."""
-    return digital.app_errors(digital.numbered_events(Bank(spark, data_dir).raw["digital_sessions"]))
+    return digital.app_errors(Bank(spark, data_dir).events)
 
 
 def session_event_check(spark: SparkSession, data_dir: str) -> DataFrame:

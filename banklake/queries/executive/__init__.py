@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from banklake.analyses.customers import top_lists
+from banklake.analyses import customers, revenue
 from banklake.domains import churn, crm, executive, transfers
 from banklake.domains.accounts import transactions_by_customer
 from banklake.domains.collections import contacts
@@ -24,15 +24,34 @@ def churn_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn band and recommended retention action per customer."""
+    bank = Bank(spark, data_dir)
     return columns(
-        churn.churn_mart(Bank(spark, data_dir).scored_view),
+        churn.churn_mart(bank.scored_view, bank.reporting_date),
         "customer_id month segment churn_score churn_band churn_risk churn_critical retention_action",
     )
 
 
 def churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, scores and money at stake by segment, churn band and retention action."""
-    return churn.churn_kpis(churn.churn_mart(Bank(spark, data_dir).scored_view))
+    bank = Bank(spark, data_dir)
+    return churn.churn_kpis(churn.churn_mart(bank.scored_view, bank.reporting_date))
+
+
+def churn_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and balances at risk of churn by the product family held and segment."""
+    return customers.churn_by_product(Bank(spark, data_dir).scored_view)
+
+
+def estimated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's estimated revenue from loans, revolving card debt, account fees and campaigns."""
+    bank = Bank(spark, data_dir)
+    sources = {
+        "loan_interest": revenue.loan_interest(bank.instalments, bank.contracts),
+        "revolving_interest": revenue.revolving_interest(bank.statements, bank.cards),
+        "account_fees": revenue.account_fees(bank.transactions),
+        "campaign_revenue": revenue.campaign_revenue(bank.offers),
+    }
+    return revenue.by_month(sources, bank.reporting_date)
 
 
 def executive_bank_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +122,4 @@ def executive_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyst_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' top-100 lists of customers and contracts, in one table."""
     bank = Bank(spark, data_dir)
-    return top_lists(bank.scored_view, bank.contract_mart)
+    return customers.top_lists(bank.scored_view, bank.contract_mart)

@@ -20,13 +20,15 @@ from banklake.plans.bank import Bank
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active customer's chance of making no transaction in the next 120 days."""
     bank = Bank(spark, data_dir)
-    return score_churn(churn_examples(bank.customers, bank.transactions, bank.purchases, bank.sessions)).rows
+    examples = churn_examples(bank.customers, bank.transactions, bank.purchases, bank.sessions, bank.reporting_date)
+    return score_churn(examples).rows
 
 
 def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seasoned loan's chance of becoming non-performing, from what was known at signing."""
     bank = Bank(spark, data_dir)
-    return score_defaults(default_examples(bank.contracts, bank.instalments, bank.proposals, bank.customers)).rows
+    examples = default_examples(bank.contracts, bank.instalments, bank.proposals, bank.customers, bank.reporting_date)
+    return score_defaults(examples).rows
 
 
 def offer_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

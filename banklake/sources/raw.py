@@ -92,9 +92,10 @@ class RawData:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._files = Files(spark, folder)
+        self.folder = self._files.root
 
     def path(self, table: str) -> str:
-        return f"{self._files.root}/{table}.parquet"
+        return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
@@ -106,7 +107,7 @@ class RawData:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._files.is_file(self.path(table)):
             # A file stream refuses a plain file as its path, but takes a pattern that matches only it.
-            return reader.parquet(f"{self._files.root}/{{{table}}}.parquet")
+            return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
         return reader.parquet(self.path(table))
 
     def require(self, tables: Iterable[str]) -> None:
@@ -117,4 +118,4 @@ class RawData:
 
     def signature(self, tables: Iterable[str]) -> str:
         """A text that changes when the files of any of the tables do."""
-        return " ".join([self._files.root, *(self._files.signature(self.path(table)) for table in tables)])
+        return " ".join([self.folder, *(self._files.signature(self.path(table)) for table in tables)])

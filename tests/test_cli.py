@@ -48,6 +48,14 @@ def test_query_writes_its_result(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), specification_of(tiny_dir)["first_settlements"])
 
 
+def test_query_derives_what_a_lakehouse_lacks_as_of_its_reporting_date(spark, lake, tiny_dir, tmp_path):
+    options = ["--job", "customer_domain_build", "--reporting-date", "2026-06-30"]
+    assert main(["refresh", "--raw", tiny_dir, *at(lake), *options]) == 0
+    assert main(["query", "silver_transactions", "--lake", lake.root, "--output", str(tmp_path / "out")]) == 0
+    valid = spark.read.parquet(str(tmp_path / "out")).where("is_valid")
+    assert valid.selectExpr("max(month)").first()[0] == "2026-06"
+
+
 def test_stream_works_through_the_files_and_stops(lake, tiny_dir):
     assert main(["stream", "app-health", "--raw", tiny_dir, *at(lake)]) == 0
     assert_same_rows(lake[tables.APP_HEALTH], specification_of(tiny_dir)["stream_app_health"])

@@ -9,7 +9,7 @@ import pytest
 from banklake.jobs.refresh import JOBS
 from banklake.queries import all_queries
 from banklake.sources.raw import RawData
-from tests.support import physical_plan, settings
+from tests.support import local_path, physical_plan, settings
 
 QUERIES = all_queries()
 
@@ -69,3 +69,10 @@ def test_the_five_feeds_are_read_in_one_pass(plan_of):
 def test_quality_counts_take_one_pass_per_table(spark, built_lake, hostile_dir):
     counts = JOBS["card_domain_build"].count(RawData(spark, hostile_dir), built_lake)
     assert [physical_plan(per_table).count("FileScan") for per_table in counts] == [1] * 7
+
+
+@pytest.mark.parametrize("name", ["fading_customers", "executive_bank_kpis", "approx_ticket_quantiles"])
+def test_a_query_on_the_stored_layers_cleans_nothing_again(spark, built_lake, name):
+    result = QUERIES[name](spark, built_lake.root)
+    assert all(local_path(file).is_relative_to(local_path(built_lake.root)) for file in result.inputFiles())
+    assert not {"transaction_id", "tax_id_hash"} & set(shuffle_keys(physical_plan(result)))

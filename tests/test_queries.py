@@ -1,4 +1,4 @@
-"""Every query against its independent statement in SQL, on ordinary, hostile and empty tables."""
+"""Every query against its independent statement in SQL, on ordinary, hostile, stored and empty tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from banklake.queries import all_queries, builds, sql
+from banklake.queries import all_queries, builds, sql, streams
 from tests.support import assert_same_rows, physical_plan, settings, specification_of
 
 QUERIES = all_queries()
@@ -41,6 +41,11 @@ def test_on_hostile_tables_with_skew_handling(spark, hostile_dir, at_scale, name
     assert_same_rows(result, specification_of(hostile_dir)[name])
 
 
+@pytest.mark.parametrize("name", [name for name in PLANS if QUERIES[name].__module__ != streams.__name__])
+def test_on_the_stored_layers(spark, built_lake, hostile_dir, name):
+    assert_same_rows(QUERIES[name](spark, built_lake.root), specification_of(hostile_dir)[name])
+
+
 @pytest.mark.parametrize(
     "name", ["silver_transactions", "digital_event_mart", "executive_bank_kpis", "incremental_month_refresh"]
 )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+from banklake.analyses.campaigns import audience_coverage
+from banklake.analyses.cards import roll_rates
 from banklake.analyses.journeys import event_log_findings
 from banklake.analyses.loans import late_fees, recalculated_balances
 from banklake.domains import cards, churn, collections, credit, customers, digital, transfers
@@ -84,6 +86,26 @@ def test_statement_flags_include_their_bounds(spark):
     assert in_order(cleaned, "statement_id", "is_minimum_payment", "is_revolving", "is_overpaid") == [*cases.values()]
 
 
+def test_a_card_rolls_only_between_neighbouring_months_and_by_its_worst_bill(spark):
+    bills = [(1, 1, 0), (1, 2, 5), (1, 2, 31), (1, 4, 91), (2, 1, None), (2, 2, -3)]
+    rows = [{"card_id": card, "billing_month": date(2026, no, 1), "days_past_due": days} for card, no, days in bills]
+    statements = cards.clean_statements(numbered(spark, "card_statements", "statement_id", rows, billed=10.0))
+    assert sorted(roll_rates(statements).collect()) == [
+        ("2026-01", "ADIMPLENTE", "ADIMPLENTE", 1, 10, 0.5),
+        ("2026-01", "ADIMPLENTE", "ATRASO_31_60", 1, 10, 0.5),
+    ]
+
+
+def test_coverage_counts_a_customer_once_and_only_for_sent_offers(spark):
+    audience = frame(spark, "campaign_code STRING, customer_id INT", [("A", customer) for customer in range(4)])
+    offers = frame(
+        spark,
+        "campaign_code STRING, customer_id INT, is_sent BOOLEAN, is_converted BOOLEAN",
+        [("A", 0, True, False), ("A", 0, True, True), ("A", 1, False, True), ("A", 9, True, False)],
+    )
+    assert audience_coverage(audience, offers).collect() == [("A", 4, 1, 1, 0.25, 1, 0)]
+
+
 def test_unknown_and_negative_arrears_count_as_non_performing(spark):
     cases = {0: "ADIMPLENTE", 30: "ATRASO_1_30", 31: "ATRASO_31_60", 90: "ATRASO_61_90"}
     cases |= dict.fromkeys([91, -1, None], "NPL_90_PLUS")
