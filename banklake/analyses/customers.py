@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from banklake.functions.dates import REPORTING_DATE, day_of, days_since
+from banklake.functions.dates import REPORTING_DATE, day_of, days_since, month_of
 from banklake.functions.money import mean, share, total
 from banklake.functions.rules import first_match, holds, literal, only_if
 from banklake.operators.columns import extend, project, stack, summarise
@@ -99,8 +99,10 @@ def fading_customers(
 ) -> DataFrame:
     """Customers who show at least one sign of ceasing to use the bank."""
     age = days_since(day_of("occurred_at"), reporting_date)
+    # The month says nothing that the age does not, but it lets a stored table skip its older partitions.
+    first_month = month_of(f"date_sub({literal(reporting_date)}, 180)")
     volumes = summarise(
-        transactions.where(f"is_valid AND {age} < 180"),
+        transactions.where(f"is_valid AND {age} < 180 AND month >= {first_month}"),
         ["customer_id"],
         recent_amount=total("amount", where=f"{age} < 90"),
         earlier_amount=total("amount", where=f"{age} >= 90"),

@@ -21,6 +21,7 @@ from banklake.jobs.migration import backfill_contacted_overdue
 from banklake.jobs.publish import publish
 from banklake.jobs.refresh import JOBS, refresh
 from banklake.jobs.release import release_check
+from banklake.jobs.training import train_models
 from banklake.plans import tables
 from banklake.queries import all_queries
 from banklake.reports.catalog import REPORTS, report
@@ -58,6 +59,11 @@ def _check(spark: SparkSession, args: Namespace) -> None:
         raise BanklakeError(f"failed checks: {', '.join(sorted(failed))}")
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train the models on the stored layers, store their scores and show their quality."""
+    _show(train_models(_lake(spark, args)).drop("formula"), args)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy layers to a second warehouse through CSV files and reconcile them."""
     target = Lakehouse(spark, args.target, args.target_prefix)
@@ -170,6 +176,7 @@ def _parser() -> ArgumentParser:
 
     add("check", _check, raw, lake, dated)
     add("load", _load, raw, lake, dated)
+    add("train", _train, lake)
     add("backfill", _backfill, lake)
     add("superseded", _superseded, lake)
 

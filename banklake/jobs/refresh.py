@@ -43,16 +43,13 @@ STAGES = (
 JOBS = {job.name: job for stage in STAGES for job in stage}
 
 
-def _notes(lake: Lakehouse, job: Job) -> Mapping[str, str]:
-    """The run in which the job last finished, and that run's inputs; nothing if it never did."""
-    commit = lake.current(job.quality)
-    return commit.notes if commit else {}
-
-
 def _start_or_resume(lake: Lakehouse, jobs: Sequence[Job], inputs: str) -> tuple[Mapping[str, str], list[Job]]:
-    """The notes and unfinished jobs of a stopped run over the same inputs, else those of a new run."""
-    last_run = _notes(lake, jobs[0])
-    unfinished = [job for job in jobs if _notes(lake, job) != last_run]
+    """The notes and unfinished jobs of a stopped run over the same inputs, else those of a new run.
+
+    A job's quality table notes the run in which the job last finished, and that run's inputs.
+    """
+    last_run = lake.notes(jobs[0].quality)
+    unfinished = [job for job in jobs if lake.notes(job.quality) != last_run]
     if last_run.get("inputs") == inputs and unfinished:
         logger.info("resuming at %s", unfinished[0].name)
         return last_run, unfinished

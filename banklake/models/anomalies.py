@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from banklake.functions.dates import day_of
 from banklake.functions.rules import first_match, literal
 from banklake.operators.columns import extend, project, stack, summarise
-from banklake.operators.skew import broadcast_if_small, lookup
+from banklake.operators.skew import lookup
 from banklake.sources.scratch import materialize
 
 # The bank's habits weigh as much as this many movements of the customer's own.
@@ -47,30 +47,38 @@ def _movements(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _with_habits(movements: DataFrame) -> DataFrame:
-    """Each movement with the sums that describe its day, its channel, its customer and the bank."""
-    sums = {"sizes": "sum(size)", "squares": "sum(size * size)", "nights": "sum(at_night)"}
-    per_day = summarise(movements, [*OWNER, "day"], same_day="count(*)", **sums)
+    """Each movement with the sums that describe its day, its channel, its customer and the bank.
+
+    The narrowest sums are joined first and the bank's last, so that the shuffles carry little.
+    """
+    sums = {"movements": "count(*)", "sizes": "sum(size)", "squares": "sum(size * size)", "nights": "sum(at_night)"}
+    per_channel = materialize(summarise(movements, [*OWNER, "channel"], **sums), "habits")
+    busy_days = materialize(summarise(movements, [*OWNER, "day"], same_day="count(*)").where("same_day > 1"), "days")
     per_owner = summarise(
-        per_day, OWNER, movements="sum(same_day)", active_days="count(*)", **{name: f"sum({name})" for name in sums}
+        stack([per_channel, busy_days]),
+        OWNER,
+        **{name: f"sum({name})" for name in sums},
+        active_days="sum(movements) - coalesce(sum(same_day - 1), 0)",
     )
-    per_channel = summarise(movements, [*OWNER, "channel"], same_channel="count(*)")
+    habits = project(per_channel, *OWNER, "channel", same_channel="movements").join(per_owner, OWNER)
     bank = summarise(
-        movements,
+        per_channel,
         ["source"],
-        bank_movements="count(*)",
-        bank_size="avg(size)",
-        bank_variance="var_pop(size)",
-        bank_nights="(sum(at_night) + 1) / (count(*) + 2)",
+        bank_movements="sum(movements)",
+        bank_size="sum(sizes) / sum(movements)",
+        bank_variance="greatest(sum(squares) / sum(movements) - pow(sum(sizes) / sum(movements), 2), 0)",
+        bank_nights="(sum(nights) + 1) / (sum(movements) + 2)",
     )
-    bank_channels = summarise(movements, ["source", "channel"], bank_channel="count(*)").join(bank, "source")
+    bank_channels = summarise(per_channel, ["source", "channel"], bank_channel="sum(movements)").join(bank, "source")
 
-    described = movements.join(broadcast_if_small(bank_channels), ["source", "channel"])
-    for keys, habits in (
-        ([*OWNER, "day"], project(per_day, *OWNER, "day", "same_day")),
-        ([*OWNER, "channel"], per_channel.join(per_owner, OWNER)),
+    described = movements
+    for keys, totals in (
+        ([*OWNER, "day"], busy_days),
+        ([*OWNER, "channel"], habits),
+        (["source", "channel"], materialize(bank_channels, "bank_habits")),
     ):
-        described = lookup(described, habits, keys, spread_by="movement_id", sample_from=movements)
-    return described
+        described = lookup(described, totals, keys, spread_by="movement_id", sample_from=movements)
+    return extend(described, same_day="coalesce(same_day, 1)")
 
 
 def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from banklake.functions.dates import REPORTING_DATE, day_of, days_since
-from banklake.models.classifier import Scored, train_and_score
+from banklake.models.classifier import Model, Scored, train_and_score
 from banklake.operators.columns import extend, project, summarise
 
 HORIZON_DAYS = 120
@@ -73,3 +73,20 @@ def churn_examples(
 def score_churn(examples: DataFrame) -> Scored:
     """Each example customer's chance of having churned."""
     return train_and_score(examples, "customer_id", "churned", FEATURES)
+
+
+def forecast_churn(
+    model: Model,
+    customers: DataFrame,
+    transactions: DataFrame,
+    purchases: DataFrame,
+    sessions: DataFrame,
+    reporting_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """For the customers active at the reporting date, the chance of no transaction in the 120 days after it.
+
+    They are described just as the examples would be once that outcome is known.
+    """
+    outcome_known_on = reporting_date + timedelta(days=HORIZON_DAYS)
+    active = churn_examples(customers, transactions, purchases, sessions, outcome_known_on)
+    return model.score(active, "customer_id", "quiet_days")

@@ -40,11 +40,24 @@ class HoldoutQuality:
     auc: float | None
 
 
+@dataclass(frozen=True)
+class Model:
+    """A fitted model as SQL: its features by name, and the probability in terms of them."""
+
+    features: Mapping[str, str]
+    probability: str
+
+    def score(self, cases: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns and the ``probability`` of cases that look like the examples, labelled or not."""
+        return project(project(cases, *kept, **self.features), *kept, probability=self.probability)
+
+
 @dataclass(frozen=True)
 class Scored:
-    """The key, the label, ``is_holdout`` and ``probability`` of every example, and the model's quality."""
+    """The key, the label, ``is_holdout`` and ``probability`` of every example, with the model and its quality."""
 
     rows: DataFrame
+    model: Model
     quality: HoldoutQuality
 
 
@@ -106,7 +119,8 @@ def train_and_score(
     features = {name: _finite(expression) for name, expression in numbers.items()}
     stored = materialize(project(examples, key, label, *categories, is_holdout=IS_HOLDOUT, **features), "examples")
     log_odds = _log_odds(stored.where("NOT is_holdout"), label, list(numbers), categories)
-    scores = project(stored, key, label, "is_holdout", probability=f"1 / (1 + exp(-({log_odds})))")
+    model = Model(features, f"1 / (1 + exp(-({log_odds})))")
+    scores = project(stored, key, label, "is_holdout", probability=model.probability)
     quality = holdout_quality(scores, label)
     logger.info("model for %s: %s", label, quality)
-    return Scored(scores, quality)
+    return Scored(scores, model, quality)

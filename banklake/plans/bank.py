@@ -60,10 +60,10 @@ class Bank:
     def __init__(self, spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> None:
         self.spark = spark
         lake = Lakehouse(spark, data_dir)
-        built = lake.current(tables.PROFILE)
-        self.lake = lake if built else None
-        self.raw = RawData(spark, built.notes["raw_folder"] if built else data_dir)
-        self.reporting_date = date.fromisoformat(built.notes["reporting_date"]) if built else reporting_date
+        origin = lake.notes(tables.PROFILE)
+        self.lake = lake if origin else None
+        self.raw = RawData(spark, origin["raw_folder"] if origin else data_dir)
+        self.reporting_date = date.fromisoformat(origin["reporting_date"]) if origin else reporting_date
 
     # Cleaned tables
 
@@ -272,6 +272,17 @@ class Bank:
         """The lending view with the customer's cards: everything they hold."""
         return add_blocks(self.lending_view, cards.cards_by_customer(self.cards))
 
+    @stored_in(tables.FINAL_VIEW)
+    def usage_view(self) -> DataFrame:
+        """How much each customer transacts, spends by card, owes and uses the app, without their profile."""
+        return add_blocks(
+            project(self.customers, "customer_id"),
+            accounts.transactions_by_customer(self.transactions),
+            cards.purchases_by_customer(self.purchases),
+            credit.contracts_by_customer(self.contracts),
+            self.digital_block,
+        )
+
     @stored_in(tables.FINAL_VIEW)
     def customer_360(self) -> DataFrame:
         return add_blocks(

@@ -105,6 +105,16 @@ DASHBOARD = Table("gold", "executive_dashboard", "Customer measures by segment,
 PRODUCT_KPIS = Table("gold", "executive_product_kpis", "Loans, transfers and card billing by product")
 RISK_KPIS = Table("gold", "executive_risk_kpis", "Exposure by risk class, churn band and clusters")
 
+# Learned models
+CHURN_SCORES = Table("sdx", "churn_model", "Learned chance of churn beside the known outcome")
+CHURN_FORECAST = Table("sdx", "churn_forecast", "Learned chance of churn after the reporting date")
+DEFAULT_SCORES = Table("sdx", "default_model", "Learned chance of each seasoned loan becoming non-performing")
+PROPENSITY_SCORES = Table("sdx", "offer_propensity_model", "Learned chance of each sent offer converting")
+SEGMENT_MEMBERS = Table("sdx", "customer_segmentation", "Each customer's learned behavioural segment")
+SEGMENT_PROFILES = Table("gold", "segment_profiles", "Size and standardised mean point of each behavioural segment")
+ANOMALY_SCORES = Table("sdx", "fraud_anomaly_scores", "How unusual each movement is for its customer")
+MODEL_QUALITY = Table("meta", "model_quality", "Each classifier's formula, and how it does on held-out customers")
+
 # Kept current by incremental loads and streams. Sorting by id lets a merge skip the row groups outside a load's ids.
 CURRENT_TRANSACTIONS = Table(
     "silver", "current_transactions", "Last delivery of each transaction so far", "month", sort_by="transaction_id"

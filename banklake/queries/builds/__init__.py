@@ -1,7 +1,7 @@
 """The jobs, each run into a scratch lakehouse.
 
-A single domain job first gets the upstream tables it reads, derived straight from the raw files,
-so that it can be tried or timed without running all the jobs before it.
+A single domain job first gets the upstream tables it reads, derived straight from the raw files and
+only as far as it needs them, so that it can be tried or timed without running all the jobs before it.
 """
 
 from __future__ import annotations

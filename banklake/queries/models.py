@@ -4,49 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from banklake.domains.accounts import transactions_by_customer
-from banklake.domains.cards import purchases_by_customer
-from banklake.domains.credit import contracts_by_customer
-from banklake.domains.customer_view import add_blocks
 from banklake.models.anomalies import anomaly_scores
-from banklake.models.churn import churn_examples, score_churn
-from banklake.models.defaults import default_examples, score_defaults
-from banklake.models.propensity import offer_examples, score_offers
-from banklake.models.segments import segment_customers
-from banklake.operators.columns import project
 from banklake.plans.bank import Bank
+from banklake.plans.models import learn_churn, learn_defaults, learn_propensity, learn_segments, predict_churn
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active customer's chance of making no transaction in the next 120 days."""
+    """For each customer active 120 days ago, the chance of having made no transaction since, and the outcome."""
+    return learn_churn(Bank(spark, data_dir)).rows
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active customer's chance of making no transaction in the 120 days after the reporting date."""
     bank = Bank(spark, data_dir)
-    examples = churn_examples(bank.customers, bank.transactions, bank.purchases, bank.sessions, bank.reporting_date)
-    return score_churn(examples).rows
+    return predict_churn(bank, learn_churn(bank).model)
 
 
 def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seasoned loan's chance of becoming non-performing, from what was known at signing."""
-    bank = Bank(spark, data_dir)
-    examples = default_examples(bank.contracts, bank.instalments, bank.proposals, bank.customers, bank.reporting_date)
-    return score_defaults(examples).rows
+    return learn_defaults(Bank(spark, data_dir)).rows
 
 
 def offer_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sent offer's chance of converting, from what was known before it was sent."""
-    bank = Bank(spark, data_dir)
-    return score_offers(offer_examples(bank.offers, bank.customers, bank.feeds, bank.transactions)).rows
+    return learn_propensity(Bank(spark, data_dir)).rows
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behavioural segment out of six, and how far they are from its mean."""
-    bank = Bank(spark, data_dir)
-    blocks = [
-        transactions_by_customer(bank.transactions),
-        purchases_by_customer(bank.purchases),
-        contracts_by_customer(bank.contracts),
-        bank.digital_block,
-    ]
-    return segment_customers(add_blocks(project(bank.customers, "customer_id"), *blocks)).members
+    return learn_segments(Bank(spark, data_dir)).members
 
 
 def fraud_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,11 @@ class Lakehouse:
         """Whether the table has a finished version."""
         return self.current(table) is not None
 
+    def notes(self, table: Table) -> Mapping[str, object]:
+        """What was noted when the table was last written; nothing if it never was."""
+        commit = self.current(table)
+        return commit.notes if commit else {}
+
     def require(self, tables: Iterable[Table]) -> None:
         """Raise ``MissingInputError`` naming every one of the tables that is not stored."""
         missing = [str(table) for table in tables if not self.exists(table)]

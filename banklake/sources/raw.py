@@ -98,6 +98,7 @@ class RawData:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
+        self.require([table])
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from banklake.session import start_session
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 from tests.hostile import write_empty_copy, write_hostile_copy
-from tests.support import failing_write, settings
+from tests.support import failing_write, local_path, settings
 
 # With these, every input counts as large and every repeated key as hot, so the salted paths run.
 FORCED_SKEW_HANDLING = {
@@ -97,6 +98,13 @@ def built_lake(interrupted_refresh) -> Lakehouse:
     return interrupted_refresh.lake
 
 
+@pytest.fixture
+def copied_lake(spark, built_lake, tmp_path) -> Lakehouse:
+    """A copy of those layers for a test to change."""
+    shutil.copytree(local_path(built_lake.root), tmp_path / "lake")
+    return Lakehouse(spark, str(tmp_path / "lake"), prefix=f"{tmp_path.name}_")
+
+
 @pytest.fixture
 def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)

@@ -43,6 +43,11 @@ def test_a_missing_input_is_a_message_and_a_failure(lake, tiny_dir, capsys):
     assert "silver.silver_customers" in capsys.readouterr().err
 
 
+def test_a_query_names_the_raw_table_it_lacks(spark, tmp_path, capsys):
+    assert main(["query", "customer_crm", "--raw", str(tmp_path)]) == 1
+    assert "crm_offers.parquet" in capsys.readouterr().err
+
+
 def test_query_writes_its_result(spark, tiny_dir, tmp_path):
     assert main(["query", "first_settlements", "--raw", tiny_dir, "--output", str(tmp_path / "out")]) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), specification_of(tiny_dir)["first_settlements"])

@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 
 from banklake.errors import MissingInputError
-from banklake.jobs.refresh import JOBS, STAGES, refresh
+from banklake.jobs.refresh import JOBS, STAGES, quality_tables, refresh
 from banklake.jobs.release import check_layers, release_check
 from banklake.plans import tables
 from banklake.queries import sql
 from banklake.sources.glossary import COLUMN_COMMENTS
-from banklake.sources.lakehouse import Lakehouse, Table
+from banklake.sources.lakehouse import Table
 from banklake.sources.raw import SCHEMAS, RawData
 from tests.support import assert_same_rows, by_key, local_path, physical_plan, specification_of
 
@@ -22,12 +22,6 @@ STATED_TABLES |= {"contract_indicators": tables.CONTRACT_MART, "crm_conversions"
 MARTS = [table for table in STATED_TABLES.values() if table.name.endswith(("_mart", "_view"))]
 
 
-@pytest.fixture
-def copied_lake(spark, built_lake, tmp_path) -> Lakehouse:
-    shutil.copytree(local_path(built_lake.root), tmp_path / "lake")
-    return Lakehouse(spark, str(tmp_path / "lake"), prefix=f"{tmp_path.name}_")
-
-
 def test_a_job_reads_only_what_earlier_stages_store():
     stored = set()
     for stage in STAGES:
@@ -52,6 +46,12 @@ def test_a_resumed_run_ends_with_the_counts_of_an_undisturbed_one(interrupted_re
     assert_same_rows(interrupted_refresh.quality, specification_of(hostile_dir)["lakehouse_full_refresh"])
 
 
+def test_a_bank_without_rows_is_built_and_passes_its_release_check(spark, lake, empty_dir):
+    checks = release_check(RawData(spark, empty_dir), lake)
+    assert_same_rows(checks, specification_of(empty_dir)["release_check"])
+    assert_same_rows(quality_tables(lake), specification_of(empty_dir)["lakehouse_full_refresh"])
+
+
 @pytest.mark.parametrize("name", STATED_TABLES)
 def test_a_stored_table_holds_what_its_query_returns(built_lake, hostile_dir, name):
     wanted = specification_of(hostile_dir)[name]

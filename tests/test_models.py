@@ -10,12 +10,15 @@ import pytest
 
 from banklake.domains.crm import flatten_offers
 from banklake.domains.movements import PURCHASE, TRANSACTION, clean_movements
+from banklake.jobs.training import train_models
 from banklake.models.anomalies import anomaly_scores
 from banklake.models.churn import churn_examples
 from banklake.models.classifier import train_and_score
 from banklake.models.propensity import offer_examples
 from banklake.models.segments import MEASURES
 from banklake.plans.bank import Bank
+from banklake.plans.models import learn_churn, predict_churn
+from banklake.plans.tables import CHURN_FORECAST, CUSTOMERS, DEFAULT_SCORES, SEGMENT_PROFILES
 from banklake.queries import models
 from tests.support import assert_same_rows, by_key, frame, raw_frame, specification_of
 
@@ -78,6 +81,30 @@ def test_a_classifier_scores_every_example_of_odd_tables(spark, request, tables,
     assert scored_examples(spark, request.getfixturevalue(tables), name).empty == (tables == "empty_dir")
 
 
+def test_a_forecast_made_120_days_ago_beats_the_rule_on_what_happened_since(spark, medium_dir):
+    then = Bank(spark, medium_dir, date(2026, 9, 2))
+    forecast = predict_churn(then, learn_churn(then).model).toPandas()
+    sources, statement = EXAMPLES["churn_model"]
+    specification_of(medium_dir).prepare(*sources)
+    outcomes = specification_of(medium_dir).query(statement).to_pandas().merge(forecast, how="outer")
+    assert (outcomes.quiet_days == outcomes.rule).all()
+    assert area_under_curve(outcomes.probability, outcomes.churned) > area_under_curve(outcomes.rule, outcomes.churned)
+
+
+def test_training_stores_scores_segments_and_the_quality_they_show(copied_lake, hostile_dir):
+    quality = by_key(train_models(copied_lake), "model", "holdout_rows", "auc")
+    assert set(quality) == set(EXAMPLES)
+    holdout = copied_lake[DEFAULT_SCORES].where("is_holdout").toPandas()
+    measured = area_under_curve(holdout.probability, holdout.defaulted)
+    assert quality["default_model"] == (len(holdout), pytest.approx(measured))
+
+    sizes = by_key(copied_lake[SEGMENT_PROFILES], "segment_no", "customers")
+    assert len(sizes) == 6 and sum(sizes.values()) == copied_lake[CUSTOMERS].count()
+    active = specification_of(hostile_dir)["customer_360"].to_pandas().query("days_since_transaction < 365")
+    forecast = by_key(copied_lake[CHURN_FORECAST], "customer_id", "probability")
+    assert set(forecast) == set(active.customer_id) and all(0 <= chance <= 1 for chance in forecast.values())
+
+
 def test_holdout_rows_do_not_shape_the_model(spark):
     def probabilities(holdout_size: float, holdout_label: bool) -> dict:
         rows = [(no, no / 10, no > 50) if no % 5 else (no, holdout_size, holdout_label) for no in range(100)]
@@ -136,7 +163,8 @@ def test_segments_are_tight_and_distances_exact(spark, request, tables):
 def test_an_amount_is_unusual_only_for_a_customer_who_never_spends_it(spark):
     def habit(customer: int, amount: float) -> list[dict]:
         days = (datetime(2026, 1, 1, 14) + timedelta(days=3 * no) for no in range(60))
-        return [{"customer_id": customer, "occurred_at": on, "amount": amount + on.day, "channel": "APP"} for on in days]
+        usual = {"customer_id": customer, "channel": "APP"}
+        return [{**usual, "occurred_at": on, "amount": amount + on.day} for on in days]
 
     # A made-up theft: a large payment at night through a channel that the customer never uses.
     theft = {"customer_id": 1, "occurred_at": datetime(2026, 8, 1, 3), "amount": 9000.0, "channel": "SITE"}
@@ -161,6 +189,6 @@ def test_every_valid_movement_of_the_hostile_tables_gets_a_finite_score(spark, h
     assert 0 < scores["is_lead"].to_numpy().mean() < 0.05
 
 
-@pytest.mark.parametrize("query", [models.customer_segmentation, models.fraud_anomaly_scores])
+@pytest.mark.parametrize("query", [models.churn_forecast, models.customer_segmentation, models.fraud_anomaly_scores])
 def test_no_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

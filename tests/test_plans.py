@@ -76,3 +76,8 @@ def test_a_query_on_the_stored_layers_cleans_nothing_again(spark, built_lake, na
     result = QUERIES[name](spark, built_lake.root)
     assert all(local_path(file).is_relative_to(local_path(built_lake.root)) for file in result.inputFiles())
     assert not {"transaction_id", "tax_id_hash"} & set(shuffle_keys(physical_plan(result)))
+
+
+def test_fading_customers_are_found_from_the_recent_months_alone(spark, built_lake):
+    plan = physical_plan(QUERIES["fading_customers"](spark, built_lake.root))
+    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2026-07", plan)
