@@ -75,7 +75,7 @@ def limit_usage(cards: DataFrame) -> DataFrame:
     """
     reviews = project(
         entries(cards, "limit_history", "card_id", "product"),
-        *("card_id", "product", "entry.as_of"),
+        "card_id", "product", "entry.as_of",
         month=month_of("entry.as_of"),
         granted=cents("entry.total_limit"),
         available=cents("entry.available_limit"),
@@ -118,7 +118,7 @@ def roll_rates(statements: DataFrame) -> DataFrame:
     return project(
         moves,
         f"{month_label('month_no')} AS month",
-        *("from_bucket", "to_bucket", "cards", "billed"),
+        "from_bucket", "to_bucket", "cards", "billed",
         roll_rate=ratio("cards", "sum(cards) OVER (PARTITION BY month_no, from_bucket)"),
     )
 

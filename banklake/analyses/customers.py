@@ -112,7 +112,7 @@ def fading_customers(
     cancellers = summarise(cancelled, ["customer_id"], cancelled_lately="count(*) > 0")
     signs = project(
         profile.join(volumes, "customer_id", "left").join(cancellers, "customer_id", "left"),
-        *("customer_id", "segment"),
+        "customer_id", "segment",
         recent_amount="coalesce(recent_amount, 0)",
         earlier_amount="coalesce(earlier_amount, 0)",
         **{sign: holds(condition) for sign, condition in FADING_SIGNS.items()},
@@ -141,7 +141,7 @@ def active_status_check(view: DataFrame, contracts: DataFrame) -> DataFrame:
     running = summarise(contracts.where("status = 'ATIVO'"), ["customer_id"], running_loans="count(*)")
     signs = project(
         view.join(running, "customer_id", "left"),
-        *("customer_id", "segment", "is_active"),
+        "customer_id", "segment", "is_active",
         **{sign: holds(condition) for sign, condition in SIGNS_OF_USE.items()},
     )
     judged = extend(signs, uses_bank=" OR ".join(SIGNS_OF_USE))

@@ -38,7 +38,7 @@ def active_customers(transactions: DataFrame) -> DataFrame:
     return project(
         rolling.where("transactions IS NOT NULL"),
         f"{month_label('month_no')} AS month",
-        *("channel", "transactions", "active_customers", "active_customers_3m"),
+        "channel", "transactions", "active_customers", "active_customers_3m",
     )
 
 
@@ -53,7 +53,7 @@ def ticket_quantiles(transactions: DataFrame) -> DataFrame:
     )
     return project(
         sketched,
-        *("year", "tx_type", "transactions"),
+        "year", "tx_type", "transactions",
         **{name: f"quantiles[{place}]" for place, name in enumerate(QUANTILES)},
         max_amount="max_amount",
     )

@@ -33,7 +33,7 @@ def schedule_check(contracts: DataFrame, instalments: DataFrame) -> DataFrame:
     """Each loan's annuity schedule rebuilt from its terms, with what is wrong with the booked one."""
     priced = project(
         contracts.where("amount IS NOT NULL AND rate IS NOT NULL AND first_due_on IS NOT NULL AND term >= 1"),
-        *("contract_id", "first_due_on", "term", "rate"),
+        "contract_id", "first_due_on", "term", "rate",
         expected_amount=annuity("amount", "rate", "term"),
     )
     schedule = extend(
@@ -49,7 +49,7 @@ def schedule_check(contracts: DataFrame, instalments: DataFrame) -> DataFrame:
     )
     return project(
         schedule.join(booked, ["contract_id", "instalment_no"], "left"),
-        *("contract_id", "instalment_no", "expected_due_on", "expected_amount"),
+        "contract_id", "instalment_no", "expected_due_on", "expected_amount",
         expected_interest="expected_amount * rate",
         booked="coalesce(booked, 0)",
         finding=first_match(SCHEDULE_FINDINGS, "OK"),
@@ -83,7 +83,7 @@ def recalculated_balances(contracts: DataFrame, reporting_date: date = REPORTING
     owed = extend(aged, expected_balance=f"greatest({ratio('amount * (term - months_elapsed)', 'term', 2)}, 0)")
     return project(
         extend(owed, expected_status=first_match(IMPLIED_STATUSES, "ATIVO")),
-        *("contract_id", "months_elapsed", "expected_balance"),
+        "contract_id", "months_elapsed", "expected_balance",
         balance_gap=cents("balance - expected_balance"),
         expected_status="expected_status",
         status_differs=f"status IS NULL OR (status <> expected_status AND NOT ({COMPATIBLE_WITH_RUNNING}))",
@@ -114,7 +114,7 @@ def vintage_curves(contracts: DataFrame, instalments: DataFrame, reporting_date:
     curves = project(
         extend(cohorts, months_on_book=f"explode(sequence(0, {last} - signed))"),
         f"{month_label('signed')} AS cohort",
-        *("months_on_book", "contracts"),
+        "months_on_book", "contracts",
         newly_bad=newly_bad,
         cumulative_bad=f"sum({newly_bad}) OVER (PARTITION BY signed ORDER BY months_on_book)",
     )

@@ -12,8 +12,8 @@ from banklake.operators.intervals import in_force
 from banklake.operators.skew import broadcast_if_small, lookup
 
 SEGMENTS = (
-    *("VAREJO", "RENDA_MEDIA", "ALTA_RENDA", "DIGITAL"),
-    *("CONSIGNADO", "UNIVERSITARIO", "EMPREENDEDOR", "INVESTIDOR"),
+    "VAREJO", "RENDA_MEDIA", "ALTA_RENDA", "DIGITAL",
+    "CONSIGNADO", "UNIVERSITARIO", "EMPREENDEDOR", "INVESTIDOR",
 )
 
 # The standard terms by rating: lowest score, monthly rate band and highest share of income committed.
@@ -91,7 +91,7 @@ def compliance(priced: DataFrame) -> DataFrame:
     repaid = extend(approved, instalment=annuity("amount", "rate", "term"), income="coalesce(income, 0)")
     tested = project(
         extend(repaid, commitment=f"IF(income = 0, {UNAFFORDABLE}D, instalment / income)"),
-        *("proposal_id", "policy_code", "instalment", "commitment"),
+        "proposal_id", "policy_code", "instalment", "commitment",
         **{breach: holds(condition) for breach, condition in BREACHES.items()},
     )
     return extend(tested, is_compliant=f"NOT ({' OR '.join(BREACHES)})")
@@ -127,7 +127,7 @@ def as_known_at_proposal(proposals: DataFrame, feeds: DataFrame) -> DataFrame:
         answered = lookup(answered, answers, keys, spread_by="proposal_id", sample_from=proposals)
     return project(
         answered,
-        *("proposal_id", "customer_id", "score_then"),
+        "proposal_id", "customer_id", "score_then",
         score_age_days="datediff(proposed_on, scored_on)",
         engine_gap="try_subtract(engine_score, score_then)",
         segment_then="segment_then",

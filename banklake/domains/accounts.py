@@ -33,7 +33,7 @@ def clean_accounts(holdings: DataFrame) -> DataFrame:
     return project(
         holdings.where("kind = 'ACCOUNT'"),
         "holding_id AS account_id",
-        *("customer_id", "branch", "opened_on", "closed_on", "ingested_at"),
+        "customer_id", "branch", "opened_on", "closed_on", "ingested_at",
         **codes("product", "status", "channel"),
         balance=only_if(f"balance <= {MAX_BALANCE}", cents("balance")),
         raw_balance="balance",

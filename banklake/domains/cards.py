@@ -44,7 +44,7 @@ def clean_cards(holdings: DataFrame) -> DataFrame:
     return project(
         holdings.where("kind = 'CARD'"),
         "holding_id AS card_id",
-        *("customer_id", "opened_on", "activated_on", "closed_on", "limit_history", "ingested_at"),
+        "customer_id", "opened_on", "activated_on", "closed_on", "limit_history", "ingested_at",
         **codes("product", "status", "channel"),
         credit_limit=only_if(f"credit_limit > 0 AND credit_limit <= {MAX_LIMIT}", cents("credit_limit")),
         raw_credit_limit="credit_limit",

@@ -51,10 +51,10 @@ SCORECARD = {
 
 # The view's columns that the scorecard and the actions read.
 SCORE_INPUTS = (
-    *("status", "is_active", "days_since_transaction", "days_since_login", "active_accounts", "active_cards"),
-    *("cancelled_cards", "card_cluster", "card_risk", "contracts", "worst_dpd", "credit_risk", "paid_transfers"),
-    *("crm_cluster", "digital_cluster", "abandoned_sessions", "contacts", "broken_settlements"),
-    *("collection_cluster", "collection_risk"),
+    "status", "is_active", "days_since_transaction", "days_since_login", "active_accounts", "active_cards",
+    "cancelled_cards", "card_cluster", "card_risk", "contracts", "worst_dpd", "credit_risk", "paid_transfers",
+    "crm_cluster", "digital_cluster", "abandoned_sessions", "contacts", "broken_settlements",
+    "collection_cluster", "collection_risk",
 )
 
 # Bands by lowest score, and what to do in each.
@@ -91,8 +91,8 @@ def churn_mart(scored: DataFrame, reporting_date: date = REPORTING_DATE) -> Data
     """Band and action per customer for the reporting month, with what is at stake."""
     return project(
         scored,
-        *("customer_id", "segment", "churn_score", "churn_band", "churn_risk", "churn_critical", "retention_action"),
-        *("full_name", "rating", "credit_score", "income", "loan_balance", "transacted", "contacted_overdue"),
+        "customer_id", "segment", "churn_score", "churn_band", "churn_risk", "churn_critical", "retention_action",
+        "full_name", "rating", "credit_score", "income", "loan_balance", "transacted", "contacted_overdue",
         *SCORE_INPUTS,
         month=literal(f"{reporting_date:%Y-%m}"),
     )

@@ -59,8 +59,8 @@ COLLECTION_RISK = "broken_settlements > 0 OR worst_contact_dpd >= 90 OR unreache
 
 # What the mart carries of each contacted loan.
 LOAN_ATTRIBUTES = (
-    *("product", "amount", "balance", "status", "dpd_bucket"),
-    *("overdue_amount", "overdue_instalments", "worst_instalment_dpd", "is_delinquent", "is_npl"),
+    "product", "amount", "balance", "status", "dpd_bucket",
+    "overdue_amount", "overdue_instalments", "worst_instalment_dpd", "is_delinquent", "is_npl",
 )
 
 _IS_EFFECTIVE = f"entry.status = '{EFFECTIVE}'"
@@ -78,13 +78,13 @@ def settlements(contracts: DataFrame) -> DataFrame:
     """The settlement that counts for each loan, its first negotiated one, with its payment list."""
     picked = project(
         _with_settling_attempt(contracts),
-        *("contract_id", "customer_id", "settling_attempt AS attempt_no"),
+        "contract_id", "customer_id", "settling_attempt AS attempt_no",
         settlement="explode(slice(contacts.settlement, settling_attempt, 1))",
     )
     return project(
         picked,
-        *("contract_id", "attempt_no", "customer_id", "settlement.agreed_on", "settlement.amount"),
-        *("settlement.instalments", "settlement.status"),
+        "contract_id", "attempt_no", "customer_id", "settlement.agreed_on", "settlement.amount",
+        "settlement.instalments", "settlement.status",
         instalment_amount=ratio("settlement.amount", "settlement.instalments", 2),
         first_due_on=f"date_add(settlement.agreed_on, {DAYS_TO_FIRST_DUE})",
         is_standing=holds("settlement.status IN ('CUMPRIDO', 'EM_ABERTO')"),
@@ -110,7 +110,7 @@ def settlement_schedule(settled: DataFrame) -> DataFrame:
     schedule = extend(settled.where("instalments >= 1"), instalment_no="explode(sequence(1, instalments))")
     return project(
         schedule,
-        *("contract_id", "instalment_no"),
+        "contract_id", "instalment_no",
         due_on="add_months(first_due_on, instalment_no - 1)",
         amount_due="instalment_amount",
         payment_expected=holds(PAYMENT_EXPECTED),
@@ -128,7 +128,7 @@ def contacts(contracts: DataFrame, *carried: str) -> DataFrame:
     return project(
         attempts,
         *kept,
-        *("entry_no AS attempt_no", "entry.contacted_on", "entry.channel", "entry.approach"),
+        "entry_no AS attempt_no", "entry.contacted_on", "entry.channel", "entry.approach",
         month=month_of("entry.contacted_on"),
         contact_status=banded("entry.outcome_factor", "<", CONTACT_STATUSES, "CANCELADO"),
         outcome=banded("entry.outcome_factor", "<", OUTCOMES, "FALHA_OPERACIONAL"),
@@ -213,7 +213,7 @@ def worklist(loans: DataFrame) -> DataFrame:
     """Plan up to five numbered attempts per loan at risk, by a draw that every run repeats."""
     possible = project(
         loans.where("is_delinquent OR is_npl"),
-        *("contract_id", "customer_id", "days_past_due"),
+        "contract_id", "customer_id", "days_past_due",
         chance=four_places(first_match(ATTEMPT_CHANCES, BASE_ATTEMPT_CHANCE)),
         attempt_no=f"explode(sequence(1, {MAX_ATTEMPTS}))",
     )

@@ -43,9 +43,9 @@ RENEWABLE_LOAN = "in_active_book AND coalesce(days_past_due, 0) = 0 AND coalesce
 IN_GOOD_STANDING = f"is_active AND credit_score >= {GOOD_SCORE}"
 
 CUSTOMER_ATTRIBUTES = (
-    *("tax_id_hash", "full_name", "age", "age_band", "gender", "marital_status", "city", "state", "region"),
-    *("income", "income_band", "occupation", "education", "credit_score", "rating", "segment"),
-    *("acquisition_channel", "registered_on", "relationship_start", "app_status", "is_active", "days_since_login"),
+    "tax_id_hash", "full_name", "age", "age_band", "gender", "marital_status", "city", "state", "region",
+    "income", "income_band", "occupation", "education", "credit_score", "rating", "segment",
+    "acquisition_channel", "registered_on", "relationship_start", "app_status", "is_active", "days_since_login",
 )
 
 
@@ -101,7 +101,7 @@ def with_proposal(contracts: DataFrame, proposals: DataFrame, sample_from: DataF
     """Add the application's attributes and quality flags, null where it is missing."""
     applications = project(
         proposals,
-        *("proposal_id", "commitment", "engine_score", "engine_rating", "refusal_reason"),
+        "proposal_id", "commitment", "engine_score", "engine_rating", "refusal_reason",
         proposal_channel="channel",
         proposal_status="status",
         requested_amount="amount",

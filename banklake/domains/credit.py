@@ -47,7 +47,7 @@ def clean_policies(catalog: DataFrame) -> DataFrame:
     return project(
         catalog.where("kind = 'POLICY'"),
         "code AS policy_code",
-        *("valid_from", "valid_to", "is_active", "score_min", "income_min", "term_max", "amount_max"),
+        "valid_from", "valid_to", "is_active", "score_min", "income_min", "term_max", "amount_max",
         **codes("product", "segment", "rating"),
         **{rate: four_places(rate) for rate in POLICY_RATES},
     )
@@ -108,7 +108,7 @@ def renegotiations(contracts: DataFrame) -> DataFrame:
     return project(
         entries(contracts, "renegotiations", *carried),
         *carried,
-        *("entry_no", "entry.agreed_on", "entry.term"),
+        "entry_no", "entry.agreed_on", "entry.term",
         balance=cents("entry.balance"),
         rate=four_places("entry.rate"),
         status=code("entry.status"),
@@ -141,8 +141,8 @@ def pricing_adherence(proposals: DataFrame, profile: DataFrame, policies: DataFr
     """Each proposal against every active policy in force on its date, or once if there is none."""
     in_force = project(
         policies.where("is_active"),
-        *("policy_code", "valid_from", "valid_to", "rate_min", "rate_max", "target_spread", "funding_cost"),
-        *("score_min", "income_min", "term_max", "amount_max", "commitment_max"),
+        "policy_code", "valid_from", "valid_to", "rate_min", "rate_max", "target_spread", "funding_cost",
+        "score_min", "income_min", "term_max", "amount_max", "commitment_max",
         policy_product="product",
         policy_segment="segment",
         policy_rating="rating",

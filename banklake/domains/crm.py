@@ -88,8 +88,8 @@ def campaigns(catalog: DataFrame) -> DataFrame:
     """The campaigns of the bank's catalog."""
     return project(
         catalog.where("kind = 'CAMPAIGN'"),
-        *("code AS campaign_code", "name AS campaign_name", "product", "audience", "channel"),
-        *("valid_from", "valid_to", "cost"),
+        "code AS campaign_code", "name AS campaign_name", "product", "audience", "channel",
+        "valid_from", "valid_to", "cost",
     )
 
 
@@ -97,7 +97,7 @@ def flatten_offers(offers: DataFrame) -> DataFrame:
     """One flat row per offer, its interactions counted by stage (repeats included) inside the row."""
     return project(
         offers,
-        *("offer_id", "campaign_code", "customer_id", "offered_on", "amount", "is_sent"),
+        "offer_id", "campaign_code", "customer_id", "offered_on", "amount", "is_sent",
         month=month_of("offered_on"),
         interactions=length("interactions"),
         **{count: occurrences("interactions.stage", literal(stage)) for stage, count in STAGES.items()},
@@ -111,7 +111,7 @@ def conversions(offers: DataFrame) -> DataFrame:
     """One row per flat offer that converted, in the month of the conversion."""
     return project(
         offers.where("is_converted"),
-        *("offer_id", "campaign_code", "customer_id", "converted_on", "revenue"),
+        "offer_id", "campaign_code", "customer_id", "converted_on", "revenue",
         month=month_of("converted_on"),
     )
 
@@ -128,7 +128,7 @@ def interaction_log(offers: DataFrame) -> DataFrame:
     log = project(
         entries(extend(offers, after_gap=f"array({gaps})"), "interactions", *carried, "after_gap"),
         *carried,
-        *("entry_no", "entry.stage", "entry.occurred_on"),
+        "entry_no", "entry.stage", "entry.occurred_on",
         stage_order=position_in("entry.stage", STAGES),
         month=month_of("entry.occurred_on"),
         skips_stage=holds("array_contains(after_gap, entry.stage)"),

@@ -148,9 +148,9 @@ def base_view(profile: DataFrame, reporting_date: date = REPORTING_DATE) -> Data
     """The start of the wide customer view: profile, tenure, engagement and credit potential."""
     return project(
         profile,
-        *("customer_id", "full_name", "age", "age_band", "gender", "city", "state", "region"),
-        *("income", "income_band", "occupation", "education", "credit_score", "rating", "segment"),
-        *("acquisition_channel", "status", "app_status", "is_active", "days_since_login", "accepts_marketing"),
+        "customer_id", "full_name", "age", "age_band", "gender", "city", "state", "region",
+        "income", "income_band", "occupation", "education", "credit_score", "rating", "segment",
+        "acquisition_channel", "status", "app_status", "is_active", "days_since_login", "accepts_marketing",
         days_registered=days_since("registered_on", reporting_date),
         days_in_relationship=days_since("relationship_start", reporting_date),
         engagement=first_match(ENGAGEMENT_RULES, "ENGAJADO"),

@@ -63,7 +63,7 @@ def numbered_events(sessions: DataFrame) -> DataFrame:
     events = project(
         entries(extend(sessions, **derived), "event_log", *carried),
         *carried,
-        *("entry_no", "entry.occurred_at", "entry.error_type", "entry.severity", "entry.is_resolved"),
+        "entry_no", "entry.occurred_at", "entry.error_type", "entry.severity", "entry.is_resolved",
         event_name="entry.name",
         event_order=position_in("entry.name", EVENTS),
         month=month_of("entry.occurred_at"),
@@ -77,8 +77,8 @@ def app_errors(events: DataFrame) -> DataFrame:
     """The error events alone."""
     return project(
         events.where("error_no IS NOT NULL"),
-        *("error_no", "event_no", "session_id", "customer_id", "channel", "journey", "device", "app_version"),
-        *("occurred_at", "month", "error_type", "severity", "is_resolved"),
+        "error_no", "event_no", "session_id", "customer_id", "channel", "journey", "device", "app_version",
+        "occurred_at", "month", "error_type", "severity", "is_resolved",
     )
 
 

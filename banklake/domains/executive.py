@@ -26,12 +26,12 @@ PROFILE_RULES = {
 
 # The customer measures that the dashboard adds up.
 DASHBOARD_AMOUNTS = (
-    *("account_balance", "transacted", "total_limit", "purchased", "contracted", "loan_balance", "npl_balance"),
-    *("paid_balance", "crm_revenue", "recovered"),
+    "account_balance", "transacted", "total_limit", "purchased", "contracted", "loan_balance", "npl_balance",
+    "paid_balance", "crm_revenue", "recovered",
 )
 DASHBOARD_COUNTS = (
-    *("active_cards", "contracts", "transfer_requests", "paid_transfers", "offers", "conversions", "sessions"),
-    *("abandoned_sessions", "failed_sessions", "contacts", "settlements", "broken_settlements"),
+    "active_cards", "contracts", "transfer_requests", "paid_transfers", "offers", "conversions", "sessions",
+    "abandoned_sessions", "failed_sessions", "contacts", "settlements", "broken_settlements",
 )
 
 # The bank's scorecard, by the table that each measure is taken from.
@@ -116,13 +116,13 @@ def customer_view(scored: DataFrame) -> DataFrame:
     """One row per customer with overall risk class, relationship profile and recommended actions."""
     return project(
         scored,
-        *("customer_id", "full_name", "segment", "rating", "credit_score", "income", "age_band", "state", "region"),
-        *("is_active", "active_accounts", "valid_transactions", "days_since_transaction"),
+        "customer_id", "full_name", "segment", "rating", "credit_score", "income", "age_band", "state", "region",
+        "is_active", "active_accounts", "valid_transactions", "days_since_transaction",
         *DASHBOARD_AMOUNTS,
         *DASHBOARD_COUNTS,
-        *("worst_statement_dpd", "card_risk", "worst_dpd", "credit_risk", "contacted_overdue"),
-        *("crm_cluster", "digital_cluster", "collection_cluster"),
-        *("churn_score", "churn_band", "churn_risk", "churn_critical", "retention_action"),
+        "worst_statement_dpd", "card_risk", "worst_dpd", "credit_risk", "contacted_overdue",
+        "crm_cluster", "digital_cluster", "collection_cluster",
+        "churn_score", "churn_band", "churn_risk", "churn_critical", "retention_action",
         next_action=next_action(),
         risk_class=first_match(RISK_CLASS_RULES, "RISCO_BAIXO"),
         profile=first_match(PROFILE_RULES, "BAIXO_RELACIONAMENTO"),

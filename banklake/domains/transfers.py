@@ -78,7 +78,7 @@ def decide(contracts: DataFrame) -> DataFrame:
     )
     requests = project(
         eligible,
-        *("contract_id", "customer_id", "days_past_due", "transfer.*"),
+        "contract_id", "customer_id", "days_past_due", "transfer.*",
         contract_product="product",
         contract_channel="channel",
         gain=four_places("transfer.source_rate - transfer.offered_rate"),
@@ -125,8 +125,8 @@ def ported_contracts(mart: DataFrame) -> DataFrame:
     """The loans that were won and paid out."""
     return project(
         mart.where("is_paid"),
-        *("ported_no", "contract_id", "customer_id", "bank_code", "product", "paid_on", "balance"),
-        *("source_rate", "offered_rate", "gain", "remaining_term", "cash_released"),
+        "ported_no", "contract_id", "customer_id", "bank_code", "product", "paid_on", "balance",
+        "source_rate", "offered_rate", "gain", "remaining_term", "cash_released",
     )
 
 

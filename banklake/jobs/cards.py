@@ -88,8 +88,8 @@ JOB = Job(
     build,
     count,
     tables=(
-        *(CARDS, LIMIT_HISTORY, PURCHASES, STATEMENTS, STATEMENT_PAYMENTS),
-        *(CARD_BEHAVIOUR, BILLING_KPIS, PURCHASE_KPIS),
+        CARDS, LIMIT_HISTORY, PURCHASES, STATEMENTS, STATEMENT_PAYMENTS,
+        CARD_BEHAVIOUR, BILLING_KPIS, PURCHASE_KPIS,
     ),
     blocks=(CARD_BEHAVIOUR,),
     raw_inputs=("holdings", "card_purchases", "card_statements"),

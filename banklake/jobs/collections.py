@@ -78,8 +78,8 @@ JOB = Job(
     build,
     count,
     tables=(
-        *(CONTACTS, SETTLEMENTS, SETTLEMENT_PAYMENTS, SETTLEMENT_SCHEDULE),
-        *(CUSTOMER_COLLECTIONS, COLLECTION_KPIS, COLLECTION_MART),
+        CONTACTS, SETTLEMENTS, SETTLEMENT_PAYMENTS, SETTLEMENT_SCHEDULE,
+        CUSTOMER_COLLECTIONS, COLLECTION_KPIS, COLLECTION_MART,
     ),
     blocks=(CUSTOMER_COLLECTIONS,),
     upstream=(CONTRACTS, INSTALMENTS, CUSTOMER_VIEW),

@@ -93,8 +93,8 @@ JOB = Job(
     build,
     count,
     tables=(
-        *(POLICIES, PROPOSALS, CONTRACTS, INSTALMENTS, INSTALMENT_PAYMENTS, RENEGOTIATIONS),
-        *(CREDIT_FUNNEL, PRICING, CREDIT_RISK, PORTFOLIO_KPIS, DELINQUENCY_KPIS),
+        POLICIES, PROPOSALS, CONTRACTS, INSTALMENTS, INSTALMENT_PAYMENTS, RENEGOTIATIONS,
+        CREDIT_FUNNEL, PRICING, CREDIT_RISK, PORTFOLIO_KPIS, DELINQUENCY_KPIS,
     ),
     blocks=(CREDIT_RISK,),
     raw_inputs=("bank_catalog", "loan_proposals", "loan_contracts", "loan_instalments"),

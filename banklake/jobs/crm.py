@@ -63,8 +63,8 @@ JOB = Job(
     build,
     count,
     tables=(
-        *(CAMPAIGNS, OFFERS, INTERACTIONS, CONVERSIONS),
-        *(CUSTOMER_CRM, NEXT_ACTIONS, CAMPAIGN_KPIS, OFFER_MART),
+        CAMPAIGNS, OFFERS, INTERACTIONS, CONVERSIONS,
+        CUSTOMER_CRM, NEXT_ACTIONS, CAMPAIGN_KPIS, OFFER_MART,
     ),
     blocks=(CUSTOMER_CRM, NEXT_ACTIONS),
     raw_inputs=("bank_catalog", "crm_offers"),

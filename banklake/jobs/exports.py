@@ -10,9 +10,9 @@ from banklake.sources.csv_files import export_for_spreadsheet, write_csv
 from banklake.sources.scratch import materialize
 
 RECOMMENDED_BASE_COLUMNS = (
-    *("list_rank", "customer_id", "full_name", "segment", "rating", "state", "region", "income"),
-    *("risk_class", "churn_band", "churn_score", "profile", "next_action", "retention_action"),
-    *("contracts", "loan_balance", "npl_balance", "recovered"),
+    "list_rank", "customer_id", "full_name", "segment", "rating", "state", "region", "income",
+    "risk_class", "churn_band", "churn_score", "profile", "next_action", "retention_action",
+    "contracts", "loan_balance", "npl_balance", "recovered",
 )
 
 

@@ -74,8 +74,8 @@ JOB = Job(
     build,
     count,
     tables=(
-        *(SOURCE_BANKS, TRANSFER_DECISIONS, PORTED_CONTRACTS, TRANSFER_FUNNEL),
-        *(CUSTOMER_TRANSFERS, TRANSFER_KPIS, TRANSFER_MART),
+        SOURCE_BANKS, TRANSFER_DECISIONS, PORTED_CONTRACTS, TRANSFER_FUNNEL,
+        CUSTOMER_TRANSFERS, TRANSFER_KPIS, TRANSFER_MART,
     ),
     blocks=(CUSTOMER_TRANSFERS,),
     raw_inputs=("bank_catalog",),

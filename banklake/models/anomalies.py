@@ -35,7 +35,7 @@ def _movements(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
         return project(
             rows.where("is_valid AND customer_id IS NOT NULL"),
             f"{literal(source)} AS source",
-            *(f"{key} AS movement_id", "customer_id", "occurred_at", "amount"),
+            f"{key} AS movement_id", "customer_id", "occurred_at", "amount",
             channel="coalesce(channel, '')",
             day=day_of("occurred_at"),
             size="log1p(amount)",
@@ -106,7 +106,7 @@ def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
     score, strongest = " + ".join(surprises), f"greatest({', '.join(surprises)})"
     return project(
         signs,
-        *("source", "movement_id", "customer_id", "occurred_at", "amount"),
+        "source", "movement_id", "customer_id", "occurred_at", "amount",
         usual_amount="CAST(expm1(usual_size) AS DECIMAL(18, 2))",
         **{surprise: f"round({surprise}, 4)" for surprise in surprises},
         anomaly_score=f"round({score}, 4)",

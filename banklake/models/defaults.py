@@ -45,7 +45,7 @@ def default_examples(
     seasoned = contracts.where(f"signed_on <= add_months({literal(reporting_date)}, -{SEASONING_MONTHS})")
     loans = project(
         with_arrears(seasoned, instalments),
-        *("contract_id", "proposal_id", "customer_id", "product", "amount", "term", "rate"),
+        "contract_id", "proposal_id", "customer_id", "product", "amount", "term", "rate",
         days_on_book=days_since("signed_on", reporting_date),
         defaulted="is_npl",
     )

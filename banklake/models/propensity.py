@@ -54,7 +54,7 @@ def _before_each_offer(offers: DataFrame, feeds: DataFrame, transactions: DataFr
     ever = since("UNBOUNDED")
     known = project(
         timeline,
-        *("customer_id", "day AS offered_on", "offers"),
+        "customer_id", "day AS offered_on", "offers",
         score_then=f"last(score) IGNORE NULLS {ever}",
         earlier_transactions=f"sum(transactions) {ever}",
         recent_transactions=f"sum(transactions) {since(str(RECENT_DAYS))}",
@@ -67,7 +67,7 @@ def offer_examples(offers: DataFrame, customers: DataFrame, feeds: DataFrame, tr
     """The sent offers with what was known of their customer beforehand, and whether they converted."""
     sent = project(
         offers.where("is_sent"),
-        *("offer_id", "campaign_code", "customer_id", "offered_on", "amount"),
+        "offer_id", "campaign_code", "customer_id", "offered_on", "amount",
         converted="is_converted",
     )
     examples = sent

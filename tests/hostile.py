@@ -36,8 +36,8 @@ DAYS_AGO = [-1, 0, 45, 46, 60, 61, 89, 90, 91, 120, 121, 179, 180, 181, 306, 364
 TEXTS = ["", " ", "\tAPP", "app\n", "ação", 'a "quoted", back\\slashed\r\nline']
 TEXTS_BY_COLUMN = {
     "birth_date": [
-        *("2001-02-29", "2000-02-29", "2002-1-1", "1990-01-01\n"),
-        *("1990-01-01 00:00", "2001-12-31", "0000-01-01"),
+        "2001-02-29", "2000-02-29", "2002-1-1", "1990-01-01\n",
+        "1990-01-01 00:00", "2001-12-31", "0000-01-01",
     ],
     "monthly_income": [*"1412 1412.001 0.001 -0 250000 250000.004 1e3 +5 5. .5".split(), "9" * 45, "3000.005"],
     "phone": ["000", "(00) 0", "abc", "+55 11 5550-0100", "５５"],
