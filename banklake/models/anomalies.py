@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from banklake.functions.dates import day_of
+from banklake.functions.money import cents
 from banklake.functions.rules import first_match, literal
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.skew import lookup
@@ -30,6 +31,11 @@ def _with_prior(own: str, bank: str) -> str:
     return f"(({own}) + {PRIOR_MOVEMENTS} * ({bank})) / (movements - 1 + {PRIOR_MOVEMENTS})"
 
 
+def _rounded(value: str, places: int) -> str:
+    """A double rounded in floating point; Spark's ``round`` goes through a BigDecimal for every value."""
+    return f"rint(({value}) * {10**places}) / {10**places}"
+
+
 def _movements(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
     def prepared(rows: DataFrame, source: str, key: str) -> DataFrame:
         return project(
@@ -97,8 +103,8 @@ def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
     signs = extend(
         expected,
         amount_surprise="pow(greatest(size - usual_size, 0), 2) / (2 * variance)",
-        channel_surprise="-ln(channel_chance)",
-        night_surprise="-at_night * ln(night_chance)",
+        channel_surprise="ln(1 / channel_chance)",
+        night_surprise="at_night * ln(1 / night_chance)",
         # The Poisson deviance of the day's count, when it is above the customer's other active days.
         burst_surprise="IF(same_day > usual_count, same_day * (ln(same_day / usual_count) - 1) + usual_count, 0)",
     )
@@ -107,9 +113,9 @@ def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
     return project(
         signs,
         "source", "movement_id", "customer_id", "occurred_at", "amount",
-        usual_amount="CAST(expm1(usual_size) AS DECIMAL(18, 2))",
-        **{surprise: f"round({surprise}, 4)" for surprise in surprises},
-        anomaly_score=f"round({score}, 4)",
+        usual_amount=cents(_rounded("expm1(usual_size)", 2)),
+        **{surprise: _rounded(surprise, 4) for surprise in surprises},
+        anomaly_score=_rounded(score, 4),
         main_reason=first_match({f"{sign}_surprise = {strongest}": sign.upper() for sign in SIGNS}),
         is_lead=f"{score} >= {LEAD_SCORE}",
     )
