@@ -64,7 +64,13 @@ def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> str | None:
     return one_of(key_hash, sorted(row.key_hash for row in hottest)) if hottest else None
 
 
-def lookup(
+def _with_common_key_types(facts: DataFrame, parents: DataFrame, keys: list[str]) -> list[str]:
+    """The keys as expressions of the types in which the join compares them, so that equal keys hash alike."""
+    common = facts.select(*keys).union(parents.select(*keys))
+    return [f"CAST({key} AS {kind})" for key, kind in common.dtypes]
+
+
+def salted_join(
     facts: DataFrame,
     parents: DataFrame,
     keys: Sequence[str],
@@ -73,7 +79,7 @@ def lookup(
     how: str = "left",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to parents on equally named keys (``how``: left, inner or left_semi).
+    """A shuffled join on equally named keys that spreads hot keys (``how``: left, inner, left_semi or left_anti).
 
     ``spread_by`` lists columns that tell the facts of one key apart, normally their id. The salt is
     their hash, so a retried task sends every row where it went before. ``sample_from`` is a frame
@@ -81,11 +87,7 @@ def lookup(
     """
     keys = list(keys)
     probe = facts if sample_from is None else sample_from
-    if _is_small_input(probe):
-        return facts.join(parents, keys, how)
-    if _is_broadcastable(parents):
-        return facts.join(F.broadcast(parents), keys, how)
-    is_hot = hot_key_condition(probe, keys)
+    is_hot = hot_key_condition(probe, _with_common_key_types(facts, parents, keys))
     if is_hot is None:
         return facts.join(parents, keys, how)
     salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -94,6 +96,23 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup(
+    facts: DataFrame,
+    parents: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to parents: by broadcast where the parents' size allows, and otherwise by ``salted_join``."""
+    if _is_small_input(facts if sample_from is None else sample_from):
+        return facts.join(parents, list(keys), how)
+    if _is_broadcastable(parents):
+        return facts.join(F.broadcast(parents), list(keys), how)
+    return salted_join(facts, parents, keys, spread_by=spread_by, how=how, sample_from=sample_from)
+
+
 def flag_orphans(facts: DataFrame, *, spread_by: str, raw: DataFrame | None = None, **parents: DataFrame) -> DataFrame:
     """Keep every fact and add a flag for each reference that matches no parent.
 

@@ -66,11 +66,14 @@ class Files:
             stream.close()
 
     def write_new_text(self, path: str, text: str) -> None:
+        self.write_new(path, text.encode("utf-8"))
+
+    def write_new(self, path: str, content: bytes) -> None:
         """Write a new small file that appears complete or not at all."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(path)):

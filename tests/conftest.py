@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 
 from banklake.jobs.refresh import refresh
 from banklake.plans import tables
-from banklake.session import start_session
+from banklake.session import settings, start_session
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 from tests.hostile import write_empty_copy, write_hostile_copy
-from tests.support import failing_write, local_path, settings
+from tests.support import failing_write, local_path
 
 # With these, every input counts as large and every repeated key as hot, so the salted paths run.
 FORCED_SKEW_HANDLING = {
@@ -53,6 +53,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -15,7 +15,8 @@ from banklake.operators.latest import deduplicate
 from banklake.operators.numbering import count_earlier, number_rows, top_ranked
 from banklake.operators.skew import flag_orphans, lookup
 from banklake.operators.summaries import counts, side_by_side
-from tests.support import by_key, frame, physical_plan, settings
+from banklake.session import settings
+from tests.support import by_key, frame, physical_plan
 
 HOT_KEY = 7
 

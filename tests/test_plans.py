@@ -9,7 +9,8 @@ import pytest
 from banklake.jobs.refresh import JOBS
 from banklake.queries import all_queries
 from banklake.sources.raw import RawData
-from tests.support import local_path, physical_plan, settings
+from banklake.session import settings
+from tests.support import local_path, physical_plan
 
 QUERIES = all_queries()
 

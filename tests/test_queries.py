@@ -7,7 +7,8 @@ import re
 import pytest
 
 from banklake.queries import all_queries, builds, sql, streams
-from tests.support import assert_same_rows, physical_plan, settings, specification_of
+from banklake.session import settings
+from tests.support import assert_same_rows, physical_plan, specification_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
