@@ -51,7 +51,7 @@ def _rank_encoder(rank_file: bytes, pattern: str) -> tuple[WordEncoder, np.ndarr
 
     def encode(text: str) -> list[int]:
         try:
-            return encoding.encode_ordinary(text)
+            return encoding.encode(text, disallowed_special=())
         except ValueError:  # Its own matcher runs out of stack in a million characters of white space.
             return [token for part in regex.findall(pattern, text) for token in encoding.encode_ordinary(part)]
 
