@@ -13,8 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banklake.functions.rules import literal, only_if
+from banklake.functions.rules import only_if
 from banklake.operators.columns import project, summarise
+from banklake.operators.skew import lookup
 from banklake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,8 +27,8 @@ IS_HOLDOUT = "customer_id % 5 = 0"
 FEATURE_LIMIT = 5
 # The ridge penalty, in examples' worth of evidence that a weight is zero.
 PRIOR_EXAMPLES = 5.0
-# Rarer values of a category share the baseline.
-MAX_LEVELS = 50
+# A category value's share of positives is drawn towards the overall share, as if by this many examples.
+LEVEL_PRIOR_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,19 @@ class HoldoutQuality:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model as SQL: its features by name, and the probability in terms of them."""
+    """A fitted model as SQL: its features by name, and the probability in terms of them.
+
+    ``levels`` has, for each category, a stored table of its values with their ``<category>_odds``.
+    """
 
     features: Mapping[str, str]
+    levels: Mapping[str, DataFrame]
     probability: str
 
-    def score(self, cases: DataFrame, *kept: str) -> DataFrame:
-        """The kept columns and the ``probability`` of cases that look like the examples, labelled or not."""
-        return project(project(cases, *kept, **self.features), *kept, probability=self.probability)
+    def score(self, cases: DataFrame, key: str, *kept: str) -> DataFrame:
+        """The key, the kept columns and the ``probability`` of cases that look like the examples, labelled or not."""
+        described = _with_level_odds(project(cases, key, *kept, *self.levels, **self.features), key, self.levels)
+        return project(described, key, *kept, probability=self.probability)
 
 
 @dataclass(frozen=True)
@@ -65,27 +71,37 @@ def _finite(value: str) -> str:
     return only_if(f"abs({value}) < double('infinity')", f"CAST({value} AS DOUBLE)")
 
 
-def _encoders(training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> list[str]:
+def _level_odds(training: DataFrame, label: str, category: str, overall_share: float) -> DataFrame:
+    """The smoothed log odds of every value of a category, however many there are."""
+    positives = f"count_if({label}) + {LEVEL_PRIOR_EXAMPLES * overall_share!r}D"
+    negatives = f"count_if(NOT {label}) + {LEVEL_PRIOR_EXAMPLES * (1 - overall_share)!r}D"
+    odds = summarise(training, [category], **{f"{category}_odds": f"ln(({positives}) / ({negatives}))"})
+    return materialize(odds, "levels")
+
+
+def _with_level_odds(rows: DataFrame, key: str, levels: Mapping[str, DataFrame]) -> DataFrame:
+    """Null and unseen values get null odds, which encode as the average."""
+    described = rows
+    for category, odds in levels.items():
+        described = lookup(described, odds, [category], spread_by=key, sample_from=rows)
+    return described
+
+
+def _encoders(training: DataFrame, numbers: Sequence[str]) -> list[str]:
     """One expression per model input, fitted on the training rows; a missing value encodes as 0."""
     moments = summarise(
         training, [], **{name: f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread)" for name in numbers}
     ).first()
-    encoders = [
+    return [
         f"greatest(-{FEATURE_LIMIT}, least({FEATURE_LIMIT}, coalesce(({name} - {mean!r}D) / {spread!r}D, 0)))"
         for name, (mean, spread) in moments.asDict().items()
         if spread and spread > 1e-9
     ]
-    for name in categories:
-        sizes = summarise(training.where(f"{name} IS NOT NULL"), [name], rows="count(*)")
-        commonest = sizes.orderBy(F.desc("rows"), name).limit(MAX_LEVELS).collect()
-        encoders += [f"CAST({name} <=> {literal(level)} AS DOUBLE)" for level, _ in commonest]
-    return encoders
 
 
-def _log_odds(training: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]) -> str:
+def _log_odds(training: DataFrame, label: str, numbers: Sequence[str], rows: int, positives: int) -> str:
     """The fitted model as an expression, so that scoring is compiled into the scan."""
-    rows, positives = summarise(training, [], rows="count(*)", positives=f"count_if({label})").first()
-    encoders = _encoders(training, numbers, categories) if 0 < positives < rows else []
+    encoders = _encoders(training, numbers) if 0 < positives < rows else []
     if not encoders:
         return f"{math.log((positives + 1) / (rows - positives + 1))!r}D"
     vectors = training.select(
@@ -118,9 +134,14 @@ def train_and_score(
     """
     features = {name: _finite(expression) for name, expression in numbers.items()}
     stored = materialize(project(examples, key, label, *categories, is_holdout=IS_HOLDOUT, **features), "examples")
-    log_odds = _log_odds(stored.where("NOT is_holdout"), label, list(numbers), categories)
-    model = Model(features, f"1 / (1 + exp(-({log_odds})))")
-    scores = project(stored, key, label, "is_holdout", probability=model.probability)
+    training = stored.where("NOT is_holdout")
+    rows, positives = summarise(training, [], rows="count(*)", positives=f"count_if({label})").first()
+    levels = {name: _level_odds(training, label, name, (positives + 1) / (rows + 2)) for name in categories}
+    described = _with_level_odds(stored, key, levels)
+    inputs = [*numbers, *(f"{name}_odds" for name in categories)]
+    log_odds = _log_odds(described.where("NOT is_holdout"), label, inputs, rows, positives)
+    model = Model(features, levels, f"1 / (1 + exp(-({log_odds})))")
+    scores = project(described, key, label, "is_holdout", probability=model.probability)
     quality = holdout_quality(scores, label)
     logger.info("model for %s: %s", label, quality)
     return Scored(scores, model, quality)
