@@ -1,24 +1,30 @@
-"""How unusual each transaction and card purchase is for its customer, as leads for fraud review.
+"""How unusual each settled transaction and card purchase is for its customer, as leads for fraud review.
 
 A movement is compared with the customer's other movements of the same kind, never with itself, so
-a single huge payment cannot hide by widening its own baseline. Customers with little history borrow
-the bank's. Each of four signs is a surprise in nats, and the score is their sum.
+a single huge payment cannot hide by widening its own baseline. Amounts too large to be credible are
+scored as they were delivered, but enter no baseline. Customers with little history borrow the bank's.
+Each of four signs is a surprise in nats, and the score is their sum.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from banklake.domains.movements import PURCHASE, TRANSACTION, MovementKind
 from banklake.functions.dates import day_of
 from banklake.functions.money import cents
 from banklake.functions.rules import first_match, literal
 from banklake.operators.columns import extend, project, stack, summarise
-from banklake.operators.skew import lookup
+from banklake.operators.skew import broadcast_if_small, lookup
 from banklake.sources.scratch import materialize
 
 # The bank's habits weigh as much as this many movements of the customer's own.
 PRIOR_MOVEMENTS = 5
 NIGHT_ENDS_AT_HOUR = 6
+# A day is compared with the customer's active days among this many before it.
+TRAILING_DAYS = 28
+# The shape of the negative binomial: ordinary days vary by about a third, beyond what chance explains.
+DAY_STEADINESS = 10
 # A score of 12 is a movement about as likely as one in 160,000.
 LEAD_SCORE = 12
 
@@ -28,7 +34,7 @@ SIGNS = ("amount", "channel", "night", "burst")
 
 def _with_prior(own: str, bank: str) -> str:
     """A mean over the customer's other movements, given their sum, drawn towards the bank's mean."""
-    return f"(({own}) + {PRIOR_MOVEMENTS} * ({bank})) / (movements - 1 + {PRIOR_MOVEMENTS})"
+    return f"(({own}) + {PRIOR_MOVEMENTS} * ({bank})) / (others + {PRIOR_MOVEMENTS})"
 
 
 def _rounded(value: str, places: int) -> str:
@@ -36,77 +42,87 @@ def _rounded(value: str, places: int) -> str:
     return f"rint(({value}) * {10**places}) / {10**places}"
 
 
-def _movements(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
-    def prepared(rows: DataFrame, source: str, key: str) -> DataFrame:
-        return project(
-            rows.where("is_valid AND customer_id IS NOT NULL"),
-            f"{literal(source)} AS source",
-            f"{key} AS movement_id", "customer_id", "occurred_at", "amount",
-            channel="coalesce(channel, '')",
-            day=day_of("occurred_at"),
-            size="log1p(amount)",
-            at_night=f"CAST(hour(occurred_at) < {NIGHT_ENDS_AT_HOUR} AS INT)",
-        )
+def _settled(movements: DataFrame, source: str, kind: MovementKind) -> DataFrame:
+    """The movements to score; ``weight`` is 1 for those that enter the baselines and 0 for the others."""
+    is_huge = f"amount_defect = 'OUTLIER' AND raw_amount < double('inf') AND status = {literal(kind.settled_status)}"
+    dated = movements.where("customer_id IS NOT NULL AND occurred_at IS NOT NULL AND NOT is_future")
+    return project(
+        dated.where(f"is_valid OR {is_huge}"),
+        f"{literal(source)} AS source",
+        f"{kind.key} AS movement_id", "customer_id", "occurred_at",
+        amount=cents("raw_amount"),
+        channel="coalesce(channel, '')",
+        size="log1p(raw_amount)",
+        at_night=f"CAST(hour(occurred_at) < {NIGHT_ENDS_AT_HOUR} AS INT)",
+        weight="CAST(is_valid AS INT)",
+    )
+
+
+def _bursts(movements: DataFrame) -> DataFrame:
+    """The surprise of each day that is fuller than its owner's recent active days, on its largest movement.
 
-    on_accounts = prepared(transactions, "TRANSACTION", "transaction_id")
-    return stack([on_accounts, prepared(purchases, "PURCHASE", "purchase_id")])
+    It is a negative binomial deviance, which for a busy customer depends on the ratio to the usual
+    count and not on the volume. One burst makes one lead. The calendar bounds the window.
+    """
+    days = summarise(
+        extend(movements, day=f"unix_date({day_of('occurred_at')})"),
+        [*OWNER, "day"],
+        same_day="count(*)",
+        movement_id="max(struct(size, movement_id)).movement_id",
+    )
+    before = f"RANGE BETWEEN {TRAILING_DAYS} PRECEDING AND 1 PRECEDING"
+    trailing = f"OVER (PARTITION BY {', '.join(OWNER)} ORDER BY day {before})"
+    compared = extend(days, usual=f"(coalesce(sum(same_day) {trailing}, 0) + 1) / (count(*) {trailing} + 1)")
+    seen, expected = f"(same_day + {DAY_STEADINESS})", f"(usual + {DAY_STEADINESS})"
+    deviance = f"same_day * ln(same_day / usual) - {seen} * ln({seen} / {expected})"
+    return project(compared.where("same_day > usual"), "source", "movement_id", burst_surprise=deviance)
 
 
 def _with_habits(movements: DataFrame) -> DataFrame:
-    """Each movement with the sums that describe its day, its channel, its customer and the bank.
+    """Each movement with its burst and the sums that describe its channel, its customer and the bank.
 
     The narrowest sums are joined first and the bank's last, so that the shuffles carry little.
     """
-    sums = {"movements": "count(*)", "sizes": "sum(size)", "squares": "sum(size * size)", "nights": "sum(at_night)"}
+    terms = {"movements": "1", "sizes": "size", "squares": "size * size", "nights": "at_night"}
+    sums = {name: f"sum(weight * {term})" for name, term in terms.items()}
     per_channel = materialize(summarise(movements, [*OWNER, "channel"], **sums), "habits")
-    busy_days = materialize(summarise(movements, [*OWNER, "day"], same_day="count(*)").where("same_day > 1"), "days")
-    per_owner = summarise(
-        stack([per_channel, busy_days]),
-        OWNER,
-        **{name: f"sum({name})" for name in sums},
-        active_days="sum(movements) - coalesce(sum(same_day - 1), 0)",
-    )
+    per_owner = summarise(per_channel, OWNER, **{name: f"sum({name})" for name in sums})
     habits = project(per_channel, *OWNER, "channel", same_channel="movements").join(per_owner, OWNER)
+    counted = "greatest(sum(movements), 1)"
     bank = summarise(
         per_channel,
         ["source"],
-        bank_movements="sum(movements)",
-        bank_size="sum(sizes) / sum(movements)",
-        bank_variance="greatest(sum(squares) / sum(movements) - pow(sum(sizes) / sum(movements), 2), 0)",
+        bank_movements=counted,
+        bank_size=f"sum(sizes) / {counted}",
+        bank_variance=f"greatest(sum(squares) / {counted} - pow(sum(sizes) / {counted}, 2), 0)",
         bank_nights="(sum(nights) + 1) / (sum(movements) + 2)",
     )
-    bank_channels = summarise(per_channel, ["source", "channel"], bank_channel="sum(movements)").join(bank, "source")
-
-    described = movements
-    for keys, totals in (
-        ([*OWNER, "day"], busy_days),
-        ([*OWNER, "channel"], habits),
-        (["source", "channel"], materialize(bank_channels, "bank_habits")),
-    ):
+    bank_channels = summarise(per_channel, ["source", "channel"], bank_channel=counted).join(bank, "source")
+
+    bursts = broadcast_if_small(materialize(_bursts(movements), "bursts"))
+    described = movements.join(bursts, ["source", "movement_id"], "left")
+    for keys, totals in (([*OWNER, "channel"], habits), (["source", "channel"], materialize(bank_channels, "habits"))):
         described = lookup(described, totals, keys, spread_by="movement_id", sample_from=movements)
-    return extend(described, same_day="coalesce(same_day, 1)")
+    return extend(described, others="movements - weight", other_sizes="sizes - weight * size")
 
 
 def anomaly_scores(transactions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Every valid movement of a customer with its score, strongest sign and whether it merits review."""
-    described = _with_habits(materialize(_movements(transactions, purchases), "movements"))
-    own_mean = "try_divide(sizes - size, movements - 1)"
-    own_scatter = f"coalesce(greatest(squares - size * size - (sizes - size) * {own_mean}, 0), 0)"
+    """Every settled movement of a customer with its score, strongest sign and whether it merits review."""
+    movements = stack([_settled(transactions, "TRANSACTION", TRANSACTION), _settled(purchases, "PURCHASE", PURCHASE)])
+    own_scatter = "greatest(squares - weight * size * size - try_divide(pow(other_sizes, 2), others), 0)"
     expected = extend(
-        described,
-        usual_size=_with_prior("sizes - size", "bank_size"),
+        _with_habits(materialize(movements, "movements")),
+        usual_size=_with_prior("other_sizes", "bank_size"),
         variance=f"{_with_prior(own_scatter, 'bank_variance')} + 0.01",
-        channel_chance=_with_prior("same_channel - 1", "bank_channel / bank_movements"),
-        night_chance=_with_prior("nights - at_night", "bank_nights"),
-        usual_count="(movements - same_day + 1) / active_days",
+        channel_chance=_with_prior("same_channel - weight", "bank_channel / bank_movements"),
+        night_chance=_with_prior("nights - weight * at_night", "bank_nights"),
     )
     signs = extend(
         expected,
         amount_surprise="pow(greatest(size - usual_size, 0), 2) / (2 * variance)",
         channel_surprise="ln(1 / channel_chance)",
         night_surprise="at_night * ln(1 / night_chance)",
-        # The Poisson deviance of the day's count, when it is above the customer's other active days.
-        burst_surprise="IF(same_day > usual_count, same_day * (ln(same_day / usual_count) - 1) + usual_count, 0)",
+        burst_surprise="coalesce(burst_surprise, 0)",
     )
     surprises = [f"{sign}_surprise" for sign in SIGNS]
     score, strongest = " + ".join(surprises), f"greatest({', '.join(surprises)})"

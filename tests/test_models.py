@@ -66,11 +66,10 @@ def scored_examples(spark, data_dir: str, name: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_a_classifier_is_calibrated_and_beats_the_rule_on_the_holdout(spark, medium_dir, name, record_property):
+def test_a_classifier_is_calibrated_and_beats_the_rule_on_the_holdout(spark, medium_dir, name):
     holdout = scored_examples(spark, medium_dir, name).query("is_holdout")
     labels = holdout.iloc[:, 1]
     learned, by_rule = (area_under_curve(scores, labels) for scores in (holdout.probability, holdout.rule))
-    record_property("area_under_curve", f"{learned:.3f} against {by_rule:.3f} on {labels.sum()} of {len(labels)}")
     assert holdout.probability.mean() == pytest.approx(labels.mean(), abs=0.05)
     assert learned >= by_rule + 0.01
 
@@ -115,6 +114,19 @@ def test_holdout_rows_do_not_shape_the_model(spark):
     assert probabilities(1e9, True) == pytest.approx(probabilities(float("nan"), False))
 
 
+def test_two_hundred_campaigns_all_count(spark):
+    random = np.random.default_rng(0)
+    campaign, size = random.integers(200, size=20_000), random.normal(size=20_000)
+    converted = random.logistic(size=20_000) < random.normal(size=200)[campaign] + 0.7 * size - 1.5
+    examples = pd.DataFrame({"campaign": campaign.astype(str), "size": size, "converted": converted})
+    examples = examples.reset_index(names="customer_id")
+    offers = spark.createDataFrame(examples)
+    scored = train_and_score(offers, "customer_id", "converted", {"size": "size"}, ["campaign"])
+    holdout, training = examples.query("customer_id % 5 == 0"), examples.query("customer_id % 5 > 0")
+    by_share = holdout.campaign.map(training.groupby("campaign").converted.mean())
+    assert scored.quality.auc >= area_under_curve(by_share, holdout.converted) + 0.01
+
+
 def test_churn_features_ignore_everything_after_the_cutoff(spark, small_dir):
     bank = Bank(spark, small_dir)
     moments = {"transactions": "occurred_at", "purchases": "occurred_at", "sessions": "started_at"}
@@ -175,14 +187,40 @@ def test_an_amount_is_unusual_only_for_a_customer_who_never_spends_it(spark):
     assert [(row.movement_id, row.main_reason) for row in scores if row.is_lead] == [(0, "AMOUNT")]
 
 
-def test_every_valid_movement_of_the_hostile_tables_gets_a_finite_score(spark, hostile_dir, at_scale):
-    specification = specification_of(hostile_dir)
-    specification.prepare("latest_transactions", "latest_purchases")
-    movements = specification.query(
-        """SELECT 'TRANSACTION' AS source, transaction_id AS movement_id FROM latest_transactions
-        WHERE is_valid AND customer_id IS NOT NULL
-        UNION ALL SELECT 'PURCHASE', purchase_id FROM latest_purchases WHERE is_valid AND customer_id IS NOT NULL"""
-    )
+def test_a_burst_and_a_huge_payment_are_leads_but_a_busy_growing_customer_is_not(spark):
+    def day_of(customer: int, day: int, movements: int) -> list[dict]:
+        noon = datetime(2026, 1, 1, 12) + timedelta(days=day)
+        return [{"customer_id": customer, "occurred_at": noon, "amount": 40.0 + no % 20} for no in range(movements)]
+
+    # Made up: a payment beyond the credible limit, and a day with twenty movements instead of one.
+    huge = {"customer_id": 2, "occurred_at": datetime(2026, 3, 2, 12), "amount": 900_000.0}
+    growing = [row for day in range(120) for row in day_of(1, day, 1 + day + day % 7 * day // 10)]
+    steady = [row for customer in (2, 3) for day in range(0, 120, 4) for row in day_of(customer, day, 1)]
+    no_purchases = clean_movements(raw_frame(spark, "card_purchases", []), PURCHASE)
+    scores = anomaly_scores(transactions(spark, [huge, *growing, *steady, *day_of(3, 61, 20)]), no_purchases)
+    leads = scores.where("is_lead").select("customer_id", "main_reason", "amount").collect()
+    assert sorted(leads) == [(2, "AMOUNT", 900_000), (3, "BURST", 59)]
+    assert scores.where("customer_id = 2").groupBy().max("usual_amount").first()[0] < 45
+
+
+def test_the_busiest_customer_has_no_more_than_their_share_of_the_leads(spark, medium_dir):
+    scores = models.fraud_anomaly_scores(spark, medium_dir).select("customer_id", "amount", "is_lead").toArrow()
+    scores = scores.to_pandas()
+    is_busiest = scores.customer_id == scores.customer_id.mode()[0]
+    assert scores.is_lead[is_busiest].mean() <= 2 * scores.is_lead[~is_busiest].mean() < 0.01
+    assert scores.is_lead[scores.amount > 200_000].mean() == 1
+
+
+def test_every_settled_movement_of_the_hostile_tables_gets_a_finite_score(spark, hostile_dir, at_scale):
+    def settled(source: str, table: str, key: str, status: str) -> str:
+        return f"""SELECT '{source}' AS source, {key} AS movement_id FROM {table} WHERE {key} IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ingested_at DESC, source_file DESC) = 1
+                AND upper(trim(status, ' ')) = '{status}' AND amount > 0 AND isfinite(amount)
+                AND year(occurred_at) < 2027 AND customer_id IS NOT NULL"""
+
+    on_accounts = settled("TRANSACTION", "account_transactions", "transaction_id", "EFETIVADA")
+    on_cards = settled("PURCHASE", "card_purchases", "purchase_id", "APROVADA")
+    movements = specification_of(hostile_dir).query(f"{on_accounts} UNION ALL {on_cards}")
     scores = models.fraud_anomaly_scores(spark, hostile_dir).toArrow()
     assert_same_rows(scores.select(["source", "movement_id"]), movements)
     assert np.isfinite(scores["anomaly_score"].to_numpy()).all()
