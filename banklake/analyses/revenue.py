@@ -14,6 +14,7 @@ from banklake.functions.dates import REPORTING_DATE, day_of, month_of
 from banklake.functions.money import cents, total
 from banklake.functions.rules import literal
 from banklake.operators.columns import extend, project, summarise
+from banklake.operators.latest import lowest_by
 from banklake.operators.skew import lookup
 from banklake.operators.summaries import side_by_side
 
@@ -23,11 +24,22 @@ HIGHEST_RATE = 1
 
 
 def loan_interest(instalments: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One month's interest at the loan's rate on what was paid towards each instalment."""
-    paid = project(instalments.where("paid > 0"), "instalment_id", "contract_id", "paid_on", "paid")
-    rates = project(contracts.where(f"rate BETWEEN 0 AND {HIGHEST_RATE}"), "contract_id", "rate")
-    priced = lookup(paid, rates, ["contract_id"], spread_by="instalment_id", how="inner")
-    return project(priced, earned_on="paid_on", earned=cents("paid * rate"))
+    """A month's interest on what the annuity still owed before each instalment, by the share of it that was paid.
+
+    An instalment number that was booked twice earns once.
+    """
+    booked = instalments.where("paid > 0 AND amount > 0")
+    paid = project(
+        lowest_by(booked, ["contract_id", "instalment_no"], "instalment_id"),
+        "instalment_id", "contract_id", "instalment_no", "paid_on",
+        paid_share="least(CAST(paid AS DOUBLE) / CAST(amount AS DOUBLE), 1)",
+    )
+    priced = contracts.where(f"rate > 0 AND rate <= {HIGHEST_RATE}")
+    terms = project(priced, "contract_id", "term", growth="1 + CAST(rate AS DOUBLE)", first_interest="amount * rate")
+    due = lookup(paid, terms, ["contract_id"], spread_by="instalment_id", how="inner", sample_from=booked)
+    owed_share = "try_divide(1 - pow(growth, instalment_no - 1D - term), 1 - pow(growth, 0D - term))"
+    earned = cents(f"{owed_share} * paid_share * first_interest")
+    return project(due.where("instalment_no BETWEEN 1 AND term"), earned_on="paid_on", earned=earned)
 
 
 def revolving_interest(statements: DataFrame, cards: DataFrame) -> DataFrame:

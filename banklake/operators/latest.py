@@ -21,6 +21,11 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def lowest_by(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Per key the row with the lowest whole number, such as the first id. Its complement reverses the order."""
+    return latest_by(df, keys, [f"~{number}"])
+
+
 def deduplicate(df: DataFrame, key: str, order: Sequence[str], count_as: str) -> DataFrame:
     """The newest row of each non-null key, with the number of rows the key had in ``count_as``.
 

@@ -1,9 +1,16 @@
 WITH card_rates AS (
     SELECT holding_id AS card_id, TRY_CAST(revolving_rate::VARCHAR AS DECIMAL(18, 4)) AS rate
     FROM holdings WHERE kind = 'CARD'
+), repayments AS (
+    FROM silver_instalments WHERE paid > 0 AND amount > 0
+    QUALIFY instalment_id = min(instalment_id) OVER (PARTITION BY contract_id, instalment_no)
 ), earnings AS (
-    SELECT 'loan' AS source, paid_on AS day, round(paid::DECIMAL(30, 2) * rate, 2) AS earned
-    FROM silver_instalments JOIN silver_contracts USING (contract_id) WHERE paid > 0 AND rate BETWEEN 0 AND 1
+    SELECT 'loan' AS source, paid_on AS day, TRY_CAST((
+        (1 - pow(1 + rate::DOUBLE, instalment_no - 1 - term)) / (1 - pow(1 + rate::DOUBLE, -term))
+        * least(paid::DOUBLE / r.amount::DOUBLE, 1) * (c.amount::DECIMAL(30, 2) * rate)::VARCHAR::DOUBLE
+    )::VARCHAR AS DECIMAL(18, 2)) AS earned
+    FROM repayments r JOIN silver_contracts c USING (contract_id)
+    WHERE rate > 0 AND rate <= 1 AND instalment_no BETWEEN 1 AND term
     UNION ALL
     SELECT 'card', due_on, round((s.billed::DECIMAL(30, 2) - s.paid) * rate, 2)
     FROM silver_card_statements s JOIN card_rates USING (card_id) JOIN card_statements USING (statement_id)
