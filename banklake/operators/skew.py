@@ -121,18 +121,27 @@ def flag_orphans(facts: DataFrame, *, spread_by: str, raw: DataFrame | None = No
     references and is cheaper to read, such as the deliveries they were cleaned from.
 
     Parents that are too many to broadcast are not joined to the facts. The references without a
-    parent are worked out first, from the key column alone. They are normally few enough to
-    broadcast, so the wide facts are not shuffled; if not, ``lookup`` shuffles them after all.
+    parent are worked out first, from the key column alone, and broadcast if they are few. If not,
+    the ids of the facts that hold them are found on narrow rows and joined back by ``spread_by``, the
+    facts' id. So wide facts are shuffled once at most, and not at all if they already lie by their id.
     """
     flagged = facts
     references = facts if raw is None else raw
     for parent, rows in parents.items():
         key = f"{parent}_id"
-        listed, is_orphan = project(rows, key), "_listed IS NULL"
-        if not (_is_small_input(references) or _is_broadcastable(listed)):
-            unknown = project(references, key).distinct().join(listed, key, "left_anti")
-            listed, is_orphan = materialize(unknown, "orphans"), f"_listed IS NOT NULL OR {key} IS NULL"
-        marked = project(listed, key, _listed="true")
-        joined = lookup(flagged, marked, [key], spread_by=spread_by, sample_from=references)
+        known = project(rows, key, _listed="true")
+        if _is_small_input(references) or _is_broadcastable(known):
+            joined = lookup(flagged, known, [key], spread_by=spread_by, sample_from=references)
+            is_orphan = "_listed IS NULL"
+        else:
+            unknown = materialize(project(references, key).distinct().join(known, key, "left_anti"), "orphans")
+            if _is_broadcastable(unknown):
+                joined = flagged.join(F.broadcast(project(unknown, key, _unknown=f"array({key})")), key, "left")
+            else:
+                narrow = project(references, spread_by, key).where(f"{spread_by} IS NOT NULL")
+                orphans = salted_join(narrow, unknown, [key], spread_by=spread_by, how="left_semi")
+                by_id = summarise(orphans, [spread_by], _unknown=f"collect_set({key})")
+                joined = flagged.join(by_id, spread_by, "left")
+            is_orphan = f"{key} IS NULL OR array_contains(_unknown, {key}) IS TRUE"
         flagged = project(joined, *flagged.columns, **{f"{parent}_orphan": is_orphan})
     return flagged
