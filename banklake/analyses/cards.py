@@ -7,11 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from banklake.domains.credit import DPD_BUCKETS, NPL_BUCKET
-from banklake.functions.dates import REPORTING_DATE, month_label, month_number, month_of
-from banklake.functions.money import cents, ratio, total
+from banklake.functions.dates import HISTORY_START, REPORTING_DATE, day_of, month_label, month_number, month_of
+from banklake.functions.money import cents, ratio, total, total_or_null
 from banklake.functions.rules import first_match, holds, literal
-from banklake.operators.columns import entries, extend, project, summarise
+from banklake.operators.columns import entries, extend, project, stack, summarise
+from banklake.operators.intervals import in_force
 from banklake.operators.latest import latest_by
+from banklake.operators.skew import lookup
+from banklake.operators.summaries import side_by_side
+from banklake.sources.scratch import materialize
 
 # Statements are compared over this many days before and after a limit review.
 REVIEW_DAYS = 90
@@ -32,15 +36,26 @@ def limit_reviews(cards: DataFrame) -> DataFrame:
     daily = summarise(dated, ["card_id", "as_of"], total_limit="max(total_limit)")
     changes = extend(daily, previous_limit="lag(total_limit) OVER (PARTITION BY card_id ORDER BY as_of)")
     reviews = changes.where("previous_limit IS NOT NULL")
-    return project(reviews, "card_id", "as_of", direction=first_match(DIRECTIONS, "SAME"))
+    return extend(reviews, direction=first_match(DIRECTIONS, "SAME"))
 
 
-def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
-    """Billing and lateness in the 90 days before and after limit reviews, by direction of the review.
+def _around_reviews(reviews: DataFrame, card_days: DataFrame, day: str) -> DataFrame:
+    """Each review with its card's rows, one per day at most, of the 90 days up to it and after it, by ``phase``.
 
-    Statements are first added up per card and closing day, and a review meets only the three
-    90-day periods its window can touch, never all of its card's statements.
+    A review meets only the three 90-day periods that its window can touch, never all of its card's days.
     """
+
+    def period(of_day: str) -> str:
+        return f"floor(unix_date({of_day}) / {REVIEW_DAYS})"
+
+    windows = extend(reviews, period=f"explode(sequence({period('as_of')} - 1, {period('as_of')} + 1))")
+    nearby = windows.join(extend(card_days, period=period(day)), ["card_id", "period"])
+    pairs = nearby.where(f"datediff({day}, as_of) BETWEEN {1 - REVIEW_DAYS} AND {REVIEW_DAYS}")
+    return extend(pairs, phase=f"IF({day} <= as_of, 'BEFORE', 'AFTER')")
+
+
+def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
+    """Billing and lateness in the 90 days before and after limit reviews, by direction of the review."""
     behaviour = {"late": "days_past_due > 0", "revolving": "is_revolving", "minimum": "is_minimum_payment"}
     closings = summarise(
         statements.where("closed_on IS NOT NULL"),
@@ -50,15 +65,8 @@ def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
         billed=total("billed"),
         **{name: f"count_if({condition})" for name, condition in behaviour.items()},
     )
-
-    def period(day: str) -> str:
-        return f"floor(unix_date({day}) / {REVIEW_DAYS})"
-
-    windows = extend(limit_reviews(cards), period=f"explode(sequence({period('as_of')} - 1, {period('as_of')} + 1))")
-    nearby = windows.join(extend(closings, period=period("closed_on")), ["card_id", "period"])
-    pairs = nearby.where(f"datediff(closed_on, as_of) BETWEEN {1 - REVIEW_DAYS} AND {REVIEW_DAYS}")
     return summarise(
-        extend(pairs, phase="IF(closed_on <= as_of, 'BEFORE', 'AFTER')"),
+        _around_reviews(limit_reviews(cards), closings, "closed_on"),
         ["direction", "phase"],
         reviews="count(DISTINCT card_id, as_of)",
         statements="sum(statements)",
@@ -67,6 +75,100 @@ def limit_change_effect(cards: DataFrame, statements: DataFrame) -> DataFrame:
     )
 
 
+def _card_days(statements: DataFrame, purchases: DataFrame) -> DataFrame:
+    """What each card was billed, by closing day, and what it bought."""
+    bills = project(statements, "card_id", "billed", "paid", "is_revolving", "days_past_due", day="closed_on", bill="1")
+    spending = project(purchases.where("is_valid"), "card_id", "amount", day=day_of("occurred_at"))
+    return summarise(
+        stack([bills, spending]).where("card_id IS NOT NULL AND day IS NOT NULL"),
+        ["card_id", "day"],
+        statements="count(bill)",
+        bills="count(billed)",
+        billed=total("billed"),
+        carried=total_or_null("billed - paid", where="is_revolving"),
+        overdue_billed=total("billed", where="days_past_due > 0"),
+        purchased=total("amount"),
+    )
+
+
+def _holder_scores(reviews: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per direction and phase, the reviews and their holders' mean score on the phase's last day."""
+    ends = f"stack(2, 'BEFORE', as_of, 'AFTER', date_add(as_of, {REVIEW_DAYS})) AS (phase, ends_on)"
+    phases = project(reviews, "card_id", "customer_id", "direction", ends)
+    scores = feeds.where("feed = 'SCORE' AND credit_score IS NOT NULL")
+    dated = {"on": "ends_on", "start": "as_of", "tiebreak": "record_id"}
+    score_then = in_force(phases, scores, ["customer_id"], value="credit_score", **dated)
+    scored = lookup(phases, score_then, ["customer_id", "ends_on"], spread_by="card_id")
+    return summarise(scored, ["direction", "phase"], reviews="count(*)", avg_score="avg(value)")
+
+
+def limit_change_revenue(
+    cards: DataFrame,
+    statements: DataFrame,
+    purchases: DataFrame,
+    feeds: DataFrame,
+    reporting_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """Revolving interest, spending, limit use and score in the 90 days before and after limit reviews.
+
+    Only reviews whose second phase is over by the reporting date count. Null and NaN terms are skipped.
+    """
+    complete = limit_reviews(cards).where(f"as_of <= date_sub({literal(reporting_date)}, {REVIEW_DAYS})")
+    holders = project(cards, "card_id", "customer_id", rate="raw_revolving_rate")
+    reviews = materialize(complete.join(holders, "card_id"), "limit_reviews")
+    limit = "nanvl(IF(phase = 'BEFORE', previous_limit, total_limit), 0)"
+    interest = "coalesce(sum(nanvl(carried * rate, NULL)), 0)"
+    money = summarise(
+        extend(_around_reviews(reviews, _card_days(statements, purchases), "day"), granted=limit),
+        ["direction", "phase"],
+        statements="sum(statements)",
+        card_interest=interest,
+        interest_per_statement=f"try_divide({interest}, sum(statements))",
+        overdue_billed=total("overdue_billed"),
+        purchased=total("purchased"),
+        avg_limit_use="try_divide(sum(IF(granted > 0, billed / granted, 0)), sum(IF(granted > 0, bills, 0)))",
+    )
+    means = ["interest_per_statement", "avg_limit_use", "avg_score"]
+    lined_up = side_by_side(["direction", "phase"], [money, _holder_scores(reviews, feeds)], nullable=means)
+    return lined_up.select("direction", "phase", "reviews", *money.columns[2:], "avg_score")
+
+
+def portfolio_by_month(cards: DataFrame, statements: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """Cards issued, cancelled and in force, and the share of their bills paid, for every month and card product."""
+    first, last = (month_number(literal(day)) for day in (HISTORY_START, reporting_date))
+    held, opened = cards.where(f"opened_on <= {literal(reporting_date)}"), month_number("opened_on")
+    ended = held.where("status = 'CANCELADO' AND closed_on IS NOT NULL")
+    products = held.select("card_id", "product")
+    bills = lookup(statements.where("billed > 0"), products, ["card_id"], spread_by="statement_id", how="inner")
+
+    def monthly(rows: DataFrame, month: str, **measures: str) -> DataFrame:
+        return summarise(extend(rows, month_no=month), ["product", "month_no"], **measures)
+
+    parts = [
+        project(held.select("product").distinct(), "product", month_no=f"explode(sequence({first}, {last}))"),
+        monthly(held, opened, issued="count(*)"),
+        monthly(ended, f"greatest({month_number('closed_on')}, {opened})", cancelled="count(*)"),
+        monthly(
+            bills,
+            month_number("billing_month"),
+            statements="count(*)",
+            paid_in_full="count_if(paid >= billed)",
+            billed=total("billed"),
+            paid=total("least(greatest(paid, 0), billed)"),
+        ),
+    ]
+    in_force_so_far = "sum(issued - cancelled) OVER (PARTITION BY product ORDER BY month_no)"
+    counted = extend(side_by_side(["product", "month_no"], parts), closing_cards=in_force_so_far)
+    return project(
+        counted.where(f"month_no BETWEEN {first} AND {last}"),
+        f"{month_label('month_no')} AS month", "product",
+        "closing_cards - issued + cancelled AS opening_cards", "issued", "cancelled", "closing_cards",
+        f"{ratio('cancelled', 'closing_cards + cancelled')} AS cancellation_rate",
+        "statements", "paid_in_full", "billed", "paid",
+        paid_share=ratio("paid", "billed"),
+    )
+
+
 def limit_usage(cards: DataFrame) -> DataFrame:
     """Limit granted and used by month of review and card product.
 

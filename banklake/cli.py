@@ -16,13 +16,16 @@ from banklake.analyses.reconciliation import contract_findings
 from banklake.errors import BanklakeError
 from banklake.functions.dates import REPORTING_DATE
 from banklake.jobs import exports
-from banklake.jobs.incremental import load_transactions
+from banklake.jobs.loads import take_in_load
+from banklake.jobs.loan_book import build_loan_book
 from banklake.jobs.migration import backfill_contacted_overdue
 from banklake.jobs.publish import publish
 from banklake.jobs.refresh import JOBS, refresh
 from banklake.jobs.release import release_check
+from banklake.jobs.star import build_star
 from banklake.jobs.training import train_models
 from banklake.plans import tables
+from banklake.plans.bank import Bank
 from banklake.queries import all_queries
 from banklake.reports.catalog import REPORTS, report
 from banklake.session import start_session
@@ -51,7 +54,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Build what is missing and run the acceptance check; fails if a requirement does not hold."""
+    """Renew what is missing or out of date and run the acceptance check; fails if a requirement does not hold."""
     checks = materialize(release_check(RawData(spark, args.raw), _lake(spark, args), args.reporting_date), "checks")
     _show(checks, args)
     failed = [row.check_name for row in checks.where("NOT passed").collect()]
@@ -77,11 +80,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Merge a new load of transactions into the stored ones, rewriting only the months it touches."""
-    raw = RawData(spark, args.raw)
-    raw.require(["account_transactions"])
-    months = load_transactions(_lake(spark, args), raw["account_transactions"], args.reporting_date)
-    _show(months.where("was_rewritten").orderBy("month"), args)
+    """Take in a folder of new movements, sessions or customer records, and show whose standing changed."""
+    _show(take_in_load(_lake(spark, args), RawData(spark, args.raw)).where("is_changed"), args)
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Store the dashboards' star model and show its control totals."""
+    _show(build_star(Bank(spark, args.raw or args.lake), _lake(spark, args)), args)
+
+
+def _loan_book(spark: SparkSession, args: Namespace) -> None:
+    """Store what each loan owed at every month end, and show the book's latest figures."""
+    lake = _lake(spark, args)
+    build_loan_book(Bank(spark, args.raw or args.lake), lake)
+    _show(lake[tables.LOAN_BOOK_KPIS].orderBy("month", ascending=False), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -103,14 +115,14 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write one of the files that management and auditors ask for."""
-    lake = _lake(spark, args)
+    read = _lake(spark, args).up_to_date
     if args.name == "recommended-base":
-        exports.export_recommended_base(lake[tables.EXECUTIVE_CUSTOMERS], args.path)
+        exports.export_recommended_base(read(tables.EXECUTIVE_CUSTOMERS), args.path)
     elif args.name == "portfolio":
-        portfolio = last_twelve_months(lake[tables.CONTRACTS], lake[tables.PROFILE], args.reporting_date)
+        portfolio = last_twelve_months(read(tables.CONTRACTS), read(tables.PROFILE), args.reporting_date)
         exports.export_portfolio(portfolio, args.path)
     else:
-        exports.export_findings(contract_findings(lake[tables.CONTRACTS], lake[tables.INSTALMENTS]), args.path)
+        exports.export_findings(contract_findings(read(tables.CONTRACTS), read(tables.INSTALMENTS)), args.path)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +187,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--job", action="append", choices=JOBS, metavar="JOB", help="only this job; repeatable")
 
     add("check", _check, raw, lake, dated)
-    add("load", _load, raw, lake, dated)
+    add("load", _load, raw, lake)
+    for name, run in (("star", _star), ("loan-book", _loan_book)):
+        add(name, run, lake).add_argument("--raw", help="derive it from these raw files instead of the stored layers")
     add("train", _train, lake)
     add("backfill", _backfill, lake)
     add("superseded", _superseded, lake)

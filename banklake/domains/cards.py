@@ -50,6 +50,7 @@ def clean_cards(holdings: DataFrame) -> DataFrame:
         raw_credit_limit="credit_limit",
         limit_defect=first_match(defects),
         revolving_rate=four_places("revolving_rate"),
+        raw_revolving_rate="revolving_rate",
         dates_inconsistent=holds("closed_on < activated_on"),
     )
 
@@ -115,6 +116,7 @@ def statements_by_customer(statements: DataFrame) -> DataFrame:
         ["customer_id"],
         statements="count(*)",
         billed=total("billed"),
+        card_paid=total("paid"),
         worst_statement_dpd="max(coalesce(days_past_due, 0))",
         late_statements="count_if(days_past_due > 0)",
         revolving_uses="count_if(is_revolving)",

@@ -83,6 +83,13 @@ JOURNEYS = {
     "RETENCAO": "ATENDIMENTO_RETENCAO",
 }
 
+# What the bank's scorecard counts of a customer's offers: only those of campaigns in the catalog.
+ON_KNOWN_CAMPAIGNS = {
+    "campaign_offers_sent": "count_if(is_known_campaign AND is_sent)",
+    "campaign_conversions": "count_if(is_known_campaign AND is_converted)",
+    "campaign_revenue": total("revenue", where="is_known_campaign"),
+}
+
 
 def campaigns(catalog: DataFrame) -> DataFrame:
     """The campaigns of the bank's catalog."""
@@ -142,6 +149,12 @@ def with_campaign(offers: DataFrame, campaign_list: DataFrame) -> DataFrame:
     return offers.join(broadcast_if_small(described), "campaign_code")
 
 
+def mark_known_campaigns(offers: DataFrame, campaign_list: DataFrame) -> DataFrame:
+    """All flat offers, with ``is_known_campaign`` true where the catalog has theirs and null elsewhere."""
+    known = project(campaign_list, "campaign_code", is_known_campaign="true")
+    return offers.join(broadcast_if_small(known), "campaign_code", "left")
+
+
 def offer_mart(offers: DataFrame, campaign_list: DataFrame, profile: DataFrame) -> DataFrame:
     """One row per offer of a known campaign: stages reached, expected and actual outcome."""
     reached = extend(
@@ -179,7 +192,7 @@ def campaign_kpis(offers: DataFrame, campaign_list: DataFrame) -> DataFrame:
     )
 
 
-def customer_crm(offers: DataFrame) -> DataFrame:
+def customer_crm(offers: DataFrame, **more_measures: str) -> DataFrame:
     """Offers, responses, conversions and campaign cluster of every customer with an offer."""
     measures = summarise(
         offers,
@@ -191,6 +204,7 @@ def customer_crm(offers: DataFrame) -> DataFrame:
         **{count: f"sum({count})" for count in ("interactions", "opens", "click_throughs", "replies")},
         conversions="count_if(is_converted)",
         crm_revenue=total("revenue"),
+        **more_measures,
     )
     return extend(measures, crm_cluster=first_match(CLUSTER_RULES, "SEM_CRM"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from banklake.functions.rules import holds, literal
-from banklake.operators.columns import project
+from banklake.operators.columns import project, stack, summarise
 
 # What a customer without a row in a block gets instead of the usual 0 or false.
 WHEN_ABSENT: Mapping[str, str | None] = {
@@ -47,10 +47,21 @@ def add_blocks(view: DataFrame, *blocks: DataFrame) -> DataFrame:
     cannot be skewed, and they share one partitioning.
     """
     added = {column.name: _filled(column) for block in blocks for column in block.schema}
-    del added["customer_id"]
+    added.pop("customer_id", None)
     if "activity_cluster" in added:
         added["early_churn"] = holds(EARLY_CHURN)
     joined = view.drop(*(column for column in view.columns if column in added))
     for block in blocks:
         joined = joined.join(block, "customer_id", "left")
     return project(joined, **{**{column: column for column in view.columns}, **added})
+
+
+def with_everyone(view: DataFrame, *blocks: DataFrame) -> DataFrame:
+    """Like ``add_blocks``, but customers that only blocks have get a row too, in which ``is_known`` is false.
+
+    This is one aggregate, since a chain of full joins would shuffle the wide rows at every link.
+    """
+    stacked = stack([project(view, "*", is_known="true"), *blocks])
+    lined_up = summarise(stacked, ["customer_id"], **{name: f"max({name})" for name in stacked.columns[1:]})
+    added = {column.name: _filled(column) for column in lined_up.schema if column.name not in view.columns}
+    return project(lined_up, *view.columns, **added)

@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from banklake.domains.customers import with_traits
+from banklake.domains.customers import TRAITS, with_traits
 from banklake.functions.dates import REPORTING_DATE, day_of, days_since, month_of
 from banklake.functions.lists import count_where, length, occurrences
 from banklake.functions.money import mean, ratio, share
-from banklake.functions.rules import first_match, holds, literal, position_in
-from banklake.operators.columns import entries, extend, project, stack, summarise
-from banklake.operators.numbering import number_rows
+from banklake.functions.rules import first_match, literal, only_if, position_in
+from banklake.operators.columns import extend, project, summarise
+from banklake.operators.numbering import totals_before
+from banklake.operators.skew import broadcast_if_small
 
 # The events of a journey in their order, each with the name of its count.
 EVENTS = {
@@ -56,21 +57,40 @@ def flatten_sessions(sessions: DataFrame) -> DataFrame:
     ).drop("event_log")
 
 
-def numbered_events(sessions: DataFrame) -> DataFrame:
-    """One row per event of the raw sessions, with gap-free numbers for all events and for the errors."""
+def event_offsets(sessions: DataFrame) -> DataFrame:
+    """For each flat session with events, how many events and errors the sessions with smaller ids have."""
+    counted = project(sessions.where("event_count > 0"), "session_id", "customer_id", "event_count", "errors")
+    return totals_before(counted, ["session_id"], events_before="event_count", errors_before="errors")
+
+
+def numbered_events(sessions: DataFrame, offsets: DataFrame, *from_offsets: str) -> DataFrame:
+    """One row per event of the raw sessions in ``offsets``, with gap-free numbers for all events and for the errors.
+
+    Each session's log is sorted inside its row and counted on from the session's offsets, so events
+    are never shuffled once they are rows. ``from_offsets`` names further columns to carry.
+    """
     derived = {"session_status": "status", "session_end": _SESSION_END}
-    carried = ("session_id", "customer_id", "channel", "journey", "device", "app_version", *derived)
-    events = project(
-        entries(extend(sessions, **derived), "event_log", *carried),
+    carried = ("session_id", "customer_id", "channel", "journey", "device", "app_version", *derived, *from_offsets)
+    unknown, error = len(EVENTS) + 1, list(EVENTS).index(ERROR_EVENT) + 1
+    sortable = f"""struct(coalesce({position_in('e.name', EVENTS)}, {unknown}) AS step,
+        e.occurred_at IS NULL AS is_undated, e.occurred_at AS moment, place + 1 AS entry_no, e AS entry)"""
+    logs = extend(
+        sessions.join(broadcast_if_small(offsets.drop("customer_id")), "session_id"),
+        **derived,
+        event_log=f"sort_array(transform(event_log, (e, place) -> {sortable}))",
+    )
+    shifted = extend(logs, error_shift=f"errors_before + 2 - array_position(event_log.step, {error})")
+    return project(
+        shifted.selectExpr(*carried, "events_before", "error_shift", "posexplode(event_log) AS (place, event)"),
         *carried,
-        "entry_no", "entry.occurred_at", "entry.error_type", "entry.severity", "entry.is_resolved",
-        event_name="entry.name",
-        event_order=position_in("entry.name", EVENTS),
-        month=month_of("entry.occurred_at"),
+        "event.entry_no",
+        *(f"event.entry.{detail}" for detail in ("occurred_at", "error_type", "severity", "is_resolved")),
+        event_name="event.entry.name",
+        event_order=f"nullif(event.step, {unknown})",
+        month=month_of("event.moment"),
+        event_no="events_before + place + 1",
+        error_no=only_if(f"event.step = {error}", "error_shift + place"),
     )
-    numbered = number_rows(events, ["session_id", "event_order", "occurred_at", "entry_no"], "event_no")
-    is_error = holds(f"event_name = {literal(ERROR_EVENT)}")
-    return stack([numbered.where(f"NOT {is_error}"), number_rows(numbered.where(is_error), ["event_no"], "error_no")])
 
 
 def app_errors(events: DataFrame) -> DataFrame:
@@ -82,9 +102,9 @@ def app_errors(events: DataFrame) -> DataFrame:
     )
 
 
-def event_mart(events: DataFrame, profile: DataFrame) -> DataFrame:
-    """The numbered events with their customer's traits, null for unknown customers."""
-    return with_traits(events, profile, "event_no")
+def event_mart(sessions: DataFrame, offsets: DataFrame, profile: DataFrame) -> DataFrame:
+    """The numbered events with their customer's traits, which are looked up per session; null for unknown customers."""
+    return numbered_events(sessions, with_traits(offsets, profile, "session_id"), *TRAITS)
 
 
 def customer_digital(sessions: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
@@ -102,6 +122,8 @@ def customer_digital(sessions: DataFrame, reporting_date: date = REPORTING_DATE)
         last_session_on=last_day,
         days_since_session=days_since(last_day, reporting_date),
         event_count="sum(event_count)",
+        logged_sessions="count_if(event_count > 0)",
+        completions="sum(completions)",
         app_errors="sum(errors)",
         severe_errors="sum(severe_errors)",
     )

@@ -198,6 +198,37 @@ def bank_kpis(**sources: DataFrame) -> DataFrame:
     return side_by_side([], totals, nullable=[name for measures in BANK_MEASURES.values() for name in measures])
 
 
+def headline_kpis(everyone: DataFrame) -> DataFrame:
+    """The main figures of ``bank_kpis``, added up from the scored view of known and unknown customers.
+
+    Churn needs that view anyway, so without stored tables this spares a second pass over every fact.
+    """
+
+    def added(count: str, where: str = "true") -> str:
+        return f"coalesce(sum({count}) FILTER (WHERE {where}), 0)"
+
+    customers = "count_if(is_known)"
+    return summarise(
+        everyone,
+        [],
+        customers=customers,
+        active_share=ratio("count_if(is_active)", customers),
+        churn_risk_share=ratio("count_if(is_known AND churn_risk)", customers),
+        avg_churn_score=mean("churn_score", where="is_known"),
+        **{name: added(name) for name in ("accounts", "valid_transactions", "active_cards", "contracts", "contacts")},
+        **{name: total(name) for name in ("account_balance", "transacted", "total_limit", "loan_balance", "recovered")},
+        card_billed=total("billed"),
+        card_paid=total("card_paid"),
+        npl_share=ratio(total("npl_balance"), total("loan_balance")),
+        transfer_requests=added("transfer_requests", "is_known"),
+        transfer_conversion=ratio(added("paid_transfers", "is_known"), added("transfer_requests", "is_known")),
+        crm_revenue=total("campaign_revenue"),
+        crm_conversion=ratio("sum(campaign_conversions)", "sum(campaign_offers_sent)"),
+        sessions=added("logged_sessions"),
+        digital_completion=ratio("sum(completions)", "sum(logged_sessions)"),
+    )
+
+
 def priority_customers(customers: DataFrame, size: int = PRIORITY_LIST_SIZE) -> DataFrame:
     """The customers who need attention first: at high risk, about to leave or not repaying."""
     urgent = customers.where(NEEDS_ATTENTION)

@@ -16,6 +16,8 @@ from banklake.operators.latest import deduplicate
 
 # A movement can be delivered many times; the last load, and within it the last file, counts.
 DELIVERY_ORDER = ("ingested_at", "source_file")
+# Loads run at most this many days late.
+LATE_DAYS = 90
 
 
 @dataclass(frozen=True)
@@ -36,16 +38,20 @@ def clean_movements(deliveries: DataFrame, kind: MovementKind, reporting_date: d
     """The last delivery of each movement, with implausible amounts removed and validity flagged.
 
     The delivered amount stays in ``raw_amount``. NaN sorts above every number, so it is an outlier.
+    ``period`` is the unit in which movements are stored: the day while loads are still to be expected
+    for it, and otherwise the month.
     """
     current = deduplicate(deliveries, kind.key, DELIVERY_ORDER, count_as="deliveries")
     plausible = f"amount BETWEEN 0 AND {kind.max_amount}"
     day, last_day = day_of("occurred_at"), literal(reporting_date)
+    is_recent = f"datediff({last_day}, {day}) BETWEEN 0 AND {LATE_DAYS}"
     settled = f"{code('status')} = {literal(kind.settled_status)}"
     defects = {"amount IS NULL": "MISSING", "amount < 0": "NEGATIVE", f"amount > {kind.max_amount}": "OUTLIER"}
     return extend(
         current,
         **codes(*kind.code_columns),
         month=month_of("occurred_at"),
+        period=f"IF({is_recent}, CAST({day} AS STRING), {month_of('occurred_at')})",
         amount=only_if(plausible, cents("amount")),
         raw_amount="amount",
         amount_defect=first_match(defects),

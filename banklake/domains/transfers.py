@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from banklake.domains.contracts import ORIGINS, PAYROLL_PRODUCTS
-from banklake.functions.dates import month_of
+from banklake.functions.dates import REPORTING_DATE, month_of
 from banklake.functions.draws import draw
-from banklake.functions.money import four_places, mean, share, total
+from banklake.functions.money import four_places, mean, ratio, share, total
 from banklake.functions.rules import banded, first_match, holds, literal, mapped, one_of, only_if
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.numbering import number_rows
@@ -56,6 +58,8 @@ CLUSTER_RULES = {"paid_transfers > 0": "CONVERTEU_PORTABILIDADE", "transfer_requ
 
 # How good an offer is, by the lowest rate gain; the limits are those at which the decision changes.
 GAIN_BANDS = {0.015: "COMPETITIVE", 0.005: "MODERATE", 0.002: "MARGINAL"}
+# The stages that a request goes through, each with the column of its date.
+STAGES = {"REQUESTED": "requested_on", "SENT": "sent_on", "ANSWERED": "answered_on", "PAID": "paid_on"}
 MONTHLY_DIMENSIONS = ("month", "product", "channel", "origin")
 BANK_DIMENSIONS = ("bank_name", "bank_segment")
 
@@ -158,6 +162,33 @@ def monthly_kpis(requests: DataFrame) -> DataFrame:
     return _funnel_measures(requests, MONTHLY_DIMENSIONS)
 
 
+def stage_funnel(requests: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """How many classified requests reached and stopped at each stage, and how fast, by month and channel.
+
+    A request has reached the last stage that it has a date for by the reporting date, and all before it.
+    """
+    days = list(STAGES.values())
+    dated = {f"{day} <= {literal(reporting_date)}": number for number, day in reversed(list(enumerate(days, 1)))}
+    steps = enumerate(zip(STAGES, days, ["CAST(NULL AS DATE)", *days]), 1)
+    stages = ", ".join(f"{no}, '{stage}', datediff({day}, {before})" for no, (stage, day, before) in steps)
+    unfolded = project(
+        extend(requests, last_stage=first_match(dated, 1)),
+        "month", "channel", "balance", "loss_reason", "last_stage",
+        f"stack({len(STAGES)}, {stages}) AS (stage_no, stage, days)",
+    )
+    reached = "last_stage >= stage_no"
+    return summarise(
+        unfolded,
+        ["month", "channel", "stage_no", "stage"],
+        reached=f"count_if({reached})",
+        balance=total("balance", where=reached),
+        stopped="count_if(last_stage = stage_no)",
+        lost="count_if(last_stage = stage_no AND loss_reason IS NOT NULL)",
+        step_rate=ratio(f"count_if({reached})", "count_if(stage_no > 1 AND last_stage >= stage_no - 1)"),
+        avg_days=mean("days", where=reached),
+    )
+
+
 def win_loss(requests: DataFrame) -> DataFrame:
     """Per source bank: how much is won and lost, how fast, and the commonest reason for losing."""
     lost = "loss_reason IS NOT NULL"
@@ -214,15 +245,28 @@ def customer_transfers(decisions: DataFrame) -> DataFrame:
     return extend(measures, transfer_cluster=first_match(CLUSTER_RULES, "SOLICITANTE_PORTABILIDADE"))
 
 
+def _lowest_draws(drawn: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest draws and about one in a hundred more; at most 2,049 counts are collected."""
+    bucket = f"floor(64 * log2(1 + drawn * {2**32}))"
+    counted = 0
+    for number, rows in sorted(summarise(project(drawn, bucket=bucket), ["bucket"], rows="count(*)").collect()):
+        counted += rows
+        if counted >= size:
+            return drawn.where(f"{bucket} <= {number}")
+    return drawn
+
+
 def prospect_sample(contracts: DataFrame, sampled_share: float = 0.42, size: int = 120_000) -> DataFrame:
     """A reproducible, shuffled sample of at most ``size`` loans to approach with a transfer offer.
 
-    Eligibility is judged on the unrounded balance and rate, which a NaN fails.
+    Eligibility is judged on the unrounded balance and rate, which a NaN fails. Draws are first counted
+    in narrow buckets, and only the buckets up to the one that holds the last row are sorted.
     """
     eligible = contracts.where(
         f"{one_of('status', OPEN_STATUSES)} AND NOT customer_orphan"
         f" AND nanvl(raw_balance, 0) > {MIN_BALANCE} AND nanvl(raw_rate, 0) > 0"
     )
     drawn = project(eligible, "contract_id", "customer_id", "balance", drawn=draw("contract_id", salt="transfer"))
-    numbered = number_rows(drawn.where(f"drawn < {sampled_share}"), ["drawn", "contract_id"], "sample_no")
+    sampled = drawn.where(f"drawn < {sampled_share}")
+    numbered = number_rows(_lowest_draws(sampled, size), ["drawn", "contract_id"], "sample_no")
     return project(numbered.where(f"sample_no <= {size}"), "sample_no", "contract_id", "customer_id", "balance")

@@ -9,6 +9,14 @@ class MissingInputError(BanklakeError):
     """A job cannot start because raw files, stored tables or settings that it needs are not there."""
 
 
+class OutdatedTableError(BanklakeError):
+    """A stored table was made from tables that have changed since."""
+
+
+class DanglingKeyError(BanklakeError):
+    """A fact's key is null or matches no row of its dimension."""
+
+
 class DuplicateKeyError(BanklakeError):
     """A table's declared key is null or repeated."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 
@@ -52,3 +52,8 @@ def holds(condition: str) -> str:
 def only_if(condition: str, expression: str) -> str:
     """The expression where the condition is true, null elsewhere."""
     return f"CASE WHEN {condition} THEN {expression} END"
+
+
+def among(expression: str, values: Collection[object]) -> str:
+    """Like ``one_of``, but None among the values stands for null, and there may be no values at all."""
+    return f"({one_of(expression, values or [None])} OR {expression} IS NULL AND {None in values})"

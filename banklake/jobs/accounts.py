@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import silver
 from banklake.domains.accounts import calendar, customer_activity, transaction_monthly_kpis
-from banklake.jobs.base import Job, known_customers_only
+from banklake.jobs.base import Job, Recipes
 from banklake.operators.summaries import counts, distinct_count
-from banklake.plans.tables import ACCOUNTS, ACTIVITY, CALENDAR, CUSTOMER_VIEW, CUSTOMERS, TRANSACTION_KPIS, TRANSACTIONS
+from banklake.plans.tables import ACCOUNTS, ACTIVITY, CALENDAR, CUSTOMERS, TRANSACTIONS, TRANSACTION_KPIS
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the account and transaction tables and what is summarised from them."""
-    customers = lake[CUSTOMERS]
-    accounts = lake.write(ACCOUNTS, silver.accounts(raw["holdings"], customers))
-    transactions = lake.write(
-        TRANSACTIONS, silver.transactions(raw["account_transactions"], accounts, customers, reporting_date)
-    )
-    lake.write_all(
-        {
-            ACTIVITY: customer_activity(*map(known_customers_only, (accounts, transactions)), reporting_date),
-            TRANSACTION_KPIS: transaction_monthly_kpis(transactions),
-            CALENDAR: calendar(lake.spark, last_day=reporting_date),
-        }
-    )
+RECIPES: Recipes = {
+    ACCOUNTS: lambda given: silver.accounts(given.raw["holdings"], given[CUSTOMERS]),
+    TRANSACTIONS: lambda given: silver.transactions(
+        given.raw["account_transactions"], given[ACCOUNTS], given[CUSTOMERS], given.reporting_date
+    ),
+    ACTIVITY: lambda given: customer_activity(given.known(ACCOUNTS), given.known(TRANSACTIONS), given.reporting_date),
+    TRANSACTION_KPIS: lambda given: transaction_monthly_kpis(given[TRANSACTIONS]),
+    CALENDAR: lambda given: calendar(given.lake.spark, last_day=given.reporting_date),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -58,12 +50,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "account_domain_build",
-    build,
-    count,
-    tables=(ACCOUNTS, TRANSACTIONS, ACTIVITY, TRANSACTION_KPIS, CALENDAR),
-    blocks=(ACTIVITY,),
-    raw_inputs=("holdings", "account_transactions"),
-    upstream=(CUSTOMERS, CUSTOMER_VIEW),
-)
+JOB = Job("account_domain_build", RECIPES, count, raw_inputs=("holdings", "account_transactions"))

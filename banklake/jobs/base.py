@@ -12,40 +12,73 @@ from banklake.domains.customer_view import add_blocks
 from banklake.errors import MissingInputError
 from banklake.functions.dates import REPORTING_DATE
 from banklake.operators.columns import extend, stack
-from banklake.plans.tables import CUSTOMER_VIEW
+from banklake.plans.origin import Origin
+from banklake.plans.tables import BASE_VIEW, CUSTOMER_VIEW, VIEW_BLOCKS
 from banklake.session import concurrently
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """What the recipe for ``target`` may use: the raw files, the reporting date and the table's declared sources."""
+
+    raw: RawData
+    reporting_date: date
+    lake: Lakehouse
+    target: Table
+
+    def __getitem__(self, source: Table) -> DataFrame:
+        if source not in self.target.sources:
+            raise KeyError(f"{source} is not declared as a source of {self.target}")
+        return self.lake[source]
+
+    def known(self, source: Table) -> DataFrame:
+        """The rows of a silver table whose customer was kept."""
+        return self[source].where("NOT customer_orphan")
+
+
+Recipes = Mapping[Table, Callable[[Inputs], DataFrame]]
+
+
 @dataclass(frozen=True)
 class Job:
     """A full refresh of one domain's tables.
 
-    ``build`` replaces the ``tables`` and ``count`` takes the quality counts from what was stored.
-    ``blocks`` are those of the tables whose columns go into the stored customer view, and
-    ``view_columns`` what earlier jobs must have put there.
+    ``recipes`` say how each table is made, and ``count`` takes the quality counts from what was
+    stored. ``view_columns`` are what earlier jobs must have put into the stored customer view.
     """
 
     name: str
-    build: Callable[[RawData, Lakehouse, date], None]
+    recipes: Recipes
     count: Callable[[RawData, Lakehouse], Iterable[DataFrame]]
-    tables: tuple[Table, ...]
-    blocks: tuple[Table, ...] = ()
     raw_inputs: tuple[str, ...] = ()
-    upstream: tuple[Table, ...] = ()
     view_columns: tuple[str, ...] = ()
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return tuple(self.recipes)
+
+    @property
+    def blocks(self) -> tuple[Table, ...]:
+        """Those of the tables whose columns go into the stored customer view."""
+        return tuple(table for table in self.tables if table in VIEW_BLOCKS)
+
+    @property
+    def upstream(self) -> tuple[Table, ...]:
+        """The tables of other jobs that have to be there."""
+        read = [source for table in self.quality.sources for source in table.sources] + [BASE_VIEW] * bool(self.blocks)
+        return tuple(dict.fromkeys(source for source in read if source not in self.recipes))
+
     @property
     def quality(self) -> Table:
         """The job's table of quality counts. It is written last, so it also records that the job finished."""
-        return Table("meta", f"quality_{self.name}", f"Quality counts of {self.name}")
+        own = (table for table in self.tables if table != CUSTOMER_VIEW)
+        return Table("meta", f"quality_{self.name}", f"Quality counts of {self.name}").made_from(*own)
 
     def is_built(self, lake: Lakehouse) -> bool:
-        """Whether all of the job's tables are stored, and its blocks are in the customer view."""
-        if not all(map(lake.exists, (*self.tables, self.quality, *self.upstream))):
-            return False
-        return all(set(lake[block].columns) <= set(lake[CUSTOMER_VIEW].columns) for block in self.blocks)
+        """Whether the job finished, and neither its tables nor any beneath them have changed since."""
+        return not lake.outdated([self.quality])
 
     def require_inputs(self, raw: RawData, lake: Lakehouse) -> None:
         """Raise ``MissingInputError`` naming the raw files, tables or view columns that the job lacks."""
@@ -55,12 +88,35 @@ class Job:
         if missing:
             raise MissingInputError(f"{self.name} needs earlier jobs to add {', '.join(missing)} to {CUSTOMER_VIEW}")
 
+    def write_quality(self, raw: RawData, lake: Lakehouse, notes: Mapping[str, object] | None) -> None:
+        lake.write(self.quality, stack(self.count(raw, lake)).coalesce(1), notes=notes)
+
     def run(self, raw: RawData, lake: Lakehouse, reporting_date: date = REPORTING_DATE) -> DataFrame:
         """Run this job alone, from the raw files into the lakehouse, and return its stored quality table."""
         run_together([self], raw, lake, reporting_date)
         return lake[self.quality]
 
 
+def write_tables(recipes: Recipes, origin: Origin, lake: Lakehouse) -> None:
+    """Replace the tables, each after those it is made from and independent ones side by side."""
+
+    def write(table: Table) -> None:
+        lake.write(table, recipes[table](Inputs(*origin, lake, table)), notes=origin.notes())
+        lake.analyze([table])
+
+    waiting = list(recipes)
+    while waiting:
+        ready = [table for table in waiting if not set(table.sources) & set(waiting)]
+        concurrently(lake.spark, write, ready)
+        waiting = [table for table in waiting if table not in ready]
+
+
+def assemble_view(given: Inputs) -> DataFrame:
+    """The base view with every block that is built and up to date so far."""
+    lacking = given.lake.outdated(VIEW_BLOCKS)
+    return add_blocks(given[BASE_VIEW], *(given[block] for block in VIEW_BLOCKS if block not in lacking))
+
+
 def run_together(
     jobs: Sequence[Job], raw: RawData, lake: Lakehouse, reporting_date: date, notes: Mapping[str, str] | None = None
 ) -> None:
@@ -73,30 +129,18 @@ def run_together(
         job.require_inputs(raw, lake)
     lake.create_layers()
     lake.register_bronze(raw, raw_inputs_of(jobs))
-    built = set()
+    origin, built = Origin(raw, reporting_date), []
 
     def build(job: Job) -> None:
-        job.build(raw, lake, reporting_date)
-        lake.analyze(job.tables)
-        built.add(job.name)
+        write_tables(job.recipes, origin, lake)
+        built.append(job)
 
     try:
         concurrently(lake.spark, build, jobs)
     finally:
-        _finish([job for job in jobs if job.name in built], raw, lake, notes)
-
-
-def _finish(jobs: Sequence[Job], raw: RawData, lake: Lakehouse, notes: Mapping[str, str] | None) -> None:
-    """Extend the newest stored customer view, whichever blocks it has so far, and write the quality tables."""
-    blocks = [lake[table] for job in jobs for table in job.blocks]
-    if blocks:
-        lake.write(CUSTOMER_VIEW, add_blocks(lake[CUSTOMER_VIEW], *blocks))
-        lake.analyze([CUSTOMER_VIEW])
-
-    def write_quality(job: Job) -> None:
-        lake.write(job.quality, stack(job.count(raw, lake)).coalesce(1), notes=notes)
-
-    concurrently(lake.spark, write_quality, jobs)
+        if any(job.blocks for job in built):
+            write_tables({CUSTOMER_VIEW: assemble_view}, origin, lake)
+        concurrently(lake.spark, lambda job: job.write_quality(raw, lake, notes), built)
 
 
 def raw_inputs_of(jobs: Iterable[Job]) -> list[str]:
@@ -104,11 +148,6 @@ def raw_inputs_of(jobs: Iterable[Job]) -> list[str]:
     return sorted({name for job in jobs for name in job.raw_inputs})
 
 
-def known_customers_only(rows: DataFrame) -> DataFrame:
-    """The rows of a silver table whose customer was kept."""
-    return rows.where("NOT customer_orphan")
-
-
 def stamped(rows: DataFrame) -> DataFrame:
     """The rows with the time of processing."""
     return extend(rows, processed_at="localtimestamp()")

@@ -2,51 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import silver
 from banklake.domains.cards import billing_kpis, customer_cards, limit_history, purchase_kpis
 from banklake.domains.payments import flatten_payments
 from banklake.functions.lists import length
-from banklake.jobs.base import Job, known_customers_only
+from banklake.jobs.base import Job, Recipes
 from banklake.operators.summaries import counts, distinct_count
 from banklake.plans.tables import (
     BILLING_KPIS,
-    CARD_BEHAVIOUR,
     CARDS,
-    CUSTOMER_VIEW,
+    CARD_BEHAVIOUR,
     CUSTOMERS,
     LIMIT_HISTORY,
-    PURCHASE_KPIS,
     PURCHASES,
-    STATEMENT_PAYMENTS,
+    PURCHASE_KPIS,
     STATEMENTS,
+    STATEMENT_PAYMENTS,
 )
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the card, purchase and statement tables and what is flattened or summarised from them."""
-    customers = lake[CUSTOMERS]
-    cards = lake.write(CARDS, silver.cards(raw["holdings"], customers))
-    purchases, statements, _ = lake.write_all(
-        {
-            PURCHASES: silver.purchases(raw["card_purchases"], cards, customers, reporting_date),
-            STATEMENTS: silver.statements(raw["card_statements"], cards, customers),
-            LIMIT_HISTORY: limit_history(cards),
-        }
-    )
-    lake.write_all(
-        {
-            CARD_BEHAVIOUR: customer_cards(*map(known_customers_only, (cards, purchases, statements)), reporting_date),
-            STATEMENT_PAYMENTS: flatten_payments(statements, "statement_id", "card"),
-            BILLING_KPIS: billing_kpis(statements.where("NOT card_orphan")),
-            PURCHASE_KPIS: purchase_kpis(purchases),
-        }
-    )
+RECIPES: Recipes = {
+    CARDS: lambda given: silver.cards(given.raw["holdings"], given[CUSTOMERS]),
+    PURCHASES: lambda given: silver.purchases(
+        given.raw["card_purchases"], given[CARDS], given[CUSTOMERS], given.reporting_date
+    ),
+    STATEMENTS: lambda given: silver.statements(given.raw["card_statements"], given[CARDS], given[CUSTOMERS]),
+    LIMIT_HISTORY: lambda given: limit_history(given[CARDS]),
+    CARD_BEHAVIOUR: lambda given: customer_cards(
+        given.known(CARDS), given.known(PURCHASES), given.known(STATEMENTS), given.reporting_date
+    ),
+    STATEMENT_PAYMENTS: lambda given: flatten_payments(given[STATEMENTS], "statement_id", "card"),
+    BILLING_KPIS: lambda given: billing_kpis(given[STATEMENTS].where("NOT card_orphan")),
+    PURCHASE_KPIS: lambda given: purchase_kpis(given[PURCHASES]),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -83,15 +74,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "card_domain_build",
-    build,
-    count,
-    tables=(
-        CARDS, LIMIT_HISTORY, PURCHASES, STATEMENTS, STATEMENT_PAYMENTS,
-        CARD_BEHAVIOUR, BILLING_KPIS, PURCHASE_KPIS,
-    ),
-    blocks=(CARD_BEHAVIOUR,),
-    raw_inputs=("holdings", "card_purchases", "card_statements"),
-    upstream=(CUSTOMERS, CUSTOMER_VIEW),
-)
+JOB = Job("card_domain_build", RECIPES, count, raw_inputs=("holdings", "card_purchases", "card_statements"))

@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import churn
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Job, Recipes, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import CHURN_KPIS, CHURN_MART, CHURN_POINTS, CUSTOMER_VIEW, FINAL_VIEW
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
+SCORED_BLOCKS = ("activity", "card", "credit", "transfer", "crm", "digital", "collection")
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Score the stored customer view and replace the tables drawn from the scores."""
-    view = lake.write(FINAL_VIEW, churn.score(lake[CUSTOMER_VIEW]))
-    per_customer = churn.churn_mart(view, reporting_date)
-    lake.write_all(
-        {
-            CHURN_POINTS: churn.churn_points(view),
-            CHURN_MART: stamped(per_customer),
-            CHURN_KPIS: churn.churn_kpis(per_customer),
-        }
-    )
+RECIPES: Recipes = {
+    FINAL_VIEW: lambda given: churn.score(given[CUSTOMER_VIEW]),
+    CHURN_POINTS: lambda given: churn.churn_points(given[FINAL_VIEW]),
+    CHURN_MART: lambda given: stamped(churn.churn_mart(given[FINAL_VIEW], given.reporting_date)),
+    CHURN_KPIS: lambda given: churn.churn_kpis(given[CHURN_MART]),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -45,13 +39,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "churn_domain_build",
-    build,
-    count,
-    tables=(FINAL_VIEW, CHURN_POINTS, CHURN_MART, CHURN_KPIS),
-    upstream=(CUSTOMER_VIEW,),
-    view_columns=tuple(
-        f"{block}_cluster" for block in ("activity", "card", "credit", "transfer", "crm", "digital", "collection")
-    ),
-)
+JOB = Job("churn_domain_build", RECIPES, count, view_columns=tuple(f"{block}_cluster" for block in SCORED_BLOCKS))

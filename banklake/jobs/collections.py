@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import collections
 from banklake.domains.contracts import with_arrears
 from banklake.domains.customers import with_traits
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Inputs, Job, Recipes, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
+    BASE_VIEW,
     COLLECTION_KPIS,
     COLLECTION_MART,
     CONTACTS,
@@ -19,34 +18,28 @@ from banklake.plans.tables import (
     CUSTOMER_COLLECTIONS,
     CUSTOMER_VIEW,
     INSTALMENTS,
+    SETTLEMENTS,
     SETTLEMENT_PAYMENTS,
     SETTLEMENT_SCHEDULE,
-    SETTLEMENTS,
 )
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the contact and settlement tables, the mart and its summaries."""
-    contracts = lake[CONTRACTS]
-    settled = collections.settlements(contracts)
-    placed = collections.collection_mart(with_arrears(contracts, lake[INSTALMENTS]))
-    mart, *_ = lake.write_all(
-        {
-            COLLECTION_MART: stamped(with_traits(placed, lake[CUSTOMER_VIEW], "contract_id", sample_from=contracts)),
-            CONTACTS: collections.contacts(contracts),
-            SETTLEMENTS: collections.numbered_settlements(settled),
-            SETTLEMENT_PAYMENTS: collections.settlement_payments(settled),
-            SETTLEMENT_SCHEDULE: collections.settlement_schedule(settled),
-        }
-    )
-    lake.write_all(
-        {
-            CUSTOMER_COLLECTIONS: collections.customer_collections(mart),
-            COLLECTION_KPIS: collections.monthly_kpis(mart),
-        }
-    )
+def _mart(given: Inputs) -> DataFrame:
+    placed = collections.collection_mart(with_arrears(given[CONTRACTS], given[INSTALMENTS]))
+    return stamped(with_traits(placed, given[BASE_VIEW], "contract_id", sample_from=given[CONTRACTS]))
+
+
+RECIPES: Recipes = {
+    COLLECTION_MART: _mart,
+    CONTACTS: lambda given: collections.contacts(given[CONTRACTS]),
+    SETTLEMENTS: lambda given: collections.numbered_settlements(collections.settlements(given[CONTRACTS])),
+    SETTLEMENT_PAYMENTS: lambda given: collections.settlement_payments(collections.settlements(given[CONTRACTS])),
+    SETTLEMENT_SCHEDULE: lambda given: collections.settlement_schedule(collections.settlements(given[CONTRACTS])),
+    CUSTOMER_COLLECTIONS: lambda given: collections.customer_collections(given[COLLECTION_MART]),
+    COLLECTION_KPIS: lambda given: collections.monthly_kpis(given[COLLECTION_MART]),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -73,14 +66,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "collection_domain_build",
-    build,
-    count,
-    tables=(
-        CONTACTS, SETTLEMENTS, SETTLEMENT_PAYMENTS, SETTLEMENT_SCHEDULE,
-        CUSTOMER_COLLECTIONS, COLLECTION_KPIS, COLLECTION_MART,
-    ),
-    blocks=(CUSTOMER_COLLECTIONS,),
-    upstream=(CONTRACTS, INSTALMENTS, CUSTOMER_VIEW),
-)
+JOB = Job("collection_domain_build", RECIPES, count)

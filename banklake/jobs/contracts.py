@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains.contracts import contract_mart
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Job, Recipes, stamped
 from banklake.operators.summaries import counts
-from banklake.plans.tables import CONTRACT_MART, CONTRACTS, INSTALMENTS, PROFILE, PROPOSALS
+from banklake.plans.tables import CONTRACTS, CONTRACT_MART, INSTALMENTS, PROFILE, PROPOSALS
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the contract mart."""
-    flat = contract_mart(lake[CONTRACTS], lake[INSTALMENTS], lake[PROPOSALS], lake[PROFILE])
-    lake.write(CONTRACT_MART, stamped(flat))
+RECIPES: Recipes = {
+    CONTRACT_MART: lambda given: stamped(
+        contract_mart(given[CONTRACTS], given[INSTALMENTS], given[PROPOSALS], given[PROFILE])
+    ),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -40,10 +38,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "contract_mart_build",
-    build,
-    count,
-    tables=(CONTRACT_MART,),
-    upstream=(CONTRACTS, INSTALMENTS, PROPOSALS, PROFILE),
-)
+JOB = Job("contract_mart_build", RECIPES, count)

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import credit, silver
 from banklake.domains.payments import flatten_payments
 from banklake.functions.lists import length
-from banklake.jobs.base import Job, known_customers_only
+from banklake.jobs.base import Job, Recipes
 from banklake.operators.summaries import counts, distinct_count
 from banklake.plans.tables import (
     CONTRACTS,
     CREDIT_FUNNEL,
     CREDIT_RISK,
-    CUSTOMER_VIEW,
     CUSTOMERS,
     DELINQUENCY_KPIS,
-    INSTALMENT_PAYMENTS,
     INSTALMENTS,
+    INSTALMENT_PAYMENTS,
     POLICIES,
     PORTFOLIO_KPIS,
     PRICING,
@@ -30,29 +27,25 @@ from banklake.plans.tables import (
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
+RAW_INPUTS = ("bank_catalog", "loan_proposals", "loan_contracts", "loan_instalments")
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the policy and loan tables and what is flattened or summarised from them."""
-    customers = lake[CUSTOMERS]
-    instalments, contracts, proposals, policies = lake.write_all(
-        {
-            INSTALMENTS: silver.instalments(raw["loan_instalments"], raw["loan_contracts"], customers),
-            CONTRACTS: silver.contracts(raw["loan_contracts"], raw["loan_proposals"], customers),
-            PROPOSALS: silver.proposals(raw["loan_proposals"], customers, reporting_date),
-            POLICIES: credit.clean_policies(raw["bank_catalog"]),
-        }
-    )
-    lake.write_all(
-        {
-            CREDIT_RISK: credit.customer_credit(*map(known_customers_only, (contracts, instalments))),
-            INSTALMENT_PAYMENTS: flatten_payments(instalments, "instalment_id", "contract"),
-            PRICING: credit.pricing_adherence(proposals, lake[PROFILE], policies),
-            RENEGOTIATIONS: credit.renegotiations(contracts),
-            CREDIT_FUNNEL: credit.credit_funnel(proposals),
-            PORTFOLIO_KPIS: credit.portfolio_kpis(contracts),
-            DELINQUENCY_KPIS: credit.delinquency_kpis(instalments.where("NOT contract_orphan")),
-        }
-    )
+RECIPES: Recipes = {
+    INSTALMENTS: lambda given: silver.instalments(
+        given.raw["loan_instalments"], given.raw["loan_contracts"], given[CUSTOMERS]
+    ),
+    CONTRACTS: lambda given: silver.contracts(
+        given.raw["loan_contracts"], given.raw["loan_proposals"], given[CUSTOMERS]
+    ),
+    PROPOSALS: lambda given: silver.proposals(given.raw["loan_proposals"], given[CUSTOMERS], given.reporting_date),
+    POLICIES: lambda given: credit.clean_policies(given.raw["bank_catalog"]),
+    CREDIT_RISK: lambda given: credit.customer_credit(given.known(CONTRACTS), given.known(INSTALMENTS)),
+    INSTALMENT_PAYMENTS: lambda given: flatten_payments(given[INSTALMENTS], "instalment_id", "contract"),
+    PRICING: lambda given: credit.pricing_adherence(given[PROPOSALS], given[PROFILE], given[POLICIES]),
+    RENEGOTIATIONS: lambda given: credit.renegotiations(given[CONTRACTS]),
+    CREDIT_FUNNEL: lambda given: credit.credit_funnel(given[PROPOSALS]),
+    PORTFOLIO_KPIS: lambda given: credit.portfolio_kpis(given[CONTRACTS]),
+    DELINQUENCY_KPIS: lambda given: credit.delinquency_kpis(given[INSTALMENTS].where("NOT contract_orphan")),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -88,15 +81,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "credit_domain_build",
-    build,
-    count,
-    tables=(
-        POLICIES, PROPOSALS, CONTRACTS, INSTALMENTS, INSTALMENT_PAYMENTS, RENEGOTIATIONS,
-        CREDIT_FUNNEL, PRICING, CREDIT_RISK, PORTFOLIO_KPIS, DELINQUENCY_KPIS,
-    ),
-    blocks=(CREDIT_RISK,),
-    raw_inputs=("bank_catalog", "loan_proposals", "loan_contracts", "loan_instalments"),
-    upstream=(CUSTOMERS, PROFILE, CUSTOMER_VIEW),
-)
+JOB = Job("credit_domain_build", RECIPES, count, raw_inputs=RAW_INPUTS)

@@ -2,47 +2,37 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import crm
 from banklake.domains.customer_view import add_blocks
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Job, Recipes, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
-    CAMPAIGN_KPIS,
+    BASE_VIEW,
     CAMPAIGNS,
+    CAMPAIGN_KPIS,
     CONVERSIONS,
     CUSTOMER_CRM,
     CUSTOMER_VIEW,
     INTERACTIONS,
     NEXT_ACTIONS,
-    OFFER_MART,
     OFFERS,
+    OFFER_MART,
 )
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the campaign and offer tables, their summaries and each customer's next action."""
-    campaigns, offers, _ = lake.write_all(
-        {
-            CAMPAIGNS: crm.campaigns(raw["bank_catalog"]),
-            OFFERS: crm.flatten_offers(raw["crm_offers"]),
-            INTERACTIONS: crm.interaction_log(raw["crm_offers"]),
-        }
-    )
-    per_customer, *_ = lake.write_all(
-        {
-            CUSTOMER_CRM: crm.customer_crm(offers),
-            OFFER_MART: stamped(crm.offer_mart(offers, campaigns, lake[CUSTOMER_VIEW])),
-            CONVERSIONS: crm.conversions(offers),
-            CAMPAIGN_KPIS: crm.campaign_kpis(offers, campaigns),
-        }
-    )
-    lake.write(NEXT_ACTIONS, crm.next_best_action(add_blocks(lake[CUSTOMER_VIEW], per_customer)))
+RECIPES: Recipes = {
+    CAMPAIGNS: lambda given: crm.campaigns(given.raw["bank_catalog"]),
+    OFFERS: lambda given: crm.flatten_offers(given.raw["crm_offers"]),
+    INTERACTIONS: lambda given: crm.interaction_log(given.raw["crm_offers"]),
+    CUSTOMER_CRM: lambda given: crm.customer_crm(given[OFFERS]),
+    OFFER_MART: lambda given: stamped(crm.offer_mart(given[OFFERS], given[CAMPAIGNS], given[BASE_VIEW])),
+    CONVERSIONS: lambda given: crm.conversions(given[OFFERS]),
+    CAMPAIGN_KPIS: lambda given: crm.campaign_kpis(given[OFFERS], given[CAMPAIGNS]),
+    NEXT_ACTIONS: lambda given: crm.next_best_action(add_blocks(*(given[part] for part in NEXT_ACTIONS.sources))),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -58,16 +48,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "crm_domain_build",
-    build,
-    count,
-    tables=(
-        CAMPAIGNS, OFFERS, INTERACTIONS, CONVERSIONS,
-        CUSTOMER_CRM, NEXT_ACTIONS, CAMPAIGN_KPIS, OFFER_MART,
-    ),
-    blocks=(CUSTOMER_CRM, NEXT_ACTIONS),
-    raw_inputs=("bank_catalog", "crm_offers"),
-    upstream=(CUSTOMER_VIEW,),
-    view_columns=("activity_cluster", "active_cards", "contracts", "transfer_cluster"),
-)
+JOB = Job("crm_domain_build", RECIPES, count, raw_inputs=("bank_catalog", "crm_offers"))

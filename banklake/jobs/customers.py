@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import customers
 from banklake.functions.rules import literal
-from banklake.jobs.base import Job
+from banklake.jobs.base import Inputs, Job, Recipes, assemble_view
 from banklake.operators.columns import stack, summarise
 from banklake.operators.summaries import counts
-from banklake.plans.tables import BASE_VIEW, CUSTOMER_ROW_COUNTS, CUSTOMER_VIEW, CUSTOMERS, FEEDS, PROFILE
+from banklake.plans.tables import BASE_VIEW, CUSTOMERS, CUSTOMER_ROW_COUNTS, CUSTOMER_VIEW, FEEDS, PROFILE
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 RAW_INPUTS = ("bank_customers", "customer_feeds")
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the customer tables and start the customer view afresh, for the other jobs to extend."""
-    people, feeds = lake.write_all(
-        {
-            CUSTOMERS: customers.clean_customers(raw["bank_customers"], reporting_date),
-            FEEDS: customers.mark_current(customers.clean_feeds(raw["customer_feeds"])),
-        }
-    )
-    current = customers.customer_profile(people, feeds.where("is_current"), reporting_date)
-    # Every lakehouse starts with this job, so queries over one look here for what it was built from.
-    profile = lake.write(PROFILE, current, notes={"raw_folder": raw.folder, "reporting_date": str(reporting_date)})
-    base = customers.base_view(profile, reporting_date)
-    lake.write_all({BASE_VIEW: base, CUSTOMER_VIEW: base})
-
+def _row_counts(given: Inputs) -> DataFrame:
     counted = {
-        **{f"bronze.{name}": raw[name] for name in RAW_INPUTS},
-        **{str(table): lake[table] for table in (CUSTOMERS, FEEDS, PROFILE, BASE_VIEW)},
+        **{f"bronze.{name}": given.raw[name] for name in RAW_INPUTS},
+        **{str(table): given[table] for table in CUSTOMER_ROW_COUNTS.sources},
     }
     row_counts = (summarise(rows, [], table_name=literal(name), row_count="count(*)") for name, rows in counted.items())
-    lake.write(CUSTOMER_ROW_COUNTS, stack(row_counts).repartition(1))
+    return stack(row_counts).repartition(1)
+
+
+RECIPES: Recipes = {
+    CUSTOMERS: lambda given: customers.clean_customers(given.raw["bank_customers"], given.reporting_date),
+    FEEDS: lambda given: customers.mark_current(customers.clean_feeds(given.raw["customer_feeds"])),
+    PROFILE: lambda given: customers.customer_profile(
+        given[CUSTOMERS], given[FEEDS].where("is_current"), given.reporting_date
+    ),
+    BASE_VIEW: lambda given: customers.base_view(given[PROFILE], given.reporting_date),
+    CUSTOMER_VIEW: assemble_view,
+    CUSTOMER_ROW_COUNTS: _row_counts,
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -62,10 +59,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "customer_domain_build",
-    build,
-    count,
-    tables=(CUSTOMERS, FEEDS, PROFILE, BASE_VIEW, CUSTOMER_VIEW, CUSTOMER_ROW_COUNTS),
-    raw_inputs=RAW_INPUTS,
-)
+JOB = Job("customer_domain_build", RECIPES, count, raw_inputs=RAW_INPUTS)

@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import digital
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Job, Recipes, stamped
 from banklake.operators.columns import summarise
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
     APP_ERRORS,
+    BASE_VIEW,
     CUSTOMER_DIGITAL,
     CUSTOMER_VIEW,
     DIGITAL_FUNNEL,
     DIGITAL_KPIS,
-    EVENT_MART,
     EVENTS,
+    EVENT_MART,
+    EVENT_OFFSETS,
     SESSIONS,
 )
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the session, event and error tables, the mart and the summaries."""
-    sessions, events = lake.write_all(
-        {
-            SESSIONS: digital.flatten_sessions(raw["digital_sessions"]),
-            EVENTS: digital.numbered_events(raw["digital_sessions"]),
-        }
-    )
-    lake.write_all(
-        {
-            EVENT_MART: stamped(digital.event_mart(events, lake[CUSTOMER_VIEW])),
-            CUSTOMER_DIGITAL: digital.customer_digital(sessions, reporting_date),
-            APP_ERRORS: digital.app_errors(events),
-            DIGITAL_FUNNEL: digital.funnel(sessions),
-            DIGITAL_KPIS: digital.monthly_kpis(sessions),
-        }
-    )
+RECIPES: Recipes = {
+    SESSIONS: lambda given: digital.flatten_sessions(given.raw["digital_sessions"]),
+    EVENT_OFFSETS: lambda given: digital.event_offsets(given[SESSIONS]),
+    EVENTS: lambda given: digital.numbered_events(given.raw["digital_sessions"], given[EVENT_OFFSETS]),
+    EVENT_MART: lambda given: stamped(
+        digital.event_mart(given.raw["digital_sessions"], given[EVENT_OFFSETS], given[BASE_VIEW])
+    ),
+    APP_ERRORS: lambda given: digital.app_errors(given[EVENTS]),
+    CUSTOMER_DIGITAL: lambda given: digital.customer_digital(given[SESSIONS], given.reporting_date),
+    DIGITAL_FUNNEL: lambda given: digital.funnel(given[SESSIONS]),
+    DIGITAL_KPIS: lambda given: digital.monthly_kpis(given[SESSIONS]),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -59,12 +53,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "digital_domain_build",
-    build,
-    count,
-    tables=(SESSIONS, EVENTS, APP_ERRORS, CUSTOMER_DIGITAL, DIGITAL_FUNNEL, DIGITAL_KPIS, EVENT_MART),
-    blocks=(CUSTOMER_DIGITAL,),
-    raw_inputs=("digital_sessions",),
-    upstream=(CUSTOMER_VIEW,),
-)
+JOB = Job("digital_domain_build", RECIPES, count, raw_inputs=("digital_sessions",))

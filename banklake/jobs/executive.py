@@ -2,62 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import executive
 from banklake.functions.rules import literal
-from banklake.jobs.base import Job, stamped
+from banklake.jobs.base import Inputs, Job, Recipes, stamped
 from banklake.operators.columns import extend
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
-    ACCOUNTS,
     BANK_KPIS,
-    CARDS,
-    COLLECTION_MART,
     CONTRACT_MART,
     DASHBOARD,
     EXECUTIVE_CUSTOMERS,
     FINAL_VIEW,
-    OFFER_MART,
     PRODUCT_KPIS,
     RISK_KPIS,
-    SESSIONS,
+    SCORECARD_SOURCES,
     STATEMENTS,
-    TRANSACTION_KPIS,
     TRANSFER_MART,
 )
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
-# The stored table behind each input of the scorecard.
-SCORECARD_SOURCES = {
-    "scored_customers": FINAL_VIEW,
-    "accounts": ACCOUNTS,
-    "transaction_totals": TRANSACTION_KPIS,
-    "cards": CARDS,
-    "statements": STATEMENTS,
-    "contracts": CONTRACT_MART,
-    "transfers": TRANSFER_MART,
-    "campaign_offers": OFFER_MART,
-    "sessions": SESSIONS,
-    "contacts": COLLECTION_MART,
-}
 
+def _scorecard(given: Inputs) -> DataFrame:
+    figures = executive.bank_kpis(**{name: given[table] for name, table in SCORECARD_SOURCES.items()})
+    return stamped(extend(figures, reporting_date=literal(given.reporting_date)))
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Replace the five executive tables."""
-    per_customer = executive.customer_view(lake[FINAL_VIEW])
-    scorecard = executive.bank_kpis(**{name: lake[table] for name, table in SCORECARD_SOURCES.items()})
-    tables = {
-        BANK_KPIS: extend(scorecard, reporting_date=literal(reporting_date)),
-        EXECUTIVE_CUSTOMERS: per_customer,
-        DASHBOARD: executive.dashboard(per_customer),
-        PRODUCT_KPIS: executive.product_kpis(lake[CONTRACT_MART], lake[TRANSFER_MART], lake[STATEMENTS]),
-        RISK_KPIS: executive.risk_kpis(per_customer),
-    }
-    lake.write_all({table: stamped(rows) for table, rows in tables.items()})
+
+RECIPES: Recipes = {
+    BANK_KPIS: _scorecard,
+    EXECUTIVE_CUSTOMERS: lambda given: stamped(executive.customer_view(given[FINAL_VIEW])),
+    DASHBOARD: lambda given: stamped(executive.dashboard(executive.customer_view(given[FINAL_VIEW]))),
+    PRODUCT_KPIS: lambda given: stamped(
+        executive.product_kpis(given[CONTRACT_MART], given[TRANSFER_MART], given[STATEMENTS])
+    ),
+    RISK_KPIS: lambda given: stamped(executive.risk_kpis(executive.customer_view(given[FINAL_VIEW]))),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -77,10 +58,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "executive_layer_build",
-    build,
-    count,
-    tables=(BANK_KPIS, EXECUTIVE_CUSTOMERS, DASHBOARD, PRODUCT_KPIS, RISK_KPIS),
-    upstream=tuple(SCORECARD_SOURCES.values()),
-)
+JOB = Job("executive_layer_build", RECIPES, count)

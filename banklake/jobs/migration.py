@@ -33,7 +33,7 @@ def backfill_amount(lake: Lakehouse, table: Table, column: str, source: Table, k
     rows = before.count()
     if migrated.count() != rows:
         raise MigrationError(f"{source}.{key} is not unique, so filling {table} from it would add rows")
-    after = lake.write(lake.current(table).table, migrated)
+    after = lake.write(lake.current(table).table, migrated, amends=True)
     lake.analyze([table])
     validation = summarise(after, [], rows="count(*)", filled=f"count({column})", total=total(column)).first()
     if not validation.rows == validation.filled == rows:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, MapType, StringType, StructField, StructType
@@ -57,20 +58,29 @@ def publish(
     tables = source.tables(layers)
     if not tables:
         raise MissingInputError(f"no table to publish in {', '.join(layers)} under {source.root}")
+    return publish_rows({table: source[table] for table in tables}, target, overwrite=overwrite, keep_csv=keep_csv)
+
+
+def publish_rows(
+    tables: Mapping[Table, DataFrame], target: Lakehouse, *, overwrite: bool = False, keep_csv: bool = False
+) -> DataFrame:
+    """Like ``publish``, for the given rows of each table, such as some of its columns."""
     in_the_way = [str(table) for table in tables if not overwrite and target.exists(table)]
     if in_the_way:
         raise PublishError(f"already in {target.root}, and overwrite is not set: {', '.join(in_the_way)}")
 
-    target.create_layers(layers)
-    export = WorkFolder(source.spark, "export", parent=f"{target.root}/_csv")
+    target.create_layers({table.layer for table in tables})
+    export = WorkFolder(target.spark, "export", parent=f"{target.root}/_csv")
 
     def transfer(table: Table) -> tuple[str, int, int, int, int]:
-        rows = source[table]
+        rows = tables[table]
         mapped = project(rows, **{column.name: _warehouse_value(column) for column in rows.schema})
         folder = f"{export.path}/{table}"
+        partition_by = ", ".join(name for name in table.partition_columns if name in rows.columns)
+        layout = replace(table, partition_by=partition_by or None, sources=())
         source_rows = rows.count()
         write_csv(mapped, folder)
-        loaded = target.write(table, read_csv(target.spark, folder, mapped.schema))
+        loaded = target.write(layout, read_csv(target.spark, folder, mapped.schema))
         target.analyze([table])
         loaded_rows, nulls, empties = _measure(loaded)
         if loaded_rows != source_rows:
@@ -78,7 +88,7 @@ def publish(
         return table.name, source_rows, loaded_rows, nulls, empties
 
     try:
-        return literal_rows(source.spark, REPORT_COLUMNS, concurrently(source.spark, transfer, tables))
+        return literal_rows(target.spark, REPORT_COLUMNS, concurrently(target.spark, transfer, tables))
     finally:
         if not keep_csv:
             export.discard()

@@ -24,8 +24,10 @@ from banklake.jobs import (
     executive,
     transfers,
 )
-from banklake.jobs.base import Job, raw_inputs_of, run_together
+from banklake.jobs.base import Job, raw_inputs_of, run_together, write_tables
 from banklake.operators.columns import project, stack
+from banklake.plans.origin import Origin
+from banklake.session import concurrently
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
@@ -41,6 +43,7 @@ STAGES = (
     (executive.JOB,),
 )
 JOBS = {job.name: job for stage in STAGES for job in stage}
+RECIPES = {table: recipe for job in JOBS.values() for table, recipe in job.recipes.items()}
 
 
 def _start_or_resume(lake: Lakehouse, jobs: Sequence[Job], inputs: str) -> tuple[Mapping[str, str], list[Job]]:
@@ -63,7 +66,8 @@ def refresh(
 
     Nothing is written unless every raw input is there, and after a failure no further job starts.
     A run that stopped is resumed with its unfinished jobs, provided that the raw files and the
-    reporting date are unchanged. After a complete run, the next one rebuilds everything.
+    reporting date are unchanged. After a complete run, the next one rebuilds everything. Loads that
+    were taken in earlier stay only if their files have been added to the raw folder.
     """
     unknown = sorted(set(only or ()) - set(JOBS))
     if unknown:
@@ -90,10 +94,18 @@ def quality_tables(lake: Lakehouse, jobs: Sequence[Job] = tuple(JOBS.values()))
     return stack(project(lake[job.quality], f"{literal(job.name)} AS job", "check_name", "qty") for job in jobs)
 
 
-def build_missing(raw: RawData, lake: Lakehouse, reporting_date: date = REPORTING_DATE) -> None:
-    """Run the first job whose results are incomplete, and every job after it."""
-    names = list(JOBS)
-    for place, job in enumerate(JOBS.values()):
-        if not job.is_built(lake):
-            refresh(raw, lake, reporting_date, only=names[place:])
-            return
+def bring_up_to_date(origin: Origin, lake: Lakehouse) -> list[Table]:
+    """Make the tables that are missing or older than their sources, and return them; all others stay as they are.
+
+    What is left to do follows from the stored versions alone, so a run that stopped is simply started again.
+    """
+    jobs = list(JOBS.values())
+    due = lake.outdated([*RECIPES, *(job.quality for job in jobs)])
+    if due:
+        origin.raw.require(raw_inputs_of(jobs))
+        lake.create_layers()
+        lake.register_bronze(origin.raw, raw_inputs_of(jobs))
+        write_tables({table: recipe for table, recipe in RECIPES.items() if table in due}, origin, lake)
+        recounted = [job for job in jobs if job.quality in due]
+        concurrently(lake.spark, lambda job: job.write_quality(origin.raw, lake, lake.notes(job.quality)), recounted)
+    return due

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from banklake.domains import transfers
 from banklake.domains.customers import with_traits
-from banklake.jobs.base import Job, known_customers_only, stamped
+from banklake.jobs.base import Inputs, Job, Recipes, stamped
 from banklake.operators.summaries import counts
 from banklake.plans.tables import (
+    BASE_VIEW,
     CONTRACTS,
     CUSTOMER_TRANSFERS,
-    CUSTOMER_VIEW,
     PORTED_CONTRACTS,
     SOURCE_BANKS,
     TRANSFER_DECISIONS,
@@ -25,28 +23,20 @@ from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
 
 
-def build(raw: RawData, lake: Lakehouse, reporting_date: date) -> None:
-    """Decide the requests and replace the tables drawn from the decisions."""
-    banks, decisions = lake.write_all(
-        {
-            SOURCE_BANKS: transfers.source_banks(raw["bank_catalog"]),
-            TRANSFER_DECISIONS: transfers.decide(known_customers_only(lake[CONTRACTS])),
-        }
-    )
-    requests = with_traits(transfers.transfer_mart(decisions, banks), lake[CUSTOMER_VIEW], "contract_id")
-    mart, _ = lake.write_all(
-        {
-            TRANSFER_MART: stamped(requests),
-            CUSTOMER_TRANSFERS: transfers.customer_transfers(decisions),
-        }
-    )
-    lake.write_all(
-        {
-            PORTED_CONTRACTS: transfers.ported_contracts(mart),
-            TRANSFER_FUNNEL: transfers.funnel(mart),
-            TRANSFER_KPIS: transfers.monthly_kpis(mart),
-        }
-    )
+def _mart(given: Inputs) -> DataFrame:
+    requests = transfers.transfer_mart(given[TRANSFER_DECISIONS], given[SOURCE_BANKS])
+    return stamped(with_traits(requests, given[BASE_VIEW], "contract_id"))
+
+
+RECIPES: Recipes = {
+    SOURCE_BANKS: lambda given: transfers.source_banks(given.raw["bank_catalog"]),
+    TRANSFER_DECISIONS: lambda given: transfers.decide(given.known(CONTRACTS)),
+    TRANSFER_MART: _mart,
+    CUSTOMER_TRANSFERS: lambda given: transfers.customer_transfers(given[TRANSFER_DECISIONS]),
+    PORTED_CONTRACTS: lambda given: transfers.ported_contracts(given[TRANSFER_MART]),
+    TRANSFER_FUNNEL: lambda given: transfers.funnel(given[TRANSFER_MART]),
+    TRANSFER_KPIS: lambda given: transfers.monthly_kpis(given[TRANSFER_MART]),
+}
 
 
 def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
@@ -69,15 +59,4 @@ def count(raw: RawData, lake: Lakehouse) -> list[DataFrame]:
     ]
 
 
-JOB = Job(
-    "transfer_domain_build",
-    build,
-    count,
-    tables=(
-        SOURCE_BANKS, TRANSFER_DECISIONS, PORTED_CONTRACTS, TRANSFER_FUNNEL,
-        CUSTOMER_TRANSFERS, TRANSFER_KPIS, TRANSFER_MART,
-    ),
-    blocks=(CUSTOMER_TRANSFERS,),
-    raw_inputs=("bank_catalog",),
-    upstream=(CONTRACTS, CUSTOMER_VIEW),
-)
+JOB = Job("transfer_domain_build", RECIPES, count, raw_inputs=("bank_catalog",))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from banklake.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above these bits and the row's place in it below.
 PLACE_BITS = 33
+STRETCH = f"CAST(shiftright(_place, {PLACE_BITS}) AS INT)"
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -29,25 +30,46 @@ def _order_clause(order: Sequence[str]) -> str:
     return "ORDER BY " + ", ".join(f"{key} NULLS LAST" for key in order)
 
 
+def _sorted_and_stored(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows after a range sort, which gives each task a stretch of the order, with their ``_place``.
+
+    They are stored because the ranges come from a sample, and every later step must see the same ones.
+    """
+    placed = project(df.orderBy(*sort_columns(order)), "*", _place="monotonically_increasing_id()")
+    return materialize(placed, "numbering")
+
+
+def _before_stretch(stored: DataFrame, amounts: Collection[str]) -> list[str]:
+    """For each amount, an expression for its sum over the stretches before a row's. One row per task is collected."""
+    sums = {row[0]: row[1:] for row in stored.groupBy(F.expr(STRETCH)).agg(*map(F.sum, map(F.expr, amounts))).collect()}
+
+    def before(place: int) -> str:
+        sizes = (sums[stretch][place] if stretch in sums else 0 for stretch in range(max(sums, default=0)))
+        return f"array({', '.join(f'{size}L' for size in accumulate(sizes, initial=0))})[{STRETCH}]"
+
+    return [before(place) for place, _ in enumerate(amounts)]
+
+
 def number_rows(df: DataFrame, order: Sequence[str], name: str, where: str | None = None) -> DataFrame:
     """Number the rows from 1 without gaps in the given order, which should have no ties.
 
-    A range sort gives each task a stretch of the order; a row's number is its place in its stretch
-    plus the sizes of the stretches before. The sorted rows are stored first, because the ranges
-    come from a sample and counting and numbering must see the same ones. With ``where``, a
-    condition that is never null, only those rows get a number.
+    A row's number is its place in its stretch of the order plus the sizes of the stretches before.
+    With ``where``, a condition that is never null, only those rows get a number.
     """
-    keys = [f"NOT ({where})", *order] if where else order
-    placed = project(df.orderBy(*sort_columns(keys)), "*", _place="monotonically_increasing_id()")
-    stored = materialize(placed, "numbering")
-    stretch = f"CAST(shiftright(_place, {PLACE_BITS}) AS INT)"
-    sizes = dict(project(stored, stretch=stretch).groupBy("stretch").count().collect())
-    rows_before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    offsets = ", ".join(f"{rows}L" for rows in rows_before)
-    number = f"array({offsets})[{stretch}] + (_place & {2**PLACE_BITS - 1}L) + 1"
+    stored = _sorted_and_stored(df, [f"NOT ({where})", *order] if where else order)
+    number = f"{_before_stretch(stored, ['1'])[0]} + (_place & {2**PLACE_BITS - 1}L) + 1"
     return project(stored, *df.columns, **{name: only_if(where, number) if where else number})
 
 
+def totals_before(df: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
+    """Add, for each named whole amount that is never null, its sum over all earlier rows in the given order."""
+    stored = _sorted_and_stored(df, order)
+    so_far = f"OVER (PARTITION BY {STRETCH} ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    parts = zip(amounts.items(), _before_stretch(stored, amounts.values()))
+    totals = {name: f"{before} + sum({amount}) {so_far} - {amount}" for (name, amount), before in parts}
+    return project(stored, *df.columns, **totals)
+
+
 def count_earlier(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """For each row, how many rows of the same key come before it in the given order.
 

@@ -19,26 +19,28 @@ from banklake.domains import (
     customers,
     digital,
     executive,
+    loan_book,
     silver,
     transfers,
 )
-from banklake.domains.customer_view import add_blocks
+from banklake.domains.customer_view import add_blocks, with_everyone
 from banklake.domains.movements import PURCHASE, TRANSACTION, clean_movements
 from banklake.functions.dates import REPORTING_DATE
 from banklake.operators.columns import project
 from banklake.operators.skew import flag_orphans
 from banklake.plans import tables
+from banklake.plans.origin import origin_of
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 
 
 def stored_in(table: Table) -> Callable[[Callable[[Bank], DataFrame]], cached_property]:
-    """Declare an attribute of ``Bank`` that is read from this table, if it is stored, instead of being derived."""
+    """Declare an attribute of ``Bank`` that is read from this table, if that is up to date, and otherwise derived."""
 
     def declare(derive: Callable[[Bank], DataFrame]) -> cached_property:
         @wraps(derive)
         def read_or_derive(bank: Bank) -> DataFrame:
-            return bank.lake[table] if bank.lake and bank.lake.exists(table) else derive(bank)
+            return bank.lake[table] if bank.lake and not bank.lake.outdated([table]) else derive(bank)
 
         return cached_property(read_or_derive)
 
@@ -48,9 +50,9 @@ def stored_in(table: Table) -> Callable[[Callable[[Bank], DataFrame]], cached_pr
 class Bank:
     """The tables behind a folder of raw files or the root of a lakehouse, each planned on first use.
 
-    Over a lakehouse nothing that its jobs have stored is computed again, and the raw folder and the
-    reporting date are those that it was built with. A stored table may have more columns than the
-    attribute promises.
+    Over a lakehouse nothing that its jobs have stored is computed again, unless a table beneath it has
+    changed since. The raw rows and the reporting date are those that it was built with. A stored
+    table may have more columns than the attribute promises.
 
     The plain names (``transactions``, ``contracts``, ...) are cleaned but promise no orphan flags.
     Aggregates use these and drop unknown customers afterwards, which joins one row per customer
@@ -60,10 +62,9 @@ class Bank:
     def __init__(self, spark: SparkSession, data_dir: str, reporting_date: date = REPORTING_DATE) -> None:
         self.spark = spark
         lake = Lakehouse(spark, data_dir)
-        origin = lake.notes(tables.PROFILE)
+        origin = origin_of(lake)
         self.lake = lake if origin else None
-        self.raw = RawData(spark, origin["raw_folder"] if origin else data_dir)
-        self.reporting_date = date.fromisoformat(origin["reporting_date"]) if origin else reporting_date
+        self.raw, self.reporting_date = origin or (RawData(spark, data_dir), reporting_date)
 
     # Cleaned tables
 
@@ -123,9 +124,14 @@ class Bank:
     def sessions(self) -> DataFrame:
         return digital.flatten_sessions(self.raw["digital_sessions"])
 
-    @stored_in(tables.EVENTS)
-    def events(self) -> DataFrame:
-        return digital.numbered_events(self.raw["digital_sessions"])
+    @stored_in(tables.EVENT_OFFSETS)
+    def event_offsets(self) -> DataFrame:
+        return digital.event_offsets(self.sessions)
+
+    @stored_in(tables.APP_ERRORS)
+    def app_errors(self) -> DataFrame:
+        troubled = self.event_offsets.where("errors > 0")
+        return digital.app_errors(digital.numbered_events(self.raw["digital_sessions"], troubled))
 
     @stored_in(tables.CAMPAIGNS)
     def campaigns(self) -> DataFrame:
@@ -212,6 +218,14 @@ class Bank:
         """The decided requests with their classification and source bank."""
         return transfers.describe(self.transfer_decisions, self.source_banks)
 
+    @stored_in(tables.EVENT_MART)
+    def event_mart(self) -> DataFrame:
+        return digital.event_mart(self.raw["digital_sessions"], self.event_offsets, self.profile)
+
+    @stored_in(tables.LOAN_BOOK)
+    def loan_book(self) -> DataFrame:
+        return loan_book.history(self.customer_contracts, self.instalments, self.reporting_date)
+
     @stored_in(tables.COLLECTION_MART)
     def collection_mart(self) -> DataFrame:
         return collections.collection_mart(self.loans)
@@ -303,3 +317,18 @@ class Bank:
     @stored_in(tables.EXECUTIVE_CUSTOMERS)
     def executive_customers(self) -> DataFrame:
         return executive.customer_view(self.scored_view)
+
+    @stored_in(tables.BANK_KPIS)
+    def scorecard(self) -> DataFrame:
+        """The bank's headline figures. Stored blocks leave out unknown customers, so these are derived."""
+        everyone = with_everyone(
+            self.base_view,
+            accounts.customer_activity(self.accounts, self.transactions, self.reporting_date),
+            cards.customer_cards(self.cards, self.purchases, self.statements, self.reporting_date),
+            credit.customer_credit(self.contracts, self.instalments),
+            self.transfer_block,
+            crm.customer_crm(crm.mark_known_campaigns(self.offers, self.campaigns), **crm.ON_KNOWN_CAMPAIGNS),
+            self.digital_block,
+            self.collection_block,
+        )
+        return executive.headline_kpis(churn.score(everyone))

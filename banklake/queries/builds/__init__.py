@@ -7,23 +7,33 @@ only as far as it needs them, so that it can be tried or timed without running a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.domains import churn, crm, executive, transfers
+from banklake.domains.cards import cards_by_customer
+from banklake.domains.credit import contracts_by_customer
+from banklake.functions.dates import REPORTING_DATE
+from banklake.functions.rules import literal
 from banklake.jobs import release
+from banklake.jobs.base import write_tables
+from banklake.jobs.loads import take_in_load
 from banklake.jobs.migration import backfill_contacted_overdue
-from banklake.jobs.publish import publish
-from banklake.jobs.refresh import JOBS, refresh
+from banklake.jobs.publish import publish_rows
+from banklake.jobs.refresh import JOBS, RECIPES, bring_up_to_date, refresh
+from banklake.jobs.star import build_star
 from banklake.plans import tables
 from banklake.plans.bank import Bank
+from banklake.plans.origin import Origin
 from banklake.queries import accounts, cards, credit, customers
-from banklake.queries.common import columns, lakehouse_with
+from banklake.queries.common import columns, lakehouse_with, plain
 from banklake.queries.executive import CUSTOMER_VIEW_COLUMNS
 from banklake.reports.catalog import run_reports
+from banklake.session import concurrently
 from banklake.sources.lakehouse import Lakehouse, Table
-from banklake.sources.raw import RawData
-from banklake.sources.scratch import WorkFolder
+from banklake.sources.raw import SCHEMAS, RawData
+from banklake.sources.scratch import WorkFolder, materialize
 
 # The tables that the second warehouse receives, each in its published form.
 PUBLISHED = {
@@ -57,21 +67,21 @@ def customer_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the account job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    upstream = {tables.CUSTOMERS: bank.customers, tables.CUSTOMER_VIEW: bank.base_view}
+    upstream = {tables.CUSTOMERS: bank.customers, tables.BASE_VIEW: bank.base_view}
     return _run_alone("account_domain_build", bank, upstream)
 
 
 def card_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the card job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    upstream = {tables.CUSTOMERS: bank.customers, tables.CUSTOMER_VIEW: bank.base_view}
+    upstream = {tables.CUSTOMERS: bank.customers, tables.BASE_VIEW: bank.base_view}
     return _run_alone("card_domain_build", bank, upstream)
 
 
 def credit_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the credit job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    upstream = {tables.CUSTOMERS: bank.customers, tables.PROFILE: bank.profile, tables.CUSTOMER_VIEW: bank.base_view}
+    upstream = {tables.CUSTOMERS: bank.customers, tables.PROFILE: bank.profile, tables.BASE_VIEW: bank.base_view}
     return _run_alone("credit_domain_build", bank, upstream)
 
 
@@ -90,20 +100,27 @@ def contract_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loan-transfer job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    upstream = {tables.CONTRACTS: bank.customer_contracts, tables.CUSTOMER_VIEW: bank.base_view}
+    upstream = {tables.CONTRACTS: bank.customer_contracts, tables.BASE_VIEW: bank.base_view}
     return _run_alone("transfer_domain_build", bank, upstream)
 
 
 def crm_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the campaign job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    return _run_alone("crm_domain_build", bank, {tables.CUSTOMER_VIEW: bank.product_view})
+    upstream = {
+        tables.BASE_VIEW: bank.base_view,
+        tables.ACTIVITY: bank.activity_block,
+        tables.CARD_BEHAVIOUR: cards_by_customer(bank.cards),
+        tables.CREDIT_RISK: contracts_by_customer(bank.contracts),
+        tables.CUSTOMER_TRANSFERS: bank.transfer_block,
+    }
+    return _run_alone("crm_domain_build", bank, upstream)
 
 
 def digital_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the digital-channel job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    return _run_alone("digital_domain_build", bank, {tables.CUSTOMER_VIEW: bank.base_view})
+    return _run_alone("digital_domain_build", bank, {tables.BASE_VIEW: bank.base_view})
 
 
 def collection_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +129,7 @@ def collection_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
     upstream = {
         tables.CONTRACTS: bank.contracts,
         tables.INSTALMENTS: bank.instalments.drop("payments"),
-        tables.CUSTOMER_VIEW: bank.base_view,
+        tables.BASE_VIEW: bank.base_view,
     }
     return _run_alone("collection_domain_build", bank, upstream)
 
@@ -126,9 +143,11 @@ def churn_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the executive job and return its quality counts."""
     bank = Bank(spark, data_dir)
+    # The scorecard takes subtotals by any grouping, so those of the customer view serve both.
+    bank.activity_block = materialize(bank.activity_block, "activity")
     upstream = {
         tables.FINAL_VIEW: bank.scored_view,
-        tables.TRANSACTION_KPIS: accounts.transaction_monthly_kpis(spark, data_dir),
+        tables.TRANSACTION_KPIS: bank.activity_block,
         tables.ACCOUNTS: bank.accounts,
         tables.CARDS: bank.cards,
         tables.STATEMENTS: bank.statements,
@@ -146,15 +165,59 @@ def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(RawData(spark, data_dir), Lakehouse.scratch(spark))
 
 
+def split_off_load(raw: RawData, since: date) -> tuple[RawData, RawData]:
+    """Two scratch raw folders: the tables as they stood before a day, and the loadable rows that came from then on."""
+    split = WorkFolder(raw.spark, "deliveries")
+    history, load = (RawData(raw.spark, f"{split.path}/{part}") for part in ("history", "load"))
+    is_new = f"ingested_at >= TIMESTAMP_NTZ {literal(since.isoformat())}"
+
+    def deliver(name: str) -> None:
+        rows = raw[name]
+        if name in tables.LOADED_INTO:
+            rows.where(is_new).write.parquet(load.path(name))
+            rows = rows.where(f"({is_new}) IS NOT TRUE")
+        rows.write.parquet(history.path(name))
+
+    concurrently(raw.spark, deliver, SCHEMAS)
+    return history, load
+
+
+def lakehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers without what was loaded in the reporting month, then take that in as a load.
+
+    Returns each customer's standing before and after.
+    """
+    history, load = split_off_load(RawData(spark, data_dir), REPORTING_DATE.replace(day=1))
+    lake = Lakehouse.scratch(spark)
+    bring_up_to_date(Origin(history, REPORTING_DATE), lake)
+    return take_in_load(lake, load)
+
+
+def dashboard_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboards' star model of four dimensions and six facts, and return its control totals."""
+    return build_star(Bank(spark, data_dir), Lakehouse.scratch(spark))
+
+
 def release_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers and run the acceptance check: row counts and the integrity of the executive layer."""
-    return release.release_check(RawData(spark, data_dir), Lakehouse.scratch(spark))
+    """Run the acceptance check: row counts and the integrity of the executive layer.
+
+    Given a lakehouse, only what it lacks is built, in place. Given raw files, all layers are built first.
+    """
+    bank = Bank(spark, data_dir)
+    return release.release_check(bank.raw, bank.lake or Lakehouse.scratch(spark), bank.reporting_date)
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the core tables to a second warehouse through CSV files and reconcile what was loaded."""
-    source = lakehouse_with({table: query(spark, data_dir) for table, query in PUBLISHED.items()})
-    return publish(source, Lakehouse.scratch(spark))
+    """Publish the core tables to a second warehouse through CSV files and reconcile what was loaded.
+
+    Given raw files, the jobs' own recipes store each of these tables once, the summaries from the clean ones.
+    """
+    bank = Bank(spark, data_dir)
+    source = bank.lake or Lakehouse.scratch(spark)
+    lacking = {table: RECIPES[table] for table in source.outdated(PUBLISHED)}
+    write_tables(lacking, Origin(bank.raw, bank.reporting_date), source)
+    forms = {table: query(spark, source.root).columns for table, query in PUBLISHED.items()}
+    return publish_rows({plain(table): source[table].select(forms[table]) for table in forms}, Lakehouse.scratch(spark))
 
 
 def overdue_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +229,12 @@ def overdue_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyst_report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers, run every analyst report over them and export the last one as CSV.
+    """Run every analyst report over the stored layers and export the last one as CSV.
 
-    Returns one row per row of each report, with its values as JSON.
+    Given a lakehouse, only what it lacks is built, in place. Given raw files, all layers are built
+    first. Returns one row per row of each report, with its values as JSON.
     """
-    lake = Lakehouse.scratch(spark)
-    refresh(RawData(spark, data_dir), lake)
+    bank = Bank(spark, data_dir)
+    lake = bank.lake or Lakehouse.scratch(spark)
+    bring_up_to_date(Origin(bank.raw, bank.reporting_date), lake)
     return run_reports(lake, export_to=f"{WorkFolder(spark, 'exports').path}/report.csv")

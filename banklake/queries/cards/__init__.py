@@ -89,3 +89,15 @@ def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of cards that move between arrears buckets from each billing month to the next."""
     return analyses.roll_rates(Bank(spark, data_dir).statements)
+
+
+def limit_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revolving interest, spending, limit use and the holder's score before and after limit reviews."""
+    bank = Bank(spark, data_dir)
+    return analyses.limit_change_revenue(bank.cards, bank.statements, bank.purchases, bank.feeds, bank.reporting_date)
+
+
+def card_portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards issued, cancelled and in force, and the share of the bill paid, by month and card product."""
+    bank = Bank(spark, data_dir)
+    return analyses.portfolio_by_month(bank.cards, bank.statements, bank.reporting_date)

@@ -15,8 +15,13 @@ def columns(df: DataFrame, names: str) -> DataFrame:
     return df.selectExpr(*names.split())
 
 
+def plain(table: Table) -> Table:
+    """The table without its layout, which is not worth its cost for rows that are read once or twice."""
+    return replace(table, partition_by=None, sort_by=None)
+
+
 def lakehouse_with(tables: Mapping[Table, DataFrame]) -> Lakehouse:
-    """A scratch lakehouse holding these tables. They are read once, so their layout is skipped."""
+    """A scratch lakehouse holding these rows as tables that are made from no other."""
     lake = Lakehouse.scratch(next(iter(tables.values())).sparkSession)
-    lake.write_all({replace(table, partition_by=None, sort_by=None): rows for table, rows in tables.items()})
+    lake.write_all({plain(table.made_from()): rows for table, rows in tables.items()})
     return lake

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.analyses import loans, policies
-from banklake.domains import contracts, credit
+from banklake.domains import contracts, credit, loan_book
 from banklake.domains.payments import flatten_payments
 from banklake.jobs.exports import export_portfolio
+from banklake.jobs.loan_book import build_loan_book
 from banklake.plans.bank import Bank
 from banklake.plans.tables import STANDARD_POLICIES
 from banklake.queries.common import columns
 from banklake.sources.lakehouse import Lakehouse
-from banklake.sources.scratch import WorkFolder
+from banklake.sources.scratch import WorkFolder, materialize
 
 
 def silver_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,15 @@ def loan_lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's applications got, from approval through repayment to settlement or default."""
     bank = Bank(spark, data_dir)
     return loans.lifecycle_funnel(bank.proposals, bank.loans, bank.reporting_date)
+
+
+def loan_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each loan owed and how late it was at every month end, stored by month with the book's figures."""
+    return build_loan_book(Bank(spark, data_dir), Lakehouse.scratch(spark))
+
+
+def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open loan's expected loss over twelve months, from the book's own defaults and recoveries."""
+    bank = Bank(spark, data_dir)
+    book = materialize(columns(bank.loan_book, "contract_id month product dpd_bucket outstanding"), "loan_book")
+    return loan_book.expected_losses(book, bank.reporting_date)

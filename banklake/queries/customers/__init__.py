@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from banklake.analyses import cohorts
 from banklake.analyses import customers as analyses
 from banklake.plans.bank import Bank
 from banklake.plans.tables import CUSTOMER_VIEW
@@ -84,3 +85,9 @@ def active_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's registered activity against their accounts, transactions, cards, loans and logins."""
     bank = Bank(spark, data_dir)
     return analyses.active_status_check(bank.product_view, bank.contracts)
+
+
+def acquisition_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By registration month and acquisition channel, who uses the bank in each later month and what they move."""
+    bank = Bank(spark, data_dir)
+    return cohorts.retention(bank.customers, bank.transactions, bank.purchases, bank.reporting_date)

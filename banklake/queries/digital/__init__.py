@@ -12,9 +12,8 @@ from banklake.queries.common import columns
 
 def digital_event_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app and web event with session, customer and error details, numbered without gaps."""
-    bank = Bank(spark, data_dir)
     return columns(
-        digital.event_mart(bank.events, bank.profile),
+        Bank(spark, data_dir).event_mart,
         """event_no session_id entry_no customer_id segment channel journey session_end event_name event_order
         occurred_at month error_no error_type severity""",
     )
@@ -32,12 +31,12 @@ def digital_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_digital(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and web use, errors and digital cluster per customer."""
-    return Bank(spark, data_dir).digital_block.drop("last_session_on")
+    return Bank(spark, data_dir).digital_block.drop("last_session_on", "logged_sessions", "completions")
 
 
 def app_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app error with its session, device and version, numbered without gaps."""
-    return digital.app_errors(Bank(spark, data_dir).events)
+    return Bank(spark, data_dir).app_errors
 
 
 def session_event_check(spark: SparkSession, data_dir: str) -> DataFrame:

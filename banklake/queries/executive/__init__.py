@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.analyses import customers, revenue
-from banklake.domains import churn, crm, executive, transfers
-from banklake.domains.accounts import transactions_by_customer
-from banklake.domains.collections import contacts
+from banklake.domains import churn, executive, transfers
 from banklake.jobs.exports import export_recommended_base
 from banklake.plans.bank import Bank
 from banklake.queries.common import columns
@@ -56,21 +54,8 @@ def estimated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_bank_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bank in one row."""
-    bank = Bank(spark, data_dir)
-    scorecard = executive.bank_kpis(
-        scored_customers=bank.scored_view,
-        accounts=bank.accounts,
-        transaction_totals=transactions_by_customer(bank.transactions),
-        cards=bank.cards,
-        statements=bank.statements,
-        contracts=bank.contracts,
-        transfers=bank.transfer_decisions,
-        campaign_offers=crm.with_campaign(bank.offers, bank.campaigns),
-        sessions=bank.sessions,
-        contacts=contacts(bank.contracts),
-    )
     return columns(
-        scorecard,
+        Bank(spark, data_dir).scorecard,
         """customers active_share accounts account_balance valid_transactions transacted active_cards total_limit
         card_billed card_paid contracts loan_balance npl_share transfer_requests transfer_conversion crm_revenue
         crm_conversion sessions digital_completion contacts recovered churn_risk_share avg_churn_score""",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from banklake.analyses import reconciliation
+from banklake.analyses import reconciliation, stewardship
 from banklake.jobs.exports import export_findings
 from banklake.plans.bank import Bank
 from banklake.sources.scratch import WorkFolder
@@ -40,3 +40,25 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements and instalments whose effective payments do not add up to what is booked as paid."""
     bank = Bank(spark, data_dir)
     return reconciliation.payment_differences(bank.statements, bank.instalments)
+
+
+def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown and synonym status, channel and product codes in the clean tables, with their rows and money."""
+    bank = Bank(spark, data_dir)
+    return stewardship.unknown_codes(
+        customer_profile=bank.profile,
+        silver_accounts=bank.accounts,
+        silver_cards=bank.cards,
+        silver_transactions=bank.transactions,
+        silver_card_purchases=bank.purchases,
+        silver_card_statements=bank.statements,
+        silver_proposals=bank.proposals,
+        silver_contracts=bank.contracts,
+        silver_instalments=bank.instalments,
+    )
+
+
+def customer_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the core system and the address, segment and app systems contradict each other about a customer."""
+    bank = Bank(spark, data_dir)
+    return stewardship.source_conflicts(bank.customers, bank.feeds)

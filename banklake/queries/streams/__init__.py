@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from banklake.functions.dates import REPORTING_DATE
 from banklake.functions.rules import literal
 from banklake.jobs.incremental import load_transactions
-from banklake.plans.tables import APP_HEALTH, CURRENT_TRANSACTIONS, DAILY_CARD_SPEND
+from banklake.plans.tables import APP_HEALTH, DAILY_CARD_SPEND, TRANSACTIONS
 from banklake.queries.common import columns
 from banklake.sources.lakehouse import Lakehouse
 from banklake.sources.raw import RawData
@@ -19,7 +19,7 @@ def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     upsert_transactions(RawData(spark, data_dir), lake).awaitTermination()
     return columns(
-        lake[CURRENT_TRANSACTIONS],
+        lake[TRANSACTIONS],
         "transaction_id account_id customer_id occurred_at ingested_at status amount is_valid",
     )
 

@@ -63,3 +63,9 @@ def ported_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_rate_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often transfers are won, by channel and by how far the offer undercuts the other bank."""
     return transfers.rate_competitiveness(transfers.classify(Bank(spark, data_dir).transfer_decisions))
+
+
+def transfer_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests were sent, answered and paid, where the rest stopped, and how long each stage took."""
+    bank = Bank(spark, data_dir)
+    return transfers.stage_funnel(transfers.classify(bank.transfer_decisions), bank.reporting_date)

@@ -4,41 +4,48 @@ A table is replaced by writing a new ``version=N`` folder and then a small commi
 Readers use the newest version that has one, so a job that stops midway leaves the old table intact
 and never exposes a half-written one. Nothing is overwritten or deleted; ``superseded`` lists the
 folders that a retention policy may clear.
+
+A commit also notes the versions of the tables that it was made from, so that a table is known to be
+out of date as soon as anything beneath it has changed.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from banklake.errors import CatalogConflictError, DuplicateKeyError, MissingInputError
+from banklake.errors import CatalogConflictError, DuplicateKeyError, MissingInputError, OutdatedTableError
 from banklake.functions.rules import literal
 from banklake.operators.columns import summarise
 from banklake.session import concurrently
 from banklake.sources.files import Files
 from banklake.sources.glossary import COLUMN_COMMENTS
 from banklake.sources.raw import SCHEMAS, RawData
-from banklake.sources.scratch import WorkFolder
+from banklake.sources.scratch import SCRATCH_LAKE, WorkFolder
 
 LAYERS = ("bronze", "silver", "sdx", "gold", "meta")
 BUILT_LAYERS = LAYERS[1:]
 
 COMMIT_FILE = "_commit.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The catalog property that names the version which an entry shows completely.
+REGISTERED_VERSION = "banklake.version"
 
 
 @dataclass(frozen=True)
 class Table:
     """Where a table lives and how it is laid out.
 
-    ``partition_by`` names a text column whose values can each be read or replaced alone.
-    ``sort_by`` orders the rows of each file, so that filters on it skip row groups. ``unique`` is
-    a key that is checked before the table is published.
+    ``partition_by`` names text columns, comma-separated from coarse to fine. A value of any of them
+    can be read alone, and a value of the last replaced alone. ``sort_by`` orders the rows of each
+    file, so that filters on it skip row groups. ``unique`` is a key that is checked before the table
+    is published. ``sources`` are the stored tables that it is made from.
     """
 
     layer: str
@@ -47,6 +54,14 @@ class Table:
     partition_by: str | None = None
     sort_by: str | None = None
     unique: str | None = None
+    sources: tuple[Table, ...] = field(default=(), compare=False, repr=False)
+
+    def made_from(self, *sources: Table) -> Table:
+        return replace(self, sources=sources)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return self.partition_by.split(", ") if self.partition_by else []
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -54,13 +69,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished version: its schema, the version that holds each partition folder, and notes."""
+    """A finished version: its schema, the version that holds each partition folder, notes and its sources' versions."""
 
     table: Table
     version: int
     schema: StructType
     partitions: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
+    source_versions: Mapping[str, int] = field(default_factory=dict)
 
     def folders(self) -> list[str]:
         """The folders that hold the rows, relative to the table's."""
@@ -68,11 +84,12 @@ class Commit:
         return held or [f"version={self.version}"]
 
     def partition_versions(self) -> dict[str | None, int]:
-        """For each value of the partition column, the version in which it was last written."""
+        """For each value of the finest partition column, the version in which it was last written."""
         return {_partition_value(partition): version for partition, version in self.partitions.items()}
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "table": asdict(self.table), "schema": self.schema.jsonValue()})
+        table = asdict(self.table.made_from())
+        return json.dumps({**vars(self), "table": table, "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
@@ -81,7 +98,7 @@ class Commit:
 
 
 def _partition_value(folder: str) -> str | None:
-    value = unquote(folder.partition("=")[2])
+    value = unquote(folder.rpartition("=")[2])
     return None if value == NULL_PARTITION else value
 
 
@@ -99,7 +116,7 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared folder."""
-        folder = WorkFolder(spark, "lake")
+        folder = WorkFolder(spark, SCRATCH_LAKE)
         return cls(spark, folder.path, prefix=f"{folder.name}_")
 
     def catalog_name(self, table: Table) -> str:
@@ -139,6 +156,26 @@ class Lakehouse:
         commit = self.current(table)
         return commit.notes if commit else {}
 
+    def outdated(self, tables: Iterable[Table]) -> list[Table]:
+        """Those of the tables that are missing, or beneath which any table has changed since they were made."""
+
+        @cache
+        def sound_version(name: str) -> int | None:
+            commit = self.current(Table(*name.split(".")))
+            if commit is None:
+                return 0
+            unchanged = all(sound_version(source) == version for source, version in commit.source_versions.items())
+            return commit.version if unchanged else None
+
+        return [table for table in tables if not sound_version(str(table))]
+
+    def up_to_date(self, table: Table) -> DataFrame:
+        """The table's rows for those who only read; raises ``OutdatedTableError`` rather than return old ones."""
+        rows = self[table]
+        if self.outdated([table]):
+            raise OutdatedTableError(f"{table} is older than its sources; the release check renews it")
+        return rows
+
     def require(self, tables: Iterable[Table]) -> None:
         """Raise ``MissingInputError`` naming every one of the tables that is not stored."""
         missing = [str(table) for table in tables if not self.exists(table)]
@@ -163,24 +200,29 @@ class Lakehouse:
         df: DataFrame,
         *,
         only_partitions: Collection[str | None] | None = None,
+        amends: bool = False,
         notes: Mapping[str, object] | None = None,
     ) -> DataFrame:
         """Replace the table by these rows and return it as stored.
 
-        With ``only_partitions`` just those values of the partition column are replaced, or dropped
-        if no row has them; the files of all other partitions stay as they are.
+        With ``only_partitions`` just those values of the finest partition column are replaced, or
+        dropped if no row has them; the files of all other partitions stay as they are. Such a version,
+        like any that ``amends`` the previous one, inherits its notes and is no more up to date than it.
         """
         self._require_own_name(table)
+        previous = self.current(table) if amends or only_partitions is not None else None
+        if previous:
+            notes, source_versions = {**previous.notes, **(notes or {})}, previous.source_versions
+        else:
+            source_versions = {str(source): getattr(self.current(source), "version", 0) for source in table.sources}
         version = max(self._versions(table), default=0) + 1
         folder = f"{self._folder(table)}/version={version}"
         self._write_files(table, df, folder)
-        partitions = {}
-        if only_partitions is not None and (previous := self.current(table)):
-            held = previous.partitions.items()
-            partitions = {name: since for name, since in held if _partition_value(name) not in only_partitions}
-        if table.partition_by:
-            partitions.update(dict.fromkeys(self.files.names(folder), version))
-        commit = Commit(table, version, df.schema, partitions, notes or {})
+        partitions = dict.fromkeys(self._partitions_in(table, folder), version)
+        if previous and only_partitions is not None:
+            held, replaced = previous.partitions.items(), set(only_partitions)
+            partitions = {name: since for name, since in held if _partition_value(name) not in replaced} | partitions
+        commit = Commit(table, version, df.schema, partitions, notes or {}, source_versions)
         if table.unique:
             _check_unique(table, self._open(commit))
         self.files.write_new_text(f"{folder}/{COMMIT_FILE}", commit.to_json())
@@ -197,19 +239,37 @@ class Lakehouse:
         concurrently(self.spark, self.spark.sql, statements)
 
     def attach(self, layers: Iterable[str] = BUILT_LAYERS) -> None:
-        """Register the stored tables that the catalog lacks, as in a new session without a metastore."""
-        for table in self.tables(layers):
-            if not self.spark.catalog.tableExists(self.catalog_name(table)):
-                self._register(self.current(table))
+        """Register the stored tables that the catalog lacks, as without a metastore, or shows in an older version."""
+        for commit in map(self.current, self.tables(layers)):
+            name, properties = self.catalog_name(commit.table), {}
+            if self.spark.catalog.tableExists(name):
+                properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if properties.get(REGISTERED_VERSION) != self._location(commit):
+                self._require_own_name(commit.table)
+                self._register(commit)
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders of older or abandoned versions from which the current table reads nothing."""
+        """Folders of older or abandoned versions, and of their partitions, that the current table does not read."""
         commit = self.current(table)
-        if commit is None:
-            return []
-        in_use = set(commit.partitions.values())
-        older = (version for version in self._versions(table) if version < commit.version and version not in in_use)
-        return [f"{self._folder(table)}/version={version}" for version in older]
+        unread = []
+        for version in (version for version in self._versions(table) if commit and version < commit.version):
+            folder = f"{self._folder(table)}/version={version}"
+            if version in commit.partitions.values():
+                partitions = self._partitions_in(commit.table, folder)
+                unread += [f"{folder}/{name}" for name in partitions if commit.partitions.get(name) != version]
+            else:
+                unread.append(folder)
+        return unread
+
+    def _location(self, commit: Commit) -> str:
+        return f"{self._folder(commit.table)}/version={commit.version}"
+
+    def _partitions_in(self, table: Table, folder: str) -> list[str]:
+        """The finest partition folders of a version, relative to its own."""
+        paths = self.files.names(folder) if table.partition_by else []
+        for _ in table.partition_columns[1:]:
+            paths = [f"{path}/{name}" for path in paths for name in self.files.names(f"{folder}/{path}")]
+        return paths
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -220,7 +280,7 @@ class Lakehouse:
 
     @staticmethod
     def _write_files(table: Table, df: DataFrame, folder: str) -> None:
-        partition = [table.partition_by] if table.partition_by else []
+        partition = table.partition_columns
         if partition:
             # Rebalancing keeps a quiet partition in one file and splits a full one over many tasks.
             df = df.hint("rebalance", *partition)
@@ -243,17 +303,17 @@ class Lakehouse:
         table, base = commit.table, self._folder(commit.table)
         columns = ", ".join(map(_column_definition, commit.schema))
         layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        location = literal(f"{base}/version={commit.version}")
+        location = literal(self._location(commit))
         self._create_external(
             table, f"({columns}) USING parquet {layout} COMMENT {literal(table.comment)} LOCATION {location}"
         )
         partitions = [
-            f"PARTITION ({table.partition_by} = {literal(_partition_value(name))}) "
-            f"LOCATION {literal(f'{base}/version={version}/{name}')}"
+            f"PARTITION ({_partition_clause(table, name)}) LOCATION {literal(f'{base}/version={version}/{name}')}"
             for name, version in commit.partitions.items()
         ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} ADD {' '.join(partitions)}")
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(table)} SET TBLPROPERTIES ({REGISTERED_VERSION} = {location})")
 
     def _require_own_name(self, table: Table) -> None:
         """Refuse a name held by a view or a managed table, which would lose its data by being replaced."""
@@ -268,6 +328,11 @@ class Lakehouse:
         self.spark.sql(f"CREATE TABLE {self.catalog_name(table)} {definition}")
 
 
+def _partition_clause(table: Table, folder: str) -> str:
+    values = map(_partition_value, folder.split("/"))
+    return ", ".join(f"{column} = {literal(value)}" for column, value in zip(table.partition_columns, values))
+
+
 def _column_definition(column: StructField) -> str:
     comment = f" COMMENT {literal(COLUMN_COMMENTS[column.name])}" if column.name in COLUMN_COMMENTS else ""
     return f"`{column.name}` {column.dataType.simpleString()}{comment}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,19 +87,26 @@ SCHEMAS = {
 
 
 class RawData:
-    """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files."""
+    """A folder with one ``<table>.parquet`` per raw table, each a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``loads`` adds rows that were delivered apart from the folder: per table, their paths by fingerprint.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, loads: Mapping[str, Mapping[str, str]] | None = None) -> None:
         self.spark = spark
         self._files = Files(spark, folder)
         self.folder = self._files.root
+        self.loads = loads or {}
+
+    def has(self, table: str) -> bool:
+        return self._files.has_data(self.path(table))
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
         self.require([table])
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table), *self.loads.get(table, {}).values())
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each delivered file once."""
@@ -113,7 +120,7 @@ class RawData:
 
     def require(self, tables: Iterable[str]) -> None:
         """Raise ``MissingInputError`` naming every one of the tables that has no files."""
-        missing = [self.path(table) for table in tables if not self._files.has_data(self.path(table))]
+        missing = [self.path(table) for table in tables if not self.has(table)]
         if missing:
             raise MissingInputError(f"raw inputs without files: {', '.join(missing)}")
 

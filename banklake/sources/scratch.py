@@ -16,6 +16,8 @@ from banklake.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # While ``tidy_run`` is active, this session setting tells every thread where its working folders go.
 RUN_FOLDER_SETTING = "spark.banklake.runFolder"
+# What the folders and databases of scratch lakehouses are named after.
+SCRATCH_LAKE = "lake"
 SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 
 
@@ -73,7 +75,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 def tidy_run(spark: SparkSession) -> Iterator[None]:
     """Gather the working folders made inside the block in a new one, and remove that at the end.
 
-    Lazy results may read from working folders, so they have to be written or shown within the block.
+    The databases of scratch lakehouses in that folder go with it. Lazy results may read from working
+    folders, so they have to be written or shown within the block.
     """
     outer = spark.conf.get(RUN_FOLDER_SETTING, "")
     with WorkFolder(spark, "run") as folder:
@@ -82,3 +85,6 @@ def tidy_run(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(RUN_FOLDER_SETTING, outer)
+            for database in spark.catalog.listDatabases(f"{SCRATCH_LAKE}_*"):
+                if f"/{folder.name}/" in database.locationUri:
+                    spark.sql(f"DROP DATABASE `{database.name}` CASCADE")

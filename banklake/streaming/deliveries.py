@@ -3,6 +3,9 @@
 Loads run up to 90 days late and a correction may come at any time, so no watermark drops anything.
 Each stream records its progress under the lakehouse root, and each batch is applied in a way that
 can be repeated, which together makes a restart lose and double nothing.
+
+Movements go into the same silver tables that the jobs build. In a built lakehouse, queries see each
+batch at once, and the release check renews the stored tables that depend on it.
 """
 
 from __future__ import annotations
@@ -15,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from banklake.domains import digital
-from banklake.domains.movements import PURCHASE, TRANSACTION
 from banklake.functions.dates import REPORTING_DATE, day_of
 from banklake.functions.money import total
 from banklake.jobs.incremental import merge_load, refresh_totals
 from banklake.operators.columns import extend, summarise
-from banklake.plans.tables import APP_HEALTH, CURRENT_PURCHASES, CURRENT_TRANSACTIONS, DAILY_CARD_SPEND
+from banklake.plans.tables import APP_HEALTH, DAILY_CARD_SPEND, PURCHASES, TRANSACTIONS
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
 
@@ -53,20 +55,20 @@ def _start(
 def upsert_transactions(
     raw: RawData, lake: Lakehouse, pace: Pace = Pace(), reporting_date: date = REPORTING_DATE
 ) -> StreamingQuery:
-    """Keep the table of current transactions up to date, each by its latest delivery."""
+    """Keep the silver transactions up to date, each by its latest delivery."""
     raw.require(["account_transactions"])
 
     def apply(batch: DataFrame) -> None:
-        merge_load(lake, CURRENT_TRANSACTIONS, batch, TRANSACTION, reporting_date)
+        merge_load(lake, TRANSACTIONS, batch, reporting_date)
 
     deliveries = raw.stream("account_transactions", pace.files_per_batch)
-    return _start(deliveries, lake, CURRENT_TRANSACTIONS, apply, pace, "append")
+    return _start(deliveries, lake, TRANSACTIONS, apply, pace, "append")
 
 
 def daily_spend(purchases: DataFrame) -> DataFrame:
     """Number and value of the valid purchases by day and channel."""
     valid = extend(purchases.where("is_valid"), purchase_date=day_of("occurred_at"))
-    return summarise(valid, ["month", "purchase_date", "channel"], purchases="count(*)", purchased=total("amount"))
+    return summarise(valid, ["period", "purchase_date", "channel"], purchases="count(*)", purchased=total("amount"))
 
 
 def track_card_spend(
@@ -74,14 +76,14 @@ def track_card_spend(
 ) -> StreamingQuery:
     """Keep the daily card spending up to date.
 
-    A correction has to take back what an earlier delivery added, so the current purchases are kept
-    as a table too, and the days of the months that a batch touched are added up again from it.
+    A correction has to take back what an earlier delivery added, so the silver purchases are kept
+    up to date too, and the periods that a batch touched are added up again from them.
     """
     raw.require(["card_purchases"])
 
     def apply(batch: DataFrame) -> None:
-        merge_load(lake, CURRENT_PURCHASES, batch, PURCHASE, reporting_date)
-        refresh_totals(lake, CURRENT_PURCHASES, DAILY_CARD_SPEND, daily_spend)
+        merge_load(lake, PURCHASES, batch, reporting_date)
+        refresh_totals(lake, DAILY_CARD_SPEND, daily_spend)
 
     return _start(raw.stream("card_purchases", pace.files_per_batch), lake, DAILY_CARD_SPEND, apply, pace, "append")
 

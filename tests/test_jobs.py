@@ -7,11 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from banklake.errors import MissingInputError
+from banklake.errors import DanglingKeyError, MissingInputError, OutdatedTableError
+from banklake.jobs import star
+from banklake.jobs.loan_book import build_loan_book
 from banklake.jobs.refresh import JOBS, STAGES, quality_tables, refresh
 from banklake.jobs.release import check_layers, release_check
 from banklake.plans import tables
-from banklake.queries import sql
+from banklake.plans.bank import Bank
+from banklake.queries import builds, customers, sql
+from banklake.reports.catalog import REPORTS, report
 from banklake.sources.glossary import COLUMN_COMMENTS
 from banklake.sources.lakehouse import Table
 from banklake.sources.raw import SCHEMAS, RawData
@@ -98,14 +102,59 @@ def test_a_second_run_of_a_job_leaves_the_same_tables(spark, built_lake, copied_
         assert_same_rows(copied_lake[table].drop("processed_at"), built_lake[table].drop("processed_at"))
 
 
-def test_a_job_whose_block_has_left_the_view_is_not_built(spark, copied_lake, hostile_dir):
+def test_churn_is_not_scored_on_a_view_that_lacks_a_block(spark, copied_lake, hostile_dir):
     copied_lake.write(tables.CUSTOMER_VIEW, copied_lake[tables.BASE_VIEW])
-    assert JOBS["customer_domain_build"].is_built(copied_lake)
-    assert not JOBS["card_domain_build"].is_built(copied_lake)
+    assert not JOBS["churn_domain_build"].is_built(copied_lake)
     with pytest.raises(MissingInputError, match="card_cluster"):
         JOBS["churn_domain_build"].run(RawData(spark, hostile_dir), copied_lake)
 
 
+def test_after_one_job_is_rerun_nothing_stale_is_served(spark, copied_lake, hostile_dir, small_dir):
+    def valid_transactions(rows) -> int:
+        return rows.groupBy().sum("valid_transactions").first()[0]
+
+    refresh(RawData(spark, small_dir), copied_lake, only=["account_domain_build"])
+    wanted = valid_transactions(copied_lake[tables.ACTIVITY])
+    assert valid_transactions(copied_lake[tables.EXECUTIVE_CUSTOMERS]) != wanted
+    assert valid_transactions(customers.customer_360(spark, copied_lake.root)) == wanted
+    unbuilt = {name for name, job in JOBS.items() if not job.is_built(copied_lake)}
+    assert unbuilt == {"crm_domain_build", "churn_domain_build", "executive_layer_build"}
+    with pytest.raises(OutdatedTableError):
+        report(copied_lake, "top_transactors")
+
+    release_check(RawData(spark, hostile_dir), copied_lake)
+    assert valid_transactions(copied_lake[tables.EXECUTIVE_CUSTOMERS]) == wanted
+    assert all(job.is_built(copied_lake) for job in JOBS.values())
+
+
+def test_the_check_and_the_reports_take_built_layers_as_they_are(spark, copied_lake, hostile_dir):
+    versions = {table: copied_lake.current(table).version for table in copied_lake.tables()}
+    assert_same_rows(builds.release_check(spark, copied_lake.root), specification_of(hostile_dir)["release_check"])
+    assert builds.analyst_report_catalog(spark, copied_lake.root).select("report").distinct().count() == len(REPORTS)
+    assert {table: copied_lake.current(table).version for table in versions} == versions
+
+
+def test_the_star_keeps_its_keys_from_run_to_run_and_refuses_dangling_ones(spark, built_lake, lake, hostile_dir):
+    wanted = specification_of(hostile_dir)["dashboard_star_build"]
+    assert_same_rows(star.build_star(Bank(spark, hostile_dir), lake), wanted)
+    first = {table: lake[table] for table in lake.tables()}
+    star.build_star(Bank(spark, built_lake.root), lake)
+    assert len(first) == 10
+    for table, rows in first.items():
+        assert_same_rows(lake[table], rows)
+
+    lake.write(star.DIMENSIONS["channel"], lake[star.DIMENSIONS["channel"]].where("channel <> 'APP'"))
+    with pytest.raises(DanglingKeyError, match="channel key"):
+        star.check_keys(lake)
+
+
+def test_the_loan_book_is_stored_by_month_with_its_figures(spark, lake, tiny_dir):
+    book = build_loan_book(Bank(spark, tiny_dir), lake)
+    assert "2026-12" in lake.current(tables.LOAN_BOOK).partition_versions()
+    added_up = lake[tables.LOAN_BOOK_KPIS].selectExpr("sum(contracts)", "sum(overdue)").first()
+    assert added_up == book.selectExpr("count(*)", "sum(overdue)").first()
+
+
 @pytest.mark.parametrize("name", list(JOBS)[1:])
 def test_a_job_names_the_tables_it_lacks(spark, lake, tiny_dir, name):
     with pytest.raises(MissingInputError, match=str(JOBS[name].upstream[0])):

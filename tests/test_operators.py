@@ -12,7 +12,7 @@ from banklake.operators.columns import entries, literal_rows
 from banklake.operators.components import connected_components
 from banklake.operators.intervals import in_force
 from banklake.operators.latest import deduplicate
-from banklake.operators.numbering import count_earlier, number_rows, top_ranked
+from banklake.operators.numbering import count_earlier, number_rows, top_ranked, totals_before
 from banklake.operators.skew import flag_orphans, lookup
 from banklake.operators.summaries import counts, side_by_side
 from banklake.session import settings
@@ -70,6 +70,11 @@ def test_only_the_chosen_rows_are_numbered(spark, many_tasks):
     assert by_key(numbered, "id", "no") == {row: (601 - row) // 2 if row % 2 else None for row in range(600)}
 
 
+def test_totals_run_on_from_task_to_task(spark, many_tasks):
+    running = totals_before(spark.range(500).selectExpr("id", "id % 4 AS size"), ["id"], before="size")
+    assert by_key(running, "id", "before") == {row: sum(earlier % 4 for earlier in range(row)) for row in range(500)}
+
+
 def test_earlier_rows_are_counted_within_each_key(spark, either_size):
     seen, wanted = Counter(), {}
     for row, key, _ in sorted(skewed_rows(), key=lambda row: nulls_last(row[2], row[0])):
@@ -91,6 +96,14 @@ def test_a_lookup_gives_what_a_plain_join_gives(spark, either_size, how):
     assert Counter(got.collect()) == Counter(facts.join(parents, "key", how).collect())
 
 
+@pytest.mark.parametrize("types", [("INT", "BIGINT"), ("BIGINT", "SMALLINT"), ("INT", "DECIMAL(9, 2)")])
+def test_a_lookup_keeps_its_rows_when_the_keys_differ_in_type(spark, either_size, types):
+    facts = skewed_frame(spark).selectExpr("id", f"CAST(key AS {types[0]}) AS key")
+    parents = spark.range(150).selectExpr(f"CAST(id AS {types[1]}) AS key", "-id AS name")
+    got = lookup(facts, parents, ["key"], spread_by="id", how="inner")
+    assert by_key(got, "id", "name") == {row: -key for row, key, _ in skewed_rows() if key in range(150)}
+
+
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, at_scale, many_tasks):
     joined = lookup(skewed_frame(spark), spark.range(300).toDF("key"), ["key"], spread_by="id")
     placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()

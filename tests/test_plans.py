@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from banklake.domains import customers, movements
 from banklake.jobs.refresh import JOBS
+from banklake.operators.latest import deduplicate
 from banklake.queries import all_queries
-from banklake.sources.raw import RawData
 from banklake.session import settings
+from banklake.sources.raw import RawData
 from tests.support import local_path, physical_plan
 
 QUERIES = all_queries()
@@ -63,6 +67,41 @@ def test_work_on_nested_lists_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def shuffled_columns(result) -> list[str]:
+    """The input columns of each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(result, "formatted"))
+
+
+@pytest.mark.parametrize(
+    ("name", "wide"), [("silver_transactions", "description"), ("silver_card_purchases", "category")]
+)
+def test_wide_movements_are_shuffled_once_even_without_broadcasts(spark, tiny_dir, at_scale, name, wide):
+    assert sum(f"{wide}#" in columns for columns in shuffled_columns(QUERIES[name](spark, tiny_dir))) == 1
+
+
+@pytest.mark.parametrize("name", ["digital_event_mart", "app_errors"])
+def test_events_are_not_shuffled_once_they_are_rows(spark, tiny_dir, at_scale, name):
+    above_the_explosion, found, _ = physical_plan(QUERIES[name](spark, tiny_dir)).partition("Generate posexplode")
+    assert found and "Exchange" not in above_the_explosion
+
+
+def test_the_scorecard_reads_each_fact_table_once_per_block(plan_of):
+    scans = Counter(re.findall(r"(\w+)\.parquet", plan_of("executive_bank_kpis")))
+    assert {table: count for table, count in scans.items() if count > 1} == {
+        "holdings": 2,
+        "loan_contracts": 3,
+    }
+
+
+def test_publishing_drops_repeated_rows_once_per_table(spark, tiny_dir):
+    with (
+        patch.object(movements, "deduplicate", wraps=deduplicate) as of_movements,
+        patch.object(customers, "deduplicate", wraps=deduplicate) as of_customers,
+    ):
+        QUERIES["warehouse_publish"](spark, tiny_dir)
+    assert (of_movements.call_count, of_customers.call_count) == (2, 1)
+
+
 def test_the_five_feeds_are_read_in_one_pass(plan_of):
     assert plan_of("customer_profile").count("customer_feeds.parquet") == 1
 

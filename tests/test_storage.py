@@ -6,6 +6,7 @@ import codecs
 import csv
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,6 +63,37 @@ def test_partitions_are_replaced_and_dropped_alone(spark, lake):
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
 
 
+def test_attaching_repairs_an_entry_that_a_stop_left_at_an_old_version(spark, lake):
+    lake.write(MONTHLY, months(spark, [("2026-01", 1)]))
+    with patch.object(Lakehouse, "_register", side_effect=OSError("stopped")), pytest.raises(OSError):
+        lake.write(MONTHLY, months(spark, [("2026-01", 2), ("2026-02", 3)]))
+    assert spark.table(lake.catalog_name(MONTHLY)).count() == 1
+    lake.attach()
+    assert spark.table(lake.catalog_name(MONTHLY)).count() == 2
+
+
+def test_a_table_is_outdated_by_a_change_anywhere_beneath_it_and_amending_does_not_hide_that(spark, lake):
+    middle = MONTHLY.made_from(PLAIN)
+    top = Table("gold", "top").made_from(middle)
+    rows = months(spark, [("2026-01", 1)])
+    for table in (PLAIN, middle, top):
+        lake.write(table, rows)
+    assert lake.outdated([PLAIN, middle, top]) == []
+    lake.write(PLAIN, rows)
+    lake.write(middle, rows, only_partitions=["2026-01"])
+    assert lake.outdated([PLAIN, middle, top]) == [middle, top]
+    lake.write(middle, rows)
+    assert lake.outdated([PLAIN, middle, top]) == [top]
+
+
+def test_a_tidy_run_drops_the_databases_of_its_own_scratch_lakehouses_only(spark, lake):
+    lake.write(PLAIN, spark.range(1))
+    with tidy_run(spark):
+        own = Lakehouse.scratch(spark)
+        own.write(PLAIN, spark.range(1))
+    assert [spark.catalog.databaseExists(f"{each.prefix}silver") for each in (lake, own)] == [True, False]
+
+
 def test_the_catalog_gets_comments_and_statistics_also_in_a_new_session(spark, lake):
     lake.write(MONTHLY, months(spark, [("2026-01", 1), ("2026-02", 2)]))
     reopened = Lakehouse(spark, lake.root, f"again_{lake.prefix}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from banklake.jobs.incremental import load_transactions
-from banklake.plans.tables import APP_HEALTH, CURRENT_TRANSACTIONS, DAILY_CARD_SPEND
+from banklake.plans.tables import APP_HEALTH, DAILY_CARD_SPEND, PURCHASES, TRANSACTIONS
 from banklake.sources.raw import RawData
 from banklake.streaming.deliveries import Pace, track_app_health, track_card_spend, upsert_transactions
 from tests.support import by_key, failing_write, raw_frame, write_raw_file
@@ -55,13 +55,13 @@ def test_the_latest_delivery_wins_across_batches_and_restarts(raw, lake, deliver
     deliver("account_transactions", *first)
     upsert_transactions(raw, lake, Pace(files_per_batch=1)).awaitTermination()
 
-    assert sorted(lake[CURRENT_TRANSACTIONS].select("transaction_id", "month", "amount").collect()) == [
+    assert sorted(lake[TRANSACTIONS].select("transaction_id", "month", "amount").collect()) == [
         (1, "2026-01", 10),
         (2, "2026-02", 21),
         (3, None, 30),
         (4, "2026-03", 4),
     ]
-    assert lake.current(CURRENT_TRANSACTIONS).version == 2
+    assert lake.current(TRANSACTIONS).version == 2
 
 
 def test_corrections_take_back_spending_even_after_a_stop_in_mid_batch(raw, lake, deliver):
@@ -73,13 +73,27 @@ def test_corrections_take_back_spending_even_after_a_stop_in_mid_batch(raw, lake
         track_card_spend(raw, lake).awaitTermination()
     track_card_spend(raw, lake).awaitTermination()
 
-    assert sorted(lake[DAILY_CARD_SPEND].drop("month").collect()) == [
+    assert sorted(lake[DAILY_CARD_SPEND].drop("period").collect()) == [
         (date(2026, 1, 1), "APP", 1, 10),
         (date(2026, 4, 1), None, 1, 41),
         (date(2026, 6, 1), "APP", 1, 5),
     ]
 
 
+def test_a_batch_rewrites_only_the_recent_days_it_touches(raw, lake, deliver):
+    def on_day(number: int, day: int, loaded_on: int) -> dict:
+        return purchase(number, 11, 10, loaded_on, occurred_at=datetime(2026, 11, day))
+
+    deliver("card_purchases", on_day(1, 5, 1), on_day(2, 6, 1), on_day(3, 7, 1))
+    track_card_spend(raw, lake).awaitTermination()
+    deliver("card_purchases", on_day(2, 7, 2))
+    track_card_spend(raw, lake).awaitTermination()
+
+    assert lake.current(PURCHASES).partition_versions() == {"2026-11-05": 1, "2026-11-07": 2}
+    assert [folder.rpartition("=")[2] for folder in lake.superseded(PURCHASES)] == ["2026-11-06", "2026-11-07"]
+    assert by_key(lake[DAILY_CARD_SPEND], "purchase_date", "purchases") == {date(2026, 11, 5): 1, date(2026, 11, 7): 2}
+
+
 def test_late_sessions_count_once_across_a_failed_batch(raw, lake, deliver):
     def session(day: int, status: str, *severities: str) -> dict:
         errors = [{"name": "ERRO_APP", "severity": severity} for severity in severities]
@@ -105,7 +119,7 @@ def test_a_load_rewrites_only_the_months_it_touches(spark, lake):
     second = [delivery(3, 3, 16, 2), delivery(4, 3, 32, 2), delivery(5, 3, 64, 2)]
     assert load(*second) == {"2026-01": (1, 0, 0, 0), "2026-02": (2, 0, 0, 1), "2026-03": (112, 1, 2, 0)}
     versions = {"2026-01": 1, "2026-02": 2, "2026-03": 2}
-    assert lake.current(CURRENT_TRANSACTIONS).partition_versions() == versions
+    assert lake.current(TRANSACTIONS).partition_versions() == versions
 
     assert load(*second) == {"2026-01": (1, 0, 0, 0), "2026-02": (2, 0, 0, 0), "2026-03": (112, 0, 0, 0)}
-    assert lake.current(CURRENT_TRANSACTIONS).partition_versions() == versions
+    assert lake.current(TRANSACTIONS).partition_versions() == versions
