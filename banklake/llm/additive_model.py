@@ -17,9 +17,9 @@ FEATURE_BINS = 64
 PAIR_BINS = 12
 LEARNING_RATE = 0.1
 # Added to each leaf's curvature, so that a leaf of a few mislabelled rows moves little.
-LEAF_PENALTY = 5.0
-# Twice the log-likelihood that a tree has to gain: about what the best cut gains on pure noise.
-MIN_GAIN = 8.0
+LEAF_PENALTY = 1.0
+# Twice the log-likelihood that a tree has to gain: Akaike's price of one parameter.
+MIN_GAIN = 2.0
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ def _slopes(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _boost(terms: list[Term], grow: Grow, rows: np.ndarray, labels: np.ndarray, start: np.ndarray, cycles: int) -> None:
-    """Add to the terms' tables, for the given cycles or until no tree gains more than noise would."""
+    """Add to the terms' tables, for the given cycles or until no tree gains enough."""
     cells, log_odds = [term.cells(rows) for term in terms], start.copy()
     slopes = _slopes(labels, log_odds)
     for _ in range(cycles):

@@ -55,6 +55,13 @@ def test_unseen_spam_goes_and_unseen_prose_stays_despite_odd_labels(spark):
     assert scores[0] == scores[1] and scores[None] == scores[3]
 
 
+def test_sixty_labels_of_which_some_are_wrong_are_enough_to_learn_from():
+    rows = np.random.default_rng(1).normal(size=(2060, 3))
+    truth = (rows[:, 0] > -0.8) * 1.0
+    model = fit_additive_model(rows[:60], np.concatenate([1 - truth[:3], truth[3:60]]))
+    assert np.mean((model.probabilities(rows[60:]) >= 0.5) == truth[60:]) > 0.9
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     model = fit_quality_model(docs, frame(spark, LABELS, []))
@@ -65,4 +72,4 @@ def test_the_query_is_accurate_on_the_held_out_third(spark, medium_dir):
     scored = by_key(queries.quality_scores(spark, medium_dir), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, (held_out, _) in scored.items())
     labels = table_rows(medium_dir, "labels", "doc_id", "quality")
-    assert np.mean([scored[doc_id][1] == label for doc_id, label in labels if scored[doc_id][0]]) > 0.94
+    assert np.mean([scored[doc_id][1] == label for doc_id, label in labels if scored[doc_id][0]]) > 0.98
