@@ -1,7 +1,7 @@
 """Connected components of a similarity that need only be tested within given groups.
 
 Groups may be of any size, and all their pairs count, but the pairs are never listed. A group is dealt
-into blocks of bounded weight, and its smallest node joins every block. A task tests one block and
+into blocks of bounded weight, and one of its nodes joins every block. A task tests one block and
 emits only the links that join two components. For a huge group of near copies that already finds one
 component. Whatever is left outside a split group's main component is then tested against the whole
 group, block against block, so no link is lost.
@@ -80,12 +80,10 @@ def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
-    """Each block with its group's leader. Blocks of the same nodes, from different groups, are tested once."""
-    dealt = extend(members, block="pmod(xxhash64(node), blocks)")
-    blocks = summarise(dealt, ["group", "block", "leader"], nodes="collect_set(node)")
-    distinct = project(blocks, nodes="sort_array(array_union(nodes, array(leader)))").distinct()
-    seats = project(project(distinct, "nodes", tile="xxhash64(nodes)"), "tile", node="explode(nodes)")
-    return extend(seats, label="node", is_probe="true", is_target="true")
+    """Each block with the node that its group is named after."""
+    block = "explode(IF(node = `group`, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))"
+    dealt = extend(members, block=block)
+    return project(dealt, "node", tile="xxhash64(`group`, block)", label="node", is_probe="true", is_target="true")
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
@@ -114,24 +112,25 @@ def components_within(
 ) -> DataFrame:
     """``(node, component)`` for each node that matches another of one of its groups, named by the smallest node.
 
-    ``members`` has rows ``(group, node, weight)``, where a weight of 1 or more says how large the
-    node's payload is, and ``payloads`` has rows ``(node, payload)``. Every step is stored in ``work``.
+    ``members`` has stored rows ``(group, node, weight)``. A group is named after one of its nodes, and a
+    weight of 1 or more says how large the node's payload is. ``payloads`` has rows ``(node, payload)``.
+    Every step is stored in ``work``.
     """
-    sizes = summarise(members, ["group"], size="count(*)", weight="sum(weight)", leader="min(node)")
-    shared = work.store(project(sizes.where("size > 1"), "group", "leader", blocks=f"ceil(weight / {block_weight})"))
-    members = work.store(salted_join(members, shared, ["group"], spread_by="node", how="inner"))
+    sizes = work.store(summarise(members, ["group"], blocks=f"ceil(sum(weight) / {block_weight})"))
+    members = salted_join(members, sizes, ["group"], spread_by="node", how="inner")
     links = work.store(_test_tiles(_seats_within_blocks(members), payloads, matcher))
     components = _components(links, work)
-    if shared.where("blocks > 1").isEmpty():
+    if sizes.where("blocks > 1").isEmpty():
         return components
 
     labelled = extend(members.where("blocks > 1").join(components, "node", "left"), label="coalesce(component, node)")
+    labelled = work.store(labelled)
     parts = summarise(labelled, ["group", "label"], weight="sum(weight)")
     stray_blocks = f"ceil((sum(weight) - max(weight)) / {block_weight})"
     mixed = summarise(parts, ["group"], main="max(struct(weight, label)).label", stray_blocks=stray_blocks)
     mixed = work.store(mixed.where("stray_blocks > 0"))
     if mixed.isEmpty():
         return components
-    unsettled = salted_join(labelled, mixed, ["group"], spread_by="node", how="inner", sample_from=members)
+    unsettled = salted_join(labelled, mixed, ["group"], spread_by="node", how="inner")
     across = work.store(_test_tiles(_seats_across_blocks(unsettled), payloads, matcher))
     return _components(links.union(across), work)

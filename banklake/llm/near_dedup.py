@@ -29,8 +29,8 @@ from banklake.llm.ragged import Ragged, offsets_of
 from banklake.llm.tasks import Columns, map_texts, shuffle_partitions
 from banklake.llm.words import sequence_hashes, shingle_sets, word_hashes
 from banklake.operators.columns import project, summarise
-from banklake.operators.latest import latest_by
-from banklake.operators.skew import broadcast_if_small, lookup
+from banklake.operators.latest import lowest_by
+from banklake.operators.skew import broadcast_if_small, lookup, salted_join
 from banklake.sources.scratch import WorkFolder, materialize
 
 # An index is refused if it misses a pair of just the asked similarity more often than this.
@@ -84,7 +84,7 @@ class HammingIndex:
         return Ragged(symbols, np.arange(len(filled) + 1) * self.symbols).as_binary()
 
     def postings(self, signatures: DataFrame) -> DataFrame:
-        """For rows ``(node, payload)``, the keys that each is filed under, as the ``group`` of that node."""
+        """For rows ``(node, payload)``, each ``key`` that the node is filed under."""
         width = self.symbol_type.itemsize
         chunk_bytes = width * self.chunk_symbols
         numbered = project(signatures, "node", "payload", chunk_no=f"explode(sequence(0, {self.chunks - 1}))")
@@ -93,7 +93,7 @@ class HammingIndex:
         compared = (", ".join(f"substring(chunk, {place * width + 1}, {width})" for place in kept) for kept in choices)
         keys = ", ".join(f"xxhash64(chunk_no, {choice}, {symbols})" for choice, symbols in enumerate(compared))
         chunks = project(numbered, "node", "chunk_no", chunk=chunk)
-        return project(chunks, "node", group=f"explode(array({keys}))", weight="1")
+        return project(chunks, "node", key=f"explode(array({keys}))")
 
     def matcher(self, block: Ragged) -> Callable[[int, np.ndarray], np.ndarray]:
         signatures = block.values.view(self.symbol_type).reshape(-1, self.symbols)
@@ -132,6 +132,18 @@ def _full_sets(width: int, batch: pa.RecordBatch) -> Columns:
     return batch["component"], batch["doc_id"], sets.lengths // SHINGLES_PER_WEIGHT + 1, sets.as_binary()
 
 
+def _candidate_groups(postings: DataFrame, work: WorkFolder) -> DataFrame:
+    """The nodes that share a key, as groups named after their smallest node.
+
+    Near copies share most of their keys. Uniting the keys that have the same smallest node loses no
+    pair, and leaves a copy in a handful of groups instead of some sixty.
+    """
+    keys = summarise(postings, ["key"], group="min(node)", size="count(*)")
+    shared = work.store(keys.where("size > 1").drop("size"))
+    members = salted_join(postings, shared, ["key"], spread_by="node", how="inner")
+    return work.store(project(members, "`group`", "node", weight="1").distinct())
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -160,11 +172,11 @@ def near_duplicates(
         sketch_schema = "doc_id long, n_shingles long, digest binary, payload binary"
         sketches = work.store(map_texts(texts, partial(_sketch, index, shingle_words), sketch_schema))
         linkable = project(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), "digest", "payload", node="doc_id")
-        distinct = work.store(latest_by(linkable, ["digest"], ["~node"]))
+        distinct = work.store(lowest_by(linkable, ["digest"], "node"))
 
         signatures = distinct.select("node", "payload")
         postings = index.postings(signatures.repartition(shuffle_partitions(docs.sparkSession), "node"))
-        clusters = components_within(postings, signatures, index.matcher, work, block_weight)
+        clusters = components_within(_candidate_groups(postings, work), signatures, index.matcher, work, block_weight)
 
         clustered = texts.join(broadcast_if_small(project(clusters, "component", doc_id="node")), "doc_id")
         set_schema = "`group` long, node long, weight long, payload binary"

@@ -72,7 +72,7 @@ def test_signatures_at_the_radius_share_a_key_however_their_differences_are_spre
     differing = [[], *spreads, evenly[: index.radius + 1]]
     rows = [np.isin(np.arange(index.symbols), places).astype(index.symbol_type).tobytes() for places in differing]
     postings = index.postings(frame(spark, "node long, payload binary", list(enumerate(rows))))
-    found = postings.join(postings.where("node = 0").select("group"), "group").select("node").distinct()
+    found = postings.join(postings.where("node = 0").select("key"), "key").select("node").distinct()
     assert sorted(row.node for row in found.collect()) == list(range(len(spreads) + 1))
 
 
