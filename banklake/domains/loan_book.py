@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from banklake.domains.credit import DPD_BUCKETS, IN_NPL_BUCKET, NPL_BUCKET, sound_contracts
 from banklake.functions.dates import HISTORY_START, REPORTING_DATE, month_label, month_number
-from banklake.functions.money import total
+from banklake.functions.money import ratio, total
 from banklake.functions.rules import first_match, holds, literal
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.latest import lowest_by
@@ -17,6 +17,8 @@ from banklake.sources.scratch import materialize
 
 # Losses are expected over this many months.
 HORIZON_MONTHS = 12
+# Where a loan rolls to when none of its instalments is open any more.
+REPAID = "QUITADO"
 
 
 def _last_full_month(reporting_date: date) -> str:
@@ -87,6 +89,36 @@ def monthly_kpis(book: DataFrame) -> DataFrame:
     return summarise(book, ["month", "product", "dpd_bucket"], contracts="count(*)", **amounts)
 
 
+def npl_history(book: DataFrame) -> DataFrame:
+    """The book and its non-performing share at every month end, by product."""
+    non_performing = total("outstanding", where=IN_NPL_BUCKET)
+    return summarise(
+        book,
+        ["month", "product"],
+        contracts="count(*)",
+        outstanding=total("outstanding"),
+        overdue=total("overdue"),
+        npl_outstanding=non_performing,
+        npl_share=ratio(non_performing, "sum(outstanding)"),
+    )
+
+
+def _with_month_numbers(book: DataFrame) -> DataFrame:
+    return extend(book, month_no=month_number("CAST(month AS DATE)"))
+
+
+def roll_rates(book: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """By product, the share of what is owed in each bucket that is in each other bucket, or repaid, a month later."""
+    following = f"lead(dpd_bucket, 1, {literal(REPAID)}) OVER (PARTITION BY contract_id ORDER BY month_no)"
+    moves = summarise(
+        extend(_with_month_numbers(book), to_bucket=following).where(f"month_no < {_last_full_month(reporting_date)}"),
+        ["product", "dpd_bucket", "to_bucket"],
+        loan_months="count(*)",
+        outstanding=total("outstanding"),
+    )
+    return extend(moves, roll_rate=ratio("outstanding", "sum(outstanding) OVER (PARTITION BY product, dpd_bucket)"))
+
+
 def _loss_rates(book: DataFrame, last_month: str) -> DataFrame:
     """Default probability and loss given default for every product and bucket in the book."""
 
@@ -134,7 +166,7 @@ def expected_losses(book: DataFrame, reporting_date: date = REPORTING_DATE) -> D
     observations borrows those of all products.
     """
     last_month = _last_full_month(reporting_date)
-    numbered = extend(book, month_no=month_number("CAST(month AS DATE)"))
+    numbered = _with_month_numbers(book)
     loans = project(
         numbered.where(f"month_no = {last_month}"),
         "contract_id", "product", "dpd_bucket",

@@ -112,9 +112,8 @@ def write_tables(recipes: Recipes, origin: Origin, lake: Lakehouse) -> None:
 
 
 def assemble_view(given: Inputs) -> DataFrame:
-    """The base view with every block that is built and up to date so far."""
-    lacking = given.lake.outdated(VIEW_BLOCKS)
-    return add_blocks(given[BASE_VIEW], *(given[block] for block in VIEW_BLOCKS if block not in lacking))
+    """The base view with every block that is stored so far. It is out of date for as long as any of them is."""
+    return add_blocks(given[BASE_VIEW], *(given[block] for block in VIEW_BLOCKS if given.lake.exists(block)))
 
 
 def run_together(

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, MapType, StringType, StructField, StructType
 
-from banklake.errors import MissingInputError, PublishError
+from banklake.errors import MissingInputError, OutdatedTableError, PublishError
 from banklake.operators.columns import literal_rows, project, summarise
 from banklake.session import concurrently
 from banklake.sources.csv_files import read_csv, write_csv
@@ -53,11 +53,13 @@ def publish(
 
     The files go to a new ``_csv/export_...`` folder under the target's root, one folder per table,
     which is removed afterwards unless ``keep_csv`` is set. Returns one row per table with its rows
-    before and after, and its null and empty cells as loaded.
+    before and after, and its null and empty cells as loaded. Tables that are out of date are refused.
     """
     tables = source.tables(layers)
     if not tables:
         raise MissingInputError(f"no table to publish in {', '.join(layers)} under {source.root}")
+    if outdated := source.outdated(tables):
+        raise OutdatedTableError(f"renew before publishing: {', '.join(map(str, outdated))}")
     return publish_rows({table: source[table] for table in tables}, target, overwrite=overwrite, keep_csv=keep_csv)
 
 

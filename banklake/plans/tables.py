@@ -181,6 +181,7 @@ RUNNING_TRANSACTIONS = _gold("running_transactions", "Running transaction totals
 DAILY_CARD_SPEND = _gold("daily_card_spend", "Running card spending by day and channel", PURCHASES)
 APP_HEALTH = _gold("app_health", "Running session outcomes by day, channel and app version")
 
+STANDING_BEFORE_LOAD = _meta("standing_before_load", "Each customer's standing before the latest load")
 TABLE_INVENTORY = _meta("table_inventory", "The tables found by the last release check")
 
 # The raw tables that can be delivered as incremental loads, and the clean table that each is merged into.

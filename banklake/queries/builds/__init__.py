@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.domains import churn, crm, executive, transfers
+from banklake.domains.accounts import transaction_monthly_kpis
 from banklake.domains.cards import cards_by_customer
 from banklake.domains.credit import contracts_by_customer
 from banklake.functions.dates import REPORTING_DATE
@@ -143,11 +144,11 @@ def churn_domain_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the executive job and return its quality counts."""
     bank = Bank(spark, data_dir)
-    # The scorecard takes subtotals by any grouping, so those of the customer view serve both.
-    bank.activity_block = materialize(bank.activity_block, "activity")
+    # Both the customer view and the monthly figures need the transactions, which are cleaned once.
+    bank.transactions = materialize(bank.transactions.drop("description", "source_file", "deliveries"), "transactions")
     upstream = {
         tables.FINAL_VIEW: bank.scored_view,
-        tables.TRANSACTION_KPIS: bank.activity_block,
+        tables.TRANSACTION_KPIS: transaction_monthly_kpis(bank.transactions),
         tables.ACCOUNTS: bank.accounts,
         tables.CARDS: bank.cards,
         tables.STATEMENTS: bank.statements,

@@ -6,12 +6,14 @@ WITH limits AS (
     SELECT *, lag(total_limit) OVER (PARTITION BY card_id ORDER BY as_of) AS before FROM limits
     QUALIFY before IS NOT NULL AND as_of <= DATE '2026-10-02'
 ), windows AS (
-    SELECT *, CASE WHEN total_limit = before THEN 'SAME' WHEN total_limit > before THEN 'UP' ELSE 'DOWN' END AS direction,
+    SELECT *,
+        CASE WHEN total_limit = before THEN 'SAME' WHEN total_limit > before THEN 'UP' ELSE 'DOWN' END AS direction,
         as_of + if(phase = 'BEFORE', 0, 90) AS last_day, if(phase = 'BEFORE', before, total_limit) AS granted
     FROM (SELECT *, unnest(['BEFORE', 'AFTER']) AS phase FROM reviews)
 ), billing AS (
     SELECT direction, phase, count(*) AS statements,
-        sum((s.billed::DOUBLE - s.paid) * revolving_rate) FILTER (is_revolving AND NOT isnan(revolving_rate)) AS interest,
+        sum((s.billed::DOUBLE - s.paid) * revolving_rate)
+            FILTER (is_revolving AND NOT isnan(revolving_rate)) AS interest,
         sum(s.billed) FILTER (s.days_past_due > 0) AS overdue,
         avg(s.billed / granted) FILTER (granted > 0 AND NOT isnan(granted)) AS avg_limit_use
     FROM windows w

@@ -175,3 +175,14 @@ def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     book = materialize(columns(bank.loan_book, "contract_id month product dpd_bucket outstanding"), "loan_book")
     return loan_book.expected_losses(book, bank.reporting_date)
+
+
+def npl_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan book and its non-performing share at every month end, by product."""
+    return loan_book.npl_history(Bank(spark, data_dir).loan_book)
+
+
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By product, how much of each arrears bucket moves to each other bucket, or is repaid, within a month."""
+    bank = Bank(spark, data_dir)
+    return loan_book.roll_rates(bank.loan_book, bank.reporting_date)

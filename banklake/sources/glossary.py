@@ -11,6 +11,7 @@ COLUMN_COMMENTS = {
     "session_id": "App or web session",
     "campaign_code": "Code of the campaign in the bank's catalog",
     "bank_code": "Code of the competing bank that holds the debt",
+    "period": "Unit in which a movement is stored: its day while late loads are expected, otherwise its month",
     "month": "Calendar month the row belongs to, as yyyy-MM",
     "processed_at": "When the job that wrote the row ran",
     "ingested_at": "When the raw row was loaded",

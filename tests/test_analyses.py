@@ -14,6 +14,7 @@ from banklake.domains.customers import clean_customers, clean_feeds
 from banklake.operators.columns import extend
 from tests.support import by_key, frame, raw_frame
 
+BOOK = "contract_id BIGINT, month STRING, product STRING, dpd_bucket STRING, outstanding DECIMAL(28, 2)"
 MOVEMENTS = "customer_id BIGINT, card_id BIGINT, occurred_at TIMESTAMP_NTZ, amount DECIMAL(18, 2), is_valid BOOLEAN"
 
 
@@ -55,7 +56,8 @@ def test_the_loan_book_follows_open_instalments_from_month_end_to_month_end(spar
         {"instalment_no": 2, "due_on": date(2026, 10, 30), "amount": 20.0, "paid": 20.0},
         {"instalment_no": 3, "due_on": date(2026, 11, 29), "amount": 3.0},
     ]
-    book = loan_book.history(contract_rows(spark, [{"signed_on": date(2026, 9, 5)}]), instalment_rows(spark, instalments))
+    contract = contract_rows(spark, [{"signed_on": date(2026, 9, 5)}])
+    book = loan_book.history(contract, instalment_rows(spark, instalments))
     assert by_key(book, "month", "open_instalments", "outstanding", "overdue", "days_past_due", "dpd_bucket") == {
         "2026-09": (3, 123, 0, 0, "ADIMPLENTE"),
         "2026-10": (2, 103, 100, 31, "ATRASO_31_60"),
@@ -64,6 +66,20 @@ def test_the_loan_book_follows_open_instalments_from_month_end_to_month_end(spar
     }
 
 
+def test_loans_roll_between_buckets_or_out_of_the_book_and_move_its_npl_share(spark):
+    history = [
+        (1, "2026-11", "A", "ATRASO_61_90", 30), (1, "2026-12", "A", "NPL_90_PLUS", 30),
+        (2, "2026-11", "A", "ATRASO_61_90", 10), (3, "2026-12", "A", "ADIMPLENTE", 90),
+    ]
+    book = extend(frame(spark, BOOK, history), overdue="1")
+    assert by_key(loan_book.roll_rates(book), "to_bucket", "loan_months", "outstanding", "roll_rate") == {
+        "NPL_90_PLUS": (1, 30, 0.75), "QUITADO": (1, 10, 0.25),
+    }
+    assert by_key(loan_book.npl_history(book), "month", "contracts", "npl_outstanding", "npl_share") == {
+        "2026-11": (2, 0, 0), "2026-12": (2, 30, 0.25),
+    }
+
+
 def test_expected_losses_come_from_the_own_product_or_else_from_all(spark):
     sound, bad = "ADIMPLENTE", "NPL_90_PLUS"
     history = [
@@ -72,8 +88,7 @@ def test_expected_losses_come_from_the_own_product_or_else_from_all(spark):
         (4, "2026-12", "A", sound, 1000), (5, "2026-12", None, sound, 1000), (6, "2026-12", "B", bad, 1000),
         (7, "2026-12", "A", "ATRASO_1_30", 1000),
     ]
-    schema = "contract_id BIGINT, month STRING, product STRING, dpd_bucket STRING, outstanding DECIMAL(28, 2)"
-    losses = loan_book.expected_losses(frame(spark, schema, history))
+    losses = loan_book.expected_losses(frame(spark, BOOK, history))
     assert by_key(losses, "contract_id", "default_probability", "loss_given_default", "expected_loss") == {
         4: (0.5, 0.4, 200), 5: (0.25, 0.4, 100), 6: (1, 0.4, 400), 7: (None, 0.4, None),
     }
@@ -151,7 +166,7 @@ def test_a_small_prospect_sample_is_the_head_of_a_large_one(spark):
 
 def test_a_cohort_is_retained_only_from_one_month_to_the_very_next(spark):
     def movements(*rows: tuple[int, int, int]):
-        return frame(spark, MOVEMENTS, [(who, 0, datetime(2026, month, 1), amount, True) for who, month, amount in rows])
+        return frame(spark, MOVEMENTS, [(who, 0, datetime(2026, month, 1), paid, True) for who, month, paid in rows])
 
     people = [(customer, "APP", date(2026, 10, 20)) for customer in (1, 2)]
     found = cohorts.retention(
@@ -194,7 +209,11 @@ def test_an_application_counts_once_however_many_loans_were_signed_on_it(spark):
     signed = frame(
         spark,
         "proposal_id LONG, released_on DATE, instalments INT, paid_instalments INT, is_settled BOOLEAN, is_npl BOOLEAN",
-        [(0, date(2026, 2, 1), 2, 2, True, False), (0, None, 2, 1, False, True), (2, date(2027, 1, 1), 1, 0, None, None)],
+        [
+            (0, date(2026, 2, 1), 2, 2, True, False),
+            (0, None, 2, 1, False, True),
+            (2, date(2027, 1, 1), 1, 0, None, None),
+        ],
     )
     funnel = loans.lifecycle_funnel(credit.clean_proposals(proposals), signed)
     assert funnel.collect() == [("2026-01", "A", 4, 2, 2, 1, 2, 1, 1, 1, 1, 0.5)]
@@ -212,8 +231,8 @@ def test_refusal_reasons_share_out_their_products_refusals(spark):
 
 def test_registered_status_is_held_against_any_sign_of_use(spark):
     schema = "customer_id BIGINT, is_active BOOLEAN, days_since_transaction INT, days_since_login INT"
-    people = frame(spark, schema, [(0, False, None, None), (1, True, 91, 91), (2, True, 90, None), (3, False, 91, None)])
-    view = extend(people, segment="'VAREJO'", active_accounts="0", active_cards="0")
+    rows = frame(spark, schema, [(0, False, None, None), (1, True, 91, 91), (2, True, 90, None), (3, False, 91, None)])
+    view = extend(rows, segment="'VAREJO'", active_accounts="0", active_cards="0")
     checked = customers.active_status_check(view, contract_rows(spark, [{"customer_id": 0, "status": "ATIVO"}]))
     findings = {0: "INACTIVE_BUT_IN_USE", 1: "DORMANT", 2: "CONSISTENT", 3: "CONSISTENT"}
     assert by_key(checked, "customer_id", "finding") == findings

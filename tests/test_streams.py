@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from banklake.jobs.incremental import load_transactions
 from banklake.plans.tables import APP_HEALTH, DAILY_CARD_SPEND, PURCHASES, TRANSACTIONS
+from banklake.queries.accounts import transaction_monthly_kpis
 from banklake.sources.raw import RawData
 from banklake.streaming.deliveries import Pace, track_app_health, track_card_spend, upsert_transactions
 from tests.support import by_key, failing_write, raw_frame, write_raw_file
@@ -94,6 +95,15 @@ def test_a_batch_rewrites_only_the_recent_days_it_touches(raw, lake, deliver):
     assert by_key(lake[DAILY_CARD_SPEND], "purchase_date", "purchases") == {date(2026, 11, 5): 1, date(2026, 11, 7): 2}
 
 
+def test_a_stream_into_built_layers_is_flagged_and_seen_by_queries(spark, raw, copied_lake, deliver):
+    stored = copied_lake[TRANSACTIONS].count()
+    deliver("account_transactions", delivery(-1, 11, 10, 5, account_id=-7), delivery(-2, 3, 10, 5))
+    upsert_transactions(raw, copied_lake).awaitTermination()
+    streamed = copied_lake[TRANSACTIONS].where("transaction_id < 0")
+    assert by_key(streamed, "transaction_id", "account_orphan", "deliveries") == {-1: (True, 1), -2: (True, 1)}
+    assert transaction_monthly_kpis(spark, copied_lake.root).groupBy().sum("transactions").first()[0] == stored + 2
+
+
 def test_late_sessions_count_once_across_a_failed_batch(raw, lake, deliver):
     def session(day: int, status: str, *severities: str) -> dict:
         errors = [{"name": "ERRO_APP", "severity": severity} for severity in severities]
