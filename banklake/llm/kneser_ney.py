@@ -14,7 +14,7 @@ A text is its lower-cased words and one end mark, after as many start marks as a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -33,10 +33,11 @@ from banklake.operators.columns import project
 from banklake.sources.files import Files
 
 # A shard receives the n-grams of about this much text, which is what a task then holds in memory.
-SHARD_TEXT_BYTES = 8 * 2**20
+SHARD_TEXT_BYTES = 12 * 2**20
 COUNTING_BATCH_BYTES = 8 * 2**20
 SCORING_BATCH_BYTES = 4 * 2**20
-MAPPED_SHARDS = 4096
+# Half of the mappings that Linux allows a process by default.
+MAPPED_SHARDS = 32_768
 
 START, END = np.uint64(1), np.uint64(2)
 # The counts of an n-gram: how often it occurs, and its Kneser-Ney count; then as a context, the sum of its
@@ -94,11 +95,11 @@ def _add_up(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _to_parcels(model: KneserNeyModel, words: np.ndarray, counts: np.ndarray) -> Columns:
     """Summed n-grams as one compressed parcel per shard. Frequent words repeat within it and cost little."""
     hashes, words, counts = _add_up(words, counts)
-    shards, sizes, parcels = [], [], []
+    shards, sizes, parcels, codec = [], [], [], pa.Codec("zstd", compression_level=3)
     for shard, rows in model.shard_bounds(hashes):
         shards.append(shard)
         sizes.append(rows.stop - rows.start)
-        parcels.append(pa.compress(np.vstack([words[:, rows], counts[:, rows]]), "zstd", asbytes=True))
+        parcels.append(codec.compress(np.vstack([words[:, rows], counts[:, rows]]), asbytes=True))
     return shards, sizes, parcels
 
 
@@ -143,17 +144,22 @@ def _adjusted(counts: np.ndarray | list[np.ndarray]) -> np.ndarray:
     return counts[1] if len(counts) > 1 else counts[0]
 
 
-@lru_cache(maxsize=MAPPED_SHARDS)
-def _mapped_shard(path: str) -> list[np.ndarray]:
-    """A shard's hashes and counts as views of its memory-mapped file."""
-    with map_file(path) as file:
-        return [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+@lru_cache(maxsize=1)
+def _mapped_shards(model: KneserNeyModel) -> Callable[[int, int], list[np.ndarray]]:
+    """By order and shard, its hashes and counts as views of a mapped file. A worker holds on to one model."""
+
+    @lru_cache(maxsize=MAPPED_SHARDS)
+    def mapped(order: int, shard: int) -> list[np.ndarray]:
+        with map_file(model.shard_path(order, shard)) as file:
+            return [column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+
+    return mapped
 
 
 def _count_counts(model: KneserNeyModel, shards: pa.RecordBatch) -> Iterator[Columns]:
     for shard in shards["id"].to_pylist():
         for order in range(1, model.order + 1):
-            _, *counts = _mapped_shard(model.shard_path(order, shard))
+            _, *counts = _mapped_shards(model)(order, shard)
             how_many = np.bincount(np.minimum(_adjusted(counts), 5).astype(np.uint8), minlength=6)[1:]
             yield [[int(value)] for value in (order, counts[0].sum(), _adjusted(counts).sum(), *how_many)]
 
@@ -211,7 +217,7 @@ def _look_up(model: KneserNeyModel, order: int, hashes: np.ndarray) -> tuple[np.
     wanted, which = np.unique(hashes, return_inverse=True)
     found = np.zeros((1 if order == model.order else len(COUNTS), len(wanted)))
     for shard, rows in model.shard_bounds(wanted):
-        stored, *counts = _mapped_shard(model.shard_path(order, shard))
+        stored, *counts = _mapped_shards(model)(order, shard)
         if len(stored):
             places = np.minimum(np.searchsorted(stored, wanted[rows]), len(stored) - 1)
             is_known = stored[places] == wanted[rows]
