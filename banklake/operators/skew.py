@@ -39,7 +39,7 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _is_broadcastable(df: DataFrame) -> bool:
+def is_broadcastable(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _setting(df, BROADCAST_BYTES)
 
 
@@ -49,7 +49,7 @@ def _is_small_input(df: DataFrame) -> bool:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its size allows; beyond that the join is left to shuffle."""
-    return F.broadcast(df) if _is_broadcastable(df) else df
+    return F.broadcast(df) if is_broadcastable(df) else df
 
 
 def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> str | None:
@@ -108,7 +108,7 @@ def lookup(
     """Join facts to parents: by broadcast where the parents' size allows, and otherwise by ``salted_join``."""
     if _is_small_input(facts if sample_from is None else sample_from):
         return facts.join(parents, list(keys), how)
-    if _is_broadcastable(parents):
+    if is_broadcastable(parents):
         return facts.join(F.broadcast(parents), list(keys), how)
     return salted_join(facts, parents, keys, spread_by=spread_by, how=how, sample_from=sample_from)
 
@@ -130,12 +130,12 @@ def flag_orphans(facts: DataFrame, *, spread_by: str, raw: DataFrame | None = No
     for parent, rows in parents.items():
         key = f"{parent}_id"
         known = project(rows, key, _listed="true")
-        if _is_small_input(references) or _is_broadcastable(known):
+        if _is_small_input(references) or is_broadcastable(known):
             joined = lookup(flagged, known, [key], spread_by=spread_by, sample_from=references)
             is_orphan = "_listed IS NULL"
         else:
             unknown = materialize(project(references, key).distinct().join(known, key, "left_anti"), "orphans")
-            if _is_broadcastable(unknown):
+            if is_broadcastable(unknown):
                 joined = flagged.join(F.broadcast(project(unknown, key, _unknown=f"array({key})")), key, "left")
             else:
                 narrow = project(references, spread_by, key).where(f"{spread_by} IS NOT NULL")
