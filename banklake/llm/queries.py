@@ -9,7 +9,7 @@ from banklake.llm.kneser_ney import score_texts, train_language_model
 from banklake.llm.near_dedup import near_duplicates
 from banklake.llm.packing import count_groups, cut_pieces, place_pieces
 from banklake.llm.quality import fit_quality_model, score_quality
-from banklake.llm.search import top_k_inner_products
+from banklake.llm.search import build_index, top_k_inner_products
 from banklake.llm.sentence_pieces import encode_pieces
 from banklake.llm.token_counts import count_section_tokens
 from banklake.llm.tokens import tokenizer_file
@@ -46,7 +46,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
     finite = read_table(spark, data_dir, "embeddings").where("forall(embedding, x -> abs(x) < double('inf'))")
     vectors = project(finite, "vec_id", vector="transform(embedding, x -> floor(256 * CAST(x AS DOUBLE)))")
-    return top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, exclude_own_id=True)
+    return top_k_inner_products(vectors.where("vec_id % 50 = 0"), build_index(vectors), 5, exclude_own_id=True)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,13 @@ from banklake.llm.ragged import ranges, values_of
 from banklake.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.latest import latest_by
+from banklake.operators.skew import is_broadcastable
 from banklake.sources.scratch import materialize
 
 SHARD_ROWS = 8192
-BATCH_QUERIES = 1024
+# A shard meets this many queries in one task, and is searched for so many of them at a time.
+BATCH_QUERIES = 16_384
+QUERIES_AT_ONCE = 1024
 BLOCK_ROWS = 16
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -41,6 +44,14 @@ class Block(NamedTuple):
     minima: np.ndarray
 
 
+class BlockIndex(NamedTuple):
+    """Stored rows of ``shard`` and its ``documents`` in block order, and how they were cut."""
+
+    rows: DataFrame
+    shards: int
+    block_rows: int
+
+
 class Found(NamedTuple):
     """The best ids and scores of each query, best first, and how many pairs of query and block were scored."""
 
@@ -123,51 +134,72 @@ def _dealt(vectors: DataFrame, id_column: str, vector_column: str, part: str, ro
     return extend(latest_by(usable, ["id"], ["vector"]), **{part: f"pmod(xxhash64(id), {parts})"}), parts
 
 
-def top_k_inner_products(
-    queries: DataFrame,
+def build_index(
     vectors: DataFrame,
-    k: int,
     *,
-    exclude_own_id: bool = False,
     id_column: str = "vec_id",
     vector_column: str = "vector",
     shard_rows: int = SHARD_ROWS,
-    batch_queries: int = BATCH_QUERIES,
     block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Each query's ``k`` highest inner products among integer vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
+) -> BlockIndex:
+    """Lay out integer vectors in the shared folder, for any number of searches.
 
-    Ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Rows with a null
-    id, vector or component take no part. A shorter vector counts as filled with zeros, and a repeated
-    id counts once, with its greatest vector. Scores that could exceed 64 bits raise ``OverflowError``.
+    Rows with a null id, vector or component take no part. A shorter vector counts as filled with zeros,
+    and a repeated id counts once, with its greatest vector. An index of no rows finds nothing.
     """
 
     def lay_out(shard: pa.RecordBatch) -> Columns:
         rows = shard.select(["id", "vector"]).take(similar_together(_matrix(shard["vector"]), block_rows))
         return shard["shard"][:1], pa.ListArray.from_arrays([0, rows.num_rows], rows.to_struct_array())
 
+    documents, shards = _dealt(vectors, id_column, vector_column, "shard", shard_rows)
+    schema = "shard long, documents array<struct<id: long, vector: array<long>>>"
+    return BlockIndex(materialize(map_groups(documents.groupBy("shard"), lay_out, schema), "index"), shards, block_rows)
+
+
+def _tiles(index: BlockIndex, batched: DataFrame, batches: int) -> DataFrame:
+    """Every shard beside every batch of queries. The index is shuffled only for more queries than can be broadcast."""
+    shards = extend(index.rows, batch=f"explode(sequence(0L, {batches - 1}L))")
+    if is_broadcastable(batched):
+        return shards.join(F.broadcast(batched), "batch")
+    copies = extend(batched, shard=f"explode(sequence(0L, {index.shards - 1}L))")
+    tasks = min(index.shards * batches, shuffle_partitions(batched.sparkSession))
+    shards, copies = (side.repartition(tasks, "shard", "batch") for side in (shards, copies))
+    return shards.join(copies.hint("merge"), ["shard", "batch"])
+
+
+def top_k_inner_products(
+    queries: DataFrame,
+    index: BlockIndex,
+    k: int,
+    *,
+    exclude_own_id: bool = False,
+    id_column: str = "vec_id",
+    vector_column: str = "vector",
+    batch_queries: int = BATCH_QUERIES,
+) -> DataFrame:
+    """Each query's ``k`` highest inner products in the index: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+    Ties go to the smaller id, and a query gets fewer rows if there are fewer vectors. Odd queries are
+    treated like the rows of ``build_index``. Scores that could exceed 64 bits raise ``OverflowError``.
+    """
+    block_rows = index.block_rows
+
     def search(tiles: pa.RecordBatch) -> Iterator[Columns]:
         for shard, batch in zip(tiles["documents"], tiles["queries"]):
             (ids, lists), (query_ids, query_lists) = shard.values.flatten(), batch.values.flatten()
-            documents, query_ids = _matrix(lists), query_ids.to_numpy()
+            documents = _matrix(lists)
             asked = _matrix(query_lists, documents.shape[1])[:, : documents.shape[1]]
             kind = _exact_type(asked, documents)
             blocks = cut_blocks(ids.to_numpy(), documents.astype(kind), block_rows)
-            found = search_blocks(blocks, asked.astype(kind), k, query_ids if exclude_own_id else None)
-            query, place = np.nonzero(found.scores != _NO_SCORE)
-            yield query_ids[query], found.ids[query, place], found.scores[query, place]
+            cuts = range(QUERIES_AT_ONCE, len(asked), QUERIES_AT_ONCE)
+            for own_ids, vectors in zip(np.split(query_ids.to_numpy(), cuts), np.split(asked.astype(kind), cuts)):
+                found = search_blocks(blocks, vectors, k, own_ids if exclude_own_id else None)
+                query, place = np.nonzero(found.scores != _NO_SCORE)
+                yield own_ids[query], found.ids[query, place], found.scores[query, place]
 
-    documents, shards = _dealt(vectors, id_column, vector_column, "shard", shard_rows)
     asked, batches = _dealt(queries, id_column, vector_column, "batch", batch_queries)
-    shard_schema = "shard long, documents array<struct<id: long, vector: array<long>>>"
-    index = materialize(map_groups(documents.groupBy("shard"), lay_out, shard_schema), "search_index")
-    batched = summarise(asked, ["batch"], queries="collect_list(struct(id, vector))")
-
-    def to_tiles(rows: DataFrame, other_side: str, copies: int) -> DataFrame:
-        copied = extend(rows, **{other_side: f"explode(sequence(0L, {copies - 1}L))"})
-        return copied.repartition(min(shards * batches, shuffle_partitions(rows.sparkSession)), "shard", "batch")
-
-    tiles = to_tiles(index, "batch", batches).join(to_tiles(batched, "shard", shards).hint("merge"), ["shard", "batch"])
-    found = map_batches(tiles, search, "query_id long, vec_id long, score long")
+    batched = materialize(summarise(asked, ["batch"], queries="collect_list(struct(id, vector))"), "queries")
+    found = map_batches(_tiles(index, batched, batches), search, "query_id long, vec_id long, score long")
     ranked = extend(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     return project(ranked.where(f"rank <= {k}"), "query_id", "rank", "vec_id", "score")

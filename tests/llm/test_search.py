@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from banklake.llm import queries, statements
-from banklake.llm.search import cut_blocks, search_blocks, similar_together, top_k_inner_products
+from banklake.llm.search import build_index, cut_blocks, search_blocks, similar_together, top_k_inner_products
+from banklake.session import settings
 from tests.llm.support import run_statement, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -22,13 +23,14 @@ def best_by_brute_force(asked: dict, vectors: dict, k: int) -> list[tuple]:
     return found
 
 
-def test_many_shards_and_batches_give_the_best_of_all_pairs_with_ties_to_the_smaller_id(spark):
-    vectors = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (300, 4)).tolist(), -20))
-    asked = {key: vector for key, vector in vectors.items() if key % 7 == 0}
-    found = top_k_inner_products(
-        *(with_clashing_columns(frame(spark, VECTORS, list(rows.items()))) for rows in (asked, vectors)),
-        5, exclude_own_id=True, shard_rows=70, batch_queries=16, block_rows=4,
-    )
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_many_shards_and_batches_give_the_best_of_all_pairs_with_ties_to_the_smaller_id(spark, broadcast_bytes):
+    asked = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (2300, 4)).tolist(), -20))
+    vectors = {key: vector for key, vector in asked.items() if key % 7 == 0}
+    query_rows, rows = (with_clashing_columns(frame(spark, VECTORS, list(each.items()))) for each in (asked, vectors))
+    index = build_index(rows, shard_rows=70, block_rows=4)
+    with settings(spark, {"spark.banklake.broadcastBytes": broadcast_bytes}):
+        found = top_k_inner_products(query_rows, index, 5, exclude_own_id=True, batch_queries=1200)
     assert sorted(found.collect()) == best_by_brute_force(asked, vectors, 5)
 
 
@@ -36,16 +38,16 @@ def test_odd_vectors_take_no_part_or_count_as_filled_with_zeros(spark):
     usable = {1: [3, 4], 2: [], 3: [-1], 4: [0, 0, 2**30], 5: [1, 1, 2**30 + 1]}
     rows = [*usable.items(), (1, [3, 4]), (1, [0, 9]), (None, [9, 9]), (6, None), (7, [9, None])]
     vectors = frame(spark, VECTORS, rows)
-    found = top_k_inner_products(vectors, vectors, 9, exclude_own_id=True)
+    found = top_k_inner_products(vectors, build_index(vectors), 9, exclude_own_id=True)
     assert sorted(found.collect()) == best_by_brute_force(usable, usable, 9)
-    assert top_k_inner_products(vectors, vectors.limit(0), 3).isEmpty()
-    assert top_k_inner_products(vectors.limit(0), vectors, 3).isEmpty()
+    assert top_k_inner_products(vectors, build_index(vectors.limit(0)), 3).isEmpty()
+    assert top_k_inner_products(vectors.limit(0), build_index(vectors), 3).isEmpty()
 
 
 def test_scores_beyond_64_bits_are_refused(spark):
     vectors = frame(spark, VECTORS, [(1, [2**40])])
     with pytest.raises(Exception, match="do not fit into 64 bits"):
-        top_k_inner_products(vectors, vectors, 1).collect()
+        top_k_inner_products(vectors, build_index(vectors), 1).collect()
 
 
 def test_most_blocks_of_clustered_vectors_are_never_scored():
