@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models.
 
 The rest of the library does not depend on this package. Unless an operator says otherwise, it reads
-only the columns named in its arguments, so other columns never clash with its own, and it takes a
-null text as an empty one.
+only the columns named in its arguments, so other columns never clash with its own. It takes a null
+text as an empty one, works on the whole of a text however long, and gives no rows for no rows.
 """

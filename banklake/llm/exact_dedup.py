@@ -95,6 +95,7 @@ class DedupStream:
         """For every row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
         Repeated rows each count and each get a row. A null id stays only if its text has no other id.
+        Whole texts are compared, other columns are not read, and no documents give no rows.
         """
         # An entry only grows, so the largest of its logged values are the current ones.
         groups = summarise(self._read("groups", GROUPS), ["digest"], size="max(group_size)", largest="max(keep_id)")

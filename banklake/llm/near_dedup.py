@@ -160,6 +160,7 @@ def near_duplicates(
     ``similarity``. A component is named after its smallest id, which is the one that is kept. A text
     with fewer words than a shingle has them all as one. Texts without words, null ones included, and
     rows without an id are linked with nothing and kept. Repeated rows each get the same result.
+    Whole texts count, other columns are not read, and no documents give no rows.
 
     Equal sets are collapsed first, and only the texts within clusters are read a second time.
     """

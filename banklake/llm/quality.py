@@ -35,7 +35,9 @@ def fit_quality_model(
     given = labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("double")).toDF("doc_id", "label")
     usable = summarise(given.where("label IN (0, 1)"), ["doc_id"], label="avg(label)")
     present = usable.join(texts.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(training_rows)
+    # Only about twice the wanted rows reach the task that picks them, however many labels there are.
+    draw, share = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)), (2 * training_rows + 100) / max(present.count(), 1)
+    drawn = present.where(draw < share * 2**52).orderBy(draw, "doc_id").limit(training_rows)
 
     def measure(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], batch["label"], *text_features(batch["text"]).T
@@ -63,7 +65,8 @@ def _score(docs: DataFrame, model: AdditiveModel, text_column: str) -> Column:
 def score_quality(docs: DataFrame, model: AdditiveModel, *, text_column: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, to every row, replacing a column of that name.
 
-    It depends on the whole text and on nothing else; null scores as empty does. Nothing is shuffled.
+    It depends on the whole text and on nothing else; null scores as empty does. Nothing is shuffled, so
+    repeated rows and rows without an id are scored like any other, and no rows give no rows.
     """
     return docs.withColumn("score", _score(docs, model, text_column))
 

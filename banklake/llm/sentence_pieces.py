@@ -106,7 +106,8 @@ def encode_pieces(
 
     ``round_trip`` says whether the ids decode to the text; they do not if it holds the model's own mark
     for a space. A null or empty text has no ids. Rows with a null or repeated id are encoded like any
-    other. A document of one chunk has no edges to settle, so it is encoded where it is read.
+    other. A document of one chunk has no edges to settle, so it is encoded where it is read. Other
+    columns are not read, and no documents give no rows.
 
     The model has to be a BPE model with byte fallback that does not normalise its input.
     """

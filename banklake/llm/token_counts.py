@@ -141,7 +141,7 @@ def count_section_tokens(
     A null start or end is that of the text, and where sections overlap the one that starts first has
     the characters. Tokens that touch no section are counted in one more row, whose section is null.
     A document without sections, such as a null or empty one, has just that row. Rows with a null or
-    repeated id are counted like any other.
+    repeated id are counted like any other. Other columns are not read, and no documents give no rows.
     """
     if rule not in get_args(CrossingRule):
         raise ValueError(f"the rule has to be one of {get_args(CrossingRule)}")

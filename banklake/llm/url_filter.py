@@ -210,6 +210,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path and is left to the models. Unless the
     rules both accept and reject something there are no models: ratio and probability are null, and
     unruled URLs are allowed. Repeated rows and rows without an id count and are judged like any other.
+    Whole URLs count, other columns are not read, and no pages give no rows.
     """
     urls = pages.select(F.col(id_column).cast("long").alias("id"), text_or_empty(url_column).alias("url"))
     ruled = _apply_rules(urls, rules)
