@@ -20,7 +20,7 @@ from banklake.llm.ragged import Ragged, bytes_of
 from banklake.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.components import connected_components
-from banklake.operators.skew import salted_join
+from banklake.operators.skew import broadcast_if_small, salted_join
 from banklake.sources.scratch import WorkFolder
 
 BLOCK_WEIGHT = 512
@@ -61,8 +61,8 @@ def _spanning_links(
             labels[np.isin(labels, joined, kind="sort")] = labels[probe]
 
 
-def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Links between labels, from rows ``(tile, node, label, is_probe, is_target)`` of tiles of bounded size."""
+def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher, work: WorkFolder) -> DataFrame:
+    """Stored links between labels, from rows ``(tile, node, label, is_probe, is_target)`` of tiles of bounded size."""
 
     def test(batch: pa.RecordBatch) -> Iterator[Columns]:
         *facts, content = batch["seats"].flatten().flatten()
@@ -74,9 +74,10 @@ def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
             links += _spanning_links(labels[first:end], probes[first:end], targets[first:end], matches)
         yield np.array(links, np.int64).reshape(-1, 2).T
 
-    dealt = seats.join(payloads, "node").repartition(shuffle_partitions(seats.sparkSession), "tile")
+    seated = payloads.join(broadcast_if_small(work.store(seats)), "node")
+    dealt = seated.repartition(shuffle_partitions(seats.sparkSession), "tile")
     tiles = summarise(dealt, ["tile"], seats="collect_list(struct(label, is_probe, is_target, payload))")
-    return map_batches(tiles.select("seats"), test, "a long, b long").distinct()
+    return work.store(map_batches(tiles.select("seats"), test, "a long, b long").distinct())
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def components_within(
     """
     sizes = work.store(summarise(members, ["group"], blocks=f"ceil(sum(weight) / {block_weight})"))
     members = salted_join(members, sizes, ["group"], spread_by="node", how="inner")
-    links = work.store(_test_tiles(_seats_within_blocks(members), payloads, matcher))
+    links = _test_tiles(_seats_within_blocks(members), payloads, matcher, work)
     components = _components(links, work)
     if sizes.where("blocks > 1").isEmpty():
         return components
@@ -132,5 +133,5 @@ def components_within(
     if mixed.isEmpty():
         return components
     unsettled = salted_join(labelled, mixed, ["group"], spread_by="node", how="inner")
-    across = work.store(_test_tiles(_seats_across_blocks(unsettled), payloads, matcher))
+    across = _test_tiles(_seats_across_blocks(unsettled), payloads, matcher, work)
     return _components(links.union(across), work)
