@@ -8,6 +8,9 @@ decreasing over the whole corpus would.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from banklake.llm.columns import ids_and_texts, text_or_empty
 from banklake.llm.ragged import Ragged, offsets_of, ranges
-from banklake.llm.tasks import Columns, map_groups, map_texts
+from banklake.llm.tasks import Columns, map_texts, ship_library
 from banklake.llm.tokens import broadcast_tokenizer, json_encoder
 from banklake.operators.columns import extend, project, summarise
 
@@ -26,18 +29,26 @@ SEQUENCE_BITS = 32
 
 
 class TournamentTree:
-    """The free room of a row of bins, with the largest room below each inner node (Johnson, 1974)."""
+    """The free room of a growing row of bins, with the largest room below each inner node (Johnson, 1974)."""
 
-    def __init__(self, bins: int, capacity: int) -> None:
+    def __init__(self, capacity: int) -> None:
         self._capacity = capacity
-        self._leaves = 1 << max(bins - 1, 0).bit_length()
-        self._room = [capacity] * (2 * self._leaves)
+        self._leaves = 1
+        self._room = [0, capacity]
+
+    def _double(self) -> None:
+        self._room = [0] * (2 * self._leaves) + self._room[self._leaves :] + [self._capacity] * self._leaves
+        self._leaves *= 2
+        for node in reversed(range(1, self._leaves)):
+            self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
 
     def put_in_first_fit(self, size: int) -> tuple[int, int]:
         """Put an item into the leftmost bin with room for it; that bin, and how full it was before."""
-        room, node = self._room, 1
-        if size > room[node]:
+        if size > self._capacity:
             raise ValueError(f"no sequence has room for {size} tokens")
+        if size > self._room[1]:
+            self._double()
+        room, node = self._room, 1
         while node < self._leaves:
             node = 2 * node if room[2 * node] >= size else 2 * node + 1
         place = node - self._leaves, self._capacity - room[node]
@@ -92,19 +103,24 @@ def place_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOK
     of equal length go in order of ``doc_id`` and ``start``, and groups are drawn by hash, so the
     layout depends on the seed but not on partitioning or retries. No pieces give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-
-    def pack(group: pa.RecordBatch) -> Columns:
-        group = group.sort_by(order)
-        tree = TournamentTree(group.num_rows, capacity)
-        bins, offsets = np.array([tree.put_in_first_fit(size) for size in group["length"].to_pylist()]).T
-        return *group.columns[:-1], group["sequence_id"].to_numpy() + bins, offsets
-
-    first_sequence = f"shiftleft(pmod(xxhash64(doc_id, start, length, {seed}), {groups}), {SEQUENCE_BITS})"
-    dealt = extend(pieces, sequence_id=first_sequence)
-    carried = ", ".join(f"`{name}` {kind}" for name, kind in dealt.dtypes)
-    return map_groups(dealt.groupBy("sequence_id"), pack, f"{carried}, offset long")
+    ship_library(pieces.sparkSession)
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def first_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tree_of = lru_cache(maxsize=1)(lambda group: TournamentTree(capacity))
+        for of_group, lengths in batches:
+            arriving = zip(of_group.to_pylist(), lengths.to_pylist())
+            bins, offsets = np.array([tree_of(group).put_in_first_fit(size) for group, size in arriving]).T
+            sequences = (of_group.to_numpy() << SEQUENCE_BITS) + bins
+            yield pa.StructArray.from_arrays([sequences, offsets], ["sequence_id", "offset"])
+
+    # Spark does the sorting, and only lengths go to Python. The function depends on the order of the
+    # rows, and declaring it nondeterministic keeps the optimiser from dropping the sort or filtering earlier.
+    drawn_group = f"pmod(xxhash64(doc_id, start, length, {seed}), {groups})"
+    dealt = extend(pieces.drop("sequence_id", "offset"), sequence_id=drawn_group)
+    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
+    placed = ordered.withColumn("offset", first_fit.asNondeterministic()("sequence_id", "length"))
+    return extend(placed, sequence_id="offset.sequence_id", offset="offset.offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from banklake.llm.additive_model import AdditiveModel, fit_additive_model
 from banklake.llm.columns import ids_and_texts, text_or_empty
-from banklake.llm.tasks import Columns, map_texts, ship_library, text_slices
+from banklake.llm.tasks import Columns, map_texts, release_memory, ship_library, text_slices
 from banklake.llm.text_features import FEATURE_NAMES, text_features
 from banklake.operators.columns import summarise
 
@@ -57,6 +57,7 @@ def _score(docs: DataFrame, model: AdditiveModel, text_column: str) -> Column:
         scores = np.empty(len(texts))
         for rows in text_slices(texts):
             scores[rows] = model.probabilities(text_features(texts[rows]))
+        release_memory()
         return pa.array(scores)
 
     return quality_score(text_or_empty(text_column))

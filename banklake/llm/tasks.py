@@ -20,7 +20,7 @@ from banklake.sources.files import Files
 from banklake.sources.scratch import WorkFolder, shared_folder
 
 # Working arrays are some tens of times as large as the text they describe.
-TEXT_BATCH_BYTES = 2 * 2**20
+TEXT_BATCH_BYTES = 2**20
 
 # The columns of a result in the order of its schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[object]
@@ -59,11 +59,23 @@ def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return build
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's and NumPy's allocators hold unused. Workers outlive their tasks, so it would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to each batch of rows; it may yield any number of results."""
     ship_library(df.sparkSession)
     build = batch_builder(schema)
-    return df.mapInArrow(lambda batches: (build(result) for batch in batches for result in work(batch)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(build, work(batch))
+            release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def text_slices(texts: pa.Array, size: int = TEXT_BATCH_BYTES) -> Iterator[slice]:

@@ -10,13 +10,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from banklake.llm import queries, tokens
 from banklake.llm.packing import TournamentTree, assemble_sequences, count_groups, cut_pieces, place_pieces
 from banklake.llm.tokens import WordEncoder, id_rows, json_encoder, tokenizer_file
+from banklake.session import settings
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
 
 TRICKY_TEXTS = st.lists(st.text("asté'É .,!\n\t\r1_東 ́\x00", max_size=40) | st.text(max_size=10), min_size=1)
@@ -47,7 +49,7 @@ def filled_lengths(placed: list) -> list[int]:
 
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_the_tree_chooses_the_bins_that_a_scan_from_the_left_chooses(sizes):
-    tree, filled = TournamentTree(len(sizes), 20), [0] * len(sizes)
+    tree, filled = TournamentTree(20), [0] * len(sizes)
     for size in sizes:
         first = next(number for number, used in enumerate(filled) if used + size <= 20)
         assert tree.put_in_first_fit(size) == (first, filled[first])
@@ -59,7 +61,7 @@ def test_encoding_by_words_gives_the_ids_of_encoding_whole_texts(name):
     path = tokenizer_file(name)
     tokenizer, encoder = Tokenizer.from_file(path), json_encoder(Path(path).read_bytes())
 
-    @settings(deadline=None, max_examples=300, database=None)
+    @search_settings(deadline=None, max_examples=300, database=None)
     @given(TRICKY_TEXTS)
     def agree(texts):
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -95,9 +97,12 @@ def test_odd_documents_come_back_whole_from_the_assembled_sequences(spark, token
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * (256 - row.n_tokens)
 
 
-def test_the_layout_does_not_depend_on_partitioning(spark, tokenizer_path):
+def test_the_layout_depends_neither_on_partitions_nor_on_batches_nor_on_later_filters(spark, tokenizer_path):
     pieces = cut_pieces(documents(spark, [(seed, prose(seed % 9, 40)) for seed in range(90)]), tokenizer_path, 2)
-    assert sorted(place_pieces(pieces, 3).collect()) == sorted(place_pieces(pieces.repartition(5), 3).collect())
+    placed = sorted(place_pieces(pieces, 3, capacity=256).collect())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        again = place_pieces(pieces.repartition(5), 3, capacity=256).where("doc_id >= 40").repartition(2)
+        assert sorted(again.collect()) == placed[40:]
 
 
 def test_the_query_accounts_for_every_id_with_under_one_percent_of_padding(spark, small_dir, tokenizer_path):
