@@ -31,6 +31,8 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition's store reserves 4 MB of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # The copies of one text are compared with their witness in shares of this many, on at most so many tasks.
 COPIES_PER_SALT = 64
