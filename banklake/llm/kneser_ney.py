@@ -187,15 +187,14 @@ def train_language_model(
     texts = docs.select(text_or_empty(text_column).alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     model = KneserNeyModel(files.root, order, text_bytes // shard_text_bytes + 1)
-    tasks = min(model.shards, shuffle_partitions(spark))
-    every_shard = spark.range(model.shards, numPartitions=tasks)
+    every_shard = spark.range(model.shards, numPartitions=min(model.shards, shuffle_partitions(spark)))
     # These make sure that a shard without n-grams is stored too.
     empty_parcels = project(every_shard, shard="CAST(id AS INT)", size="0L", parcel="X''").coalesce(1)
 
     schema = "shard int, size long, parcel binary"
     parcels = map_texts(texts, partial(_count_longest, model), schema, COUNTING_BATCH_BYTES)
     for level in range(order, 0, -1):
-        dealt = parcels.union(empty_parcels).repartitionById(tasks, "shard")
+        dealt = parcels.union(empty_parcels).repartitionById(model.shards, "shard")
         parcels = map_groups(dealt.groupBy("shard"), partial(_store_shard, model, level), schema)
     parcels.write.format("noop").mode("append").save()
 
