@@ -102,13 +102,13 @@ def write_tables(recipes: Recipes, origin: Origin, lake: Lakehouse) -> None:
 
     def write(table: Table) -> None:
         lake.write(table, recipes[table](Inputs(*origin, lake, table)), notes=origin.notes())
-        lake.analyze([table])
 
     waiting = list(recipes)
     while waiting:
         ready = [table for table in waiting if not set(table.sources) & set(waiting)]
         concurrently(lake.spark, write, ready)
         waiting = [table for table in waiting if table not in ready]
+    lake.analyze(recipes)
 
 
 def assemble_view(given: Inputs) -> DataFrame:

@@ -215,7 +215,7 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bank = Bank(spark, data_dir)
     source = bank.lake or Lakehouse.scratch(spark)
-    lacking = {table: RECIPES[table] for table in source.outdated(PUBLISHED)}
+    lacking = {table if bank.lake else plain(table): RECIPES[table] for table in source.outdated(PUBLISHED)}
     write_tables(lacking, Origin(bank.raw, bank.reporting_date), source)
     forms = {table: query(spark, source.root).columns for table, query in PUBLISHED.items()}
     return publish_rows({plain(table): source[table].select(forms[table]) for table in forms}, Lakehouse.scratch(spark))
