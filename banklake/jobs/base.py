@@ -105,7 +105,8 @@ def write_tables(recipes: Recipes, origin: Origin, lake: Lakehouse) -> None:
 
     waiting = list(recipes)
     while waiting:
-        ready = [table for table in waiting if not set(table.sources) & set(waiting)]
+        unwritten = set(map(str, waiting))
+        ready = [table for table in waiting if unwritten.isdisjoint(map(str, table.sources))]
         concurrently(lake.spark, write, ready)
         waiting = [table for table in waiting if table not in ready]
     lake.analyze(recipes)
