@@ -6,36 +6,41 @@ as a sorted array of hashes with its counts, and sends on what the next lower or
 counts for its suffixes and follower counts for its contexts. Shards go by the hash of the whole n-gram,
 so neither a frequent word nor a frequent n-gram overloads one. Nothing is pruned.
 
-Scoring shuffles nothing. Workers memory-map the shards and find their n-grams by binary search, so
-the workers of a machine share one copy of the model, in the page cache.
+With very many shards a parcel would hold next to nothing. Parcels are then addressed to a range of
+shards, and tasks on the way add them up and split them further, so they stay large at any corpus size.
 
 A text is its lower-cased words and one end mark, after as many start marks as a context is long.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklake.llm.columns import ids_and_texts, text_or_empty
+from banklake.errors import MissingInputError
+from banklake.llm.columns import text_or_empty
 from banklake.llm.ragged import offsets_of, ranges, run_starts
 from banklake.llm.task_files import create_file, map_file
 from banklake.llm.tasks import Columns, map_batches, map_groups, map_texts, shuffle_partitions
 from banklake.llm.words import sequence_hashes, word_hashes
-from banklake.operators.columns import project
+from banklake.operators.columns import extend, project
 from banklake.sources.files import Files
 
 # A shard receives the n-grams of about this much text, which is what a task then holds in memory.
 SHARD_TEXT_BYTES = 12 * 2**20
 COUNTING_BATCH_BYTES = 8 * 2**20
-SCORING_BATCH_BYTES = 4 * 2**20
+# The most parcels that a batch is split into. One hop serves 48 GB of text, and two serve 200 TB.
+FAN_OUT = 4096
+# Beyond this many shards, a task takes several of them in turn.
+MAX_TASKS = 2**16
 # Half of the mappings that Linux allows a process by default.
 MAPPED_SHARDS = 32_768
 
@@ -45,6 +50,9 @@ START, END = np.uint64(1), np.uint64(2)
 COUNTS = ("seen", "adjusted", "total", "once", "twice", "often")
 # For counts of 1, 2 and more, where a corpus is too small or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+PARCELS = "shard int, size long, parcel binary"
+# Written last, with the numbers that go with the shards.
+SUMMARY_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,7 @@ class KneserNeyModel:
     order: int
     shards: int
     tokens: int = 0
+    stored_bytes: int = 0
     # Per order from 1, the discounts for counts of 1, 2 and more.
     discounts: tuple[tuple[float, float, float], ...] = ()
     # The empty context's total, once, twice and often.
@@ -64,17 +73,31 @@ class KneserNeyModel:
     def vocabulary(self) -> int:
         return sum(self.root[1:])
 
+    @property
+    def tasks(self) -> int:
+        return min(self.shards, MAX_TASKS)
+
+    def count_names(self, order: int) -> tuple[str, ...]:
+        return COUNTS[:1] if order == self.order else COUNTS
+
     def shard_path(self, order: int, shard: int) -> str:
         return f"{self.folder}/order={order}/{shard:06d}.arrow"
 
-    def shard_bounds(self, ordered_hashes: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The shards that sorted hashes fall into, each with its stretch of them."""
-        shards = (ordered_hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+    def mapped_shard(self, order: int, shard: int) -> list[np.ndarray]:
+        """A shard's sorted hashes and then its counts, as views of its memory-mapped file."""
+        return _mapped_shards(self)(order, shard)
+
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+
+    def shard_bounds(self, hashes: np.ndarray, span: int = 1) -> Iterator[tuple[int, slice]]:
+        """Cut hashes that are in order of their shards by ranges of ``span`` shards, each named after its first."""
+        shards = self.shards_of(hashes) // np.uint64(span) * np.uint64(span)
         bounds = pairwise([*run_starts(shards).tolist(), len(shards)])
         return ((int(shards[first]), slice(first, end)) for first, end in bounds)
 
 
-def _padded_tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def padded_tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in a row with their marks, where the predicted tokens lie in it, and which of these each text has."""
     words = word_hashes(texts)
     predicted = ranges(offsets_of(words.lengths + order)[:-1] + order - 1, words.lengths + 1)
@@ -92,21 +115,58 @@ def _add_up(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[order[starts]], words.take(order[starts], axis=1), sums
 
 
-def _to_parcels(model: KneserNeyModel, words: np.ndarray, counts: np.ndarray) -> Columns:
-    """Summed n-grams as one compressed parcel per shard. Frequent words repeat within it and cost little."""
+def hop_spans(shards: int, fan_out: int) -> list[int]:
+    """How many shards a parcel is for on each of the fewest hops that end at one shard and split about equally."""
+    if fan_out < 2:
+        raise ValueError("a batch has to be split into at least two parcels")
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    split = next(split for split in count(1) if split**hops >= shards)
+    return [split**left for left in reversed(range(hops))]
+
+
+def _to_parcels(model: KneserNeyModel, span: int, words: np.ndarray, counts: np.ndarray) -> Columns:
+    """Summed n-grams as one compressed parcel per ``span`` shards. Frequent words repeat within it and cost little."""
     hashes, words, counts = _add_up(words, counts)
     shards, sizes, parcels, codec = [], [], [], pa.Codec("zstd", compression_level=3)
-    for shard, rows in model.shard_bounds(hashes):
+    for shard, rows in model.shard_bounds(hashes, span):
         shards.append(shard)
         sizes.append(rows.stop - rows.start)
         parcels.append(codec.compress(np.vstack([words[:, rows], counts[:, rows]]), asbytes=True))
     return shards, sizes, parcels
 
 
-def _count_longest(model: KneserNeyModel, batch: pa.RecordBatch) -> Columns:
-    tokens, predicted, _ = _padded_tokens(batch["text"], model.order)
+def _from_parcels(model: KneserNeyModel, order: int, parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words and the counts of all n-grams in the parcels."""
+    width, sizes = order + len(model.count_names(order)), parcels["size"].to_pylist()
+    rows = np.empty((width, sum(sizes)), np.uint64)
+    for (first, end), parcel in zip(pairwise(offsets_of(sizes).tolist()), parcels["parcel"]):
+        if end > first:
+            content = pa.decompress(parcel.as_buffer(), 8 * width * (end - first), "zstd")
+            rows[:, first:end] = np.frombuffer(content, np.uint64).reshape(width, -1)
+    return rows[:order], rows[order:]
+
+
+def _pass_on(model: KneserNeyModel, order: int, span: int, parcels: pa.RecordBatch) -> Columns:
+    return _to_parcels(model, span, *_from_parcels(model, order, parcels))
+
+
+def _to_single_shards(parcels: DataFrame, model: KneserNeyModel, order: int, spans: list[int]) -> DataFrame:
+    """Split parcels hop by hop until each is for one shard.
+
+    The shards of a range take turns in receiving its parcels, so each handles one shard's worth. The
+    turn goes by the sending task and not by the batch, so a retried task sends each n-gram the same way.
+    """
+    for span, narrower in pairwise(spans):
+        turn = f"pmod(spark_partition_id(), least({span}, {model.shards} - shard))"
+        dealt = extend(parcels, shard=f"shard + {turn}").repartitionById(model.tasks, "shard")
+        parcels = map_groups(dealt.groupBy("shard"), partial(_pass_on, model, order, narrower), PARCELS)
+    return parcels
+
+
+def _count_longest(model: KneserNeyModel, span: int, batch: pa.RecordBatch) -> Columns:
+    tokens, predicted, _ = padded_tokens(batch["text"], model.order)
     words = np.stack([tokens[predicted - back] for back in reversed(range(model.order))])
-    return _to_parcels(model, words, np.ones((1, len(predicted)), np.uint8))
+    return _to_parcels(model, span, words, np.ones((1, len(predicted)), np.uint8))
 
 
 def _for_lower_order(words: np.ndarray, seen: np.ndarray, adjusted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,17 +178,9 @@ def _for_lower_order(words: np.ndarray, seen: np.ndarray, adjusted: np.ndarray)
     return np.hstack([suffixes, contexts]), counts
 
 
-def _store_shard(model: KneserNeyModel, order: int, parcels: pa.RecordBatch) -> Columns:
+def _store_shard(model: KneserNeyModel, order: int, span: int, parcels: pa.RecordBatch) -> Columns:
     """Add up and store one shard, and return the parcels for the order below. Every attempt writes the same bytes."""
-    width = order + (1 if order == model.order else len(COUNTS))
-    sizes = parcels["size"].to_pylist()
-    rows = np.empty((width, sum(sizes)), np.uint64)
-    for (first, end), parcel in zip(pairwise(offsets_of(sizes).tolist()), parcels["parcel"]):
-        if end > first:
-            content = pa.decompress(parcel.as_buffer(), 8 * width * (end - first), "zstd")
-            rows[:, first:end] = np.frombuffer(content, np.uint64).reshape(width, -1)
-    hashes, words, counts = _add_up(rows[:order], rows[order:])
-
+    hashes, words, counts = _add_up(*_from_parcels(model, order, parcels))
     narrowed = {name: column.astype(np.min_scalar_type(column.max(initial=0))) for name, column in zip(COUNTS, counts)}
     table = pa.record_batch({"hash": hashes, **narrowed})
     with create_file(model.shard_path(order, parcels["shard"][0].as_py())) as file:
@@ -136,17 +188,17 @@ def _store_shard(model: KneserNeyModel, order: int, parcels: pa.RecordBatch) ->
             writer.write_batch(table)
     if order == 1:
         return [], [], []
-    return _to_parcels(model, *_for_lower_order(words, counts[0], _adjusted(counts)))
+    return _to_parcels(model, span, *_for_lower_order(words, counts[0], adjusted_counts(counts)))
 
 
-def _adjusted(counts: np.ndarray | list[np.ndarray]) -> np.ndarray:
+def adjusted_counts(counts: np.ndarray | list[np.ndarray]) -> np.ndarray:
     """The Kneser-Ney counts, which at the highest order are the plain ones."""
     return counts[1] if len(counts) > 1 else counts[0]
 
 
 @lru_cache(maxsize=1)
 def _mapped_shards(model: KneserNeyModel) -> Callable[[int, int], list[np.ndarray]]:
-    """By order and shard, its hashes and counts as views of a mapped file. A worker holds on to one model."""
+    """A worker holds on to the mapped files of one model between tasks."""
 
     @lru_cache(maxsize=MAPPED_SHARDS)
     def mapped(order: int, shard: int) -> list[np.ndarray]:
@@ -159,9 +211,10 @@ def _mapped_shards(model: KneserNeyModel) -> Callable[[int, int], list[np.ndarra
 def _count_counts(model: KneserNeyModel, shards: pa.RecordBatch) -> Iterator[Columns]:
     for shard in shards["id"].to_pylist():
         for order in range(1, model.order + 1):
-            _, *counts = _mapped_shards(model)(order, shard)
-            how_many = np.bincount(np.minimum(_adjusted(counts), 5).astype(np.uint8), minlength=6)[1:]
-            yield [[int(value)] for value in (order, counts[0].sum(), _adjusted(counts).sum(), *how_many)]
+            hashes, *counts = model.mapped_shard(order, shard)
+            size = sum(column.nbytes for column in (hashes, *counts))
+            how_many = np.bincount(np.minimum(adjusted_counts(counts), 5).astype(np.uint8), minlength=6)[1:]
+            yield [[int(value)] for value in (order, size, counts[0].sum(), adjusted_counts(counts).sum(), *how_many)]
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, float, float]:
@@ -174,7 +227,13 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> t
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, *, order: int = 3, shard_text_bytes: int = SHARD_TEXT_BYTES, text_column: str = "text"
+    docs: DataFrame,
+    folder: str,
+    *,
+    order: int = 3,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    fan_out: int = FAN_OUT,
+    text_column: str = "text",
 ) -> KneserNeyModel:
     """Count all texts into a model in ``folder``, which has to be new and reachable by all executors.
 
@@ -191,75 +250,35 @@ def train_language_model(
     # These make sure that a shard without n-grams is stored too.
     empty_parcels = project(every_shard, shard="CAST(id AS INT)", size="0L", parcel="X''").coalesce(1)
 
-    schema = "shard int, size long, parcel binary"
-    parcels = map_texts(texts, partial(_count_longest, model), schema, COUNTING_BATCH_BYTES)
+    spans = hop_spans(model.shards, fan_out)
+    parcels = map_texts(texts, partial(_count_longest, model, spans[0]), PARCELS, COUNTING_BATCH_BYTES)
     for level in range(order, 0, -1):
-        dealt = parcels.union(empty_parcels).repartitionById(model.shards, "shard")
-        parcels = map_groups(dealt.groupBy("shard"), partial(_store_shard, model, level), schema)
+        addressed = _to_single_shards(parcels, model, level, spans).union(empty_parcels)
+        dealt = addressed.repartitionById(model.tasks, "shard")
+        parcels = map_groups(dealt.groupBy("shard"), partial(_store_shard, model, level, spans[0]), PARCELS)
     parcels.write.format("noop").mode("append").save()
 
-    measures = ["seen", "adjusted", "n1", "n2", "n3", "n4", "more"]
+    measures = ["size", "seen", "adjusted", "n1", "n2", "n3", "n4", "more"]
     schema = ", ".join(f"{name} long" for name in ["level", *measures])
     counted = map_batches(every_shard, partial(_count_counts, model), schema).groupBy("level")
     levels = sorted(counted.agg(*(F.sum(name).alias(name) for name in measures)).collect())
     words = levels[0]
-    return replace(
+    model = replace(
         model,
         tokens=words.seen,
+        stored_bytes=sum(level.size for level in levels),
         discounts=tuple(estimate_discounts(level.n1, level.n2, level.n3, level.n4) for level in levels),
         root=(words.adjusted, words.n1, words.n2, words.n3 + words.n4 + words.more),
     )
-
-
-def _look_up(model: KneserNeyModel, order: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counts of the distinct ones among these n-grams, zero for unknown ones, and which one each n-gram is."""
-    wanted, which = np.unique(hashes, return_inverse=True)
-    found = np.zeros((1 if order == model.order else len(COUNTS), len(wanted)))
-    for shard, rows in model.shard_bounds(wanted):
-        stored, *counts = _mapped_shards(model)(order, shard)
-        if len(stored):
-            places = np.minimum(np.searchsorted(stored, wanted[rows]), len(stored) - 1)
-            is_known = stored[places] == wanted[rows]
-            found[:, rows] = [column[places] * is_known for column in counts]
-    return found, which
-
-
-def _weights(context: np.ndarray, discounts: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """What a discounted count is worth after each context, and the share left to the order below."""
-    total = np.maximum(context[0], 1)
-    return 1 / total, np.where(context[0] > 0, np.dot(discounts, context[1:]) / total, 1.0)
-
-
-def _score(model: KneserNeyModel, batch: pa.RecordBatch) -> Columns:
-    tokens, predicted, offsets = _padded_tokens(batch["text"], model.order)
-    # Below the words lies an even distribution over the vocabulary and one unknown word.
-    probability = 1 / (model.vocabulary + 1)
-    worth, left_over = _weights(np.array(model.root, float), model.discounts[0])
-    for order, discounts in enumerate(model.discounts, 1):
-        columns = (np.roll(tokens, back) for back in reversed(range(order)))
-        counts, ending_at = _look_up(model, order, sequence_hashes(columns))
-        discounted = _adjusted(counts) - np.array([0, *discounts])[np.minimum(_adjusted(counts), 3).astype(int)]
-        probability = discounted[ending_at[predicted]] * worth + left_over * probability
-        if order == 1:
-            seen = counts[0][ending_at[predicted]]
-        if order < model.order:
-            context = ending_at[predicted - 1]
-            worth, left_over = (weight[context] for weight in _weights(counts[2:], model.discounts[order]))
-
-    add_one = np.log10((seen + 1) / (model.tokens + model.vocabulary + 1))
-    sums = (np.add.reduceat(values, offsets[:-1]) for values in ((seen > 0) * 1, add_one, np.log10(probability)))
-    return batch["doc_id"], np.diff(offsets), *sums
-
-
-def score_texts(
-    docs: DataFrame, model: KneserNeyModel, *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
-
-    ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
-    word frequencies, to compare it with. A null or empty text is one token, its end. Rows with a null
-    or repeated id are scored like any other. A model of no texts gives every text a score of 0.
-    """
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scored = map_texts(ids_and_texts(docs, id_column, text_column), partial(_score, model), schema, SCORING_BATCH_BYTES)
-    return project(scored, "*", perplexity="power(10, -score / n_tokens)")
+    files.write_new_text(f"{files.root}/{SUMMARY_FILE}", json.dumps(asdict(model)))
+    return model
+
+
+def load_language_model(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The model that was trained into ``folder`` or copied there. One whose training did not finish is refused."""
+    files = Files(spark, folder)
+    path = f"{files.root}/{SUMMARY_FILE}"
+    if not files.is_file(path):
+        raise MissingInputError(f"{folder} holds no finished language model")
+    saved = KneserNeyModel(**json.loads(files.read_text(path)))
+    return replace(saved, folder=files.root, discounts=tuple(map(tuple, saved.discounts)), root=tuple(saved.root))

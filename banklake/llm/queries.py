@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from banklake.llm.exact_dedup import exact_duplicates
-from banklake.llm.kneser_ney import score_texts, train_language_model
+from banklake.llm.kneser_ney import train_language_model
 from banklake.llm.near_dedup import near_duplicates
 from banklake.llm.packing import count_groups, cut_pieces, place_pieces
+from banklake.llm.perplexity import score_texts
 from banklake.llm.quality import fit_quality_model, score_quality
 from banklake.llm.search import build_index, top_k_inner_products
 from banklake.llm.sentence_pieces import encode_pieces

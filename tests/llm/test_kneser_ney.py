@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import math
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
-from banklake.llm import queries
-from banklake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, score_texts, train_language_model
+from banklake.errors import MissingInputError
+from banklake.llm import kneser_ney, queries
+from banklake.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    estimate_discounts,
+    hop_spans,
+    load_language_model,
+    train_language_model,
+)
+from banklake.llm.perplexity import score_texts
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, words_of
 from tests.support import by_key
 
@@ -80,10 +89,46 @@ def test_scores_equal_the_textbook_model_whose_probabilities_sum_to_one(spark, t
         assert sum(textbook.probability((*gram[:-1], word)) for word in [*textbook.words, "?"]) == pytest.approx(1)
 
 
+def test_parcels_take_the_fewest_hops_and_split_about_equally_on_each():
+    assert [hop_spans(shards, 4096) for shards in (1, 4096, 4097, 9_000_000)] == [[1], [1], [65, 1], [3000, 1]]
+    assert hop_spans(20, 3) == [9, 3, 1]
+
+
+def test_a_model_counted_in_hops_and_too_large_for_a_machine_scores_like_the_textbook(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_TASKS", 5)
+    training = [*ODD_TEXTS, *(prose(seed % 25, seed) for seed in range(60)), "the " * 900]
+    docs = documents(spark, [(None, text) for text in training])
+    model = train_language_model(docs, f"{tmp_path}/model", shard_text_bytes=9_000, fan_out=3)
+    assert len(hop_spans(model.shards, 3)) == 3
+
+    texts = dict(enumerate([*ODD_TEXTS, prose(3, 70), prose(99, 200), "never seen before"])) | {None: "the the"}
+    docs = documents(spark, [*texts.items(), (3, texts[3])])
+    scored = score_texts(docs, model, whole_model_bytes=model.stored_bytes - 1, bundle_bytes=500)
+    assert "CoGroups" in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scores_by_id(scored.distinct()) == TextbookModel(training, 3).scores(texts)
+    assert scored.count() == len(texts) + 1
+
+
+def test_a_finished_model_can_be_copied_and_loaded_and_an_unfinished_one_cannot(spark, tmp_path):
+    texts = {number: prose(number, 50) for number in range(5)}
+    docs = documents(spark, list(texts.items()))
+    train_language_model(docs, f"{tmp_path}/model", order=2)
+    shutil.copytree(tmp_path / "model", tmp_path / "copy")
+    loaded = load_language_model(spark, f"{tmp_path}/copy")
+    assert loaded.folder.endswith("/copy")
+    assert scores_by_id(score_texts(docs, loaded)) == TextbookModel(list(texts.values()), 2).scores(texts)
+
+    shutil.copytree(tmp_path / "model", tmp_path / "unfinished", ignore=shutil.ignore_patterns("*.json*"))
+    with pytest.raises(MissingInputError, match="no finished"):
+        load_language_model(spark, f"{tmp_path}/unfinished")
+
+
 def test_a_model_of_nothing_scores_zero_and_no_model_is_overwritten(spark, tmp_path):
     model = train_language_model(documents(spark, []), f"{tmp_path}/model")
-    assert scores_by_id(score_texts(documents(spark, [(1, "two words")]), model)) == {1: (3, 0, 0.0, 0.0)}
-    assert score_texts(documents(spark, []), model).collect() == []
+    for limit in (model.stored_bytes, model.stored_bytes - 1):
+        scored = score_texts(documents(spark, [(1, "two words")]), model, whole_model_bytes=limit)
+        assert scores_by_id(scored) == {1: (3, 0, 0.0, 0.0)}
+        assert score_texts(documents(spark, []), model, whole_model_bytes=limit).collect() == []
     with pytest.raises(FileExistsError):
         train_language_model(documents(spark, []), f"{tmp_path}/model")
 
