@@ -3,8 +3,8 @@
 The vectors are dealt into shards of bounded size, and each shard is laid out as blocks of neighbouring
 documents. A block keeps its vectors together, as its forward index, and each dimension's largest and
 smallest value. For a query these give an upper bound on every score in the block. Blocks are scored
-in falling order of their bounds until the bounds fall below the k-th score found. A task searches one
-shard for one batch of queries, and only k rows per query and shard are shuffled to be merged.
+in falling order of their bounds until the bounds fall below the k-th score found. A task takes
+the scores found along from shard to shard, and at most k rows per query and shard are shuffled to be merged.
 
 Sparse or clustered vectors prune well. Dense vectors without structure hardly do, and then cost about
 what a full scan costs.
@@ -94,15 +94,21 @@ def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     return np.float64 if largest < 2**52 else np.int64
 
 
-def search_blocks(blocks: list[Block], queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Found:
-    """Search for all queries side by side: each step scores twice as many of each one's next blocks."""
+def search_blocks(
+    blocks: list[Block], queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, so_far: Found | None = None
+) -> Found:
+    """Search for all queries side by side: each step scores twice as many of each one's next blocks.
+
+    ``so_far`` is what these queries found in other blocks. It prunes from the start and is part of the result.
+    """
     maxima, minima = np.array([block.maxima for block in blocks]), np.array([block.minima for block in blocks])
     bounds = (np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T).astype(np.int64)
     by_bound = np.argsort(-bounds, axis=1)
     every_query = np.arange(len(queries))
-    best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+    nothing = Found(np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE), 0)
+    best_ids, best_scores, blocks_scored = so_far or nothing
 
-    done = blocks_scored = 0
+    done = 0
     while done < len(blocks):
         step, done = by_bound[:, done : 2 * done + 1], 2 * done + 1
         is_due = np.zeros(bounds.shape, bool)
@@ -186,6 +192,8 @@ def top_k_inner_products(
     block_rows = index.block_rows
 
     def search(tiles: pa.RecordBatch) -> Iterator[Columns]:
+        # By the id of their first query: the queries that are searched at once, and their best so far.
+        askers, best = {}, {}
         for shard, batch in zip(tiles["documents"], tiles["queries"]):
             (ids, lists), (query_ids, query_lists) = shard.values.flatten(), batch.values.flatten()
             documents = _matrix(lists)
@@ -194,9 +202,11 @@ def top_k_inner_products(
             blocks = cut_blocks(ids.to_numpy(), documents.astype(kind), block_rows)
             cuts = range(QUERIES_AT_ONCE, len(asked), QUERIES_AT_ONCE)
             for own_ids, vectors in zip(np.split(query_ids.to_numpy(), cuts), np.split(asked.astype(kind), cuts)):
-                found = search_blocks(blocks, vectors, k, own_ids if exclude_own_id else None)
-                query, place = np.nonzero(found.scores != _NO_SCORE)
-                yield own_ids[query], found.ids[query, place], found.scores[query, place]
+                first, excluded = own_ids[0], own_ids if exclude_own_id else None
+                askers[first], best[first] = own_ids, search_blocks(blocks, vectors, k, excluded, best.get(first))
+        for first, found in best.items():
+            query, place = np.nonzero(found.scores != _NO_SCORE)
+            yield askers[first][query], found.ids[query, place], found.scores[query, place]
 
     asked, batches = _dealt(queries, id_column, vector_column, "batch", batch_queries)
     batched = materialize(summarise(asked, ["batch"], queries="collect_list(struct(id, vector))"), "queries")

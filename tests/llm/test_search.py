@@ -69,3 +69,12 @@ def test_the_query_leaves_out_embeddings_that_are_not_finite(spark, tmp_path):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [float("nan"), 1.0]), (50, [float("-inf"), 1.0]), (3, [None, 1.0])]
     frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.nearest_embeddings(spark, str(tmp_path)).collect() == [(0, 1, 1, 128 * 256 - 256)]
+
+
+def test_scores_found_in_one_shard_prune_the_next_and_ties_still_go_to_the_smaller_id():
+    query = np.array([[1, 0]])
+    first = search_blocks(cut_blocks(np.array([10, 11]), np.array([[9, 0], [7, 0]]), 2), query, 2)
+    later = cut_blocks(np.arange(6), np.array([[7, 0], [1, 0], [5, 0], [4, 0], [3, 0], [2, 0]]), 2)
+    found = search_blocks(later, query, 2, so_far=first)
+    assert (found.ids.tolist(), found.scores.tolist()) == ([[10, 0]], [[9, 7]])
+    assert found.blocks_scored - first.blocks_scored == 1 < search_blocks(later, query, 2).blocks_scored
