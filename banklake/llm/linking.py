@@ -1,8 +1,8 @@
 """Connected components of a similarity that need only be tested within given groups.
 
 Groups may be of any size, and all their pairs count, but the pairs are never listed. A group is dealt
-into blocks of bounded weight, and one of its nodes joins every block. A task tests one block and
-emits only the links that join two components. For a huge group of near copies that already finds one
+into blocks of bounded weight, and one of its nodes joins every block. A task tests one block and links
+each node to the smallest that it reaches there. For a huge group of near copies that already finds one
 component. Whatever is left outside a split group's main component is then tested against the whole
 group, block against block, so no link is lost.
 """
@@ -17,48 +17,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from banklake.llm.ragged import Ragged, bytes_of
-from banklake.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions
+from banklake.llm.tasks import Columns, map_batches, shuffle_partitions
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.components import connected_components
-from banklake.operators.skew import broadcast_if_small, salted_join
+from banklake.operators.skew import broadcast_if_small, lookup, salted_join
 from banklake.sources.scratch import WorkFolder
 
 BLOCK_WEIGHT = 512
-# 16 MB of links are resolved by one task in a second; more are contracted across the cluster.
-LINKS_FOR_ONE_TASK = 1_000_000
 
 # Given the bytes of each node of a block, a function from one node and some others to which of those match it.
 Matcher = Callable[[Ragged], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def _smallest_reachable(links: pa.RecordBatch) -> Columns:
-    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return nodes, nodes[roots]
-
-
 def _components(links: DataFrame, work: WorkFolder) -> DataFrame:
-    if links.count() > LINKS_FOR_ONE_TASK:
-        return work.store(connected_components(links).select("node", "component"))
-    together = project(links, "a", "b", task="0").repartition(1).groupBy("task")
-    return work.store(map_groups(together, _smallest_reachable, "node long, component long"))
-
+    """``(node, component)`` from stars, whose links lead from their smallest node ``a`` to each other one ``b``.
 
-def _spanning_links(
-    labels: np.ndarray, probes: np.ndarray, targets: np.ndarray, matches: Callable[[int, np.ndarray], np.ndarray]
-) -> Iterator[tuple[int, int]]:
-    """Test each probe against the targets outside its component so far, merging components as links are found."""
-    labels, targets = labels.copy(), targets.copy()
+    Most stars are whole components already. Only the centres of those that share a node are contracted.
+    """
+    ends = project(links, centre="a", node="explode(array(a, b))")
+    nearest = work.store(summarise(ends, ["node"], component="min(centre)", is_shared="min(centre) < max(centre)"))
+    shared = nearest.where("is_shared")
+    if shared.isEmpty():
+        return nearest.drop("is_shared")
+    meeting = lookup(ends.distinct(), shared, ["node"], spread_by="centre", how="inner", sample_from=ends)
+    centres = connected_components(project(meeting, a="component", b="centre"))
+    renamed = work.store(project(centres, smallest="component", component="node"))
+    merged = lookup(nearest, renamed, ["component"], spread_by="node")
+    return work.store(project(merged, "node", component="coalesce(smallest, component)"))
+
+
+def _star_links(
+    given: np.ndarray, probes: np.ndarray, targets: np.ndarray, matches: Callable[[int, np.ndarray], np.ndarray]
+) -> set[tuple[int, int]]:
+    """Test each probe against the targets outside its component so far; links from the smallest label of each."""
+    labels, targets = given.copy(), targets.copy()
     for probe in np.flatnonzero(probes).tolist():
         targets[probe] = False
         others = np.flatnonzero(targets & (labels != labels[probe]))
         if len(others) and len(joined := labels[others[matches(probe, others)]]):
-            yield from ((labels[probe], label) for label in set(joined.tolist()))
-            labels[np.isin(labels, joined, kind="sort")] = labels[probe]
+            joined = np.append(joined, labels[probe])
+            labels[np.isin(labels, joined, kind="sort")] = joined.min()
+    return set(zip(labels[labels != given].tolist(), given[labels != given].tolist()))
+
+
+def _tile(place: str) -> str:
+    """A group's tiles have consecutive numbers, so that they go to different tasks."""
+    return f"shiftrightunsigned(xxhash64(`group`), 2) + {place}"
 
 
 def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher, work: WorkFolder) -> DataFrame:
@@ -71,12 +75,13 @@ def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher, work: W
         links = []
         for first, end in pairwise(batch["seats"].offsets.to_pylist()):
             matches = matcher(Ragged(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]))
-            links += _spanning_links(labels[first:end], probes[first:end], targets[first:end], matches)
+            links += _star_links(labels[first:end], probes[first:end], targets[first:end], matches)
         yield np.array(links, np.int64).reshape(-1, 2).T
 
     seated = payloads.join(broadcast_if_small(work.store(seats)), "node")
-    dealt = seated.repartition(shuffle_partitions(seats.sparkSession), "tile")
-    tiles = summarise(dealt, ["tile"], seats="collect_list(struct(label, is_probe, is_target, payload))")
+    tasks = shuffle_partitions(seats.sparkSession)
+    dealt = extend(seated, task=f"CAST(tile % {tasks} AS INT)").repartitionById(tasks, "task")
+    tiles = summarise(dealt, ["task", "tile"], seats="collect_list(struct(label, is_probe, is_target, payload))")
     return work.store(map_batches(tiles.select("seats"), test, "a long, b long").distinct())
 
 
@@ -84,12 +89,12 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     """Each block with the node that its group is named after."""
     block = "explode(IF(node = `group`, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))"
     dealt = extend(members, block=block)
-    return project(dealt, "node", tile="xxhash64(`group`, block)", label="node", is_probe="true", is_target="true")
+    return project(dealt, "node", tile=_tile("block"), label="node", is_probe="true", is_target="true")
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
     """Each block of a group's strays with each block of the whole group."""
-    seated = ["group", "node", "label"]
+    seated = ["group", "blocks", "node", "label"]
     probes = project(
         members.where("label <> main"),
         *seated,
@@ -104,8 +109,8 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
         block="pmod(xxhash64(node), blocks)",
         is_probe="false",
     )
-    seats = extend(stack([probes, targets]), tile="xxhash64(`group`, stray_block, block)", is_target="NOT is_probe")
-    return seats.drop("group", "stray_block", "block")
+    seats = extend(stack([probes, targets]), tile=_tile("stray_block * blocks + block"), is_target="NOT is_probe")
+    return seats.drop("group", "blocks", "stray_block", "block")
 
 
 def components_within(

@@ -94,14 +94,12 @@ def test_an_index_too_narrow_for_the_similarity_is_refused(spark):
         near_duplicates(documents(spark, []), similarity=0.6)
 
 
-def test_more_links_than_one_task_may_hold_give_the_same_components(spark, monkeypatch):
+def test_links_that_are_found_in_different_groups_join_into_chains(spark, at_scale):
     members = frame(spark, "group long, node long, weight long", [(n // 2, n - n // 2, 1) for n in range(24)])
     payloads = frame(spark, "node long, payload binary", [(node, bytes([node // 7] * 240)) for node in range(13)])
-    for limit in (linking.LINKS_FOR_ONE_TASK, 0):
-        monkeypatch.setattr(linking, "LINKS_FOR_ONE_TASK", limit)
-        with WorkFolder(spark, "test") as work:
-            found = linking.components_within(members, payloads, HammingIndex().matcher, work)
-            assert by_key(found, "node", "component") == {node: node // 7 * 7 for node in range(13)}
+    with WorkFolder(spark, "test") as work:
+        found = linking.components_within(members, payloads, HammingIndex().matcher, work)
+        assert by_key(found, "node", "component") == {node: node // 7 * 7 for node in range(13)}
 
 
 def test_the_query_finds_what_brute_force_finds(spark, small_dir):
