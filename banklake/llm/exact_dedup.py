@@ -5,12 +5,14 @@ document's digest, id and locator (file and row number). The second keeps one Ro
 which never expires: the number of copies, the id that stays, and the locator of a witness, the first
 document seen with that digest. Whenever a document hits an entry, both texts are fetched by their
 locators and compared byte for byte, so results never rest on the digest alone. Texts are not in the
-state, which means that source files must stay where they are.
+state, which means that source files must stay where they are. Bitmaps pick the wanted rows out of the
+files as they are scanned, so a text without a copy is never shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from banklake.errors import MissingInputError
 from banklake.llm.columns import ascii_lower, ids_and_texts, kept_rows
 from banklake.operators.columns import extend, project, stack, summarise
-from banklake.operators.skew import broadcast_if_small, lookup
+from banklake.operators.skew import MAX_HOT_KEYS
 from banklake.session import settings
 from banklake.sources.files import Files
 from banklake.sources.scratch import WorkFolder, materialize
@@ -37,6 +39,9 @@ DISK_BACKED_STATE = {
 # The copies of one text are compared with their witness in shares of this many, on at most so many tasks.
 COPIES_PER_SALT = 64
 MAX_SALTS = 2**16
+SALTS = f"CAST(least(ceil(group_size / {COPIES_PER_SALT}), {MAX_SALTS}) AS INT)"
+# Files are scanned in runs whose bitmaps have this many words of 64 rows, which is 16 MB to broadcast.
+BITMAP_WORDS_PER_SCAN = 2**20
 
 ARRIVALS = "digest string, doc_id long, text_sha256 string, locator struct<file: string, row: long>"
 GROUPS = "digest string, group_size long, keep_id long"
@@ -76,7 +81,7 @@ class DedupStream:
         reader = self._spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         source = _as_pattern(self._source) if Files(self._spark, self._source).is_file(self._source) else self._source
         docs = self._located(reader.schema(self._schema).parquet(source, recursiveFileLookup=True))
-        hashed = project(docs, "doc_id", "locator", text_sha256="sha2(text, 256)")
+        hashed = project(docs, "doc_id", "locator", text_sha256=f"sha2({ascii_lower('text')}, 256)")
         logged = project(hashed, "*", digest=f"left(text_sha256, {self._digest_chars})")
         self._drain(logged.writeStream.format("parquet").option("path", f"{self._folder}/arrivals"), "reading")
 
@@ -100,17 +105,18 @@ class DedupStream:
         Whole texts are compared, other columns are not read, and no documents give no rows.
         """
         # An entry only grows, so the largest of its logged values are the current ones.
-        groups = summarise(self._read("groups", GROUPS), ["digest"], size="max(group_size)", largest="max(keep_id)")
+        logged = self._read("groups", GROUPS)
+        groups = summarise(logged, ["digest"], group_size="max(group_size)", largest="max(keep_id)")
         rows, collisions = self._read("arrivals", ARRIVALS), self._read("collisions", COLLISIONS)
         if not collisions.isEmpty():
             # Texts that differ from their digest's witness are grouped by their bytes instead.
             rows = rows.join(collisions.distinct(), ["digest", "locator"], "left")
             rows = extend(rows, digest="concat_ws(':', digest, text)")
-            groups = summarise(rows, ["digest"], size="count(*)", largest="max(doc_id)")
-        return lookup(rows, groups, ["digest"], spread_by="locator").selectExpr(
+            groups = summarise(rows, ["digest"], group_size="count(*)", largest="max(doc_id)")
+        return _with_entries(rows, groups, "left").selectExpr(
             "doc_id",
             "coalesce(largest, doc_id) AS keep_id",
-            "coalesce(size, 1L) AS group_size",
+            "coalesce(group_size, 1L) AS group_size",
             "doc_id <=> coalesce(largest, doc_id) AS kept",
             "text_sha256",
         )
@@ -126,8 +132,7 @@ class DedupStream:
     def _located(self, files: DataFrame) -> DataFrame:
         metadata = files.metadataColumn("_metadata")
         locator = F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row"))
-        docs = ids_and_texts(files, self._id_column, self._text_column, locator.alias("locator"))
-        return extend(docs, text=ascii_lower("text"))
+        return ids_and_texts(files, self._id_column, self._text_column, locator.alias("locator"))
 
     def _check_hits(self, changes: DataFrame, batch_id: int) -> None:
         """Record the entries that a batch hit, and any of its documents whose bytes differ from the witness's.
@@ -137,28 +142,58 @@ class DedupStream:
         with WorkFolder(changes.sparkSession, "batch", parent=self._folder) as work:
             changes = work.store(changes)
             entries = changes.where("witness IS NOT NULL").drop("locator")
-            salts = f"CAST(least(ceil(group_size / {COPIES_PER_SALT}), {MAX_SALTS}) AS INT)"
             arrivals = changes.where("witness IS NULL").select("digest", "locator")
-            witnessed = project(entries, "digest", "witness", salts=salts)
-            hits = lookup(arrivals, witnessed, ["digest"], spread_by="locator", how="inner").where("locator <> witness")
+            hits = _with_entries(arrivals, extend(entries, salts=SALTS), "inner").where("locator <> witness")
             ends = project(hits, "digest", "salts", "witness", locator="explode(array(locator, witness))")
             wanted = work.store(project(ends, "digest", "salts", "locator", is_witness="locator = witness").distinct())
             if not wanted.isEmpty():
-                texts = work.store(self._fetch(wanted))
+                texts = work.store(self._fetch(wanted, work).join(wanted, "locator"))
                 if texts.count() != wanted.count():
                     raise MissingInputError(f"files in {self._source} were changed after they had been read")
                 _differing(texts).write.mode("append").parquet(f"{self._folder}/collisions/batch={batch_id}")
                 entries.drop("witness").write.mode("append").parquet(f"{self._folder}/groups/batch={batch_id}")
 
-    def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised text at each locator, reading only the files that hold one."""
-        address = "url_decode(replace(locator.file, '+', '%2B'))"
-        paths = [row.path for row in project(wanted, path=address).distinct().collect()]
-        files = wanted.sparkSession.read.schema(self._schema).parquet(*paths)
-        metadata = files.metadataColumn("_metadata")
-        is_there = (metadata["row_index"] == wanted["locator.row"]) & (metadata["file_path"] == wanted["locator.file"])
-        found = files.join(broadcast_if_small(wanted), is_there).select(wanted["*"], files[self._text_column])
-        return extend(found.toDF(*wanted.columns, "text"), text=ascii_lower("coalesce(CAST(text AS STRING), '')"))
+    def _fetch(self, wanted: DataFrame, work: WorkFolder) -> DataFrame:
+        """The ``locator`` and normalised ``text`` of the wanted rows, from only the files that hold one.
+
+        Bitmap words go by a hash. Two that share it let through each other's rows too, and lose none.
+        """
+        word, bit = "xxhash64(locator.file, locator.row DIV 64)", "shiftleft(1L, CAST(locator.row % 64 AS INT))"
+        marks = project(wanted, path="url_decode(replace(locator.file, '+', '%2B'))", word=word, bits=bit)
+        bitmaps = work.store(summarise(marks, ["path", "word"], bits="bit_or(bits)"))
+        words_per_file = summarise(bitmaps, ["path"], words="count(*)").collect()
+        for paths in _runs(sorted(words_per_file), BITMAP_WORDS_PER_SCAN):
+            bitmap = summarise(bitmaps.where(F.col("path").between(paths[0], paths[-1])), ["word"], bits="bit_or(bits)")
+            docs = self._located(wanted.sparkSession.read.schema(self._schema).parquet(*paths))
+            marked = extend(docs, word=word).join(F.broadcast(bitmap), "word").where(f"bits & {bit} <> 0")
+            project(marked, "locator", text=ascii_lower("text")).write.mode("append").parquet(f"{work.path}/fetched")
+        return wanted.sparkSession.read.parquet(f"{work.path}/fetched")
+
+
+def _runs(sizes: list[tuple[str, int]], limit: int) -> Iterator[list[str]]:
+    """The names in runs whose sizes add up to at most ``limit``, or to that of their only one."""
+    run, total = [], 0
+    for name, size in sizes:
+        if run and total + size > limit:
+            yield run
+            run, total = [], 0
+        run.append(name)
+        total += size
+    if run:
+        yield run
+
+
+def _with_entries(rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    """Join rows to the entry of their digest, spreading the largest groups by the ``group_size`` that it states."""
+    largest = entries.where(f"group_size > {COPIES_PER_SALT}").orderBy(F.desc("group_size"), "digest")
+    listed = project(largest.limit(MAX_HOT_KEYS), "group_size", hot="xxhash64(digest)")
+    spread = F.broadcast(summarise(listed, ["hot"], ways=f"max({SALTS})"))
+
+    def salted(side: DataFrame, way: str) -> DataFrame:
+        return project(extend(side, hot="xxhash64(digest)").join(spread, "hot", "left"), *side.columns, way=way)
+
+    dealt = salted(rows, "pmod(hash(locator), coalesce(ways, 1))")
+    return dealt.join(salted(entries, "explode(sequence(0, coalesce(ways, 1) - 1))"), ["digest", "way"], how)
 
 
 def _differing(texts: DataFrame) -> DataFrame:

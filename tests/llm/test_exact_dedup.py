@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from banklake.llm import queries, statements
+from banklake.llm import exact_dedup, queries, statements
 from banklake.llm.exact_dedup import DedupStream, drop_exact_duplicates, exact_duplicates
 from tests.llm.support import ODD_TEXTS, ascii_lowered, documents, run_statement
 from tests.support import assert_same_rows
@@ -63,6 +63,23 @@ def test_state_outlives_a_failure_and_colliding_digests_are_told_apart_by_their_
     assert Counter(map(tuple, restarted().decisions().collect())) == decided_by_brute_force(first + later)
 
 
+def test_only_texts_with_a_copy_leave_their_files_however_many_scans_that_takes(spark, tmp_path, at_scale, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BITMAP_WORDS_PER_SCAN", 7)
+    rows = [(number, "copied" if number % 3 == 0 else f"text {number % 440}") for number in range(450)]
+    for part in range(3):
+        deliver(tmp_path / "in" / f"{part}.parquet", rows[150 * part : 150 * (part + 1)])
+    fetch, fetched = DedupStream._fetch, Counter()
+
+    def fetch_and_note(*arguments: object):
+        texts = fetch(*arguments)
+        fetched.update(row.text for row in texts.collect())
+        return texts
+
+    monkeypatch.setattr(DedupStream, "_fetch", fetch_and_note)
+    assert Counter(map(tuple, exact_duplicates(spark, f"{tmp_path}/in").collect())) == decided_by_brute_force(rows)
+    assert fetched == {text: copies for text, copies in Counter(text for _, text in rows).items() if copies > 1}
+
+
 def test_dropping_keeps_one_row_per_text_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (3, None), (4, ""), (5, "b"), (None, "c")])
     kept = drop_exact_duplicates(docs)
