@@ -17,18 +17,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from banklake.llm.ragged import Ragged, bytes_of
-from banklake.llm.tasks import Columns, map_batches, shuffle_partitions
+from banklake.llm.tasks import Columns, map_batches, map_groups, shuffle_partitions
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.components import connected_components
 from banklake.operators.skew import broadcast_if_small, lookup, salted_join
 from banklake.sources.scratch import WorkFolder
 
 BLOCK_WEIGHT = 512
+# Up to 2 MB of links between stars are not worth passes over the cluster; more are contracted across it.
+BRIDGES_FOR_ONE_TASK = 2**17
 
 # Given the bytes of each node of a block, a function from one node and some others to which of those match it.
 Matcher = Callable[[Ragged], Callable[[int, np.ndarray], np.ndarray]]
 
 
+def _smallest_reachable(links: pa.RecordBatch) -> Columns:
+    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return nodes, nodes[roots]
+
+
+def _contract(bridges: DataFrame) -> DataFrame:
+    if bridges.count() > BRIDGES_FOR_ONE_TASK:
+        return connected_components(bridges)
+    together = project(bridges, "a", "b", task="0").repartition(1).groupBy("task")
+    return map_groups(together, _smallest_reachable, "node long, component long")
+
+
 def _components(links: DataFrame, work: WorkFolder) -> DataFrame:
     """``(node, component)`` from stars, whose links lead from their smallest node ``a`` to each other one ``b``.
 
@@ -40,8 +59,8 @@ def _components(links: DataFrame, work: WorkFolder) -> DataFrame:
     if shared.isEmpty():
         return nearest.drop("is_shared")
     meeting = lookup(ends.distinct(), shared, ["node"], spread_by="centre", how="inner", sample_from=ends)
-    centres = connected_components(project(meeting, a="component", b="centre"))
-    renamed = work.store(project(centres, smallest="component", component="node"))
+    bridges = work.store(project(meeting.where("component < centre"), a="component", b="centre").distinct())
+    renamed = work.store(project(_contract(bridges), smallest="component", component="node"))
     merged = lookup(nearest, renamed, ["component"], spread_by="node")
     return work.store(project(merged, "node", component="coalesce(smallest, component)"))
 

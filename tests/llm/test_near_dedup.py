@@ -94,7 +94,9 @@ def test_an_index_too_narrow_for_the_similarity_is_refused(spark):
         near_duplicates(documents(spark, []), similarity=0.6)
 
 
-def test_links_that_are_found_in_different_groups_join_into_chains(spark, at_scale):
+@pytest.mark.parametrize("limit", [linking.BRIDGES_FOR_ONE_TASK, 0])
+def test_links_that_are_found_in_different_groups_join_into_chains(spark, at_scale, monkeypatch, limit):
+    monkeypatch.setattr(linking, "BRIDGES_FOR_ONE_TASK", limit)
     members = frame(spark, "group long, node long, weight long", [(n // 2, n - n // 2, 1) for n in range(24)])
     payloads = frame(spark, "node long, payload binary", [(node, bytes([node // 7] * 240)) for node in range(13)])
     with WorkFolder(spark, "test") as work:
