@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from banklake.llm.additive_model import AdditiveModel, fit_additive_model
 from banklake.llm.columns import ids_and_texts, text_or_empty
-from banklake.llm.tasks import Columns, map_texts, release_memory, ship_library, text_slices
+from banklake.llm.tasks import Columns, bound_arrow_batches, map_texts, release_memory, ship_library, text_slices
 from banklake.llm.text_features import FEATURE_NAMES, text_features
 from banklake.operators.columns import summarise
 
@@ -51,6 +51,7 @@ def fit_quality_model(
 
 def _score(docs: DataFrame, model: AdditiveModel, text_column: str) -> Column:
     ship_library(docs.sparkSession)
+    bound_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:

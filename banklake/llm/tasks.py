@@ -21,6 +21,9 @@ from banklake.sources.scratch import WorkFolder, shared_folder
 
 # Working arrays are some tens of times as large as the text they describe.
 TEXT_BATCH_BYTES = 2**20
+# On its way to Python a batch is held several times over, outside the JVM's heap, in buffers that
+# double as they fill. This leaves a batch's last row room within 8 MiB.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20)
 
 # The columns of a result in the order of its schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[object]
@@ -78,6 +81,13 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns
     return df.mapInArrow(run, schema)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen a size of its own."""
+    name, size = ARROW_BATCH_BYTES
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(size))
+
+
 def text_slices(texts: pa.Array, size: int = TEXT_BATCH_BYTES) -> Iterator[slice]:
     """Runs of rows that each hold at most ``size`` bytes plus one text. No text is ever cut."""
     starts = bytes_of(texts).offsets[:-1]
@@ -89,6 +99,7 @@ def map_texts(
     df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = TEXT_BATCH_BYTES
 ) -> DataFrame:
     """Apply ``work`` to batches with about ``size`` bytes in their ``text`` column, which has no nulls."""
+    bound_arrow_batches(df.sparkSession)
     return map_batches(df, lambda batch: (work(batch[rows]) for rows in text_slices(batch["text"], size)), schema)
 
 

@@ -23,9 +23,9 @@ from banklake.llm.words import PACKED_BYTES, packed_spans, sequence_hashes
 
 TOKEN_ID = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 * 2**20
-# Together 88 MB in each Python worker. Forgetting a word costs time and never changes an id.
-REMEMBERED_WORDS = 2**21
-REMEMBERED_IDS = 10 * 2**20
+# Together 44 MB in each Python worker. Forgetting a word costs time and never changes an id.
+REMEMBERED_WORDS = 2**20
+REMEMBERED_IDS = 5 * 2**20
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 _ENDS_WORD = bytes(chr(byte) in punctuation for byte in range(256))
