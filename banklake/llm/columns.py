@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from banklake.operators.columns import summarise
+from banklake.operators.columns import project, summarise
 from banklake.operators.skew import broadcast_if_small
 from banklake.sources.scratch import materialize
 
@@ -27,10 +27,12 @@ def ascii_lower(text: str) -> str:
     return f"IF(octet_length({text}) = length({text}), lower({text}), {letter_by_letter})"
 
 
-def kept_rows(docs: DataFrame, decisions: DataFrame, id_column: str) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` that ``decisions`` marks as ``kept``, and the rows without an id.
+def kept_rows(docs: DataFrame, decisions: DataFrame, fingerprint: str, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs`` for each id and text that ``decisions`` marks as ``kept``, and the rows without an id.
 
-    Only the ids that go or are repeated meet the documents, by broadcast if their stored size allows.
+    ``fingerprint`` is an expression over ``text`` that tells the texts of one id apart. The decisions
+    hold its value in a column of that name, and it is worked out again only for repeated ids. Only the
+    ids that go or are repeated meet the documents, by broadcast if their stored size allows.
     """
     per_id = summarise(decisions.where("doc_id IS NOT NULL"), ["doc_id"], kept="bool_or(kept)", copies="count(*)")
     listed = materialize(per_id.where("NOT kept OR copies > 1"), "decided")
@@ -38,7 +40,11 @@ def kept_rows(docs: DataFrame, decisions: DataFrame, id_column: str) -> DataFram
     def matched(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids), docs[id_column] == ids["doc_id"], how)
 
-    untouched, repeated = matched(listed.select("doc_id"), "left_anti"), listed.where("kept")
+    untouched, repeated = matched(listed.select("doc_id"), "left_anti"), listed.where("kept").select("doc_id")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(matched(repeated.select("doc_id"), "left_semi").dropDuplicates([id_column]))
+    keys = ["doc_id", "fingerprint"]
+    rows = ids_and_texts(matched(repeated, "left_semi"), id_column, text_column, F.struct("*").alias("whole"))
+    distinct = project(rows, "doc_id", "whole", fingerprint=fingerprint).dropDuplicates(keys)
+    staying = decisions.where("kept").select(keys).distinct()
+    return untouched.union(distinct.join(staying, keys).select("whole.*"))

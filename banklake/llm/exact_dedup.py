@@ -43,6 +43,7 @@ SALTS = f"CAST(least(ceil(group_size / {COPIES_PER_SALT}), {MAX_SALTS}) AS INT)"
 # Files are scanned in runs whose bitmaps have this many words of 64 rows, which is 16 MB to broadcast.
 BITMAP_WORDS_PER_SCAN = 2**20
 
+TEXT_SHA256 = f"sha2({ascii_lower('text')}, 256)"
 ARRIVALS = "digest string, doc_id long, text_sha256 string, locator struct<file: string, row: long>"
 GROUPS = "digest string, group_size long, keep_id long"
 COLLISIONS = "digest string, locator struct<file: string, row: long>, text string"
@@ -81,7 +82,7 @@ class DedupStream:
         reader = self._spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
         source = _as_pattern(self._source) if Files(self._spark, self._source).is_file(self._source) else self._source
         docs = self._located(reader.schema(self._schema).parquet(source, recursiveFileLookup=True))
-        hashed = project(docs, "doc_id", "locator", text_sha256=f"sha2({ascii_lower('text')}, 256)")
+        hashed = project(docs, "doc_id", "locator", text_sha256=TEXT_SHA256)
         logged = project(hashed, "*", digest=f"left(text_sha256, {self._digest_chars})")
         self._drain(logged.writeStream.format("parquet").option("path", f"{self._folder}/arrivals"), "reading")
 
@@ -215,7 +216,12 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns. Of repeated rows one stays; rows without an id all do."""
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Of repeated rows one stays, and rows without an id all do. Different texts under one id stay or go
+    each on its own.
+    """
     with WorkFolder(docs.sparkSession, "arriving") as work:
         ids_and_texts(docs, id_column, text_column).write.parquet(work.path)
-        return kept_rows(docs, exact_duplicates(docs.sparkSession, work.path), id_column)
+        decisions = exact_duplicates(docs.sparkSession, work.path)
+    return kept_rows(docs, extend(decisions, fingerprint="text_sha256"), TEXT_SHA256, id_column, text_column)

@@ -28,7 +28,7 @@ from banklake.llm.linking import BLOCK_WEIGHT, components_within
 from banklake.llm.ragged import Ragged, offsets_of
 from banklake.llm.tasks import Columns, map_texts, shuffle_partitions
 from banklake.llm.words import sequence_hashes, shingle_sets, word_hashes
-from banklake.operators.columns import project, summarise
+from banklake.operators.columns import extend, project, summarise
 from banklake.operators.latest import lowest_by
 from banklake.operators.skew import broadcast_if_small, lookup, salted_join
 from banklake.sources.scratch import WorkFolder, materialize
@@ -36,6 +36,7 @@ from banklake.sources.scratch import WorkFolder, materialize
 # An index is refused if it misses a pair of just the asked similarity more often than this.
 MAX_MISS_CHANCE = 1e-4
 SHINGLES_PER_WEIGHT = 2048
+FINGERPRINT = "xxhash64(text)"
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _sets_of(texts: pa.Array, width: int) -> Ragged:
 
 def _sketch(index: HammingIndex, width: int, batch: pa.RecordBatch) -> Columns:
     sets = _sets_of(batch["text"], width)
-    return batch["doc_id"], sets.lengths, list(map(xxh3_128_digest, sets.rows())), index.signatures(sets)
+    digests = list(map(xxh3_128_digest, sets.rows()))
+    return batch["doc_id"], batch["fingerprint"], sets.lengths, digests, index.signatures(sets)
 
 
 def _full_sets(width: int, batch: pa.RecordBatch) -> Columns:
@@ -151,6 +153,7 @@ def near_duplicates(
     similarity: float = 0.8,
     index: HammingIndex = HammingIndex(),
     block_weight: int = BLOCK_WEIGHT,
+    with_fingerprint: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -162,6 +165,9 @@ def near_duplicates(
     rows without an id are linked with nothing and kept. Repeated rows each get the same result.
     Whole texts count, other columns are not read, and no documents give no rows.
 
+    Links join ids, so different texts under one id may share the component that either is linked to.
+    ``with_fingerprint`` adds a hash of each row's text, which tells such rows apart.
+
     Equal sets are collapsed first, and only the texts within clusters are read a second time.
     """
     if index.miss_chance(similarity) > MAX_MISS_CHANCE:
@@ -170,8 +176,9 @@ def near_duplicates(
     confirm = partial(_jaccard_matcher, Fraction(similarity).limit_denominator(10**6))
 
     with WorkFolder(docs.sparkSession, "near_dedup") as work:
-        sketch_schema = "doc_id long, n_shingles long, digest binary, payload binary"
-        sketches = work.store(map_texts(texts, partial(_sketch, index, shingle_words), sketch_schema))
+        sketch = partial(_sketch, index, shingle_words)
+        sketch_schema = "doc_id long, fingerprint long, n_shingles long, digest binary, payload binary"
+        sketches = work.store(map_texts(extend(texts, fingerprint=FINGERPRINT), sketch, sketch_schema))
         linkable = project(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), "digest", "payload", node="doc_id")
         distinct = work.store(lowest_by(linkable, ["digest"], "node"))
 
@@ -187,10 +194,14 @@ def near_duplicates(
         classes = project(distinct.join(linked, "node", "left"), "digest", smallest="coalesce(component, node)")
         component = "IF(doc_id IS NULL, NULL, coalesce(smallest, doc_id))"
         decided = lookup(sketches.drop("payload"), classes, ["digest"], spread_by="doc_id")
-        result = project(decided, "doc_id", "n_shingles", component_id=component, kept=f"doc_id <=> {component}")
-        return materialize(result, "near_duplicates")
+        result = extend(decided, component_id=component, kept=f"doc_id <=> {component}")
+        more = ["fingerprint"] if with_fingerprint else []
+        return materialize(result.select("doc_id", "n_shingles", "component_id", "kept", *more), "near_duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """One row of ``docs`` for each component of ``near_duplicates``, with all its columns."""
-    return kept_rows(docs, near_duplicates(docs, id_column=id_column, **options), id_column)
+def drop_near_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options: object
+) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns. Of repeated rows one stays."""
+    decisions = near_duplicates(docs, with_fingerprint=True, id_column=id_column, text_column=text_column, **options)
+    return kept_rows(docs, decisions, FINGERPRINT, id_column, text_column)

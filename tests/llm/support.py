@@ -18,7 +18,7 @@ SYLLABLES = ("th", "er", "on", "an", "ing", "tion", "ble", "é", "sch", "ñ", "o
 CLASHING_COLUMNS = (
     "score", "kept", "digest", "locator", "node", "group", "component", "payload", "start", "length", "offset",
     "sequence_id", "ids", "chunk", "row_key", "shard", "batch", "rank", "host", "path", "rule", "verdict", "id",
-    "original", "sha256", "copies", "salts", "_metadata", "_salt",
+    "original", "sha256", "copies", "salts", "_metadata", "_salt", "fingerprint",
 )
 
 

@@ -87,6 +87,14 @@ def test_dropping_keeps_one_row_per_text_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 4, 5, None])
 
 
+def test_texts_that_share_an_id_stay_or_go_each_on_its_own(spark):
+    rows = [(1, "copied"), (1, "own"), (2, "Copied"), (3, "left"), (3, "right"), (3, "right"), (4, None), (4, "last")]
+    docs = documents(spark, rows).withColumnsRenamed({"doc_id": "key", "text": "main text"})
+    kept = drop_exact_duplicates(docs, id_column="key", text_column="main text")
+    assert kept.columns == docs.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter(set(rows[1:]))
+
+
 def test_the_query_matches_its_statement(spark, small_dir):
     wanted = run_statement(statements.EXACT_DUPLICATE_GROUPS, small_dir, "documents")
     assert_same_rows(queries.exact_duplicate_groups(spark, small_dir), wanted)

@@ -65,6 +65,12 @@ def test_dropping_keeps_one_row_per_component_with_all_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 9]
 
 
+def test_dropping_keeps_just_the_texts_of_a_shared_id_that_were_decided_to_stay(spark):
+    rows = [(2, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (3, prose(3, 50)), (3, prose(4, 50)), (3, None)]
+    kept = drop_near_duplicates(documents(spark, rows * 2))
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(rows[1:])
+
+
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(chunks=4, chunk_symbols=6, chunk_errors=2, bits=8)])
 def test_signatures_at_the_radius_share_a_key_however_their_differences_are_spread(spark, index):
     draw, evenly = random.Random(1), sorted(range(index.symbols), key=lambda place: place % index.chunk_symbols)
