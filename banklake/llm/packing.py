@@ -123,12 +123,19 @@ def place_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOK
     return extend(placed, sequence_id="offset.sequence_id", offset="offset.offset")
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and each piece's document and offset for masking."""
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, *, capacity: int = SEQUENCE_TOKENS, pad_powers_of_two: bool = True
+) -> DataFrame:
+    """One row per sequence: its ``ids`` padded to ``capacity``, and each piece's document and offset for masking.
+
+    Without ``pad_powers_of_two``, a sequence whose length is a power of two stays that short, for
+    trainers that batch sequences by their length.
+    """
     gathered = summarise(
         placed, ["sequence_id"], n_tokens="sum(length)", pieces="sort_array(collect_list(struct(offset, doc_id, ids)))"
     )
-    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', CAST({capacity} - n_tokens AS INT)))"
+    missing = f"IF({pad_powers_of_two} OR bit_count(n_tokens) > 1, {capacity} - n_tokens, 0)"
+    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', CAST({missing} AS INT)))"
     return project(
         gathered,
         "sequence_id",

@@ -20,6 +20,7 @@ from banklake.llm.packing import TournamentTree, assemble_sequences, count_group
 from banklake.llm.tokens import WordEncoder, id_rows, json_encoder, tokenizer_file
 from banklake.session import settings
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
+from tests.support import frame
 
 TRICKY_TEXTS = st.lists(st.text("asté'É .,!\n\t\r1_東 ́\x00", max_size=40) | st.text(max_size=10), min_size=1)
 
@@ -97,6 +98,13 @@ def test_odd_documents_come_back_whole_from_the_assembled_sequences(spark, token
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * (256 - row.n_tokens)
 
 
+def test_sequences_can_be_left_unpadded_at_a_power_of_two(spark):
+    pieces = [(length, length, 0, length, bytes(4 * length)) for length in (1, 3, 4, 6, 8)]
+    placed = frame(spark, "sequence_id long, doc_id long, offset long, length long, ids binary", pieces)
+    sequences = assemble_sequences(placed, 7, capacity=8, pad_powers_of_two=False).collect()
+    assert {row.n_tokens: len(row.ids) // 4 for row in sequences} == {1: 1, 3: 8, 4: 4, 6: 8, 8: 8}
+
+
 def test_the_layout_depends_neither_on_partitions_nor_on_batches_nor_on_later_filters(spark, tokenizer_path):
     pieces = cut_pieces(documents(spark, [(seed, prose(seed % 9, 40)) for seed in range(90)]), tokenizer_path, 2)
     placed = sorted(place_pieces(pieces, 3, capacity=256).collect())
