@@ -43,6 +43,7 @@ SALTS = f"CAST(least(ceil(group_size / {COPIES_PER_SALT}), {MAX_SALTS}) AS INT)"
 # Files are scanned in runs whose bitmaps have this many words of 64 rows, which is 16 MB to broadcast.
 BITMAP_WORDS_PER_SCAN = 2**20
 
+PATTERN_CHARACTER = re.compile(r"[][{}*?,\\]")
 TEXT_SHA256 = f"sha2({ascii_lower('text')}, 256)"
 ARRIVALS = "digest string, doc_id long, text_sha256 string, locator struct<file: string, row: long>"
 GROUPS = "digest string, group_size long, keep_id long"
@@ -52,7 +53,7 @@ COLLISIONS = "digest string, locator struct<file: string, row: long>, text strin
 def _as_pattern(path: str) -> str:
     """A pattern for just this path, since a file stream takes a folder or a pattern but not one file."""
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return folder + slash + "{" + re.sub(r"[][{}*?,\\]", r"\\\g<0>", name) + "}"
+    return folder + slash + "{" + PATTERN_CHARACTER.sub(r"\\\g<0>", name) + "}"
 
 
 class DedupStream:
@@ -215,13 +216,30 @@ def exact_duplicates(
         return materialize(stream.decisions(), "exact_duplicates")
 
 
+def _parquet_source(docs: DataFrame) -> str | None:
+    """The Parquet file or folder that holds just these rows, if they are a plain reading of one."""
+    plan = docs._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    roots, files = plan.relation().location().rootPaths(), sorted(docs.inputFiles())
+    if roots.size() != 1 or not files or PATTERN_CHARACTER.search(source := roots.head().toString()):
+        return None
+    as_streamed = docs.sparkSession.read.parquet(source, recursiveFileLookup=True)
+    return source if (as_streamed.schema, sorted(as_streamed.inputFiles())) == (docs.schema, files) else None
+
+
 def drop_exact_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
     Of repeated rows one stays, and rows without an id all do. Different texts under one id stay or go
-    each on its own.
+    each on its own. Documents that were read straight from Parquet are streamed from where they lie.
+    Any others are written out first, since locators point into files.
     """
-    with WorkFolder(docs.sparkSession, "arriving") as work:
-        ids_and_texts(docs, id_column, text_column).write.parquet(work.path)
-        decisions = exact_duplicates(docs.sparkSession, work.path)
+    spark = docs.sparkSession
+    if source := _parquet_source(docs):
+        decisions = exact_duplicates(spark, source, id_column=id_column, text_column=text_column)
+    else:
+        with WorkFolder(spark, "arriving") as work:
+            ids_and_texts(docs, id_column, text_column).write.parquet(work.path)
+            decisions = exact_duplicates(spark, work.path)
     return kept_rows(docs, extend(decisions, fingerprint="text_sha256"), TEXT_SHA256, id_column, text_column)

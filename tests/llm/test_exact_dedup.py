@@ -26,7 +26,7 @@ def decided_by_brute_force(rows: list[tuple]) -> Counter:
 
 
 def deliver(path, rows: list[tuple]) -> None:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(dict(zip(("doc_id", "text"), zip(*rows)))), path)
 
 
@@ -95,6 +95,27 @@ def test_texts_that_share_an_id_stay_or_go_each_on_its_own(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(set(rows[1:]))
 
 
+def test_only_a_plain_reading_of_all_files_is_streamed_from_where_it_lies(spark, tmp_path):
+    folder = tmp_path / "in" / "day=1"
+    deliver(folder / "a.parquet", [(1, "a"), (2, "A")])
+    earlier = spark.read.parquet(str(folder))
+    deliver(folder / "b.parquet", [(3, "a"), (4, "b")])
+    whole = spark.read.parquet(str(folder))
+    with patch.object(exact_dedup, "exact_duplicates", wraps=exact_duplicates) as streamed:
+        assert sorted(map(tuple, drop_exact_duplicates(whole).collect())) == [(3, "a"), (4, "b")]
+    assert streamed.call_args.args[1] == f"file:{folder}"
+
+    others = [
+        earlier,
+        whole.where("doc_id < 3"),
+        whole.selectExpr("doc_id", "upper(text) AS text"),
+        spark.read.parquet(str(folder), pathGlobFilter="a*"),
+        spark.read.parquet(f"{folder}/a.parquet", f"{folder}/b.parquet"),
+        spark.read.parquet(str(folder.parent)),
+    ]
+    assert list(map(exact_dedup._parquet_source, others)) == [None] * len(others)
+
+
 def test_the_query_matches_its_statement(spark, small_dir):
     wanted = run_statement(statements.EXACT_DUPLICATE_GROUPS, small_dir, "documents")
     assert_same_rows(queries.exact_duplicate_groups(spark, small_dir), wanted)
