@@ -182,3 +182,15 @@ def test_counts_over_nothing_are_zero(spark):
 def test_entries_are_numbered_from_one(spark):
     rows = frame(spark, "id INT, items ARRAY<STRING>", [(1, ["a", None, "a"]), (2, []), (3, None)])
     assert entries(rows, "items", "id").collect() == [(1, 1, "a"), (1, 2, None), (1, 3, "a")]
+
+
+@pytest.mark.parametrize("filter_bytes", [16, 1000, 2**20])
+def test_deduplicate_spares_single_rows_the_ranking_and_is_exact_however_full_its_filter(spark, filter_bytes):
+    rows = skewed_frame(spark).union(spark.range(10_000, 12_000).selectExpr("id", "-id AS key", "1 AS value"))
+    keyed = sorted((row for row in rows.collect() if row.key is not None), key=lambda row: (row.value or 0, row.id))
+    sizes = Counter(row.key for row in keyed)
+    with settings(spark, {"spark.banklake.smallInputBytes": "0", "spark.banklake.broadcastBytes": str(filter_bytes)}):
+        kept = deduplicate(rows, "key", ["value", "id"], "copies", gather_by="value")
+    assert "LeftAnti" in physical_plan(kept)
+    assert kept.count() == len(sizes)
+    assert by_key(kept, "key", "id", "copies") == {row.key: (row.id, sizes[row.key]) for row in keyed}

@@ -55,6 +55,12 @@ def test_in_an_unusual_session(spark, hostile_dir, name):
         assert_same_rows(QUERIES[name](spark, hostile_dir), specification_of(hostile_dir)[name])
 
 
+@pytest.mark.parametrize("name", ["silver_customers", "silver_transactions", "customer_activity"])
+def test_on_hostile_tables_with_only_repeated_rows_ranked(spark, hostile_dir, name):
+    with settings(spark, {"spark.banklake.smallInputBytes": "0"}):
+        assert_same_rows(QUERIES[name](spark, hostile_dir), specification_of(hostile_dir)[name])
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), specification_of(empty_dir)[name])
