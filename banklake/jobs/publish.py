@@ -52,8 +52,9 @@ def publish(
     """Export every table of the layers to CSV, load it into the target and reconcile the two.
 
     The files go to a new ``_csv/export_...`` folder under the target's root, one folder per table,
-    which is removed afterwards unless ``keep_csv`` is set. Returns one row per table with its rows
-    before and after, and its null and empty cells as loaded. Tables that are out of date are refused.
+    which is removed afterwards unless ``keep_csv`` is set. Files that are kept are plain text, and the
+    others travel gzipped. Returns one row per table with its rows before and after, and its null and
+    empty cells as loaded. Tables that are out of date are refused.
     """
     tables = source.tables(layers)
     if not tables:
@@ -81,7 +82,7 @@ def publish_rows(
         partition_by = ", ".join(name for name in table.partition_columns if name in rows.columns)
         layout = replace(table, partition_by=partition_by or None, sources=())
         source_rows = rows.count()
-        write_csv(mapped, folder)
+        write_csv(mapped, folder, gzip=not keep_csv)
         loaded = target.write(layout, read_csv(target.spark, folder, mapped.schema))
         target.analyze([table])
         loaded_rows, nulls, empties = _measure(loaded)

@@ -25,7 +25,7 @@ from banklake.sources import csv_files
 from banklake.sources.csv_files import export_for_spreadsheet, read_csv, write_csv
 from banklake.sources.lakehouse import Lakehouse, Table
 from banklake.sources.raw import RawData
-from banklake.sources.scratch import materialize, tidy_run
+from banklake.sources.scratch import WorkFolder, materialize, tidy_run
 from tests.support import assert_same_rows, by_key, frame, local_path, write_raw_file
 
 PLAIN = Table("silver", "plain", "A plain table")
@@ -195,3 +195,12 @@ def test_a_backfill_can_be_repeated_and_never_adds_rows(spark, lake):
     with pytest.raises(MigrationError):
         backfill_amount(lake, MONTHLY, "overdue", PLAIN, "customer_id")
     assert lake[MONTHLY].count() == 3
+
+
+def test_files_that_are_not_kept_travel_gzipped_and_every_value_survives(spark, lake):
+    target = Lakehouse.scratch(spark)
+    rows = lake.write(PLAIN, frame(spark, "no INT, text STRING", list(enumerate(TEXTS))))
+    with patch.object(WorkFolder, "discard"):
+        publish(lake, target)
+    assert {file.suffix for file in (local_path(target.root) / "_csv").rglob("part-*")} == {".gz"}
+    assert_same_rows(target[PLAIN], rows)
