@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from banklake.domains import customers, movements
+from banklake.domains import accounts, customers, digital, movements
 from banklake.jobs.refresh import JOBS
 from banklake.operators.latest import deduplicate
 from banklake.queries import all_queries
@@ -121,3 +121,11 @@ def test_a_query_on_the_stored_layers_cleans_nothing_again(spark, built_lake, na
 def test_fading_customers_are_found_from_the_recent_months_alone(spark, built_lake):
     plan = physical_plan(QUERIES["fading_customers"](spark, built_lake.root))
     assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2026-07", plan)
+
+
+def test_a_customers_months_are_counted_in_the_same_shuffle_as_their_totals(spark, tiny_dir):
+    raw = RawData(spark, tiny_dir)
+    transactions = movements.clean_movements(raw["account_transactions"], movements.TRANSACTION)
+    sessions = digital.flatten_sessions(raw["digital_sessions"])
+    for summary in (accounts.transactions_by_customer(transactions), digital.customer_digital(sessions)):
+        assert shuffle_keys(physical_plan(summary)).count("customer_id") == 1
