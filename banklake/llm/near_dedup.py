@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from banklake.llm.columns import ids_and_texts, kept_rows
 from banklake.llm.linking import BLOCK_WEIGHT, components_within
 from banklake.llm.ragged import Ragged, offsets_of
-from banklake.llm.tasks import Columns, map_texts, shuffle_partitions
+from banklake.llm.tasks import SMALL_BATCH_BYTES, Columns, map_texts, shuffle_partitions
 from banklake.llm.words import sequence_hashes, shingle_sets, word_hashes
 from banklake.operators.columns import extend, project, summarise
 from banklake.operators.latest import lowest_by
@@ -178,7 +178,8 @@ def near_duplicates(
     with WorkFolder(docs.sparkSession, "near_dedup") as work:
         sketch = partial(_sketch, index, shingle_words)
         sketch_schema = "doc_id long, fingerprint long, n_shingles long, digest binary, payload binary"
-        sketches = work.store(map_texts(extend(texts, fingerprint=FINGERPRINT), sketch, sketch_schema))
+        fingerprinted = extend(texts, fingerprint=FINGERPRINT)
+        sketches = work.store(map_texts(fingerprinted, sketch, sketch_schema, SMALL_BATCH_BYTES))
         linkable = project(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), "digest", "payload", node="doc_id")
         distinct = work.store(lowest_by(linkable, ["digest"], "node"))
 
@@ -188,7 +189,7 @@ def near_duplicates(
 
         clustered = texts.join(broadcast_if_small(project(clusters, "component", doc_id="node")), "doc_id")
         set_schema = "`group` long, node long, weight long, payload binary"
-        sets = work.store(map_texts(clustered, partial(_full_sets, shingle_words), set_schema))
+        sets = work.store(map_texts(clustered, partial(_full_sets, shingle_words), set_schema, SMALL_BATCH_BYTES))
         linked = components_within(sets.drop("payload"), sets.select("node", "payload"), confirm, work, block_weight)
 
         classes = project(distinct.join(linked, "node", "left"), "digest", smallest="coalesce(component, node)")

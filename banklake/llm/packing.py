@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from banklake.llm.columns import ids_and_texts, text_or_empty
 from banklake.llm.ragged import Ragged, offsets_of, ranges
-from banklake.llm.tasks import Columns, map_texts, ship_library
+from banklake.llm.tasks import SMALL_BATCH_BYTES, Columns, map_texts, ship_library
 from banklake.llm.tokens import broadcast_tokenizer, json_encoder
 from banklake.operators.columns import extend, project, summarise
 
@@ -85,7 +85,7 @@ def cut_pieces(
         return batch["doc_id"].take(doc), starts, lengths, doc_tokens[doc], ids.as_binary()
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(ids_and_texts(docs, id_column, text_column), cut, schema)
+    return map_texts(ids_and_texts(docs, id_column, text_column), cut, schema, SMALL_BATCH_BYTES)
 
 
 def count_groups(

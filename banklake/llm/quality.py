@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from banklake.llm.additive_model import AdditiveModel, fit_additive_model
 from banklake.llm.columns import ids_and_texts, text_or_empty
-from banklake.llm.tasks import Columns, bound_arrow_batches, map_texts, release_memory, ship_library, text_slices
+from banklake.llm.tasks import (
+    SMALL_BATCH_BYTES,
+    Columns,
+    bound_arrow_batches,
+    map_texts,
+    release_memory,
+    ship_library,
+    text_slices,
+)
 from banklake.llm.text_features import FEATURE_NAMES, text_features
 from banklake.operators.columns import summarise
 
@@ -43,7 +51,7 @@ def fit_quality_model(
         return batch["doc_id"], batch["label"], *text_features(batch["text"]).T
 
     schema = "doc_id long, label double, " + ", ".join(f"{name} float" for name in FEATURE_NAMES)
-    measured = map_texts(texts.join(F.broadcast(drawn), "doc_id"), measure, schema)
+    measured = map_texts(texts.join(F.broadcast(drawn), "doc_id"), measure, schema, SMALL_BATCH_BYTES)
     examples = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     rows = np.column_stack([examples[name].to_numpy() for name in FEATURE_NAMES])
     return fit_additive_model(rows, examples["label"].to_numpy())
@@ -51,12 +59,12 @@ def fit_quality_model(
 
 def _score(docs: DataFrame, model: AdditiveModel, text_column: str) -> Column:
     ship_library(docs.sparkSession)
-    bound_arrow_batches(docs.sparkSession)
+    bound_arrow_batches(docs.sparkSession, SMALL_BATCH_BYTES)
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, SMALL_BATCH_BYTES):
             scores[rows] = model.probabilities(text_features(texts[rows]))
         release_memory()
         return pa.array(scores)

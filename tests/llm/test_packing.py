@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from banklake.llm import queries, tokens
 from banklake.llm.packing import TournamentTree, assemble_sequences, count_groups, cut_pieces, place_pieces
+from banklake.llm.tasks import ARROW_BATCH_BYTES, bound_arrow_batches, map_batches
 from banklake.llm.tokens import WordEncoder, id_rows, json_encoder, tokenizer_file
 from banklake.session import settings
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
@@ -120,3 +121,18 @@ def test_the_query_accounts_for_every_id_with_under_one_percent_of_padding(spark
         (*piece, len(ids) // 4, zlib.crc32(ids)) for *piece, ids in wanted
     )
     assert 0.99 * 4096 < np.mean(filled_lengths(placed)) and max(filled_lengths(placed)) <= 4096
+
+
+def test_packing_takes_texts_in_small_batches_unless_the_session_has_chosen_a_size(spark, tokenizer_path):
+    docs = spark.range(6000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 200) AS text")
+
+    def largest_batch() -> int:
+        return max(row.size for row in map_batches(docs, lambda batch: [[[batch.nbytes]]], "size long").collect())
+
+    cut_pieces(docs, tokenizer_path, 2)
+    assert largest_batch() < 2 * 2**20
+    bound_arrow_batches(spark)
+    assert largest_batch() > 5 * 2**20
+    with settings(spark, {ARROW_BATCH_BYTES[0]: str(3 * 2**20)}):
+        cut_pieces(docs, tokenizer_path, 2)
+        assert 2 * 2**20 < largest_batch() < 4 * 2**20
