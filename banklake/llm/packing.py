@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from banklake.llm.columns import ids_and_texts, text_or_empty
 from banklake.llm.ragged import Ragged, offsets_of, ranges
-from banklake.llm.tasks import SMALL_BATCH_BYTES, Columns, map_texts, ship_library
+from banklake.llm.tasks import SMALL_BATCH_BYTES, Columns, map_texts, release_memory, ship_library
 from banklake.llm.tokens import broadcast_tokenizer, json_encoder
 from banklake.operators.columns import extend, project, summarise
 
@@ -102,11 +102,16 @@ def place_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOK
     Other columns travel with their piece, so drop ``ids`` first if only the layout is needed. Pieces
     of equal length go in order of ``doc_id`` and ``start``, and groups are drawn by hash, so the
     layout depends on the seed but not on partitioning or retries. No pieces give no rows.
+
+    Each group gets a task of its own, so the size of the groups bounds a task's memory.
     """
     ship_library(pieces.sparkSession)
 
     @F.arrow_udf("sequence_id long, offset long")
     def first_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # All texts are tokenised by now, but the workers that did it live on with their remembered words.
+        json_encoder.cache_clear()
+        release_memory()
         tree_of = lru_cache(maxsize=1)(lambda group: TournamentTree(capacity))
         for of_group, lengths in batches:
             arriving = zip(of_group.to_pylist(), lengths.to_pylist())
@@ -114,11 +119,13 @@ def place_pieces(pieces: DataFrame, groups: int, *, capacity: int = SEQUENCE_TOK
             sequences = (of_group.to_numpy() << SEQUENCE_BITS) + bins
             yield pa.StructArray.from_arrays([sequences, offsets], ["sequence_id", "offset"])
 
-    # Spark does the sorting, and only lengths go to Python. The function depends on the order of the
-    # rows, and declaring it nondeterministic keeps the optimiser from dropping the sort or filtering earlier.
     drawn_group = f"pmod(xxhash64(doc_id, start, length, {seed}), {groups})"
     dealt = extend(pieces.drop("sequence_id", "offset"), sequence_id=drawn_group)
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
+    # A task holds its rows to sort them and again while Python answers. Hashing would give some tasks several groups.
+    apart = dealt.repartitionById(groups, F.col("sequence_id").cast("int"))
+    # Spark does the sorting, and only lengths go to Python. The function depends on the order of the
+    # rows, and declaring it nondeterministic keeps the optimiser from dropping the sort or filtering earlier.
+    ordered = apart.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
     placed = ordered.withColumn("offset", first_fit.asNondeterministic()("sequence_id", "length"))
     return extend(placed, sequence_id="offset.sequence_id", offset="offset.offset")
 

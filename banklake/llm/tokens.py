@@ -149,8 +149,8 @@ def _with_shortcut_for_letters(tokenizer: Tokenizer, encode_each: EncodeEach) ->
 
 
 @lru_cache(maxsize=1)
-def json_encoder(definition: bytes) -> WordEncoder:
-    """The encoder for a ``tokenizers`` JSON file, adding no special tokens. A worker keeps it between tasks."""
+def _json_tokenizer(definition: bytes) -> tuple[EncodeEach, list[str]]:
+    """A tokenizer and its added tokens. It is loaded once, since a dropped one does not free all its memory."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task on each core.
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
@@ -160,4 +160,10 @@ def json_encoder(definition: bytes) -> WordEncoder:
         return id_rows([text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
     added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return WordEncoder(_with_shortcut_for_letters(tokenizer, encode_each), uncuttable=added_tokens)
+    return _with_shortcut_for_letters(tokenizer, encode_each), added_tokens
+
+
+@lru_cache(maxsize=1)
+def json_encoder(definition: bytes) -> WordEncoder:
+    """The encoder for a ``tokenizers`` JSON file, adding no special tokens. A worker keeps it between tasks."""
+    return WordEncoder(*_json_tokenizer(definition))

@@ -13,6 +13,7 @@ from banklake.llm.near_dedup import drop_near_duplicates
 from banklake.llm.packing import count_groups, cut_pieces, place_pieces
 from banklake.llm.quality import drop_low_quality, fit_quality_model
 from banklake.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER, read_table
+from banklake.llm.tasks import avoid_vectored_reads
 from banklake.llm.tokens import tokenizer_file
 from banklake.operators.columns import extend
 from banklake.sources.scratch import WorkFolder, materialize
@@ -20,21 +21,25 @@ from banklake.sources.scratch import WorkFolder, materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's ``labels`` and drop what scores below one half. Without labels all stays."""
+    avoid_vectored_reads(spark)
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the largest id. Null and empty texts are equal."""
+    avoid_vectored_reads(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by four fifths of their five-word shingles, keep the smallest id. Wordless texts stay."""
+    avoid_vectored_reads(spark)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its ids and its place in a sequence of 4,096. An empty text is its end id."""
+    avoid_vectored_reads(spark)
     pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     return extend(place_pieces(pieces, count_groups(docs)), ids_crc32="crc32(ids)")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from banklake.session import settings
 from banklake.sources.scratch import materialize
 from tests.llm.support import documents, prose
 from tests.support import frame
@@ -35,3 +36,12 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_mounted_files_are_read_as_streams_unless_the_session_has_made_a_choice(spark, tmp_path):
+    name, docs = "parquet.hadoop.vectored.io.enabled", documents(spark, [(1, "some text")])
+    spark.conf.unset(name)
+    for chosen, wanted in (({name: "true"}, "true"), ({f"spark.hadoop.{name}": "true"}, None), ({}, "false")):
+        with settings(spark, chosen):
+            corpus_pipeline.pack_documents(spark, docs, str(tmp_path))
+            assert spark.conf.get(name, None) == wanted

@@ -16,10 +16,18 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from banklake.llm import queries, tokens
-from banklake.llm.packing import TournamentTree, assemble_sequences, count_groups, cut_pieces, place_pieces
+from banklake.llm.packing import (
+    SEQUENCE_BITS,
+    TournamentTree,
+    assemble_sequences,
+    count_groups,
+    cut_pieces,
+    place_pieces,
+)
 from banklake.llm.tasks import ARROW_BATCH_BYTES, bound_arrow_batches, map_batches
 from banklake.llm.tokens import WordEncoder, id_rows, json_encoder, tokenizer_file
 from banklake.session import settings
+from banklake.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows
 from tests.support import frame
 
@@ -114,6 +122,33 @@ def test_the_layout_depends_neither_on_partitions_nor_on_batches_nor_on_later_fi
         assert sorted(again.collect()) == placed[40:]
 
 
+def test_no_task_places_more_than_one_group_however_few_the_shuffle_partitions(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0L AS start", "id % 50 + 1 AS length")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        placed = place_pieces(pieces, 20, capacity=64)
+        rows = placed.selectExpr("spark_partition_id()", f"shiftright(sequence_id, {SEQUENCE_BITS})").collect()
+    assert len(rows) == 2000
+    assert list(Counter(task for task, _ in set(rows)).values()) == [1] * 20
+
+
+def test_workers_let_go_of_their_remembered_words_once_they_place_pieces(spark, tokenizer_path):
+    # Idle workers take tasks in turn, so this many tasks reach them all.
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    docs = spark.range(20 * tasks, numPartitions=2).selectExpr("id AS doc_id", "'some words' AS text")
+
+    def count_encoders(batch: pa.RecordBatch) -> list:
+        return [[[json_encoder.cache_info().currsize]]]
+
+    def is_held() -> bool:
+        probes = spark.range(tasks, numPartitions=tasks)
+        return any(row.held for row in map_batches(probes, count_encoders, "held long").collect())
+
+    pieces = materialize(cut_pieces(docs, tokenizer_path, 2), "pieces")
+    assert is_held()
+    place_pieces(pieces, tasks).collect()
+    assert not is_held()
+
+
 def test_the_query_accounts_for_every_id_with_under_one_percent_of_padding(spark, small_dir, tokenizer_path):
     placed = queries.packed_pieces(spark, small_dir).collect()
     wanted = pieces_by_the_tokenizer(tokenizer_path, table_rows(small_dir, "documents", "doc_id", "text"), 4096)
