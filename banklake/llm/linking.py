@@ -2,14 +2,19 @@
 
 Groups may be of any size, and all their pairs count, but the pairs are never listed. A group is dealt
 into blocks of bounded weight, and one of its nodes joins every block. A task tests one block and links
-each node to the smallest that it reaches there. For a huge group of near copies that already finds one
-component. Whatever is left outside a split group's main component is then tested against the whole
-group, block against block, so no link is lost.
+each node to the smallest that it reaches there. If every group fits in a block, that is all.
+
+A huge family of near copies fills many overlapping groups, each of which would find the same links. So
+where groups are split, a node is first tested in its largest group alone, and later passes link whole
+components. The groups that still span several are dealt anew, which also joins the blocks of a family
+whose shared node is like none of them. Whatever is left outside a split group's main component is then
+tested against the whole group, block against block, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -48,6 +53,13 @@ def _contract(bridges: DataFrame) -> DataFrame:
     return map_groups(together, _smallest_reachable, "node long, component long")
 
 
+def _renamed(components: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows ``(node, component)`` of ``components``, after ``joined`` has put their names into components."""
+    names = project(joined, smallest="component", component="node")
+    merged = lookup(components, names, ["component"], spread_by="node")
+    return project(merged, "node", component="coalesce(smallest, component)")
+
+
 def _components(links: DataFrame, work: WorkFolder) -> DataFrame:
     """``(node, component)`` from stars, whose links lead from their smallest node ``a`` to each other one ``b``.
 
@@ -60,9 +72,15 @@ def _components(links: DataFrame, work: WorkFolder) -> DataFrame:
         return nearest.drop("is_shared")
     meeting = lookup(ends.distinct(), shared, ["node"], spread_by="centre", how="inner", sample_from=ends)
     bridges = work.store(project(meeting.where("component < centre"), a="component", b="centre").distinct())
-    renamed = work.store(project(_contract(bridges), smallest="component", component="node"))
-    merged = lookup(nearest, renamed, ["component"], spread_by="node")
-    return work.store(project(merged, "node", component="coalesce(smallest, component)"))
+    return work.store(_renamed(nearest, work.store(_contract(bridges))))
+
+
+def _with_links(components: DataFrame, links: DataFrame, work: WorkFolder) -> DataFrame:
+    """``components`` after more stars, which link the names of components and nodes that had none."""
+    if links.isEmpty():
+        return components
+    joined = _components(links, work)
+    return work.store(stack([_renamed(components, joined), joined]).distinct())
 
 
 def _star_links(
@@ -104,11 +122,11 @@ def _test_tiles(seats: DataFrame, payloads: DataFrame, matcher: Matcher, work: W
     return work.store(map_batches(tiles.select("seats"), test, "a long, b long").distinct())
 
 
-def _seats_within_blocks(members: DataFrame) -> DataFrame:
-    """Each block with the node that its group is named after."""
-    block = "explode(IF(node = `group`, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))))"
+def _seats_within_blocks(members: DataFrame, label: str = "node", seed: int = 0) -> DataFrame:
+    """Each block with the node that its group is named after. Another ``seed`` deals other blocks."""
+    block = f"explode(IF(node = `group`, sequence(0L, blocks - 1), array(pmod(xxhash64(node, {seed}), blocks))))"
     dealt = extend(members, block=block)
-    return project(dealt, "node", tile=_tile("block"), label="node", is_probe="true", is_target="true")
+    return project(dealt, "node", tile=_tile("block"), label=label, is_probe="true", is_target="true")
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
@@ -132,6 +150,26 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
     return seats.drop("group", "blocks", "stray_block", "block")
 
 
+def _unsettled(members: DataFrame, components: DataFrame, work: WorkFolder, block_weight: int) -> DataFrame:
+    """The stored members of the groups that span several components and were not tested whole in the first pass.
+
+    Each gets its component as ``label``, its group's heaviest as ``main``, and the ``stray_blocks`` that the rest fill.
+    """
+    facts = ["`group`", "node", "weight", "blocks", "is_home"]
+    labelled = project(members.join(components, "node", "left"), *facts, label="coalesce(component, node)")
+    labelled = work.store(labelled)
+    parts = summarise(labelled, ["group", "label"], weight="sum(weight)", is_tested="every(is_home AND blocks = 1)")
+    groups = summarise(
+        parts,
+        ["group"],
+        main="max(struct(weight, label)).label",
+        stray_blocks=f"ceil((sum(weight) - max(weight)) / {block_weight})",
+        is_tested="every(is_tested)",
+    )
+    mixed = work.store(groups.where("stray_blocks > 0 AND NOT is_tested").drop("is_tested"))
+    return work.store(salted_join(labelled, mixed, ["group"], spread_by="node", how="inner"))
+
+
 def components_within(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, work: WorkFolder, block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
@@ -141,21 +179,22 @@ def components_within(
     weight of 1 or more says how large the node's payload is. ``payloads`` has rows ``(node, payload)``.
     Every step is stored in ``work``.
     """
-    sizes = work.store(summarise(members, ["group"], blocks=f"ceil(sum(weight) / {block_weight})"))
+    test = partial(_test_tiles, payloads=payloads, matcher=matcher, work=work)
+    sizes = work.store(summarise(members, ["group"], size="sum(weight)", blocks=f"ceil(sum(weight) / {block_weight})"))
     members = salted_join(members, sizes, ["group"], spread_by="node", how="inner")
-    links = _test_tiles(_seats_within_blocks(members), payloads, matcher, work)
-    components = _components(links, work)
     if sizes.where("blocks > 1").isEmpty():
+        return _components(test(_seats_within_blocks(members)), work)
+
+    largest_group = "max_by(`group`, struct(size, `group`)) OVER (PARTITION BY node)"
+    members = work.store(extend(members, is_home=f"`group` = {largest_group}"))
+    components = _components(test(_seats_within_blocks(members.where("is_home"))), work)
+
+    unsettled = _unsettled(members, components, work, block_weight)
+    if unsettled.isEmpty():
         return components
+    components = _with_links(components, test(_seats_within_blocks(unsettled, "label", seed=1)), work)
 
-    labelled = extend(members.where("blocks > 1").join(components, "node", "left"), label="coalesce(component, node)")
-    labelled = work.store(labelled)
-    parts = summarise(labelled, ["group", "label"], weight="sum(weight)")
-    stray_blocks = f"ceil((sum(weight) - max(weight)) / {block_weight})"
-    mixed = summarise(parts, ["group"], main="max(struct(weight, label)).label", stray_blocks=stray_blocks)
-    mixed = work.store(mixed.where("stray_blocks > 0"))
-    if mixed.isEmpty():
+    unsettled = _unsettled(unsettled.where("blocks > 1"), components, work, block_weight)
+    if unsettled.isEmpty():
         return components
-    unsettled = salted_join(labelled, mixed, ["group"], spread_by="node", how="inner")
-    across = _test_tiles(_seats_across_blocks(unsettled), payloads, matcher, work)
-    return _components(links.union(across), work)
+    return _with_links(components, test(_seats_across_blocks(unsettled)), work)

@@ -37,6 +37,23 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+@pytest.fixture
+def handled(monkeypatch) -> Counter:
+    """How many ``seats`` in blocks were tested, and how many ``links`` were resolved into components."""
+    counts = Counter()
+
+    def counting(name, step):
+        def run(rows, *args, **options):
+            counts[name] += rows.count()
+            return step(rows, *args, **options)
+
+        return run
+
+    monkeypatch.setattr(linking, "_test_tiles", counting("seats", linking._test_tiles))
+    monkeypatch.setattr(linking, "_components", counting("links", linking._components))
+    return counts
+
+
 def test_large_groups_around_the_threshold_lose_no_link_when_they_are_split_into_blocks(spark, at_scale):
     chain = [prose(3, 150)]
     for step in range(25):
@@ -110,6 +127,42 @@ def test_links_that_are_found_in_different_groups_join_into_chains(spark, at_sca
         assert by_key(found, "node", "component") == {node: node // 7 * 7 for node in range(13)}
 
 
+def test_a_large_family_takes_about_one_link_per_copy_to_find_and_one_to_confirm(spark, handled):
+    # Made-up texts, each with a few words replaced on purpose.
+    rows = [(seed, edited(prose(7, 200), 1 + seed % 3, seed)) for seed in range(400)]
+    found = near_duplicates(documents(spark, rows), block_weight=64)
+    assert Counter(map(tuple, found.collect())) == grouped_by_brute_force(rows, 5)
+    assert handled["links"] < 2.5 * len(rows)
+
+
+def test_a_family_is_not_tested_block_against_block_because_its_group_is_named_after_an_outsider(spark, handled):
+    nodes = range(800)
+    members = frame(spark, "group long, node long, weight long", [(0, node, 1) for node in nodes])
+    payloads = frame(spark, "node long, payload binary", [(node, bytes([node > 0] * 240)) for node in nodes])
+    with WorkFolder(spark, "test") as work:
+        found = linking.components_within(members, payloads, HammingIndex().matcher, work, block_weight=16)
+        assert by_key(found, "node", "component") == dict.fromkeys(nodes[1:], 1)
+    assert handled["seats"] < 4 * len(nodes)
+
+
+def test_matches_outside_the_largest_group_of_either_node_are_found(spark, at_scale):
+    draw = random.Random(3)
+    kinds = [draw.randrange(30) for _ in range(150)]
+    sizes = [60, 45, 30, *[8, 5, 2] * 30]
+    groups = [[first, *draw.sample(range(first + 1, len(kinds)), size - 1)] for first, size in enumerate(sizes)]
+    wanted = {}
+    for a, b in (pair for group in groups for pair in combinations(group, 2)):
+        if kinds[a] == kinds[b]:
+            low, high = sorted((wanted.setdefault(a, a), wanted.setdefault(b, b)))
+            wanted = {node: low if name == high else name for node, name in wanted.items()}
+    rows = [(group[0], node, 1) for group in groups for node in group]
+    members = frame(spark, "group long, node long, weight long", rows)
+    payloads = frame(spark, "node long, payload binary", [(n, bytes([kind] * 240)) for n, kind in enumerate(kinds)])
+    with WorkFolder(spark, "test") as work:
+        found = linking.components_within(members, payloads, HammingIndex().matcher, work, block_weight=8)
+        assert sorted(map(tuple, found.collect())) == sorted(wanted.items())
+
+
 def test_the_query_finds_what_brute_force_finds(spark, small_dir):
     wanted = grouped_by_brute_force(table_rows(small_dir, "documents", "doc_id", "text"), 2)
     assert Counter(map(tuple, queries.near_duplicate_groups(spark, small_dir).collect())) == wanted
