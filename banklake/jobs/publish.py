@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, MapType, StringType, StructField, StructType
 
 from banklake.errors import MissingInputError, OutdatedTableError, PublishError
@@ -33,6 +34,13 @@ def _warehouse_value(column: StructField) -> str:
     return name
 
 
+def _export(rows: DataFrame, folder: str, gzip: bool) -> int:
+    """Write the rows as CSV files and return their number, counted on their way to the writer."""
+    seen = Observation()
+    write_csv(rows.observe(seen, F.expr("count(*) AS rows")), folder, gzip=gzip)
+    return seen.get["rows"]
+
+
 def _measure(loaded: DataFrame) -> tuple[int, int, int]:
     """Rows, null cells and empty texts of a table, in one pass."""
     nulls = [f"count_if(`{column}` IS NULL)" for column in loaded.columns]
@@ -81,8 +89,7 @@ def publish_rows(
         folder = f"{export.path}/{table}"
         partition_by = ", ".join(name for name in table.partition_columns if name in rows.columns)
         layout = replace(table, partition_by=partition_by or None, sources=())
-        source_rows = rows.count()
-        write_csv(mapped, folder, gzip=not keep_csv)
+        source_rows = _export(mapped, folder, gzip=not keep_csv)
         loaded = target.write(layout, read_csv(target.spark, folder, mapped.schema))
         target.analyze([table])
         loaded_rows, nulls, empties = _measure(loaded)

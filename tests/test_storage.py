@@ -20,7 +20,7 @@ from banklake.errors import (
     ReportError,
 )
 from banklake.jobs.migration import backfill_amount
-from banklake.jobs.publish import publish
+from banklake.jobs.publish import publish, publish_rows
 from banklake.sources import csv_files
 from banklake.sources.csv_files import export_for_spreadsheet, read_csv, write_csv
 from banklake.sources.lakehouse import Lakehouse, Table
@@ -183,6 +183,38 @@ def test_publishing_maps_types_reconciles_and_respects_its_options(spark, lake):
     assert {file.parent.name for file in local_path(target.root).rglob("*.csv")} == {"silver.plain", "gold.monthly"}
 
 
+def test_publishing_reads_each_source_row_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(number: int) -> tuple[int]:
+        reads.add(1)
+        return (number,)
+
+    rows = spark.createDataFrame(spark.sparkContext.range(10, numSlices=2).map(noted), "id BIGINT")
+    assert publish_rows({PLAIN: rows}, lake).collect() == [("plain", 10, 10, 0, 0)]
+    assert reads.value == 10
+
+
+def test_publishing_counts_null_and_repeated_rows_and_tables_without_any(spark, lake):
+    rows = months(spark, [(None, None), ("", 1), ("", 1)])
+    forms = {
+        "odd": rows,
+        "empty": months(spark, []),
+        "ruled_out": rows.where("false"),
+        "unmatched": rows.distinct().join(spark.range(5, 9).toDF("customer_id").where("rand() > 2"), "customer_id"),
+    }
+    report = publish_rows({Table("silver", name): form for name, form in forms.items()}, lake)
+    assert report.collect() == [("odd", 3, 3, 2, 2), *((name, 0, 0, 0, 0) for name in list(forms)[1:])]
+
+
+def test_rows_lost_on_their_way_to_the_target_stop_publishing(spark, lake):
+    with (
+        patch("banklake.jobs.publish.read_csv", lambda *given: read_csv(*given).where("id > 0")),
+        pytest.raises(PublishError, match="has 3 rows but 2 were loaded"),
+    ):
+        publish_rows({PLAIN: spark.range(3)}, lake)
+
+
 def test_a_backfill_can_be_repeated_and_never_adds_rows(spark, lake):
     amounts = "customer_id BIGINT, overdue DECIMAL(28, 2)"
     lake.write(MONTHLY, months(spark, [("a", 1), ("b", 2), ("b", 3)]))
