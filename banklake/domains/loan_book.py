loan_book_history: shuffle instalments once, by loan

Symptom: The history shuffled about five times the bytes that it read.
Evidence: Over 0.02 GB, 84 MB were written and read. Instalments moved three times: by loan and number (24 MB), by loan and month (18 MB), and by loan together with every loan's months (20 MB).
Fix: Narrowed instalments and loans are partitioned by loan once, in a number of partitions that follows their size; ranking, listing the months and the running sums all happen there. A loan with very many instalments is still ranked across the cluster and added up by month first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 363 -> 364 s, shuffle 0.75 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.24 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 260 MB; at 6 GB of input CPU 1048 -> 889 s, shuffle 4.75 -> 1.30 GB, spill 0.07 -> 0.00 GB, read 1.28 -> 1.38 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 940 -> 487 MB; with hot keys, at 1 GB of input CPU 393 -> 384 s, shuffle 0.64 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 285 -> 260 MB.

@@ -12,7 +12,7 @@ from banklake.functions.money import ratio, total
 from banklake.functions.rules import first_match, holds, literal
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.latest import lowest_by
-from banklake.operators.skew import lookup
+from banklake.operators.skew import hot_key_condition, lookup, sorting_partitions
 from banklake.sources.scratch import materialize
 
 # Losses are expected over this many months.
@@ -25,47 +25,57 @@ def _last_full_month(reporting_date: date) -> str:
     return f"({month_number(literal(reporting_date + timedelta(days=1)))} - 1)"
 
 
-def _entries(instalments: DataFrame, last_month: str) -> DataFrame:
-    """What each month adds to a loan's figures when its history is read backwards from the last month.
+def _spans(instalments: DataFrame, last_month: str) -> DataFrame:
+    """The usable instalments, each with the last month that it is open."""
+    payment_day = "coalesce(paid_on, IF(paid > 0, due_on, NULL))"
+    return project(
+        instalments.where("instalment_no IS NOT NULL AND due_on IS NOT NULL AND amount > 0"),
+        "contract_id", "instalment_no", "instalment_id", "due_on", "amount",
+        open_through=f"least({month_number(payment_day)} - 1, {last_month})",
+    )
+
+
+def _entries(spans: DataFrame) -> DataFrame:
+    """What each instalment adds to a loan's figures when its history is read backwards from the last month.
 
     An instalment enters in the last month that it is open. If it is overdue then, that part leaves
     again in the last month before it fell due.
     """
-    usable = instalments.where("instalment_no IS NOT NULL AND due_on IS NOT NULL AND amount > 0")
-    payment_day = "coalesce(paid_on, IF(paid > 0, due_on, NULL))"
-    spans = project(
-        lowest_by(usable, ["contract_id", "instalment_no"], "instalment_id"),
-        "contract_id", "due_on", "amount",
-        open_through=f"least({month_number(payment_day)} - 1, {last_month})",
+    counted = extend(
+        lowest_by(spans, ["contract_id", "instalment_no"], "instalment_id"),
         timely_through=f"{month_number('date_add(due_on, 1)')} - 1",
     )
     ends_overdue = "timely_through < open_through"
-    both = extend(spans, enters=f"explode(IF({ends_overdue}, array(true, false), array(true)))")
+    return project(
+        extend(counted, enters=f"explode(IF({ends_overdue}, array(true, false), array(true)))"),
+        "contract_id",
+        month_no="IF(enters, open_through, timely_through)",
+        instalments="IF(enters, 1, 0)",
+        amount="IF(enters, amount, 0)",
+        overdue=f"IF({ends_overdue}, IF(enters, amount, -amount), 0)",
+        due_on="IF(enters, due_on, NULL)",
+    )
+
+
+def _by_month(entries: DataFrame) -> DataFrame:
+    """The entries added up to one per loan and month, so that the calendar bounds their number."""
     return summarise(
-        extend(both, month_no="IF(enters, open_through, timely_through)"),
+        entries,
         ["contract_id", "month_no"],
-        instalments="count_if(enters)",
-        amount=total("amount", where="enters"),
-        overdue=total("IF(enters, amount, -amount)", where=ends_overdue),
-        due_on="min(IF(enters, due_on, NULL))",
+        instalments="sum(instalments)",
+        amount=total("amount"),
+        overdue=total("overdue"),
+        due_on="min(due_on)",
     )
 
 
-def history(contracts: DataFrame, instalments: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
-    """What each sound loan owed, future interest included, and how late it was at every month end since its signing.
-
-    A loan has a row for as long as an instalment is open, and later payments never change a month's
-    row. Instalments are not paired with months: running sums over one row per month give the figures,
-    so the calendar bounds the window.
-    """
-    last_month = _last_full_month(reporting_date)
-    signed = month_number("signed_on")
-    loans = sound_contracts(contracts).where(f"signed_on >= {literal(HISTORY_START)} AND {signed} <= {last_month}")
-    every_month = f"explode(sequence({signed}, {last_month}))"
+def _open_months(loans: DataFrame, entries: DataFrame, last_month: str) -> DataFrame:
+    """The running sums of each loan's entries at those month ends since its signing at which anything is open."""
+    every_month = f"explode(sequence({month_number('signed_on')}, {last_month}))"
     months = project(loans, "contract_id", "customer_id", "product", month_no=every_month)
     later = "OVER (PARTITION BY contract_id ORDER BY month_no DESC)"
     booked = project(
-        stack([months, _entries(instalments, last_month)]),
+        stack([months, entries]),
         "contract_id", "month_no", "customer_id", "product",
         is_month_end="instalments IS NULL",
         open_instalments=f"sum(instalments) {later}",
@@ -73,9 +83,35 @@ def history(contracts: DataFrame, instalments: DataFrame, reporting_date: date =
         overdue=f"CAST(sum(overdue) {later} AS DECIMAL(28, 2))",
         earliest_due_on=f"min(due_on) {later}",
     )
+    return booked.where("is_month_end AND open_instalments > 0")
+
+
+def history(contracts: DataFrame, instalments: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+    """What each sound loan owed, future interest included, and how late it was at every month end since its signing.
+
+    A loan has a row for as long as an instalment is open, and later payments never change a month's
+    row. Instalments are not paired with months: running sums give the figures. Loans and instalments
+    are shuffled once, by loan, which serves every later step. Only where a loan has too many
+    instalments for one task are these ranked across the cluster and added up by month first.
+    """
+    last_month = _last_full_month(reporting_date)
+    signed = month_number("signed_on")
+    loans = sound_contracts(contracts).where(f"signed_on >= {literal(HISTORY_START)} AND {signed} <= {last_month}")
+    spans = _spans(instalments, last_month)
+    partitions = sorting_partitions(instalments)
+
+    def by_loan(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "contract_id")
+
+    is_hot = hot_key_condition(instalments, ["contract_id"])
+    usual = spans.where(f"NOT {is_hot}") if is_hot else spans
+    booked = _open_months(by_loan(loans), _entries(by_loan(usual)), last_month)
+    if is_hot:
+        of_hot_loans = _open_months(loans.where(is_hot), _by_month(_entries(spans.where(is_hot))), last_month)
+        booked = stack([booked, by_loan(of_hot_loans)])
     month_end = "last_day(make_date(CAST(month_no DIV 12 AS INT), month_no % 12 + 1, 1))"
     figures = project(
-        booked.where("is_month_end AND open_instalments > 0"),
+        booked,
         "contract_id", f"{month_label('month_no')} AS month", "customer_id", "product",
         "open_instalments", "outstanding", "overdue",
         days_past_due=f"greatest(datediff({month_end}, earliest_due_on), 0)",

@@ -27,6 +27,8 @@ HOT_KEY_ROWS = ("spark.banklake.hotKeyRows", 200_000)
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 SALTS_PER_PARTITION = 4
+# Roughly how many times larger rows are than the compressed columns that they are read from.
+ROW_EXPANSION = 5
 
 
 def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
@@ -56,6 +58,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_broadcastable(df) else df
 
 
+def sorting_partitions(df: DataFrame) -> int:
+    """How many partitions to shuffle the rows into when each task sorts its share more than once.
+
+    Adaptive execution would size the tasks for a single sort. Here their number follows the size of the
+    rows, with at least two per core and at most half as many again as the session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    advised_bytes = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    wanted = max(ROW_EXPANSION * estimated_bytes(df) // advised_bytes, 2 * spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")) * 3 // 2)
+
+
 def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that is true for the rows of hot keys, the null key included; None without any."""
     if is_small_input(df):
