expected_credit_loss: follow defaults before the history is stored

Symptom: The history was written out and then shuffled by loan again, only to find the defaults that follow each month.
Evidence: Over 0.02 GB, that shuffle moved all 555,307 history rows and made up 10 of the 32 MB written and read.
Fix: Defaults and what is owed a year later are worked out while the rows still lie by loan, in windows that need no order, and stored with the history. As those tasks now do more, a history that is not stored by month is split into more of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 271 s, shuffle 0.79 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 885 -> 622 s, shuffle 4.99 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.16 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 570 -> 185 MB; with hot keys, at 1 GB of input CPU 300 -> 304 s, shuffle 0.69 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.28 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 193 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from banklake.domains.credit import DPD_BUCKETS, IN_NPL_BUCKET, NPL_BUCKET, sound_contracts
 from banklake.functions.dates import HISTORY_START, REPORTING_DATE, month_label, month_number
 from banklake.functions.money import ratio, total
-from banklake.functions.rules import first_match, holds, literal
+from banklake.functions.rules import first_match, holds, literal, only_if
 from banklake.operators.columns import extend, project, stack, summarise
 from banklake.operators.latest import lowest_by
 from banklake.operators.skew import hot_key_condition, lookup, sorting_partitions
@@ -19,6 +19,8 @@ from banklake.sources.scratch import materialize
 HORIZON_MONTHS = 12
 # Where a loan rolls to when none of its instalments is open any more.
 REPAID = "QUITADO"
+# A task sorts its loans' rows up to three times, so a history gets this many times the tasks of a single sort.
+TASK_FACTOR = 3
 
 
 def _last_full_month(reporting_date: date) -> str:
@@ -86,7 +88,12 @@ def _open_months(loans: DataFrame, entries: DataFrame, last_month: str) -> DataF
     return booked.where("is_month_end AND open_instalments > 0")
 
 
-def history(contracts: DataFrame, instalments: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
+def history(
+    contracts: DataFrame,
+    instalments: DataFrame,
+    reporting_date: date = REPORTING_DATE,
+    task_factor: float = TASK_FACTOR,
+) -> DataFrame:
     """What each sound loan owed, future interest included, and how late it was at every month end since its signing.
 
     A loan has a row for as long as an instalment is open, and later payments never change a month's
@@ -98,7 +105,7 @@ def history(contracts: DataFrame, instalments: DataFrame, reporting_date: date =
     signed = month_number("signed_on")
     loans = sound_contracts(contracts).where(f"signed_on >= {literal(HISTORY_START)} AND {signed} <= {last_month}")
     spans = _spans(instalments, last_month)
-    partitions = sorting_partitions(instalments)
+    partitions = sorting_partitions(instalments, task_factor)
 
     def by_loan(rows: DataFrame) -> DataFrame:
         return rows.repartition(partitions, "contract_id")
@@ -155,23 +162,34 @@ def roll_rates(book: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFr
     return extend(moves, roll_rate=ratio("outstanding", "sum(outstanding) OVER (PARTITION BY product, dpd_bucket)"))
 
 
-def _loss_rates(book: DataFrame, last_month: str) -> DataFrame:
-    """Default probability and loss given default for every product and bucket in the book."""
-
-    def in_months(first: str, last: str) -> str:
-        return f"OVER (PARTITION BY contract_id ORDER BY month_no RANGE BETWEEN {first} AND {last})"
+def _with_outcomes(book: DataFrame) -> DataFrame:
+    """Each month end with whether a default follows it, and a loan's first default with what is owed a horizon later.
 
-    horizon = f"{HORIZON_MONTHS} FOLLOWING"
-    followed = extend(
+    The windows need no order within a loan, so a history that is still partitioned and sorted by loan
+    is neither shuffled nor sorted again. The calendar bounds a loan's months.
+    """
+    of_loan = "OVER (PARTITION BY contract_id)"
+    default_month = only_if(IN_NPL_BUCKET, "month_no")
+    marked = extend(
         book,
-        is_observed=f"month_no <= {last_month} - {HORIZON_MONTHS}",
-        defaults=holds(f"bool_or({IN_NPL_BUCKET}) {in_months('1 FOLLOWING', horizon)}"),
-        defaulted_before=holds(f"bool_or({IN_NPL_BUCKET}) {in_months('UNBOUNDED PRECEDING', '1 PRECEDING')}"),
-        still_owed=f"sum(outstanding) {in_months(horizon, horizon)}",
+        default_months=f"collect_set({default_month}) {of_loan}",
+        first_default=f"min({default_month}) {of_loan}",
+    )
+    owed_later = only_if(f"month_no = first_default + {HORIZON_MONTHS}", "outstanding")
+    return project(
+        marked,
+        "contract_id", "month_no", "product", "dpd_bucket", "outstanding",
+        defaults=holds(f"exists(default_months, other -> other - month_no BETWEEN 1 AND {HORIZON_MONTHS})"),
+        is_first_default=holds(f"{IN_NPL_BUCKET} AND month_no = first_default"),
+        still_owed=only_if("month_no = first_default", f"sum({owed_later}) {of_loan}"),
     )
-    first_default = f"is_observed AND {IN_NPL_BUCKET} AND NOT defaulted_before"
+
+
+def _loss_rates(followed: DataFrame, last_month: str) -> DataFrame:
+    """Default probability and loss given default for every product and bucket in the book."""
+    first_default = "is_observed AND is_first_default"
     cells = summarise(
-        followed,
+        extend(followed, is_observed=f"month_no <= {last_month} - {HORIZON_MONTHS}"),
         ["product", "dpd_bucket"],
         observed="count_if(is_observed)",
         defaulted="count_if(is_observed AND defaults)",
@@ -194,7 +212,7 @@ def _loss_rates(book: DataFrame, last_month: str) -> DataFrame:
 
 
 def expected_losses(book: DataFrame, reporting_date: date = REPORTING_DATE) -> DataFrame:
-    """Each open loan's expected loss over twelve months, from a stored ``history``.
+    """Each open loan's expected loss over twelve months, from a ``history``, which is computed or read once.
 
     The default probability is the share of past month ends with the loan's product and bucket that a
     default followed within twelve months. The loss given default is the share of what its product's
@@ -202,13 +220,13 @@ def expected_losses(book: DataFrame, reporting_date: date = REPORTING_DATE) -> D
     observations borrows those of all products.
     """
     last_month = _last_full_month(reporting_date)
-    numbered = _with_month_numbers(book)
+    followed = materialize(_with_outcomes(_with_month_numbers(book)), "loan_book")
     loans = project(
-        numbered.where(f"month_no = {last_month}"),
+        followed.where(f"month_no = {last_month}"),
         "contract_id", "product", "dpd_bucket",
         exposure="outstanding",
         cell="struct(product, dpd_bucket)",
     )
-    rates = materialize(_loss_rates(numbered, last_month), "loss_rates")
+    rates = materialize(_loss_rates(followed, last_month), "loss_rates")
     rated = lookup(loans, rates, ["cell"], spread_by="contract_id").drop("cell")
     return extend(rated, expected_loss="exposure * default_probability * loss_given_default")

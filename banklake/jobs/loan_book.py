@@ -9,10 +9,14 @@ from banklake.plans.bank import Bank
 from banklake.plans.tables import LOAN_BOOK, LOAN_BOOK_KPIS
 from banklake.sources.lakehouse import Lakehouse
 
+# Each task writes a file for every month, so a history that is stored is split less finely than others.
+STORED_TASK_FACTOR = 1.5
+
 
 def build_loan_book(bank: Bank, lake: Lakehouse) -> DataFrame:
     """Replace the history, which is partitioned by month, and its figures; returns the stored history."""
-    book = lake.write(LOAN_BOOK, loan_book.history(bank.customer_contracts, bank.instalments, bank.reporting_date))
+    history = loan_book.history(bank.customer_contracts, bank.instalments, bank.reporting_date, STORED_TASK_FACTOR)
+    book = lake.write(LOAN_BOOK, history)
     lake.write(LOAN_BOOK_KPIS, loan_book.monthly_kpis(book))
     lake.analyze([LOAN_BOOK, LOAN_BOOK_KPIS])
     return book

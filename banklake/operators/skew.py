@@ -8,6 +8,7 @@ how rows are spread, never which rows come out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 200
 SALTS_PER_PARTITION = 4
 # Roughly how many times larger rows are than the compressed columns that they are read from.
-ROW_EXPANSION = 5
+ROW_EXPANSION = 4
 
 
 def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
@@ -58,17 +59,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_broadcastable(df) else df
 
 
-def sorting_partitions(df: DataFrame) -> int:
+def sorting_partitions(df: DataFrame, factor: float) -> int:
     """How many partitions to shuffle the rows into when each task sorts its share more than once.
 
-    Adaptive execution would size the tasks for a single sort. Here their number follows the size of the
-    rows, with at least two per core and at most half as many again as the session's shuffle partitions.
+    Adaptive execution would size the tasks for a single sort: by the advised bytes, up to the session's
+    shuffle partitions. This gives ``factor`` times as many, and within that limit at least two per core.
     """
     spark = df.sparkSession
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     advised_bytes = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
-    wanted = max(ROW_EXPANSION * estimated_bytes(df) // advised_bytes, 2 * spark.sparkContext.defaultParallelism)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")) * 3 // 2)
+    by_size = factor * ROW_EXPANSION * estimated_bytes(df) / advised_bytes
+    most = factor * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(min(max(by_size, 2 * spark.sparkContext.defaultParallelism), most))
 
 
 def hot_key_condition(df: DataFrame, keys: Sequence[str]) -> str | None:

@@ -13,7 +13,7 @@ from banklake.plans.bank import Bank
 from banklake.plans.tables import STANDARD_POLICIES
 from banklake.queries.common import columns
 from banklake.sources.lakehouse import Lakehouse
-from banklake.sources.scratch import WorkFolder, materialize
+from banklake.sources.scratch import WorkFolder
 
 
 def silver_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def loan_book_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open loan's expected loss over twelve months, from the book's own defaults and recoveries."""
     bank = Bank(spark, data_dir)
-    book = materialize(columns(bank.loan_book, "contract_id month product dpd_bucket outstanding"), "loan_book")
+    book = columns(bank.loan_book, "contract_id month product dpd_bucket outstanding")
     return loan_book.expected_losses(book, bank.reporting_date)
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from banklake.domains import loan_book
 from banklake.operators.skew import sorting_partitions
 from banklake.plans.bank import Bank
+from banklake.queries.credit import expected_credit_loss
 from banklake.session import settings
-from tests.support import assert_same_rows, physical_plan
-from tests.test_analyses import contract_rows, instalment_rows
+from banklake.sources.scratch import WorkFolder
+from tests.support import assert_same_rows, frame, physical_plan
+from tests.test_analyses import BOOK, contract_rows, instalment_rows
 from tests.test_plans import shuffle_keys, shuffled_columns
 
 
@@ -28,7 +31,8 @@ def test_instalments_and_loans_are_each_shuffled_once(spark, tiny_dir):
 
 def test_the_partitions_of_repeated_sorts_grow_with_the_rows(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
-        few, more, most = (sorting_partitions(spark.range(rows)) for rows in (10, 10**10, 10**15))
+        few, more, most = (sorting_partitions(spark.range(rows), 1.5) for rows in (10, 10**10, 10**15))
+        assert sorting_partitions(spark.range(10**10), 3) == pytest.approx(2 * more, abs=1)
     assert 0 < few < more < most == 15_000
 
 
@@ -69,3 +73,24 @@ def test_loans_without_any_instalments_and_instalments_without_any_loans_have_no
     loan, due = {"signed_on": date(2026, 11, 5)}, {"instalment_no": 1, "due_on": date(2026, 12, 1), "amount": 10.0}
     for contracts, instalments in (([loan], []), ([], [due])):
         assert not loan_book.history(contract_rows(spark, contracts), instalment_rows(spark, instalments)).collect()
+
+
+def test_expected_losses_neither_shuffle_nor_sort_the_history_again(spark, tiny_dir):
+    with patch.object(WorkFolder, "store", autospec=True, side_effect=WorkFolder.store) as store:
+        result = expected_credit_loss(spark, tiny_dir)
+    plans = "".join(physical_plan(rows) for rows in [result, *(call.args[1] for call in store.call_args_list)])
+    assert shuffle_keys(plans).count("contract_id") == plans.count("Sort [contract_id") == 2
+
+
+def test_null_and_repeated_ids_and_missing_months_in_the_expected_losses(spark):
+    sound, bad = "ADIMPLENTE", "NPL_90_PLUS"
+    relapsing = [
+        (None, "2020-12", None, sound, 1), (None, "2021-01", None, sound, 1), (None, "2022-01", None, bad, 200),
+        (None, "2023-01", None, sound, 60), (None, "2023-02", None, bad, 9), (None, "2023-03", None, None, 9),
+    ]
+    repeated = [(1, "2025-12", None, bad, 100), (1, "2026-12", None, sound, 10)] * 2
+    recent = [(2, "2025-12", None, sound, 8), (2, "2026-01", None, bad, 8), (2, "2026-12", None, bad, 8)]
+    losses = loan_book.expected_losses(frame(spark, BOOK, relapsing + repeated + recent))
+    figures = losses.select("contract_id", "default_probability", "loss_given_default", "expected_loss")
+    assert sorted(figures.collect()) == [(1, 0.75, 0.25, 1.875), (1, 0.75, 0.25, 1.875), (2, 1, 0.25, 2)]
+    assert not loan_book.expected_losses(frame(spark, BOOK, [])).collect()
